@@ -1,0 +1,25 @@
+"""Projections and reshaping of columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Like `withColumns`, for costly expressions that later steps filter on or use many times.
+
+    Catalyst copies a projected expression into every filter that it pushes below the projection.
+    A one-row generator is opaque to that rewrite, while filters on other columns still reach the scan.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    untouched = [f"`{name}`" for name in rows.columns if name not in columns]
+    return rows.select(*untouched, F.inline(F.array(values)))
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
