@@ -37,3 +37,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0 over no values."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def rounded(value: Column, digits: int) -> Column:
+    """Round halves away from zero, also where summing doubles has left a true half a hair short of one."""
+    return F.round(F.round(value, 9), digits)

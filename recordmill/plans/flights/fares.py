@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from recordmill.functions.expressions import rounded
 from recordmill.operators.ranking import top_per_group
 from recordmill.sources.datasets import FARE_MARKETS
 from recordmill.sources.warehouse import Warehouse
@@ -15,22 +16,31 @@ ROUTE_PRICES = "route_ticket_prices"
 AIRPORTS = "airports"
 
 # '--' and '99' stand for an unknown seller and for several sellers.
+# Rounding to nine digits first keeps a true half from depending on the order of summation.
 _ROUTE_PRICES_SQL = """
-    SELECT * FROM (
+    SELECT
+        origin,
+        dest,
+        carrier,
+        round(mean_fare) AS fare,
+        round(mean_per_mile, 3) AS fare_per_mile,
+        passengers,
+        round(mean_distance) AS distance
+    FROM (
         SELECT
             origin,
             dest,
             tk_carrier AS carrier,
-            round(try_divide(sum(passengers * mkt_fare), sum(passengers))) AS fare,
-            round(try_divide(sum(try_divide(passengers * mkt_fare, mkt_distance)), sum(passengers)), 3)
-                AS fare_per_mile,
+            round(try_divide(sum(passengers * mkt_fare), sum(passengers)), 9) AS mean_fare,
+            round(try_divide(sum(try_divide(passengers * mkt_fare, mkt_distance)), sum(passengers)), 9)
+                AS mean_per_mile,
             sum(passengers) AS passengers,
-            round(avg(mkt_distance)) AS distance
+            round(avg(mkt_distance), 9) AS mean_distance
         FROM {markets}
         WHERE tk_carrier NOT IN ('--', '99')
         GROUP BY ALL
     )
-    WHERE passengers > 20 AND fare > 50 AND fare < 5000
+    WHERE passengers > 20 AND round(mean_fare) > 50 AND round(mean_fare) < 5000
 """
 _AIRPORTS_SQL = """
     SELECT DISTINCT airport, state, state_name
@@ -45,7 +55,7 @@ def estimated_passengers(name: str = "estimated_passengers") -> Column:
 
 
 def _mean_fare() -> Column:
-    return F.round(F.avg("mkt_fare"), 2).alias("avg_fare")
+    return rounded(F.avg("mkt_fare"), 2).alias("avg_fare")
 
 
 def _yearly_routes(markets: DataFrame) -> GroupedData:
@@ -95,7 +105,7 @@ def fare_carrier_statistics(
     carriers = paid.groupBy(F.col("tk_carrier").alias("carrier")).agg(
         F.count("*").alias("num_tickets"),
         _mean_fare(),
-        F.round(F.stddev_samp("mkt_fare"), 2).alias("fare_stddev"),
+        rounded(F.stddev_samp("mkt_fare"), 2).alias("fare_stddev"),
         estimated_passengers(),
     )
     return carriers.where(F.col("num_tickets") > tickets_above)
