@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import ColumnOrName, as_column
-from recordmill.functions.parsing import to_number
+from recordmill.functions.parsing import NUMBER_PATTERN, finite, whole_text
 
 RecodeRule = tuple[Sequence[str], str]
 
@@ -84,5 +84,6 @@ def marked_measurement(text: ColumnOrName, trace: float | None = None) -> Column
     anything else that is not a plain number, such as a trailing 's' (suspect), gives null.
     """
     text = as_column(text)
-    reading = to_number(F.regexp_replace(text, r"V *\z", ""))
+    number = F.replace(text, F.lit("V")).try_cast("double")
+    reading = F.when(text.rlike(whole_text(f"{NUMBER_PATTERN}(?: *+V)?")), finite(number))
     return reading if trace is None else F.when(F.trim(text) == "T", trace).otherwise(reading)

@@ -2,231 +2,217 @@
 
 A geometry is a multipolygon: a list of polygons, each a list of closed rings (the outline, then
 its holes), each a list of (x, y) points. Rings may wind either way. Unreadable input is null.
+
+The functions take column names. They are written in Spark SQL because nested lambdas are shorter
+that way, and reach the JVM in one call instead of thousands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordmill.functions.expressions import ColumnOrName, as_column, let
-from recordmill.functions.parsing import NUMBER_PATTERN, finite, to_number, whole_text
+from recordmill.functions.parsing import NUMBER_PATTERN, finite, whole_text
 
 GEOMETRY_TYPE = "array<array<array<struct<x:double,y:double>>>>"
 
-# `winding` adds this for every edge that a point lies on; no real winding number comes near it.
+# `winding_sql` adds this for every edge that a point lies on; no real winding number comes near it.
 ON_BORDER = 1 << 32
 
 # An area thinner than this is the rounding error of collinear points.
 _THINNEST = 1e-13
 
+_WKT_PAIR = rf"{NUMBER_PATTERN}\s++{NUMBER_PATTERN}"
 
-def from_wkt(text: ColumnOrName) -> Column:
-    """A POLYGON or MULTIPOLYGON in well-known text."""
-
-    def vertex(pair: Column) -> Column:
-        return let(
-            F.split(pair, r"\s+"),
-            lambda parts: F.when(F.size(parts) == 2, _point(to_number(parts[0]), to_number(parts[1]))),
-        )
 
-    def polygons(compact: Column) -> Column:
-        single = F.regexp_extract(compact, r"(?is)\A\s*POLYGON\(\((.+)\)\)\z", 1)
-        several = F.regexp_extract(compact, r"(?is)\A\s*MULTIPOLYGON\(\(\((.+)\)\)\)\z", 1)
-        return F.when(single != "", F.array(single)).otherwise(F.split(several, r"\)\),\(\("))
-
-    def rings(polygon: Column) -> Column:
-        return F.transform(F.split(polygon, r"\),\("), lambda ring: F.transform(F.split(ring, ","), vertex))
+def from_wkt(text: str) -> Column:
+    """A POLYGON or MULTIPOLYGON in well-known text."""
 
-    compact = F.regexp_replace(text, r"(?<=[(),])\s+|\s+(?=[(),])", "")
-    return let(F.transform(let(compact, polygons), rings), _if_well_formed)
+    def listed(item: str) -> str:
+        return rf"\(\s*+{item}(?:\s*+,\s*+{item})*+\s*+\)"
+
+    polygon = listed(listed(_WKT_PAIR))
+    readable = rf"(?i)\A\s*+(?:POLYGON\s*+{polygon}|MULTIPOLYGON\s*+{listed(polygon)})\s*+\z"
+    # Once the text is known to be well formed, brackets alone tell where polygons and rings end.
+    parsed = rf"""
+        transform(split({text}, r'\)\s*\)\s*,'), part ->
+            transform(regexp_extract_all(part, r'\(\s*+([^()]++)'), ring_text ->
+                zip_with(
+                    regexp_extract_all(ring_text, r'([^\s,]++)\s++[^\s,]++'),
+                    regexp_extract_all(ring_text, r'[^\s,]++\s++([^\s,]++)'),
+                    (x_text, y_text) -> struct(double(x_text) AS x, double(y_text) AS y))))
+    """
+    return F.expr(f"if({text} RLIKE r'{readable}', {_if_well_formed(parsed)}, NULL)")
 
 
-def point_from_wkt(text: ColumnOrName) -> tuple[Column, Column]:
+def point_from_wkt(text: str) -> tuple[Column, Column]:
     """The x and y of 'POINT (x y)'."""
     pattern = whole_text(rf"POINT \(({NUMBER_PATTERN}) ({NUMBER_PATTERN})\)")
-    x, y = (finite(F.regexp_extract(text, pattern, group).try_cast("double")) for group in (1, 2))
-    return x, y
+    x, y = (F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0).cast("double") for group in (1, 2))
+    return finite(x), finite(y)
 
 
-def to_wkt(geometry: ColumnOrName) -> Column:
+def to_wkt(geometry: str) -> Column:
     """The geometry as a MULTIPOLYGON in well-known text."""
+    written = "concat_ws(' ', point.x, point.y)"
+    for item, items in (("point", "ring"), ("ring", "rings"), ("rings", geometry)):
+        written = f"'(' || array_join(transform({items}, {item} -> {written}), ', ') || ')'"
+    return F.expr(f"'MULTIPOLYGON ' || {written}")
 
-    def written(part: Column, depth: int) -> Column:
-        if depth == 0:
-            return F.concat_ws(" ", part["x"], part["y"])
-        inner = F.transform(part, lambda item: written(item, depth - 1))
-        return F.concat(F.lit("("), F.array_join(inner, ", "), F.lit(")"))
 
-    geometry = as_column(geometry)
-    return F.concat(F.lit("MULTIPOLYGON "), F.when(F.size(geometry) == 0, "EMPTY").otherwise(written(geometry, 3)))
-
-
-def geojson_polygons(kind: Column, coordinates: Column) -> Column:
+def geojson_polygons(kind: str, coordinates: str) -> Column:
     """The variant `coordinates` of a GeoJSON Polygon or MultiPolygon as a list of polygons."""
     polygon = "array<array<array<double>>>"
-    several = F.coalesce(F.try_variant_get(coordinates, "$", f"array<{polygon}>"), F.array())
-    return F.when(kind == "Polygon", F.array(F.try_variant_get(coordinates, "$", polygon))).when(
-        kind == "MultiPolygon", several
-    )
+    return F.expr(f"""
+        CASE {kind}
+            WHEN 'Polygon' THEN array(try_variant_get({coordinates}, '$', '{polygon}'))
+            WHEN 'MultiPolygon' THEN coalesce(try_variant_get({coordinates}, '$', 'array<{polygon}>'), array())
+        END
+    """)
 
 
-def from_positions(polygons: Column) -> Column:
+def from_positions(polygons: str) -> Column:
     """A geometry from nested lists that end in [x, y] positions, as in GeoJSON."""
-    points = _map_points(polygons, lambda position: _point(finite(F.get(position, 0)), finite(F.get(position, 1))))
-    return let(points, _if_well_formed)
+    return F.expr(_if_well_formed(_map_points(polygons, "struct(get(point, 0) AS x, get(point, 1) AS y)")))
 
 
-def to_geojson(geometry: ColumnOrName) -> Column:
+def to_geojson(geometry: str) -> Column:
     """A struct that serializes as a GeoJSON MultiPolygon, with outlines wound counter-clockwise."""
-    geometry = as_column(geometry)
-    positions = _map_points(_oriented(geometry), lambda point: F.array(point["x"], point["y"]))
-    return F.when(geometry.isNotNull(), F.struct(F.lit("MultiPolygon").alias("type"), positions.alias("coordinates")))
+    positions = _map_points(_oriented(geometry), "array(point.x, point.y)")
+    return F.expr(f"if({geometry} IS NULL, NULL, struct('MultiPolygon' AS type, {positions} AS coordinates))")
 
 
-def count_holes(geometry: ColumnOrName) -> Column:
+def count_holes(geometry: str) -> Column:
     return F.array_size(F.flatten(geometry)) - F.array_size(geometry)
 
 
-def envelope(geometry: ColumnOrName) -> Column:
-    """The bounding box, as a struct of min_x, min_y, max_x and max_y."""
-    return let(
-        F.flatten(F.flatten(geometry)),
-        lambda points: F.struct(
-            F.array_min(points["x"]).alias("min_x"),
-            F.array_min(points["y"]).alias("min_y"),
-            F.array_max(points["x"]).alias("max_x"),
-            F.array_max(points["y"]).alias("max_y"),
-        ),
-    )
+def anchors(geometry: str) -> Column:
+    """One vertex of every polygon's outline."""
+    return F.expr(f"transform({geometry}, rings -> rings[0][0])")
 
 
-def mass(geometry: ColumnOrName) -> Column:
-    """A struct of the area (outlines less holes) and its center x, y; the center of no area is null."""
-    geometry = as_column(geometry)
-    # Measuring from a vertex keeps the digits that small areas far from the origin would lose.
-    origin = geometry[0][0][0]
-
-    def add_triangle(sums: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[name] - origin[name[0]] for name in ("x1", "y1", "x2", "y2"))
-        twice = x1 * y2 - x2 * y1
-        length = F.abs(x2 - x1) + F.abs(y2 - y1)
-        return F.array(sums[0] + twice, sums[1] + twice * (x1 + x2), sums[2] + twice * (y1 + y2), sums[3] + length)
+def envelope(geometry: str) -> Column:
+    """The bounding box, as a struct of min_x, min_y, max_x and max_y."""
+    sides = ", ".join(f"array_{end}(points.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
+    return F.expr(_let("points", f"flatten(flatten({geometry}))", f"struct({sides})"))
 
-    def finish(sums: Column) -> Column:
-        solid = F.abs(sums[0]) > sums[3] * _THINNEST
-        return F.struct(
-            F.when(solid, sums[0] / 2).otherwise(0.0).alias("area"),
-            F.when(solid, origin["x"] + sums[1] / (3 * sums[0])).alias("x"),
-            F.when(solid, origin["y"] + sums[2] / (3 * sums[0])).alias("y"),
-        )
 
-    return F.aggregate(edges(geometry), F.array_repeat(F.lit(0.0), 4), add_triangle, finish)
+def mass(geometry: str) -> Column:
+    """A struct of the area (outlines less holes) and its center x, y; the center of no area is null."""
+    # Triangles fan out from a vertex, which keeps the digits that small areas far from (0, 0) would lose.
+    twice = _side("edge", "apex.x", "apex.y")
+    summed = f"""
+        aggregate(
+            {_edges(geometry)},
+            struct(0D AS twice, 0D AS moment_x, 0D AS moment_y, 0D AS length),
+            (sums, edge) -> struct(
+                sums.twice + {twice} AS twice,
+                sums.moment_x + {twice} * (edge.x1 + edge.x2 - 2 * apex.x) AS moment_x,
+                sums.moment_y + {twice} * (edge.y1 + edge.y2 - 2 * apex.y) AS moment_y,
+                sums.length + abs(edge.x2 - edge.x1) + abs(edge.y2 - edge.y1) AS length),
+            sums -> if(
+                abs(sums.twice) > sums.length * {_THINNEST}D,
+                struct(
+                    sums.twice / 2 AS area,
+                    apex.x + sums.moment_x / (3 * sums.twice) AS x,
+                    apex.y + sums.moment_y / (3 * sums.twice) AS y),
+                struct(0D AS area, double(NULL) AS x, double(NULL) AS y)))
+    """
+    return F.expr(_let("apex", f"{geometry}[0][0][0]", summed))
 
 
-def edges(geometry: ColumnOrName) -> Column:
+def edges(geometry: str) -> Column:
     """All edges as (x1, y1, x2, y2), directed so that the interior lies to their left."""
-
-    def ring_edges(ring: Column) -> Column:
-        return F.zip_with(
-            F.slice(ring, 1, F.size(ring) - 1),
-            F.slice(ring, 2, F.size(ring) - 1),
-            lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")),
-        )
-
-    return F.flatten(F.transform(F.flatten(_oriented(as_column(geometry))), ring_edges))
+    return F.expr(_edges(geometry))
 
 
-def winding(border: Column, x: Column, y: Column) -> Column:
+def winding_sql(border: str, x: str, y: str) -> str:
     """Where a point lies relative to directed edges: 0 outside, above 0 inside, about `ON_BORDER` on one.
 
     A ray is cast towards greater x, so edges that cannot meet it may be left out of `border`.
     """
+    return f"""
+        aggregate({border}, 0L, (turns, edge) -> turns + CASE
+            WHEN ({y} < edge.y1 AND {y} < edge.y2) OR ({y} > edge.y1 AND {y} > edge.y2) THEN 0
+            WHEN {_side("edge", x, y)} > 0 THEN int(edge.y1 <= {y} AND {y} < edge.y2)
+            WHEN {_side("edge", x, y)} < 0 THEN -int(edge.y2 <= {y} AND {y} < edge.y1)
+            WHEN {x} >= least(edge.x1, edge.x2) AND {x} <= greatest(edge.x1, edge.x2) THEN {ON_BORDER}
+            ELSE 0
+        END)
+    """
 
-    def crossing(edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[name] for name in ("x1", "y1", "x2", "y2"))
-        side = _side(edge, x, y)
-        return (
-            F.when(((y < y1) & (y < y2)) | ((y > y1) & (y > y2)), 0)
-            .when(side > 0, ((y1 <= y) & (y < y2)).cast("int"))
-            .when(side < 0, -((y2 <= y) & (y < y1)).cast("int"))
-            .when(x.between(F.least(x1, x2), F.greatest(x1, x2)), ON_BORDER)
-            .otherwise(0)
-        )
 
-    return F.aggregate(border, F.lit(0).cast("bigint"), lambda count, edge: count + crossing(edge))
+def contains_sql(border: str, x: str, y: str, *, borders: bool) -> str:
+    """Whether a point lies within directed edges; one that lies on an edge counts only with `borders`."""
+    inside = "place > 0" if borders else f"place > 0 AND place < {ON_BORDER // 2}"
+    return _let("place", winding_sql(border, x, y), inside)
 
 
-def envelopes_meet(a: Column, b: Column) -> Column:
-    return (a["min_x"] <= b["max_x"]) & (b["min_x"] <= a["max_x"]) & (a["min_y"] <= b["max_y"]) & (b["min_y"] <= a["max_y"])
+def envelopes_meet(a: str, b: str) -> Column:
+    return F.expr(" AND ".join(f"{low}.min_{axis} <= {high}.max_{axis}" for low, high in ((a, b), (b, a)) for axis in "xy"))
 
 
-def envelope_covers(outer: Column, inner: Column) -> Column:
-    across = (outer["min_x"] <= inner["min_x"]) & (inner["max_x"] <= outer["max_x"])
-    return across & (outer["min_y"] <= inner["min_y"]) & (inner["max_y"] <= outer["max_y"])
+def envelope_covers(outer: str, inner: str) -> Column:
+    sides = (f"{outer}.min_{axis} <= {inner}.min_{axis} AND {inner}.max_{axis} <= {outer}.max_{axis}" for axis in "xy")
+    return F.expr(" AND ".join(sides))
 
 
-def intersects(a: Column, b: Column) -> Column:
-    """Whether two shapes share a point, borders included. Each is a struct of edges, anchors and envelope.
+def intersects(a: str, b: str) -> Column:
+    """Whether two shapes share a point, borders included. Each is a struct of `edges`, `anchors` and `envelope`.
 
-    Either their borders touch, or one has a polygon wholly inside the other, which then
-    also holds for that polygon's anchor (any vertex of its outline).
+    Either their borders touch, or one has a polygon wholly inside the other, and with it that polygon's anchor.
     """
 
-    def straddles(edge: Column, other: Column) -> Column:
-        return F.signum(_side(edge, other["x1"], other["y1"])) * F.signum(_side(edge, other["x2"], other["y2"])) <= 0
-
-    def touches_a(edge: Column) -> Column:
-        box = _edge_box(edge)
-        return envelopes_meet(box, a["envelope"]) & F.exists(
-            a["edges"], lambda own: envelopes_meet(box, _edge_box(own)) & straddles(edge, own) & straddles(own, edge)
-        )
-
-    def anchored_in(inner: Column, outer: Column) -> Column:
-        return F.exists(inner["anchors"], lambda point: winding(outer["edges"], point["x"], point["y"]) > 0)
+    def anchored_in(inner: str, outer: str) -> str:
+        return f"exists({inner}.anchors, point -> {winding_sql(f'{outer}.edges', 'point.x', 'point.y')} > 0)"
 
-    return anchored_in(a, b) | anchored_in(b, a) | F.exists(b["edges"], touches_a)
+    def reaches(edge: str, other: str) -> str:
+        spans = (f"least({edge}.{axis}1, {edge}.{axis}2) <= greatest({other}.{axis}1, {other}.{axis}2)" for axis in "xy")
+        first, second = (f"signum({_side(edge, f'{other}.x{end}', f'{other}.y{end}')})" for end in (1, 2))
+        return " AND ".join([*spans, f"{first} * {second} <= 0"])
 
+    near_a = " AND ".join(
+        f"least(theirs.{axis}1, theirs.{axis}2) <= {a}.envelope.max_{axis} "
+        f"AND greatest(theirs.{axis}1, theirs.{axis}2) >= {a}.envelope.min_{axis}"
+        for axis in "xy"
+    )
+    touches_a = f"exists({a}.edges, ours -> {reaches('ours', 'theirs')} AND {reaches('theirs', 'ours')})"
+    return F.expr(f"{anchored_in(a, b)} OR {anchored_in(b, a)} OR exists({b}.edges, theirs -> {near_a} AND {touches_a})")
 
-def _point(x: Column, y: Column) -> Column:
-    return F.struct(x.alias("x"), y.alias("y"))
 
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def _side(edge: Column, x: Column, y: Column) -> Column:
-    """Positive left of the edge, negative right of it, and zero on its line."""
-    return (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
 
+def _side(edge: str, x: str, y: str) -> str:
+    """Twice the area of the triangle of edge and point: positive if the point is to the left, 0 on the edge's line."""
+    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
 
-def _edge_box(edge: Column) -> Column:
-    lows = (F.least(edge[f"{axis}1"], edge[f"{axis}2"]).alias(f"min_{axis}") for axis in "xy")
-    highs = (F.greatest(edge[f"{axis}1"], edge[f"{axis}2"]).alias(f"max_{axis}") for axis in "xy")
-    return F.struct(*lows, *highs)
 
+def _map_points(polygons: str, converted: str) -> str:
+    return f"transform({polygons}, rings -> transform(rings, ring -> transform(ring, point -> {converted})))"
 
-def _map_points(polygons: Column, convert: Callable[[Column], Column]) -> Column:
-    return F.transform(polygons, lambda rings: F.transform(rings, lambda ring: F.transform(ring, convert)))
 
+def _steps(step: str) -> str:
+    """`step` for every two consecutive vertices, `tail` and `head`, of `ring`."""
+    return f"zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (tail, head) -> {step})"
 
-def _oriented(geometry: Column) -> Column:
-    """The geometry with outlines wound counter-clockwise and holes clockwise."""
 
-    def turned(ring: Column, position: Column) -> Column:
-        strips = F.transform(
-            F.slice(ring, 2, F.size(ring) - 1),
-            lambda point, at: (point["x"] + ring[at]["x"] - 2 * ring[0]["x"]) * (point["y"] - ring[at]["y"]),
-        )
-        counter_clockwise = F.aggregate(strips, F.lit(0.0), lambda area, strip: area + strip) >= 0
-        return F.when(counter_clockwise == (position == 0), ring).otherwise(F.reverse(ring))
+def _edges(geometry: str) -> str:
+    edge = "struct(tail.x AS x1, tail.y AS y1, head.x AS x2, head.y AS y2)"
+    return f"flatten(transform(flatten({_oriented(geometry)}), ring -> {_steps(edge)}))"
 
-    return F.transform(geometry, lambda rings: F.transform(rings, turned))
 
+def _oriented(geometry: str) -> str:
+    """The geometry with outlines wound counter-clockwise and holes clockwise."""
+    strips = _steps("(tail.x + head.x - 2 * ring[0].x) * (head.y - tail.y)")
+    counter_clockwise = f"aggregate({strips}, 0D, (covered, strip) -> covered + strip) >= 0"
+    turned = f"if(({counter_clockwise}) = (ring_no = 0), ring, reverse(ring))"
+    return f"transform({geometry}, rings -> transform(rings, (ring, ring_no) -> {turned}))"
 
-def _if_well_formed(geometry: Column) -> Column:
-    def closed(ring: Column) -> Column:
-        complete = F.forall(ring, lambda point: point["x"].isNotNull() & point["y"].isNotNull())
-        return complete & (F.size(ring) >= 4) & (F.get(ring, 0) == F.try_element_at(ring, F.lit(-1)))
 
-    polygons_closed = F.forall(geometry, lambda rings: (F.size(rings) > 0) & F.forall(rings, closed))
-    return F.when((F.size(geometry) > 0) & polygons_closed, geometry)
+def _if_well_formed(geometry: str) -> str:
+    finite_points = "forall(ring, point -> abs(point.x) + abs(point.y) < double('inf'))"
+    closed = f"size(ring) >= 4 AND get(ring, 0) = get(ring, size(ring) - 1) AND {finite_points}"
+    sound = f"size(parsed) > 0 AND forall(parsed, rings -> size(rings) > 0 AND forall(rings, ring -> {closed}))"
+    return _let("parsed", geometry, f"if({sound}, parsed, NULL)")

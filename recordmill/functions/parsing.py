@@ -108,9 +108,9 @@ def to_type(text: ColumnOrName, data_type: str, *layouts: str) -> Column:
     raise ValueError(f"No reader for type {data_type!r}")
 
 
-def typed_columns(types: dict[str, str]) -> list[Column]:
-    """One reader per column of a {name: type} schema, each keeping its column's name."""
-    return [to_type(name, data_type).alias(name) for name, data_type in types.items()]
+def readers(types: dict[str, str]) -> dict[str, Column]:
+    """The reader of every column of a {name: type} schema that is not text."""
+    return {name: to_type(name, data_type) for name, data_type in types.items() if data_type != "string"}
 
 
 def _in_iso_order(text: Column, layouts: tuple[str, ...]) -> Column:

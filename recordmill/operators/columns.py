@@ -1,4 +1,4 @@
-"""Projections and reshaping of columns."""
+"""Projections that stay fast, and unions of unlike frames."""
 
 from __future__ import annotations
 
@@ -8,18 +8,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The JVM does not compile methods beyond 8000 bytes, which this many parsed columns stay under.
+_COLUMNS_PER_STEP = 6
+
 
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
-    """Like `withColumns`, for costly expressions that later steps filter on or use many times.
+    """Like `withColumns`, for costly expressions that are many, or that later steps filter on.
 
-    Catalyst copies a projected expression into every filter that it pushes below the projection.
-    A one-row generator is opaque to that rewrite, while filters on other columns still reach the scan.
+    Catalyst copies a projected expression into every filter that it pushes below the projection,
+    and fuses projections into one generated method. A one-row generator is opaque to the first and
+    gets a method of its own, while filters on other columns still reach the scan.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    untouched = [f"`{name}`" for name in rows.columns if name not in columns]
-    return rows.select(*untouched, F.inline(F.array(values)))
+    names, result = list(columns), rows
+    for start in range(0, len(names), _COLUMNS_PER_STEP):
+        step = (columns[name].alias(f"_new_{name}") for name in names[start : start + _COLUMNS_PER_STEP])
+        result = result.select("*", F.inline(F.array(F.struct(*step))))
+    ordered = dict.fromkeys([*rows.columns, *names])
+    return result.selectExpr(*(f"`_new_{name}` AS `{name}`" if name in columns else f"`{name}`" for name in ordered))
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into all shuffle partitions, before work that is far larger than the rows it starts from.
+
+    Adaptive execution sizes partitions by their bytes, and would hand such work to a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

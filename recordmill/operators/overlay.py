@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import fan_out, total
 from recordmill.functions.geometry import GEOMETRY_TYPE
+from recordmill.operators.columns import spread
 from recordmill.operators.rings import assemble_outline
 from recordmill.operators.sequences import with_preceding
 from recordmill.scratch import checkpointed
@@ -83,7 +84,8 @@ def overlay_outlines(trapezoids: DataFrame) -> DataFrame:
     )
     corners = ends.groupBy("scene", "edge", "x", "y").agg(F.sum("leaving").alias("leaving")).where("leaving != 0")
     schema = f"scene {trapezoids.schema['scene'].dataType.simpleString()}, geometry {GEOMETRY_TYPE}"
-    return corners.groupBy("scene").applyInArrow(assemble_outline, schema).where(F.size("geometry") > 0)
+    outlines = spread(corners, "scene").groupBy("scene").applyInArrow(assemble_outline, schema)
+    return outlines.where(F.size("geometry") > 0)
 
 
 def _snapped(value: Column) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
-from recordmill.functions.expressions import let
 from recordmill.operators.columns import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.scratch import checkpointed_with
@@ -36,7 +35,7 @@ class Layer:
         prepared = shapes.where(F.col("geometry").isNotNull()).select(
             *attributes,
             geometry.edges("geometry").alias("edges"),
-            F.transform("geometry", lambda rings: rings[0][0]).alias("anchors"),
+            geometry.anchors("geometry").alias("anchors"),
             geometry.envelope("geometry").alias("envelope"),
         )
         box = F.col("envelope")
@@ -56,36 +55,27 @@ def locate_points(
     """
     pitch = layer.extent / cells_across
     index = broadcast_if_small(_cell_index(layer, pitch))
-
-    def contains(candidate: Column) -> Column:
-        highest = 1 << 62 if borders else geometry.ON_BORDER // 2
-        place = geometry.winding(candidate["edges"], F.col(x), F.col(y))
-        return candidate["edges"].isNull() | let(place, lambda number: number.between(1, highest))
-
     in_cells = points.withColumns({"_cell_x": F.floor(F.col(x) / pitch), "_cell_y": F.floor(F.col(y) / pitch)})
-    matches = F.coalesce(F.filter("_candidates", contains)["shape"], F.array())
-    return computed_once(in_cells.join(index, _CELL, "left"), **{name: matches}).select(*points.columns, name)
+    contains = geometry.contains_sql("candidate.edges", x, y, borders=borders)
+    matches = F.expr(f"coalesce(filter(_candidates, candidate -> candidate.edges IS NULL OR {contains}).shape, array())")
+    located = computed_once(in_cells.join(index, _CELL, "left"), **{name: matches})
+    return located.drop(*_CELL, "_candidates")
 
 
 def _cell_index(layer: Layer, pitch: float) -> DataFrame:
     """Per cell, the shapes that reach it, each with the edges to test, or null if it covers the cell."""
-
-    def low(edge: Column, axis: str) -> Column:
-        return F.floor(F.least(edge[f"{axis}1"], edge[f"{axis}2"]) / pitch)
-
-    def high(edge: Column, axis: str) -> Column:
-        return F.floor(F.greatest(edge[f"{axis}1"], edge[f"{axis}2"]) / pitch)
-
-    column, row = map(F.col, _CELL)
+    left, bottom, right, top = (
+        f"floor({end}(edge.{axis}1, edge.{axis}2) / {pitch!r}D)" for end in ("least", "greatest") for axis in "xy"
+    )
     bands = layer.rows.withColumn("_cell_y", _cells_along("y", pitch))
-    bands = computed_once(bands, edges=F.filter("edges", lambda edge: row.between(low(edge, "y"), high(edge, "y"))))
+    bands = computed_once(bands, edges=F.expr(f"filter(edges, edge -> {bottom} <= _cell_y AND _cell_y <= {top})"))
     cells = bands.withColumn("_cell_x", _cells_along("x", pitch))
-    cells = computed_once(cells, edges=F.filter("edges", lambda edge: high(edge, "x") >= column))
-    cells = computed_once(cells, crossed=F.exists("edges", lambda edge: low(edge, "x") <= column))
-    covered = geometry.winding(F.col("edges"), (column + 0.5) * pitch, (row + 0.5) * pitch) > 0
-    candidate = F.struct(F.struct(*layer.attributes).alias("shape"), F.when(F.col("crossed"), F.col("edges")).alias("edges"))
-    candidates = F.sort_array(F.collect_list(candidate)).alias("_candidates")
-    return cells.where(F.col("crossed") | covered).groupBy(*_CELL).agg(candidates)
+    ahead = f"filter(edges, edge -> _cell_x <= {right})"
+    crossed = f"exists(edges, edge -> {left} <= _cell_x AND _cell_x <= {right})"
+    covered = geometry.winding_sql("edges", *(f"(({index} + 0.5D) * {pitch!r}D)" for index in _CELL)) + " > 0"
+    candidate = F.struct(F.struct(*layer.attributes).alias("shape"), F.expr(f"if({crossed}, {ahead}, NULL) AS edges"))
+    reached = cells.where(f"{crossed} OR {covered}").select(*_CELL, candidate.alias("candidate"))
+    return reached.groupBy(*_CELL).agg(F.sort_array(F.collect_list("candidate")).alias("_candidates"))
 
 
 def nearby_pairs(many: Layer, few: Layer, same: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +94,7 @@ def nearby_pairs(many: Layer, few: Layer, same: Sequence[str] = ()) -> DataFrame
     corner_x, corner_y = (F.floor(F.greatest(a[f"min_{axis}"], b[f"min_{axis}"]) / pitch) for axis in "xy")
     pairs = in_cells(many, "a").join(broadcast_if_small(in_cells(few, "b")), [*_CELL, *same])
     once = (corner_x == F.col("_cell_x")) & (corner_y == F.col("_cell_y"))
-    return pairs.where(geometry.envelopes_meet(a, b) & once).select("a", "b")
+    return pairs.where(geometry.envelopes_meet("a.envelope", "b.envelope") & once).select("a", "b")
 
 
 def _cells_along(axis: str, pitch: float) -> Column:

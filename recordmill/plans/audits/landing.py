@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.operators.columns import computed_once, stacked
+from recordmill.operators.columns import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import number_within_groups
 from recordmill.scratch import checkpointed
@@ -19,9 +19,8 @@ FEED_COLUMNS = Table("feed_columns", "Every column that a feed ever had, in the
 
 def file_headers(files: DataFrame) -> DataFrame:
     """(feed, file_path, names) for delimited files with a header line; an unnamed column is null."""
-    headed = computed_once(files.where(landed.is_delimited() & landed.has_header()), header=landed.first_line())
-    names = header_names(F.col("header"), landed.separator())
-    return headed.where("header != ''").select("feed", "file_path", names.alias("names"))
+    headed = landed.delimited_files(files.where(landed.has_header())).where("header != ''")
+    return headed.select("feed", "file_path", header_names("header", "separator").alias("names"))
 
 
 def united_columns(headers: DataFrame) -> DataFrame:
@@ -50,8 +49,8 @@ def landed_header_drift(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def landed_bad_line_audit(spark: SparkSession, data_dir: str, *, max_bad_lines: int = 100) -> DataFrame:
     """Count the lines of every delimited file that have the wrong number of fields, and reject files with too many."""
-    files = LANDED_FILES.read(spark, data_dir).where(landed.is_delimited())
-    lines_and_files = stacked([landed.data_lines(files, {}), files.select("file_path", "feed")])
+    files = LANDED_FILES.read(spark, data_dir)
+    lines_and_files = stacked([landed.data_lines(files, {}), landed.delimited_files(files)])
     well_formed = F.col("well_formed")
     audit = lines_and_files.groupBy("file_path", "feed").agg(
         F.count_if(well_formed).alias("good_lines"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import fan_out, total
 from recordmill.operators.calendar import expand_range
-from recordmill.operators.columns import stacked
+from recordmill.operators.columns import spread, stacked
 from recordmill.plans.basketball.plays import (
     REGULATION_SECONDS,
     ROUND_NAMES,
@@ -48,7 +48,7 @@ def window_steps(instants: DataFrame, window_minutes: Sequence[int]) -> DataFram
     entering_and_leaving = fan_out([{"start": at - window, "step": net}, {"start": at, "step": -net}])
     # Partitioning by game before rows multiply lets every later step run without a shuffle.
     steps = (
-        instants.repartition("game_id")
+        spread(instants, "game_id")
         .withColumn("window_min", F.explode(F.lit(sorted(set(window_minutes)))))
         .withColumn("axis", F.col("length") - window)
         .where("axis >= 0")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.cleaning import without_decimal_suffix, without_tokens
 from recordmill.functions.parsing import to_type
+from recordmill.operators.columns import computed_once
 from recordmill.operators.joins import LabelledRange, label_by_range
 from recordmill.operators.quality import counting
 from recordmill.sources.datasets import BIKE_TRIPS
@@ -85,7 +86,7 @@ def bike_trips_unify(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     text = _unified_text(delivery.rows, list(TRIP_COLUMNS))
     flagged = text.withColumns({f"had_{name}": F.col(name).isNotNull() for name in converted})
     typed, failures = counting(
-        flagged.withColumns({name: _typed(name) for name in converted}),
+        computed_once(flagged, **{name: _typed(name) for name in converted}),
         {name: F.col(f"had_{name}") & F.col(name).isNull() for name in converted},
     )
     published = warehouse.replace_together({TRIPS: typed.select(*text.columns), EXTRA_COLUMNS: delivery.extra_columns})

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from recordmill.operators.distributions import describe_numbers, histogram
 from recordmill.operators.ranking import number_rows, top_rows
-from recordmill.plans.bonds.ingest import typed_trades_sql
-from recordmill.plans.bonds.trades import dated_trades, is_dealer_trade
+from recordmill.plans.bonds.trades import date_sql, dated_trades, is_dealer_trade
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import BOND_TRADES
 from recordmill.sources.warehouse import Table, Warehouse
@@ -21,22 +20,30 @@ MARKET_SUMMARY = Table("bond_market_summary", "The number of bonds, and the earl
 MOST_TRADED = Table("bond_most_traded", "The ten bonds with most trades.")
 UNIVERSE = Table("bond_active_universe", "Bonds that trade often enough for time-series work.")
 
-# Descriptions are reduced apart from the figures: a text aggregate would turn the whole aggregation into a sort.
+# A bond's terms repeat on every line, so they are reduced to their variants before their dates are read.
+# That also keeps text out of the figures, where it would turn a hash aggregation into a sort.
 _STATISTICS_SQL = """
     WITH trades AS (
-        SELECT * FROM ({typed_trades}) WHERE cusip IS NOT NULL AND trade_date IS NOT NULL
+        SELECT * FROM (SELECT * EXCEPT (trade_date), explode(array({trade_date})) AS trade_date FROM {source})
+        WHERE cusip IS NOT NULL AND trade_date IS NOT NULL
     ),
-    descriptions AS (
-        SELECT cusip, min(security_description) AS security_description
-        FROM (SELECT cusip, security_description, count(*) AS uses FROM trades GROUP BY ALL HAVING uses > 0)
+    terms AS (
+        SELECT
+            cusip,
+            min(security_description) AS security_description,
+            min({maturity_date}) AS maturity_date,
+            min({dated_date}) AS dated_date,
+            min(coupon) AS coupon
+        FROM (
+            SELECT cusip, security_description, maturity_date, dated_date, min(coupon) AS coupon
+            FROM trades
+            GROUP BY ALL
+        )
         GROUP BY cusip
     ),
     figures AS (
         SELECT
             cusip,
-            min(maturity_date) AS maturity_date,
-            min(dated_date) AS dated_date,
-            min(coupon) AS coupon,
             count(*) AS num_trades,
             count_if(trade_type_indicator = 'D') AS d_trades,
             count_if(trade_type_indicator = 'P') AS p_trades,
@@ -55,7 +62,7 @@ _STATISTICS_SQL = """
         FROM trades
         GROUP BY cusip
     )
-    SELECT * FROM descriptions RIGHT JOIN figures USING (cusip)
+    SELECT * FROM terms JOIN figures USING (cusip)
 """
 
 
@@ -73,7 +80,8 @@ def trading_activity(trades: DataFrame) -> DataFrame:
 def bond_statistics_view(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each bond's trading footprint as a view, with a summary of the market and its ten busiest bonds."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    query = _STATISTICS_SQL.format(typed_trades=typed_trades_sql(BOND_TRADES.attach(warehouse, data_dir)))
+    dates = {name: date_sql(name) for name in ("trade_date", "maturity_date", "dated_date")}
+    query = _STATISTICS_SQL.format(source=BOND_TRADES.attach(warehouse, data_dir), **dates)
     statistics = checkpointed(warehouse.define_view(STATISTICS, "Counts, dates, prices and yields per bond.", query))
     summary = statistics.agg(
         F.count("*").alias("num_bonds"), F.min("first_trade").alias("earliest_trade"), F.max("last_trade").alias("latest_trade")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordmill.functions.expressions import sql_text
 from recordmill.functions.parsing import layout_pattern, whole_text
 from recordmill.operators.columns import computed_once
 from recordmill.operators.ranking import top_rows
-from recordmill.sources.warehouse import sql_text
 
 BETWEEN_DEALERS = "D"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.functions.parsing import typed_columns
+from recordmill.functions.parsing import readers
 from recordmill.operators.ranking import top_rows
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_feed
@@ -34,7 +34,7 @@ VISITS = Table(
 
 
 def visits(files: DataFrame) -> DataFrame:
-    return read_feed(files, "visits", list(COLUMN_TYPES)).select("file_path", "line_no", *typed_columns(COLUMN_TYPES))
+    return read_feed(files, "visits", list(COLUMN_TYPES)).withColumns(readers(COLUMN_TYPES))
 
 
 def foot_traffic_convert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

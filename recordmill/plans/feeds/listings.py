@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordmill.functions.cleaning import non_negative, recode, without_decimal_suffix
-from recordmill.functions.parsing import typed_columns
+from recordmill.functions.parsing import readers
+from recordmill.operators.columns import computed_once
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_feed
 from recordmill.sources.warehouse import Table, Warehouse
@@ -53,8 +54,7 @@ def clean_listings(files: DataFrame) -> DataFrame:
     lines = read_feed(files, "listings", list(COLUMN_TYPES))
     recoded = {"bedrooms": recode("bedrooms", {1.5: 1.0}), "property_type": recode("property_type", PROPERTY_TYPES)}
     return (
-        lines.withColumn("property_id", without_decimal_suffix("property_id"))
-        .select("file_path", "line_no", *typed_columns(COLUMN_TYPES))
+        computed_once(lines.withColumn("property_id", without_decimal_suffix("property_id")), **readers(COLUMN_TYPES))
         .dropna(subset="property_id")
         .withColumns({name: non_negative(name) for name in NEVER_NEGATIVE})
         .withColumns(recoded)

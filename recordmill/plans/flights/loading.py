@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from recordmill.errors import PartialRunError
 from recordmill.functions.cleaning import holds
 from recordmill.functions.expressions import total
-from recordmill.functions.parsing import typed_columns
+from recordmill.functions.parsing import readers
+from recordmill.operators.columns import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.plans.flights.fares import estimated_passengers
 from recordmill.scratch import checkpointed_with
@@ -152,5 +153,5 @@ def city_pair_fares_publish(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Publish the city-pair fare report with plain column names and numeric types; '$120.50' becomes null."""
     types = {name: data_type for name, (data_type, _) in _CITY_PAIR_COLUMNS.items()}
     lines = read_feed(LANDED_FILES.read(spark, data_dir), "city_pairs", list(types), _plain_name)
-    typed = lines.select("file_path", "line_no", *typed_columns(types))
+    typed = computed_once(lines, **readers(types))
     return (warehouse or Warehouse.scratch(spark)).replace(CITY_PAIRS, typed, expected_rows=lines.count())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordmill.functions.cleaning import recode
 from recordmill.functions.clock import hours, is_time_zone, local_to_utc
 from recordmill.functions.parsing import date_and_time, to_number
+from recordmill.operators.columns import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_feed
@@ -42,10 +43,9 @@ def flight_times_localize(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = broadcast_if_small(airport_zones(files))
     for end in ("origin", "dest"):
         flights = flights.join(zones.toDF(end, f"{end}_zone"), end, "left")
-    local = flights.withColumns(
-        {name: date_and_time("date", recode(F.trim(name), {"2400": "0000"}), "yyyy-MM-dd", "HHmm") for name in TIMES}
-    )
-    instants = local.withColumns({name: local_to_utc(name, f"{end}_zone") for name, (_, end) in TIMES.items()})
+    flights = flights.withColumns({name: recode(F.trim(name), {"2400": "0000"}) for name in TIMES})
+    local = computed_once(flights, **{name: date_and_time("date", name, "yyyy-MM-dd", "HHmm") for name in TIMES})
+    instants = computed_once(local, **{name: local_to_utc(name, f"{end}_zone") for name, (_, end) in TIMES.items()})
     arrival = F.col("sched_arr")
     repaired = F.when(arrival < F.col("sched_dep"), arrival + hours(24)).otherwise(arrival)
     delays = (to_number(name).alias(name) for name in _DELAYS)

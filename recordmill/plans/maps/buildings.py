@@ -30,11 +30,10 @@ def buildings_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def count_buildings(buildings: Layer, neighborhoods: Layer) -> DataFrame:
     """Per neighborhood, the buildings that touch its outline or interior, and those wholly within its envelope."""
-    building, neighborhood = F.col("a"), F.col("b")
     tested = nearby_pairs(buildings, neighborhoods).select(
         *(f"b.{name}" for name in neighborhoods.attributes),
-        geometry.intersects(building, neighborhood).alias("intersecting"),
-        geometry.envelope_covers(neighborhood["envelope"], building["envelope"]).alias("in_envelope"),
+        geometry.intersects("a", "b").alias("intersecting"),
+        geometry.envelope_covers("b.envelope", "a.envelope").alias("in_envelope"),
     )
     return (
         stacked([tested, neighborhoods.rows.select(*neighborhoods.attributes)])
@@ -55,7 +54,7 @@ def buildings_by_neighborhood(
 
     choices = neighborhoods.rows if export_shape_id is None else neighborhoods.rows.where(F.col("shape_id") == export_shape_id)
     framed = buildings.rows.withColumn("frame", choices.agg(F.min_by("envelope", "shape_id")).scalar())
-    within = framed.where(geometry.envelope_covers(F.col("frame"), F.col("envelope")))
+    within = framed.where(geometry.envelope_covers("frame", "envelope"))
     features = within.select("building_id", F.col("footprint").alias("geometry"))
     export_features(warehouse or Warehouse.scratch(spark), NEIGHBORHOOD_EXPORT, features)
     return count_buildings(buildings, neighborhoods)

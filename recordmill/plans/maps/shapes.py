@@ -104,7 +104,7 @@ def water_bodies(shapes: DataFrame) -> DataFrame:
     copies = in_county.join(originals, identity).select("shape_id", "original_id")
     distinct = Layer(originals, ("original_id", *COUNTY), water.extent)
     nearby = nearby_pairs(distinct, distinct, same=COUNTY).where("a.original_id < b.original_id")
-    touching = nearby.where(geometry.intersects(F.col("a"), F.col("b"))).select("a.original_id", "b.original_id")
+    touching = nearby.where(geometry.intersects("a", "b")).select("a.original_id", "b.original_id")
 
     linked = connected_components(copies.union(touching)).withColumnRenamed("node", "shape_id")
     members = water.rows.join(linked, "shape_id", "left").select("shape_id", F.coalesce("component", "shape_id").alias("body_id"))

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import to_date, to_integer
 from recordmill.sources.datasets import LANDED_FILES
-from recordmill.sources.delimited import positional_layout, read_lines, read_records, with_line_numbers
-from recordmill.sources.landed import read_feed
+from recordmill.sources.delimited import read_lines, read_records, with_layout, with_line_numbers
+from recordmill.sources.landed import HEADERLESS_FEEDS, read_feed
 
 FEED = "daily_weather"
-
-# The fields of a line, by position.
-FIELDS = ["station_id", "obs_date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time"]
+FIELDS = HEADERLESS_FEEDS[FEED]
 
 
 def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """The eight-field lines of the plain or gzipped files in a folder, line by line, since a year is gigabytes."""
-    lines = with_line_numbers(*read_lines(spark, folder))
-    records = read_records(lines.withColumn("layout", positional_layout(F.lit(","), len(FIELDS))), FIELDS)
+    lines, splits = read_lines(spark, folder)
+    layouts = with_layout(splits.withColumn("header", F.lit(",".join(FIELDS))), {name: [name] for name in FIELDS})
+    records = read_records(with_line_numbers(lines, layouts), FIELDS)
     file_path = F.concat(F.lit(f"{FEED}/"), "source_file").alias("file_path")
     return records.where("well_formed").select(file_path, F.col("line_no").cast("int"), *FIELDS)
 

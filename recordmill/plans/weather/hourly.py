@@ -42,6 +42,7 @@ MEASURES = {
     "wind_dir_deg": "wind_direction",
     "visibility_km": "visibility",
 }
+TRACE_VALUES = {"precip_mm": 0.0}
 
 # The present-weather codes that set each flag.
 WEATHER_CODES = {
@@ -100,13 +101,11 @@ def hourly_reports(raw: DataFrame) -> DataFrame:
 
 def observations(raw: DataFrame) -> DataFrame:
     """Typed observations. Of a report that was sent again, the first transmission stands."""
-    measures = (
-        marked_measurement(column, trace=0.0 if name == "precip_mm" else None).alias(name)
-        for name, column in MEASURES.items()
-    )
-    return first_per_key(hourly_reports(raw), OBSERVATION_KEY, ["source_file", "line_no"]).select(
+    first = first_per_key(hourly_reports(raw), OBSERVATION_KEY, ["source_file", "line_no"])
+    measures = {name: marked_measurement(column, TRACE_VALUES.get(name)) for name, column in MEASURES.items()}
+    return computed_once(first, **measures).select(
         *OBSERVATION_KEY,
-        *measures,
+        *MEASURES,
         trimmed_or_null("sky_conditions").alias("sky_conditions"),
         trimmed_or_null("present_weather_type").alias("present_weather"),
         "source_file",

@@ -35,6 +35,7 @@ COLLISIONS = Dataset(
         vehicle_type_code_1 vehicle_type_code_2 vehicle_type_code_3 vehicle_type_code_4 vehicle_type_code_5
     """),
     aliases={"location_text": "LOCATION"},
+    costly_rows=True,
 )
 
 COMPLAINTS = Dataset(
@@ -45,6 +46,7 @@ COMPLAINTS = Dataset(
         hadevelopt housing_psa x_coord_cd y_coord_cd susp_age_group susp_race susp_sex transit_district latitude
         longitude lat_lon patrol_boro station_name vic_age_group vic_race vic_sex
     """),
+    costly_rows=True,
 )
 
 INSPECTIONS = Dataset(
@@ -55,13 +57,20 @@ INSPECTIONS = Dataset(
         community_board council_district census_tract nta
     """),
     aliases={"action_taken": "ACTION"},
+    costly_rows=True,
 )
 
-MAP_SHAPES = Dataset("map_shapes", _columns("shape_id:bigint layer geo_code shape_name boro_name statefp countyfp wkt"))
+MAP_SHAPES = Dataset(
+    "map_shapes",
+    _columns("shape_id:bigint layer geo_code shape_name boro_name statefp countyfp wkt"),
+    costly_rows=True,
+)
 
 GAME_PLAYS = Dataset(
     "game_plays",
-    _columns("game_id action_number:int league_id season game_date matchup wl period_no:int clock score_home score_away"),
+    _columns("""
+        game_id action_number:int league_id season game_date matchup wl period_no:int clock score_home score_away
+    """),
     aliases={"period_no": "period"},
 )
 
@@ -73,6 +82,7 @@ BIKE_TRIPS = DriftingDataset(
         end_station_longitude bikeid usertype birth_year gender
         ride_id rideable_type started_at ended_at start_lat start_lng end_lat end_lng member_casual
     """),
+    costly_rows=True,
     jagged=True,
 )
 
@@ -86,6 +96,7 @@ WEATHER_REPORTS = DriftingDataset(
     "weather_reports",
     _columns("station obs_date report_type") | _WEATHER_READINGS | _columns("source_file line_no:bigint"),
     aliases={"obs_date": "DATE"} | {name: f"hourly_{name}" for name in _WEATHER_READINGS},
+    costly_rows=True,
     jagged=True,
 )
 
@@ -113,4 +124,8 @@ TASK_OBSERVATIONS = Dataset(
     _columns("group_id observation_time:timestamp_ntz hits_available:bigint rewards_available:bigint"),
 )
 
-LANDED_FILES = LandingFolder("landed_files", _columns("file_path feed landed_at:timestamp_ntz file_text"))
+LANDED_FILES = LandingFolder(
+    "landed_files",
+    _columns("file_path feed landed_at:timestamp_ntz file_text"),
+    costly_rows=True,
+)

@@ -12,13 +12,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordmill.functions.expressions import let
+from recordmill.functions.expressions import sql_text
 from recordmill.operators.columns import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.scratch import checkpointed
 from recordmill.sources.folders import Folder
 
 HeaderNames = Mapping[str, Sequence[str]]
+Normalizer = Callable[[Column], Column]
 
 
 def separator_of(path: Column) -> Column:
@@ -26,63 +27,45 @@ def separator_of(path: Column) -> Column:
     return F.when(path.endswith(".tsv") | path.endswith(".tsv.gz"), "\t").otherwise(",")
 
 
-def split_fields(line: Column, separator: Column) -> Column:
-    """The line's fields, still in their quotes. A separator within quotes does not split."""
-    field = r'%1$s("(?:[^"]++|"")*+"(?=%1$s|\z)|[^%1$s]*+)'
-    pattern = F.when(separator == "\t", field.replace("%1$s", r"\t")).otherwise(field.replace("%1$s", ","))
-    with_quotes = F.regexp_extract_all(F.concat(separator, line), pattern, 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
+def header_names(header: str, separator: str) -> Column:
+    """The fields of the header line in column `header`; an unnamed one is null."""
+    return F.expr(f"transform({_fields(header, separator)}, name -> if(name = '', NULL, name))")
 
 
-def unquoted(field: Column) -> Column:
-    """A field's text without enclosing quotes; null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(field.isin("", '""'), None).when(quoted, inner).otherwise(field)
+def with_layout(files: DataFrame, columns: HeaderNames, normalize: Normalizer | None = None) -> DataFrame:
+    """From `header` and `separator`, add the header's `width` and each column's first position under any spelling."""
+    names = header_names("header", "separator")
+    spellings = ", ".join(f"array({', '.join(map(sql_text, spelled))})" for spelled in columns.values())
+    first_place = "array_min(array_remove(transform(spelled, name -> int(array_position(_names, name))), 0)) - 1"
+    positions = f"transform(CAST(array({spellings}) AS array<array<string>>), spelled -> {first_place})"
+    named = computed_once(files, _names=F.transform(names, normalize) if normalize else names)
+    return named.withColumns({"width": F.size("_names"), "positions": F.expr(positions)}).drop("_names")
 
 
-def header_names(header: Column, separator: Column) -> Column:
-    return F.transform(split_fields(header, separator), unquoted)
-
-
-def layout_of(
-    header: Column, separator: Column, columns: HeaderNames, normalize: Callable[[Column], Column] | None = None
-) -> Column:
-    """A file's separator, number of fields, and the first position of any spelling of each column."""
-    names = header_names(header, separator)
-
-    def describe(found: Column) -> Column:
-        def position(spellings: Sequence[str]) -> Column:
-            places = F.array(*(F.array_position(found, spelling) for spelling in spellings))
-            return F.array_min(F.array_remove(places, 0)).cast("int") - 1
-
-        positions = F.array(*map(position, columns.values()))
-        return F.struct(separator.alias("separator"), F.size(found).alias("width"), positions.alias("positions"))
-
-    return let(F.transform(names, normalize) if normalize else names, describe)
-
-
-def positional_layout(separator: Column, width: int) -> Column:
-    """The layout of a file without a header."""
-    positions = F.lit(list(range(width))).alias("positions")
-    return F.struct(separator.alias("separator"), F.lit(width).alias("width"), positions)
+def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the layout of each `line` by its `columns` as text and `well_formed` (as many fields as the header)."""
+    values = "transform(positions, at -> if(get(fields, at) = '', NULL, get(fields, at)))"
+    record = f"struct(size(fields) = width AS well_formed, {values} AS _values)"
+    split = lines.selectExpr("*", f"inline(transform(array({_fields('line', 'separator')}), fields -> {record}))")
+    picked = split.selectExpr("*", *(f"get(_values, {at}) AS `{name}`" for at, name in enumerate(columns)))
+    return picked.drop("separator", "width", "positions", "_values")
 
 
-def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `columns` as text and `well_formed` (as many fields as the header) to rows of `line` and `layout`."""
-    layout, fields = F.col("layout"), F.col("_fields")
-    split = computed_once(lines, _fields=split_fields(F.col("line"), layout["separator"]))
-    picked = split.withColumns({name: F.get(fields, layout["positions"][at]) for at, name in enumerate(columns)})
-    values = {name: unquoted(F.col(name)) for name in columns}
-    return picked.withColumns(values | {"well_formed": F.size(fields) == layout["width"]}).drop("_fields", "layout")
+def _fields(line: str, separator: str) -> str:
+    """SQL for a line's fields without their quotes. A separator within quotes does not split."""
+    tabs, commas = (sql_text(rf'{mark}("(?:[^"]++|"")*+"(?={mark}|\z)|[^{mark}]*+)') for mark in (r"\t", ","))
+    written = f"regexp_extract_all({separator} || {line}, if({separator} = ',', {commas}, {tabs}))"
+    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"""if(startswith(field, '"') AND endswith(field, '"') AND field != '"', {inner}, field)"""
+    return f"""if(contains({line}, '"'), transform({written}, field -> {unquoted}), split({line}, {separator}))"""
 
 
 def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read the plain or gzipped text files below a folder, without losing any line's place in its file.
 
     Returns the lines (source_file, split, position, line) and the file splits (source_file, split,
-    header, offset), where a line's number is its position plus its split's offset. The lines are
-    rebalanced and checkpointed, so a large gzip file is unpacked once and parsed by many tasks.
+    header, separator, offset); a line's number is its position plus its split's offset. The lines
+    are rebalanced and checkpointed, so a large gzip file is unpacked once and parsed by many tasks.
     """
     root = Folder(spark, folder).qualified()
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -98,8 +81,9 @@ def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     )
     in_file = Window.partitionBy("source_file").orderBy("split")
     offset = F.sum("size").over(in_file) - F.col("size") - F.col("start") + 1
-    header = F.first("first_line").over(in_file)
-    return lines, checkpointed(splits.select("source_file", "split", header.alias("header"), offset.alias("offset")))
+    header, separator = F.first("first_line").over(in_file), separator_of(F.col("source_file"))
+    described = splits.withColumns({"header": header, "separator": separator, "offset": offset})
+    return lines, checkpointed(described.drop("size", "start", "first_line"))
 
 
 def with_line_numbers(lines: DataFrame, splits: DataFrame) -> DataFrame:

@@ -19,20 +19,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from recordmill.functions.expressions import any_of
 from recordmill.functions.parsing import to_type
-from recordmill.sources.delimited import (
-    header_names,
-    layout_of,
-    read_lines,
-    read_records,
-    separator_of,
-    with_line_numbers,
-)
+from recordmill.sources.delimited import header_names, read_lines, read_records, with_layout, with_line_numbers
 from recordmill.sources.folders import Folder
 from recordmill.sources.warehouse import Table, Warehouse
 
 _NOT_IN_KEY = "[^a-z0-9]"
 _PROVENANCE = ("source_file", "line_no")
 
+# Spark gives a scan task at least this much of a file.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def header_key(name: str) -> str:
     """What is left of a header when case, spaces and punctuation are ignored."""
@@ -62,20 +58,29 @@ class Dataset:
     """A raw data set that is delivered as CSV with one header for all files, and line breaks within quotes.
 
     `columns` maps names to types; `aliases` gives the headers of columns that are delivered under another name.
+    With `costly_rows`, a table too small for Spark to scan on all cores is dealt out to them; a large one never is.
     """
 
     name: str
     columns: Mapping[str, str]
     aliases: Mapping[str, str] = field(default_factory=dict)
+    costly_rows: bool = False
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows in their declared types. A double that is NaN or infinite is null."""
         if self.is_delivered(spark, data_dir):
             return self._read_files(spark, f"{data_dir}/{self.name}")
-        return self._finite(spark.read.schema(self.schema).parquet(self._parquet(data_dir)))
+        rows = self._finite(spark.read.schema(self.schema).parquet(self._parquet(data_dir)))
+        if self.costly_rows:
+            cores, folder = spark.sparkContext.defaultParallelism, Folder(spark, self._parquet(data_dir))
+            if folder.file_count() < cores and folder.size() < cores * _SMALLEST_SPLIT_BYTES:
+                return rows.repartition(cores)
+        return rows
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that follows the Parquet files as they are added."""
+        if self.is_delivered(spark, data_dir):
+            raise FileNotFoundError(f"Only Parquet can be streamed, and {self._parquet(data_dir)} does not exist")
         # A pattern, unlike a plain path, may also name a single file.
         pattern = f"{data_dir}/{self.name}.{{parquet}}"
         return self._finite(_stream_reader(spark, files_per_batch).schema(self.schema).parquet(pattern))
@@ -93,7 +98,12 @@ class Dataset:
         return warehouse.qualified(f"{self.name}_source")
 
     def is_delivered(self, spark: SparkSession, data_dir: str) -> bool:
-        return not Folder(spark, self._parquet(data_dir)).exists()
+        """Whether the data folder holds the delivered files rather than Parquet."""
+        if Folder(spark, self._parquet(data_dir)).exists():
+            return False
+        if Folder(spark, f"{data_dir}/{self.name}").exists():
+            return True
+        raise FileNotFoundError(f"{data_dir} holds neither {self.name}.parquet nor a folder {self.name}")
 
     @property
     def schema(self) -> str:
@@ -112,7 +122,7 @@ class Dataset:
         ]
 
     def _finite(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._finite_columns())
+        return rows.selectExpr(*self._finite_columns()) if "double" in self.columns.values() else rows
 
     def _typed(self, text: DataFrame) -> DataFrame:
         return text.select(*(to_type(F.col(name).cast("string"), kind).alias(name) for name, kind in self.columns.items()))
@@ -159,14 +169,14 @@ class DriftingDataset(Dataset):
     def _receive_files(self, spark: SparkSession, folder: str) -> Delivery:
         spellings = {name: self._spellings(name) for name in self.columns if name not in _PROVENANCE}
         lines, splits = read_lines(spark, folder)
-        header, separator = F.col("header"), separator_of(F.col("source_file"))
-        layouts = splits.withColumn("layout", layout_of(header, separator, spellings, _header_key_of))
+        layouts = with_layout(splits, spellings, _header_key_of)
         records = read_records(with_line_numbers(lines, layouts).where("line_no > 1 AND line != ''"), list(spellings))
 
         typed = (name for name in spellings if self.columns[name] != "string")
         unreadable = any_of(F.col(name).isNotNull() & to_type(name, self.columns[name]).isNull() for name in typed)
         malformed = unreadable if self.jagged else unreadable | ~F.col("well_formed")
-        headers = splits.where("split = 0").select("source_file", F.explode(header_names(header, separator)).alias("column_name"))
+        column_name = F.explode(header_names("header", "separator")).alias("column_name")
+        headers = splits.where("split = 0").select("source_file", column_name)
         declared = [key for keys in spellings.values() for key in keys]
         return Delivery(
             as_delivered=records.select(*self.columns, "header", "line"),

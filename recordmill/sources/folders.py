@@ -30,6 +30,10 @@ class Folder:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def file_count(self) -> int:
+        system, path = self._resolve()
+        return system.getContentSummary(path).getFileCount()
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         system, path = self._resolve()

@@ -21,10 +21,10 @@ def read_features(files: DataFrame, feed: str, properties: str) -> DataFrame:
     """
     schema = f"features array<struct<properties struct<{properties}>, geometry struct<type string, coordinates variant>>>"
     features = read_documents(files, feed, schema).select("file_path", F.posexplode("document.features").alias("at", "feature"))
-    kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
-    areas = features.where(kind.isin("Polygon", "MultiPolygon"))
+    kind, coordinates = "feature.geometry.type", "feature.geometry.coordinates"
+    areas = features.where(F.col(kind).isin("Polygon", "MultiPolygon"))
     areas = computed_once(areas, polygons=geometry.geojson_polygons(kind, coordinates))
-    return computed_once(areas, geometry=geometry.from_positions(F.col("polygons"))).select(
+    return computed_once(areas, geometry=geometry.from_positions("polygons")).select(
         "file_path",
         (F.col("at") + 1).alias("feature_no"),
         "feature.properties.*",

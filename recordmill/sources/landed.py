@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.functions.documents import parse_document
 from recordmill.operators.columns import computed_once
-from recordmill.sources.delimited import HeaderNames, layout_of, positional_layout, read_records, separator_of
+from recordmill.sources.delimited import HeaderNames, Normalizer, read_records, separator_of, with_layout
 
-# Feeds whose files have no header line, with their number of fields.
-HEADERLESS_FEEDS = {"daily_weather": 8}
-
-
-def is_delimited() -> Column:
-    return F.col("file_path").endswith(".csv") | F.col("file_path").endswith(".tsv")
+# Feeds whose files have no header line, with their fields by position.
+HEADERLESS_FEEDS = {
+    "daily_weather": ["station_id", "obs_date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time"],
+}
 
 
 def has_header() -> Column:
     return ~F.col("feed").isin(*HEADERLESS_FEEDS)
 
 
-def separator() -> Column:
-    return separator_of(F.col("file_path"))
-
-
-def first_line() -> Column:
-    return F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\r\z", "")
+def delimited_files(files: DataFrame) -> DataFrame:
+    """The .csv and .tsv files with their `separator` and `header`: the first line, or the one their feed implies."""
+    path = F.col("file_path")
+    separator = separator_of(path)
+    header = F.when(has_header(), F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\r\z", ""))
+    for feed, names in HEADERLESS_FEEDS.items():
+        header = header.when(F.col("feed") == feed, F.replace(F.lit(",".join(names)), F.lit(","), separator))
+    return files.where(path.endswith(".csv") | path.endswith(".tsv")).withColumns({"separator": separator, "header": header})
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -39,17 +39,14 @@ def file_lines(files: DataFrame) -> DataFrame:
     return numbered.where(F.col("line") != "").withColumn("line_no", F.col("line_no") + 1)
 
 
-def data_lines(files: DataFrame, columns: HeaderNames, normalize: Callable[[Column], Column] | None = None) -> DataFrame:
+def data_lines(files: DataFrame, columns: HeaderNames, normalize: Normalizer | None = None) -> DataFrame:
     """The data lines of delimited files, well formed or not, with the named columns as text."""
-    layout = F.when(has_header(), layout_of(first_line(), separator(), columns, normalize))
-    for feed, width in HEADERLESS_FEEDS.items():
-        layout = layout.when(F.col("feed") == feed, positional_layout(separator(), width))
-    lines = file_lines(computed_once(files.where(is_delimited()), layout=layout))
+    lines = file_lines(with_layout(delimited_files(files), columns, normalize))
     return read_records(lines.where((F.col("line_no") > 1) | ~has_header()), list(columns))
 
 
 def read_feed(
-    files: DataFrame, feed: str, columns: HeaderNames | Sequence[str], normalize: Callable[[Column], Column] | None = None
+    files: DataFrame, feed: str, columns: HeaderNames | Sequence[str], normalize: Normalizer | None = None
 ) -> DataFrame:
     """(file_path, line_no, *columns) for the well-formed lines of a delimited feed.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordmill.concurrency import side_by_side
+from recordmill.functions.expressions import sql_text
 from recordmill.operators.columns import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.quality import check_foreign_key, check_primary_key, count_by_rule, require_none
@@ -280,11 +281,6 @@ class Warehouse:
         return home / f"v{self._last_version(home) + 1:06d}"
 
 
-def sql_text(text: str) -> str:
-    """`text` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _key_values(clause: str, values: Mapping[str, str]) -> str:
     pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items() if value)
     return f"{clause} ({pairs})" if pairs else ""
