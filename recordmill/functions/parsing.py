@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def to_type(text: ColumnOrName, data_type: str, *layouts: str) -> Column:
     raise ValueError(f"No reader for type {data_type!r}")
 
 
-def readers(types: dict[str, str]) -> dict[str, Column]:
+def readers(types: Mapping[str, str]) -> dict[str, Column]:
     """The reader of every column of a {name: type} schema that is not text."""
     return {name: to_type(name, data_type) for name, data_type in types.items() if data_type != "string"}
 

@@ -10,13 +10,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordmill.functions.expressions import total
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import stacked
 from recordmill.operators.ranking import number_within_groups
 from recordmill.operators.sequences import with_preceding
 from recordmill.scratch import checkpointed, checkpointed_with
 
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
 
 def frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, num_rows) for every value of every column, null included, in one scan."""
@@ -42,7 +45,7 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def describe_numbers(rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+def describe_numbers(rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and the named, linearly interpolated quantiles.
 
     Spark's exact `percentile` gathers all distinct values in one task. Here every distinct value
@@ -89,8 +92,8 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     )
     low, width = extremes["low"] or 0, (extremes["high"] or 0) - (extremes["low"] or 0)
     scaled = (value - low) * F.lit(bins).cast("bigint")
-    exact = isinstance(width, int)
-    bin_no = F.call_function("div", scaled, F.lit(width or 1)) if exact and width else F.floor(scaled / (width or 1))
+    whole_numbers = isinstance(rows.schema[column].dataType, T.IntegralType)
+    bin_no = F.call_function("div", scaled, F.lit(width or 1)) if whole_numbers else F.floor(scaled / (width or 1))
     every_bin = rows.sparkSession.range(0, 0 if extremes["low"] is None else bins, numPartitions=1)
     binned = stacked([counts.select(F.least(bin_no, F.lit(bins - 1)).alias("id"), "count"), every_bin])
     # One row per bin is left, so the windows below see `bins` rows.

@@ -1,4 +1,4 @@
-"""Projections that stay fast, and unions of unlike frames."""
+"""Small frame-level helpers: projections that stay fast, unions of unlike frames, and even partitions."""
 
 from __future__ import annotations
 
@@ -38,3 +38,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by their bytes, and would hand such work to a few tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Partition by ranges of `order`. The input partition breaks ties, so that one hot value can span many ranges."""
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")

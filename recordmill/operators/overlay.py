@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import fan_out, total
 from recordmill.functions.geometry import GEOMETRY_TYPE
-from recordmill.operators.columns import spread
+from recordmill.operators.frames import spread
 from recordmill.operators.rings import assemble_outline
 from recordmill.operators.sequences import with_preceding
 from recordmill.scratch import checkpointed

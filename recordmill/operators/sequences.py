@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import in_ranges, stacked
 from recordmill.scratch import checkpointed
 
 
@@ -37,7 +37,7 @@ def with_preceding(
     """
     earliest, latest, sums = earliest or {}, latest or {}, sums or {}
     if block is None:
-        rows = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+        rows = checkpointed(in_ranges(rows, *keys, *order).withColumn("_block", F.spark_partition_id()))
     else:
         rows = rows.withColumn("_block", block)
     rows = rows.withColumns({**earliest, **latest, **sums, "_is_row": F.lit(True)})

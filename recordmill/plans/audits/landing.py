@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import number_within_groups
 from recordmill.scratch import checkpointed

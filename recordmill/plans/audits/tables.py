@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import fan_out
 from recordmill.functions.parsing import to_date
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import stacked
 from recordmill.operators.quality import check_foreign_key, check_primary_key
 from recordmill.plans.bonds.trades import read_date
 from recordmill.sources import datasets

@@ -156,3 +156,13 @@ CENTERED_WINDOW_PROFILE = f"""
     LEFT JOIN {_with_net("covered")} ON opens + 60 = center_seconds AND (scope = 'all' OR round_name = 'Finals')
     GROUP BY ALL
 """
+
+GAME_MARGIN_BY_MINUTE = f"""
+    WITH {GAME_TABLES},
+    minutes AS (
+        SELECT game_id, unnest(generate_series(1, floor(max(elapsed) / 60)::BIGINT)) AS minute
+        FROM scores GROUP BY game_id
+    )
+    SELECT minutes.*, coalesce(sum(home_points - away_points), 0)::BIGINT AS home_margin
+    FROM minutes LEFT JOIN events ON minutes.game_id = events.game_id AND elapsed <= 60 * minute GROUP BY ALL
+"""

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import total
 from recordmill.functions.parsing import to_integer
+from recordmill.operators.calendar import expand_range
 from recordmill.operators.joins import broadcast_if_small
+from recordmill.operators.sequences import asof_join
 from recordmill.plans.basketball.plays import (
     REGULATION_SECONDS,
     SIDES,
+    TICKS_PER_SECOND,
+    game_lengths,
     game_listings,
     read_plays,
     running_scores,
+    scoring_plays,
     to_seconds,
 )
 from recordmill.scratch import checkpointed
@@ -129,3 +134,15 @@ def finals_series_lead_share(spark: SparkSession, data_dir: str, warehouse: Ware
     summary = shares.dropna(subset="led_pct").agg(median, F.max(series).alias("highest"), F.min(series).alias("lowest"))
     (warehouse or Warehouse.scratch(spark)).replace(SERIES_SUMMARY, summary)
     return shares
+
+
+def game_margin_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home side's margin after every whole minute of every game; points scored on the minute count."""
+    raw, minute = GAME_PLAYS.read(spark, data_dir), 60 * TICKS_PER_SECOND
+    net = F.sum(F.col("home_points") - F.col("away_points")).alias("net")
+    instants = scoring_plays(read_plays(raw)).groupBy("game_id", "elapsed").agg(net)
+    margin = F.sum("net").over(Window.partitionBy("game_id").orderBy("elapsed")).alias("home_margin")
+    minutes = expand_range(game_lengths(raw), F.lit(1), F.floor(F.col("length") / minute), "minute")
+    probes = minutes.withColumn("elapsed", F.col("minute") * minute)
+    matched = asof_join(probes, instants.select("game_id", "elapsed", margin), ["game_id"], "elapsed")
+    return matched.select("game_id", "minute", "home_margin").fillna(0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordmill.functions.cleaning import holds, recode, without_tokens
 from recordmill.functions.expressions import ColumnOrName, as_column
 from recordmill.functions.parsing import to_date, to_integer, whole_text
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.sequences import with_preceding
 from recordmill.sources.datasets import GAME_PLAYS
 from recordmill.sources.warehouse import Table, Warehouse

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import fan_out, total
 from recordmill.operators.calendar import expand_range
-from recordmill.operators.columns import spread, stacked
+from recordmill.operators.frames import spread, stacked
 from recordmill.plans.basketball.plays import (
     REGULATION_SECONDS,
     ROUND_NAMES,

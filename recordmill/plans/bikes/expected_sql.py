@@ -51,3 +51,19 @@ HOURLY_RIDERSHIP_WEATHER = f"""
     SELECT local_hour, count(*) AS num_trips, obs_time_lst, temp_c, precip_mm, wind_speed_ms
     FROM {_TRIPS} LEFT JOIN {_HOURLY_WEATHER} USING (local_hour) GROUP BY ALL
 """
+
+BIKE_RENTALS_PUBLISH = f"""
+    SELECT local_hour, local_hour::DATE AS rental_date, (isodow(local_hour) - 1)::INT AS weekday,
+        count(*) FILTER (coalesce(user_type, member_casual) IN ('Customer', 'casual')) AS casual_trips,
+        count(*) FILTER (coalesce(user_type, member_casual) IN ('Subscriber', 'member')) AS member_trips,
+        count(*) AS num_trips, temp_c, rh_pct, wind_speed_ms
+    FROM {_TRIPS} LEFT JOIN {_HOURLY_WEATHER} USING (local_hour) GROUP BY ALL
+"""
+
+BIKE_TRIPS_WITH_WEATHER = f"""
+    WITH reports AS (SELECT DISTINCT ON (obs_time_utc) * FROM {_CITY_WEATHER} ORDER BY obs_time_utc, report_type DESC)
+    SELECT start_time, start_station_id, end_station_id, trip_duration,
+        date_sub('second', obs_time_utc, started) AS report_age_seconds, temp_c, precip_mm, is_raining
+    FROM (SELECT *, timezone('UTC', timezone('America/New_York', start_time)) AS started FROM {_TRIPS})
+    ASOF LEFT JOIN reports ON started >= obs_time_utc
+"""

@@ -7,11 +7,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordmill.functions.clock import floor_hour
-from recordmill.functions.expressions import total
+from recordmill.functions.clock import floor_hour, local_to_utc, seconds_between
+from recordmill.operators.frames import computed_once
 from recordmill.operators.ranking import first_per_key
+from recordmill.operators.sequences import asof_join
 from recordmill.plans.bikes.trips import unified_trips
-from recordmill.plans.weather.hourly import localized, observations
+from recordmill.plans.weather.hourly import CITY_ZONE, localized, observations
 from recordmill.scratch import checkpointed_with
 from recordmill.sources.datasets import BIKE_TRIPS, WEATHER_REPORTS
 from recordmill.sources.warehouse import Table, Warehouse
@@ -45,9 +46,22 @@ def hourly_ridership_weather(spark: SparkSession, data_dir: str, *, station: str
     return joined.select("local_hour", "num_trips", "obs_time_lst", "temp_c", "precip_mm", "wind_speed_ms")
 
 
+def bike_trips_with_weather(spark: SparkSession, data_dir: str, *, station: str = CITY_STATION) -> DataFrame:
+    """Every trip with the station's last report before it began, and that report's age: the weather the rider saw."""
+    columns = ["start_time", "start_station_id", "end_station_id", "trip_duration"]
+    readings = ["temp_c", "precip_mm", "is_raining"]
+    trips = unified_trips(BIKE_TRIPS.read(spark, data_dir), columns).select(*columns)
+    timed = computed_once(trips, instant=local_to_utc("start_time", F.lit(CITY_ZONE))).dropna(subset="instant")
+    reports = station_weather(WEATHER_REPORTS.read(spark, data_dir), station)
+    newest = first_per_key(reports, ["obs_time_utc"], [F.desc("report_type")]).select("obs_time_utc", *readings)
+    matched = asof_join(timed, newest.withColumn("instant", F.col("obs_time_utc")), [], "instant")
+    return matched.select(*columns, seconds_between("obs_time_utc", "instant").alias("report_age_seconds"), *readings)
+
+
 def _ridership_features() -> list[Column]:
     def reading(name: str, usual: float, low: float, high: float) -> Column:
-        return F.least(F.greatest(F.coalesce(name, F.lit(usual)), F.lit(low)), F.lit(high))
+        """A missing or impossible reading counts as a usual one, since the model would extrapolate it."""
+        return F.when(F.col(name).between(low, high), F.col(name)).otherwise(usual)
 
     warmth = reading("temp_c", 10, -30, 45) / 10
     return [
@@ -55,7 +69,6 @@ def _ridership_features() -> list[Column]:
         F.col("is_weekend").cast("double"),
         warmth,
         warmth * warmth,
-        F.col("temp_c").isNull().cast("double"),
         F.log1p(reading("precip_mm", 0, 0, 100)),
         reading("wind_speed_ms", 3, 0, 40) / 10,
         F.col("is_raining").cast("double"),
@@ -66,8 +79,8 @@ def _ridership_features() -> list[Column]:
 def predict_ridership(hours: DataFrame, held_out: Column) -> DataFrame:
     """Predict the trips of the `held_out` hours from the others; `hours` has one row per hour of the calendar.
 
-    A Poisson regression scales the usual trips at that hour and kind of day by the weather.
-    The baseline is the plain mean at that hour of the day.
+    A Poisson regression scales the usual trips at that hour and kind of day by the weather, up to
+    the busiest hour seen. The baseline is the plain mean at that hour of the day.
     """
     known, features = F.when(~held_out, F.col("num_trips")), _ridership_features()
     same_hour = Window.partitionBy(F.hour("local_hour"))
@@ -80,15 +93,13 @@ def predict_ridership(hours: DataFrame, held_out: Column) -> DataFrame:
         .withColumn("usual_trips", trips_seen / (F.count(known).over(same_kind) + 1))
         .select("local_hour", "num_trips", "baseline_trips", array_to_vector(F.array(*features)).alias("features"))
     )
-    examples, training = checkpointed_with(examples, hours=F.count(known), trips=total(known))
-    if training["trips"] and training["hours"] > len(features):
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="num_trips", predictionCol="predicted_trips", regParam=1e-3, tol=1e-3
-        )
-        predicted = regression.fit(examples.where(~held_out)).transform(examples)
-    else:
-        predicted = examples.withColumn("predicted_trips", F.col("baseline_trips"))
-    return predicted.where(held_out).drop("features")
+    examples, training = checkpointed_with(examples, hours=F.count(known), peak=F.max(known))
+    prediction = F.col("baseline_trips")
+    if training["peak"] and training["hours"] > len(features):
+        regression = GeneralizedLinearRegression(family="poisson", labelCol="num_trips", regParam=1e-3, tol=1e-3)
+        examples = regression.fit(examples.where(~held_out)).transform(examples)
+        prediction = F.least("prediction", F.lit(float(training["peak"])))
+    return examples.where(held_out).withColumn("predicted_trips", prediction).drop("features", "prediction")
 
 
 def ridership_weather_model(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.cleaning import without_decimal_suffix, without_tokens
 from recordmill.functions.parsing import to_type
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import LabelledRange, label_by_range
 from recordmill.operators.quality import counting
 from recordmill.sources.datasets import BIKE_TRIPS

@@ -5,6 +5,7 @@ from recordmill.plans.bonds.activity import (
     bond_activity_histogram,
     bond_activity_quantiles,
     bond_statistics_view,
+    bond_trading_day_histogram,
 )
 from recordmill.plans.bonds.history import bond_daily_history, bond_recent_trades, bond_yield_curve
 from recordmill.plans.bonds.ingest import (
@@ -32,5 +33,6 @@ __all__ = [
     "bond_trades_load_typed",
     "bond_trades_merge_versions",
     "bond_trades_split_by_year",
+    "bond_trading_day_histogram",
     "bond_yield_curve",
 ]

@@ -119,3 +119,9 @@ def bond_activity_histogram(spark: SparkSession, data_dir: str, *, bins: int = 1
     """The histogram and cumulative distribution of trades per bond."""
     per_bond = dated_trades(BOND_TRADES.read(spark, data_dir)).groupBy("cusip").agg(F.count("*").alias("num_trades"))
     return histogram(per_bond, "num_trades", bins).withColumnRenamed("num_values", "num_bonds")
+
+
+def bond_trading_day_histogram(spark: SparkSession, data_dir: str, *, bins: int = 100) -> DataFrame:
+    """The histogram and cumulative distribution of the number of days on which a bond traded."""
+    activity = trading_activity(BOND_TRADES.read(spark, data_dir))
+    return histogram(activity, "num_dates_traded", bins).withColumnRenamed("num_values", "num_bonds")

@@ -70,16 +70,20 @@ BOND_ACTIVITY_QUANTILES = f"""
     GROUP BY measure
 """
 
-BOND_ACTIVITY_HISTOGRAM = f"""
-    WITH bonds AS (SELECT count(*) AS trades FROM {_DATED} GROUP BY cusip),
-    extent AS (SELECT min(trades) AS low, max(trades) - low AS width FROM bonds HAVING low IS NOT NULL)
-    SELECT bin_no::INT AS bin_no, low + bin_no * width / 100 AS lower_edge, count(trades) AS num_bonds,
-        sum(count(trades)) OVER (ORDER BY bin_no) / sum(count(trades)) OVER () AS cumulative_share
+_HISTOGRAM = f"""
+    WITH bonds AS (SELECT @ AS size FROM {_DATED} GROUP BY cusip),
+    extent AS (SELECT min(size) AS low, max(size) - low AS width FROM bonds HAVING low IS NOT NULL)
+    SELECT bin_no::INT AS bin_no, low + bin_no * width / 100 AS lower_edge, count(size) AS num_bonds,
+        sum(count(size)) OVER (ORDER BY bin_no) / sum(count(size)) OVER () AS cumulative_share
     FROM extent CROSS JOIN range(100) bins(bin_no)
-    LEFT JOIN bonds ON bin_no = least(100 * (trades - low) // greatest(width, 1), 99)
+    LEFT JOIN bonds ON bin_no = least(100 * (size - low) // greatest(width, 1), 99)
     GROUP BY bin_no, low, width
 """
 
+BOND_ACTIVITY_HISTOGRAM = each(_HISTOGRAM, ["count(*)"])
+
+BOND_TRADING_DAY_HISTOGRAM = each(_HISTOGRAM, ["count(DISTINCT trade_date)"])
+
 BOND_DAILY_HISTORY = f"""
     SELECT cusip, trade_date, avg(dollar_price) AS avg_price, stddev_samp(dollar_price) AS stddev_price,
         avg(yield_pct) AS avg_yield, stddev_samp(yield_pct) AS stddev_yield, count(*) AS num_trades

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.ranking import top_per_group
 from recordmill.plans.bonds.trades import dated_trades, is_dealer_trade, most_traded, read_date
 from recordmill.sources.datasets import BOND_TRADES

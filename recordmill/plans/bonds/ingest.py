@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordmill.errors import DataQualityError, TableNotEmptyError
 from recordmill.functions.expressions import total
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import stacked
 from recordmill.operators.ranking import first_per_key
 from recordmill.plans.bonds.trades import date_sql, read_date, time_sql
 from recordmill.scratch import checkpointed_with

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordmill.functions.cleaning import holds
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.sequences import with_preceding
 from recordmill.plans.bonds.trades import most_traded, priced_dealer_trades, read_time
@@ -26,8 +26,8 @@ ERROR_COLUMNS = [f"{measure}_mae_{predictor}" for measure in MEASURES for predic
 
 MODEL_ERRORS = Table("bond_price_model_errors", "Mean absolute errors of the price model and its baseline on held-out trades.")
 
-# Moves beyond this many points are typing errors or shocks; clipping them keeps least squares steady.
-_LARGEST_MOVE = 2.0
+# Moves of more points than this within a day are typing errors or shocks, and say nothing about the next trade.
+_LARGEST_MOVE = 1.0
 
 
 def _timed_dealer_trades(trades: DataFrame) -> DataFrame:
@@ -98,8 +98,21 @@ def bond_baseline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_errors(bond_baseline_pricing(spark, data_dir))
 
 
-def _clipped(move: Column) -> Column:
-    return F.greatest(F.least(F.coalesce(move, F.lit(0.0)), F.lit(_LARGEST_MOVE)), F.lit(-_LARGEST_MOVE))
+def _move_to(price: str) -> Column:
+    move = F.col(price) - F.col("anchor")
+    return F.when(F.abs(move) <= _LARGEST_MOVE, move)
+
+
+def _anchor() -> Column:
+    """The day's mean price so far, unless a stray price has pulled it away from the others.
+
+    The first trade, the previous trade and the mean of those between them share no price,
+    so their median is safe from any single error.
+    """
+    first, previous, prices, trades = map(F.col, ("baseline_price", "previous.dollar_price", "prices", "trades"))
+    between = F.when(trades > 2, (prices - first - previous) / (trades - 2)).otherwise(first)
+    median = F.sort_array(F.array(first, previous, between))[1]
+    return F.when(F.abs(prices / trades - median) <= _LARGEST_MOVE / 4, prices / trades).otherwise(median)
 
 
 def _pricing_examples(trades: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -114,12 +127,12 @@ def _pricing_examples(trades: DataFrame) -> tuple[DataFrame, list[str]]:
         latest={"previous": F.struct(price, "rtrs_control_number", "version_number")},
         sums={"prices": price, "trades": F.lit(1), "sizes": size, "sized_trades": size.isNotNull().cast("int")},
     )
-    anchored = seen.where(F.col("trades") > 0).withColumn("anchor", F.col("prices") / F.col("trades"))
-    drift = F.col("previous.dollar_price") - F.col("anchor")
+    anchored = seen.where(F.col("trades") > 0).withColumn("anchor", _anchor())
+    drift = _move_to("previous.dollar_price")
     same_trade = F.col("rtrs_control_number") == F.col("previous.rtrs_control_number")
     features = {
         "drift": drift,
-        "opening_gap": F.col("baseline_price") - F.col("anchor"),
+        "opening_gap": _move_to("baseline_price"),
         "relative_size": size - F.try_divide("sizes", "sized_trades"),
         "drift_of_same_trade": F.when(same_trade, drift),
         "is_correction": holds(same_trade & (F.col("version_number") != F.col("previous.version_number"))).cast("double"),
@@ -132,8 +145,8 @@ def _pricing_examples(trades: DataFrame) -> tuple[DataFrame, list[str]]:
         "dollar_price",
         "baseline_price",
         "anchor",
-        _clipped(price - F.col("anchor")).alias("label"),
-        *(_clipped(value).alias(name) for name, value in features.items()),
+        _move_to("dollar_price").alias("label"),
+        *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in features.items()),
     )
     return examples, list(features)
 
@@ -141,7 +154,8 @@ def _pricing_examples(trades: DataFrame) -> tuple[DataFrame, list[str]]:
 def predict_prices(trades: DataFrame, train_before: dt.date) -> DataFrame:
     """Predict trades from `train_before` on: the day's mean so far, plus a linear correction fitted on earlier days."""
     examples, features = _pricing_examples(trades)
-    is_training = F.col("trade_date") < train_before
+    held_out = F.col("trade_date") >= train_before
+    is_training = ~held_out & F.col("label").isNotNull()
     examples, found = checkpointed_with(examples, training_rows=F.count_if(is_training))
     prediction = F.col("anchor")
     if found["training_rows"] > len(features):
@@ -149,7 +163,7 @@ def predict_prices(trades: DataFrame, train_before: dt.date) -> DataFrame:
         model = LinearRegression(regParam=1e-4, solver="normal").fit(training)
         terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
         prediction = sum(terms, prediction + model.intercept)
-    return examples.where(~is_training).select(
+    return examples.where(held_out).select(
         "source_file", "line_no", *BOND_DAY, "dollar_price", "baseline_price", prediction.alias("predicted_price")
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import stacked
 from recordmill.operators.correlation import correlate_with_targets, correlation_matrix
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import top_per_group

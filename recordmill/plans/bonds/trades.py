@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import sql_text
 from recordmill.functions.parsing import layout_pattern, whole_text
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.ranking import top_rows
 
 BETWEEN_DEALERS = "D"

@@ -12,10 +12,15 @@ from recordmill.plans.collisions.geocoding import (
     collision_geocode_quality,
     collision_unmatched_clusters,
 )
-from recordmill.plans.collisions.issues import collision_issue_overlap, collision_issue_weekly_trend
+from recordmill.plans.collisions.issues import (
+    collision_casualty_summary,
+    collision_issue_overlap,
+    collision_issue_weekly_trend,
+)
 
 __all__ = [
     "collision_borough_crosstab",
+    "collision_casualty_summary",
     "collision_cause_type_crosstab",
     "collision_deadliest_days",
     "collision_geocode_quality",

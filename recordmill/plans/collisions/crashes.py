@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordmill.functions.cleaning import RecodeRule, compose_rules, recode, zero_padded
 from recordmill.functions.expressions import any_of, fan_out
 from recordmill.functions.parsing import date_and_time
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.quality import counting
 from recordmill.operators.ranking import repeated_keys, top_rows
 from recordmill.plans.collisions import reports

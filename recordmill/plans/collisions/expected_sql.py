@@ -1,6 +1,6 @@
 """The results of the collision jobs in DuckDB SQL."""
 
-from recordmill.plans.sql_fragments import SHAPES, containment, date, each, integer, number, time
+from recordmill.plans.sql_fragments import SHAPES, containment, date, described, each, integer, number, time
 
 _COUNTS = [
     f"{group}_{outcome}"
@@ -163,3 +163,5 @@ COLLISION_DEADLIEST_DAYS = f"""
     FROM ({COLLISIONS_PUBLISH}) GROUP BY ALL
     ORDER BY total_killed DESC, total_injured DESC, crash_date, borough NULLS LAST LIMIT 10
 """
+
+COLLISION_CASUALTY_SUMMARY = f"WITH {_REPORTS} {described('reports', _COUNTS)}"

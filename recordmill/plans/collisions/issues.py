@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from recordmill.functions.expressions import any_of
 from recordmill.functions.parsing import to_date
 from recordmill.operators.calendar import fill_periods, week_ending
+from recordmill.operators.distributions import describe_numbers
 from recordmill.operators.quality import flag_overlap
 from recordmill.operators.ranking import top_rows
-from recordmill.plans.collisions.reports import DATE_LAYOUT, sum_is_wrong, with_counts
+from recordmill.plans.collisions.reports import COUNT_COLUMNS, DATE_LAYOUT, sum_is_wrong, with_counts
 from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.datasets import COLLISIONS
 from recordmill.sources.warehouse import Warehouse
@@ -53,3 +54,8 @@ def collision_issue_weekly_trend(spark: SparkSession, data_dir: str) -> DataFram
     weeks = days.groupBy(week_ending("day").alias("week_ending")).agg(rows)
     every_week = fill_periods(weeks, [], "week_ending", F.expr("INTERVAL 7 DAYS")).fillna(0, ["num_rows"])
     return every_week.withColumn("in_worst_month", F.trunc("week_ending", "month") == worst_month)
+
+
+def collision_casualty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the eight casualty counts over all raw reports, which shows negative and outlandish values at once."""
+    return describe_numbers(with_counts(COLLISIONS.read(spark, data_dir)), list(COUNT_COLUMNS))

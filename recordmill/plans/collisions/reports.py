@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import to_integer, to_number
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.spatial import locate_points
 from recordmill.plans.maps.shapes import map_layer
 

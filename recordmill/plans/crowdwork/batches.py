@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.documents import parse_document
 from recordmill.functions.parsing import to_integer
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import label_by_range
 from recordmill.operators.ranking import sample_with_replacement, top_rows
 from recordmill.sources.datasets import TASK_BATCHES
@@ -18,6 +18,7 @@ REWARD_BUCKETS = ((0, 0, "0 (free)"), (1, 5, "(0, 0.05]"), (6, 25, "(0.05, 0.25]
 TOP_BUCKET = "> 1.00"
 
 REWARD_COUNTS = Table("task_reward_counts", "The number of batches at each reward up to three dollars.")
+REQUESTERS = Table("task_requesters", "Everyone who posted a batch of tasks.")
 
 _RAW_RECORD = "properties struct<locale struct<stringValue string>, maxAssignments struct<integerValue string>>"
 
@@ -70,3 +71,16 @@ def task_sample_per_requester(spark: SparkSession, data_dir: str, *, draws: int
     batches = TASK_BATCHES.read(spark, data_dir).select("requester_id", "group_id")
     sample = sample_with_replacement(batches, "requester_id", "group_id", draws, seed)
     return sample.select("requester_id", "draw_no", "group_id")
+
+
+def task_requester_directory(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish every requester with the name on their newest named batch, and when they were first and last seen."""
+    newest_named = F.when(F.col("requester_name").isNotNull(), F.struct("first_seen", "group_id"))
+    batches = TASK_BATCHES.read(spark, data_dir).where(F.col("requester_id").isNotNull())
+    requesters = batches.groupBy("requester_id").agg(
+        F.max_by("requester_name", newest_named).alias("requester_name"),
+        F.count("*").alias("num_batches"),
+        F.min("first_seen").alias("first_activity"),
+        F.max(F.greatest("first_seen", "last_seen")).alias("last_activity"),
+    )
+    return (warehouse or Warehouse.scratch(spark)).replace(REQUESTERS, requesters)

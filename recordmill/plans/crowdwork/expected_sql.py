@@ -1,6 +1,6 @@
 """The results of the crowd-work jobs in DuckDB SQL."""
 
-from recordmill.plans.sql_fragments import integer, json_text
+from recordmill.plans.sql_fragments import each, integer, json_text
 
 CHANGES = """(
     SELECT *, hits_available - lag(hits_available, 1, 0) OVER in_batch AS hits_diff,
@@ -75,3 +75,23 @@ TASK_RAW_FIELDS = f"""
         if(keywords IS NULL, NULL, coalesce(list_aggregate(keywords, 'string_agg', ', '), '')) AS keyword_text
     FROM (SELECT *, if(json_valid(raw_json), raw_json, NULL) AS doc FROM task_batches)
 """
+
+TASK_BATCH_TIMELINE = f"""
+    SELECT group_id, observation_time, hits_available, hits_diff
+    FROM {CHANGES} JOIN ({TASK_BUSIEST_BATCHES}) USING (group_id)
+"""
+
+TASK_MARKET_ARRIVALS = f"""
+    SELECT date_trunc('hour', observation_time) AS hour_start,
+        count(*) - count(seconds_since_previous) AS groups_arrived,
+        {each("sum(hits_@)::BIGINT AS hits_@", ["arrived", "completed"])},
+        {each("sum(hits_@ * greatest(reward_cents, 0))::BIGINT AS reward_cents_@", ["arrived", "completed"])}
+    FROM {CHANGES} LEFT JOIN task_batches USING (group_id) GROUP BY hour_start
+"""
+
+TASK_REQUESTER_DIRECTORY = """
+    SELECT requester_id, any_value(requester_name ORDER BY first_seen DESC, group_id DESC) AS requester_name,
+        count(*) AS num_batches, min(first_seen) AS first_activity,
+        greatest(max(first_seen), max(last_seen)) AS last_activity
+    FROM task_batches WHERE requester_id IS NOT NULL GROUP BY requester_id
+"""

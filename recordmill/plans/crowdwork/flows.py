@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,3 +148,34 @@ def task_top_requesters(spark: SparkSession, data_dir: str, *, top: int = 15) ->
         total(F.when(reward >= 0, F.col("posted") * reward)).alias("reward_cents_posted"),
     )
     return top_rows(requesters, [F.desc("hits_posted"), "requester_name"], top)
+
+
+def task_batch_timeline(spark: SparkSession, data_dir: str, *, group_ids: Sequence[str] | None = None) -> DataFrame:
+    """The open tasks of some batches at every crawl, with their changes; by default, of the busiest batches."""
+    if group_ids is None:
+        group_ids = [batch.group_id for batch in task_busiest_batches(spark, data_dir).collect()]
+    crawled = TASK_OBSERVATIONS.read(spark, data_dir).where(F.col("group_id").isin(*group_ids))
+    return with_changes(distinct_observations(crawled)).select(*OBSERVATION_KEY, "hits_available", "hits_diff")
+
+
+def task_market_arrivals(
+    spark: SparkSession, data_dir: str, *, first_day: dt.date | None = None, last_day: dt.date | None = None
+) -> DataFrame:
+    """The market as an arrival process for queueing models: batches, tasks and their rewards in and out, per hour.
+
+    Rewards count only for batches whose reward is known. Changes are taken over the whole
+    history, so a batch that predates `first_day` does not seem to arrive on it.
+    """
+    change, reward = F.col("hits_diff"), F.when(F.col("reward_cents") >= 0, F.col("reward_cents"))
+    day = F.col("observation_time").cast("date")
+    in_period = _changes(spark, data_dir).where(day.between(first_day or day, last_day or day))
+    batch_hours = in_period.groupBy("group_id", floor_hour("observation_time").alias("hour_start")).agg(
+        F.count_if(F.col("previous_time").isNull()).alias("groups_arrived"),
+        F.sum(hits_arrived(change)).alias("hits_arrived"),
+        F.sum(hits_completed(change)).alias("hits_completed"),
+    )
+    priced = batch_hours.join(TASK_BATCHES.read(spark, data_dir), "group_id", "left")
+    return priced.groupBy("hour_start").agg(
+        *(F.sum(name).alias(name) for name in ("groups_arrived", "hits_arrived", "hits_completed")),
+        *(total(F.col(f"hits_{flow}") * reward).alias(f"reward_cents_{flow}") for flow in ("arrived", "completed")),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import to_date, to_integer, to_number
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.ranking import top_rows
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import LANDED_FILES

@@ -9,7 +9,7 @@ from recordmill.functions.geometry import point_from_wkt
 from recordmill.functions.parsing import to_integer
 from recordmill.functions.projection import LONG_ISLAND_STATE_PLANE
 from recordmill.operators.calendar import fill_periods
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_feed
 

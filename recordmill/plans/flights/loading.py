@@ -11,7 +11,7 @@ from recordmill.errors import PartialRunError
 from recordmill.functions.cleaning import holds
 from recordmill.functions.expressions import total
 from recordmill.functions.parsing import readers
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.plans.flights.fares import estimated_passengers
 from recordmill.scratch import checkpointed_with

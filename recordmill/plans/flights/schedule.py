@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordmill.functions.cleaning import recode
 from recordmill.functions.clock import hours, is_time_zone, local_to_utc
 from recordmill.functions.parsing import date_and_time, to_number
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_feed

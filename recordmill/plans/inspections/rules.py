@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordmill.functions.cleaning import holds, recode
 from recordmill.functions.expressions import any_of, fan_out, total
 from recordmill.functions.parsing import to_date, to_number
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.quality import count_by_rule, require_none
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import INSPECTIONS

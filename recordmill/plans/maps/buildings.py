@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import stacked
 from recordmill.operators.spatial import Layer, nearby_pairs
 from recordmill.plans.maps.shapes import ENVELOPE_COLUMNS, map_layer, with_measures
 from recordmill.sources.datasets import LANDED_FILES, MAP_SHAPES

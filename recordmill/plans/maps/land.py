@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import stacked
 from recordmill.operators.overlay import overlay_areas, overlay_outlines, sweep
 from recordmill.operators.spatial import nearby_pairs
 from recordmill.plans.maps.shapes import COUNTY, map_layer, outline_columns

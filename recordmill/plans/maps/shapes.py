@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.components import connected_components
 from recordmill.operators.overlay import overlay_areas, overlay_outlines, sweep
 from recordmill.operators.spatial import Layer, nearby_pairs

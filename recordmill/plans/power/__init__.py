@@ -5,6 +5,7 @@ from recordmill.plans.power.load import (
     power_load_file_checks,
     power_load_gaps,
     power_load_publish,
+    power_load_statistics,
     power_load_year_overlay,
 )
 
@@ -13,5 +14,6 @@ __all__ = [
     "power_load_file_checks",
     "power_load_gaps",
     "power_load_publish",
+    "power_load_statistics",
     "power_load_year_overlay",
 ]

@@ -1,7 +1,7 @@
 """The results of the electricity load jobs in DuckDB SQL."""
 
 from recordmill.plans.power.load import REGION_HEADERS, REGIONS, TIME_HEADERS
-from recordmill.plans.sql_fragments import each, feed, number, timestamp
+from recordmill.plans.sql_fragments import described, each, feed, number, timestamp
 
 _FORMATS = ("%m/%d/%Y %H:%M", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f")
 _LINES = f"""(
@@ -57,3 +57,5 @@ POWER_LOAD_YEAR_OVERLAY = f"""
         {each("max(total) FILTER (year(date_time) = @) AS total_@", ["2018", "2019", "2020"])}
     FROM ({POWER_LOAD_PUBLISH}) WHERE year(date_time) BETWEEN 2018 AND 2020 GROUP BY ALL
 """
+
+POWER_LOAD_STATISTICS = described(f"({POWER_LOAD_PUBLISH})", REGIONS)

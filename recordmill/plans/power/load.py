@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from recordmill.functions.clock import hour_number, hours, nearest_hour
 from recordmill.functions.parsing import to_number, to_timestamp
 from recordmill.operators.calendar import fill_periods, find_gaps
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
+from recordmill.operators.distributions import describe_numbers
 from recordmill.operators.ranking import first_per_key
 from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.datasets import LANDED_FILES
@@ -152,3 +153,8 @@ def power_load_year_overlay(
     )
     position = (F.col("day_of_year") + F.col("hour_of_day") / 24).alias("year_position")
     return overlay.select(*overlay.columns[:3], position, *overlay.columns[3:])
+
+
+def power_load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the hourly load of each region over all grids and years, with exact quartiles."""
+    return describe_numbers(hourly_load(LANDED_FILES.read(spark, data_dir)), REGIONS)

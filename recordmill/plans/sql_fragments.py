@@ -65,6 +65,16 @@ def each(template: str, names: Sequence[str] | Mapping[str, object]) -> str:
     return ", ".join(template.replace("@", name) for name in names)
 
 
+def described(table: str, names: Sequence[str]) -> str:
+    """A query for the count, mean, deviation, extremes and quartiles of each named column."""
+    return f"""
+        SELECT column_name, count(value) AS num_values, avg(value) AS mean_value, stddev_samp(value) AS stddev_value,
+            min(value) AS min_value, max(value) AS max_value, {each("quantile_cont(value, 0.@) AS q@", ["25", "50", "75"])}
+        FROM (SELECT unnest({list(names)}) AS column_name, unnest([{each("@::DOUBLE", names)}]) AS value FROM {table})
+        GROUP BY column_name
+    """
+
+
 # The non-empty lines of all landed files.
 LINES = r"""(
     SELECT * FROM (

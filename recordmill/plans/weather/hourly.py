@@ -13,7 +13,7 @@ from recordmill.concurrency import side_by_side
 from recordmill.errors import PartialRunError
 from recordmill.functions.cleaning import marked_measurement, trimmed_or_null
 from recordmill.functions.parsing import to_timestamp
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import first_per_key
 from recordmill.sources.datasets import WEATHER_REPORTS
@@ -21,6 +21,7 @@ from recordmill.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+CITY_ZONE = "America/New_York"
 STAGES = ("hold", "extract", "publish")
 OBSERVATION_KEY = ["station", "obs_time_lst", "report_type"]
 
@@ -56,7 +57,7 @@ WEATHER_CODES = {
 # What the view adds, in SQL. Stations keep standard time (UTC-5) all year, while people follow the wall clock.
 LOCAL_COLUMNS = {
     "obs_time_utc": "obs_time_lst + INTERVAL 5 HOURS",
-    "obs_time_local": "convert_timezone('UTC', 'America/New_York', obs_time_utc)",
+    "obs_time_local": f"convert_timezone('UTC', '{CITY_ZONE}', obs_time_utc)",
     "date_local": "CAST(obs_time_local AS date)",
     "hour_local": "hour(obs_time_local)",
     **{f"{name}_f": f"round({name}_c * 9 / 5 + 32, 1)" for name in ("temp", "dewpoint", "wetbulb")},

@@ -100,6 +100,13 @@ WEATHER_REPORTS = DriftingDataset(
     jagged=True,
 )
 
+
+def _fare_column_type(name: str) -> str:
+    if name.endswith(("_id", "_wac", "_geo_type", "_distance_group")):
+        return "bigint"
+    return "double" if name.endswith(("_change", "_miles", "_miles_flown")) else "string"
+
+
 FARE_MARKETS = DriftingDataset(
     "fare_markets",
     _columns("""
@@ -108,6 +115,7 @@ FARE_MARKETS = DriftingDataset(
         passengers:double mkt_fare:double mkt_distance:double source_file
     """),
     aliases={"survey_year": "Year", "survey_quarter": "Quarter"},
+    type_of_extra=_fare_column_type,
 )
 
 TASK_BATCHES = JsonDataset(

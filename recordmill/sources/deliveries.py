@@ -9,8 +9,8 @@ Delivered headers match a declared column whatever their case, spaces and punctu
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from recordmill.functions.expressions import any_of
-from recordmill.functions.parsing import to_type
+from recordmill.functions.parsing import readers
+from recordmill.operators.frames import computed_once
 from recordmill.sources.delimited import header_names, read_lines, read_records, with_layout, with_line_numbers
 from recordmill.sources.folders import Folder
 from recordmill.sources.warehouse import Table, Warehouse
@@ -35,6 +36,11 @@ def header_key(name: str) -> str:
     return re.sub(_NOT_IN_KEY, "", name.lower())
 
 
+def snake_case(header: str) -> str:
+    """A header such as 'OriginAirportID' or 'Fare (low)' as a column name."""
+    return re.sub(f"{_NOT_IN_KEY}+", "_", re.sub("(?<=[a-z])(?=[A-Z])", "_", header).lower()).strip("_")
+
+
 def _header_key_of(name: Column) -> Column:
     return F.regexp_replace(F.lower(name), _NOT_IN_KEY, "")
 
@@ -124,9 +130,6 @@ class Dataset:
     def _finite(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._finite_columns()) if "double" in self.columns.values() else rows
 
-    def _typed(self, text: DataFrame) -> DataFrame:
-        return text.select(*(to_type(F.col(name).cast("string"), kind).alias(name) for name, kind in self.columns.items()))
-
     def _read_files(self, spark: SparkSession, folder: str) -> DataFrame:
         delivered = spark.read.csv(
             folder, header=True, multiLine=True, escape='"', enforceSchema=False, recursiveFileLookup=True
@@ -135,10 +138,10 @@ class Dataset:
 
         def column(name: str) -> Column:
             found = [headers[key] for key in self._spellings(name) if key in headers]
-            return (F.col(f"`{found[0]}`") if found else F.lit(None)).alias(name)
+            return (F.col(f"`{found[0]}`") if found else F.lit(None).cast("string")).alias(name)
 
         # Files with quoted line breaks cannot be split, so the rows are spread out before any work on them.
-        return self._typed(delivered.select(*map(column, self.columns)).hint("rebalance"))
+        return computed_once(delivered.select(*map(column, self.columns)).hint("rebalance"), **readers(self.columns))
 
 
 @dataclass(frozen=True)
@@ -147,9 +150,11 @@ class DriftingDataset(Dataset):
 
     `source_file` and `line_no` say where a row came from. A record is malformed if a typed
     column holds unreadable text or, unless `jagged`, it has more or fewer fields than its header.
+    Undeclared columns are dropped, unless `type_of_extra` tells their type from their name.
     """
 
     jagged: bool = False
+    type_of_extra: Callable[[str], str] | None = None
 
     def receive(self, spark: SparkSession, data_dir: str) -> Delivery:
         if self.is_delivered(spark, data_dir):
@@ -167,22 +172,32 @@ class DriftingDataset(Dataset):
         return self._receive_files(spark, folder).rows
 
     def _receive_files(self, spark: SparkSession, folder: str) -> Delivery:
-        spellings = {name: self._spellings(name) for name in self.columns if name not in _PROVENANCE}
         lines, splits = read_lines(spark, folder)
-        layouts = with_layout(splits, spellings, _header_key_of)
-        records = read_records(with_line_numbers(lines, layouts).where("line_no > 1 AND line != ''"), list(spellings))
-
-        typed = (name for name in spellings if self.columns[name] != "string")
-        unreadable = any_of(F.col(name).isNotNull() & to_type(name, self.columns[name]).isNull() for name in typed)
-        malformed = unreadable if self.jagged else unreadable | ~F.col("well_formed")
+        declared = [key for name in self.columns for key in self._spellings(name)]
         column_name = F.explode(header_names("header", "separator")).alias("column_name")
         headers = splits.where("split = 0").select("source_file", column_name)
-        declared = [key for keys in spellings.values() for key in keys]
+        extra = headers.where(~_header_key_of(F.col("column_name")).isin("", *declared))
+        if self.type_of_extra is None:
+            return self._parse(lines, splits, extra)
+        found = sorted(row.column_name for row in extra.select("column_name").distinct().collect())
+        names = {header_key(header): snake_case(header) for header in found}.values()
+        widened = replace(self, columns={**self.columns, **{name: self.type_of_extra(name) for name in names}})
+        return widened._parse(lines, splits, extra)
+
+    def _parse(self, lines: DataFrame, splits: DataFrame, extra_columns: DataFrame) -> Delivery:
+        spellings = {name: self._spellings(name) for name in self.columns if name not in _PROVENANCE}
+        numbered = with_line_numbers(lines, with_layout(splits, spellings, _header_key_of))
+        records = read_records(numbered.where("line_no > 1 AND line != ''"), list(spellings))
+        typed = readers({name: self.columns[name] for name in spellings})
+        read = computed_once(records, **{f"_read_{name}": value for name, value in typed.items()})
+        unreadable = any_of(F.col(name).isNotNull() & F.col(f"_read_{name}").isNull() for name in typed)
+        malformed = unreadable if self.jagged else unreadable | ~F.col("well_formed")
+        sound = read.where(~malformed).withColumns({name: F.col(f"_read_{name}") for name in typed})
         return Delivery(
             as_delivered=records.select(*self.columns, "header", "line"),
-            rows=self._typed(records.where(~malformed)),
-            malformed=records.where(malformed).groupBy("source_file").agg(F.count("*").alias("num_malformed")),
-            extra_columns=headers.where(~_header_key_of(F.col("column_name")).isin(declared)),
+            rows=sound.select(*self.columns),
+            malformed=read.where(malformed).groupBy("source_file").agg(F.count("*").alias("num_malformed")),
+            extra_columns=extra_columns,
         )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.sources.landed import read_documents
 from recordmill.sources.warehouse import Warehouse
 

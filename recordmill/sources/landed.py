@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.functions.documents import parse_document
-from recordmill.operators.columns import computed_once
+from recordmill.operators.frames import computed_once
 from recordmill.sources.delimited import HeaderNames, Normalizer, read_records, separator_of, with_layout
 
 # Feeds whose files have no header line, with their fields by position.

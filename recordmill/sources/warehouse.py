@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from recordmill.concurrency import side_by_side
 from recordmill.functions.expressions import sql_text
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import in_ranges, stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.quality import check_foreign_key, check_primary_key, count_by_rule, require_none
 from recordmill.scratch import new_scratch_folder
@@ -226,11 +226,7 @@ class Warehouse:
 
     def _stage(self, table: Table, rows: DataFrame) -> tuple[Folder, DataFrame]:
         layout = [*table.partition_by, *table.cluster_by]
-        arranged = rows
-        if table.cluster_by:
-            # The input partition comes last in the range key so that one hot value can span many files.
-            in_ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*layout, "_origin")
-            arranged = in_ranges.drop("_origin").sortWithinPartitions(*layout)
+        arranged = in_ranges(rows, *layout).sortWithinPartitions(*layout) if table.cluster_by else rows
         staging = self._staging(table.name)
         writer = arranged.write.format(table.format).options(**_FORMAT_OPTIONS[table.format])
         writer.partitionBy(*table.partition_by).save(staging.path)

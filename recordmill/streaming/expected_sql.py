@@ -16,7 +16,7 @@ STREAM_STATION_SNAPSHOTS = f"""
         SELECT file_path, make_timestamp(1000000 * {json_integer("doc", "last_updated", "BIGINT")}) AS last_updated,
             {json_items("doc", "data.stations", "entry")}
         FROM {documents("station_status")}
-    ) WHERE last_updated IS NOT NULL
+    ) WHERE year(last_updated) BETWEEN 1 AND 9999
 """
 
 STATION_LATEST_DAY = f"""

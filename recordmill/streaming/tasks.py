@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.clock import floor_hour
-from recordmill.operators.columns import stacked
+from recordmill.operators.frames import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.plans.crowdwork.flows import (
     OBSERVATION_KEY,

@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.deliveries import Dataset
 
 _ARROW_TYPES = {
@@ -85,7 +84,7 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def evaluate(spark: SparkSession, expression: Column, values: list, data_type: str = "string") -> list:
     """The expression's result for each of `values`, which it sees as column `value`."""
-    rows = spark.createDataFrame(pa.table({"value": pa.array(values, _ARROW_TYPES[data_type])}))
+    rows = spark.createDataFrame(pa.table({"value": pa.array(values, _ARROW_TYPES[data_type])}), f"value {data_type}")
     return rows.select(expression.alias("result")).toArrow()["result"].to_pylist()
 
 
@@ -118,3 +117,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def stored_files(folder: str) -> dict[Path, bytes]:
+    """The data files below a published folder, with their contents."""
+    return {path: path.read_bytes() for path in Path(folder.removeprefix("file:")).rglob("part-*")}
