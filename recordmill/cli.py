@@ -34,7 +34,9 @@ def build_parser() -> argparse.ArgumentParser:
         hints = typing.get_type_hints(job)
         for option in _options(job):
             flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, default=option.default, help="default: %(default)s", **_reader(hints[option.name]))
+            command.add_argument(
+                flag, default=option.default, help="default: %(default)s", **_reader(hints[option.name])
+            )
     return parser
 
 

@@ -30,10 +30,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda either, other: either | other, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(lambda both, other: both & other, conditions, F.lit(True))
-
-
 def total(value: Column | str) -> Column:
     """A sum that is 0 over no values."""
     return F.coalesce(F.sum(value), F.lit(0))

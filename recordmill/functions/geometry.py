@@ -149,7 +149,9 @@ def contains_sql(border: str, x: str, y: str, *, borders: bool) -> str:
 
 
 def envelopes_meet(a: str, b: str) -> Column:
-    return F.expr(" AND ".join(f"{low}.min_{axis} <= {high}.max_{axis}" for low, high in ((a, b), (b, a)) for axis in "xy"))
+    return F.expr(
+        " AND ".join(f"{low}.min_{axis} <= {high}.max_{axis}" for low, high in ((a, b), (b, a)) for axis in "xy")
+    )
 
 
 def envelope_covers(outer: str, inner: str) -> Column:
@@ -167,7 +169,9 @@ def intersects(a: str, b: str) -> Column:
         return f"exists({inner}.anchors, point -> {winding_sql(f'{outer}.edges', 'point.x', 'point.y')} > 0)"
 
     def reaches(edge: str, other: str) -> str:
-        spans = (f"least({edge}.{axis}1, {edge}.{axis}2) <= greatest({other}.{axis}1, {other}.{axis}2)" for axis in "xy")
+        spans = (
+            f"least({edge}.{axis}1, {edge}.{axis}2) <= greatest({other}.{axis}1, {other}.{axis}2)" for axis in "xy"
+        )
         first, second = (f"signum({_side(edge, f'{other}.x{end}', f'{other}.y{end}')})" for end in (1, 2))
         return " AND ".join([*spans, f"{first} * {second} <= 0"])
 
@@ -177,7 +181,9 @@ def intersects(a: str, b: str) -> Column:
         for axis in "xy"
     )
     touches_a = f"exists({a}.edges, ours -> {reaches('ours', 'theirs')} AND {reaches('theirs', 'ours')})"
-    return F.expr(f"{anchored_in(a, b)} OR {anchored_in(b, a)} OR exists({b}.edges, theirs -> {near_a} AND {touches_a})")
+    return F.expr(
+        f"{anchored_in(a, b)} OR {anchored_in(b, a)} OR exists({b}.edges, theirs -> {near_a} AND {touches_a})"
+    )
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -32,7 +32,10 @@ class LambertConformalConic:
             self._isometric_latitude(north) - self._isometric_latitude(south)
         )
         equator_radius = (
-            self.semi_major_axis * self._parallel_radius(south) * math.exp(cone * self._isometric_latitude(south)) / cone
+            self.semi_major_axis
+            * self._parallel_radius(south)
+            * math.exp(cone * self._isometric_latitude(south))
+            / cone
         )
         origin_radius = equator_radius * math.exp(-cone * self._isometric_latitude(self.origin_latitude))
 

@@ -79,4 +79,6 @@ def _standardized(values: np.ndarray) -> np.ndarray:
     """Rows centered and scaled to length 1, with 0 in their gaps; a constant row becomes NaN."""
     centered = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
     high, low = np.nanmax(values, axis=1, keepdims=True), np.nanmin(values, axis=1, keepdims=True)
-    return centered / np.where(high - low > np.abs(high) * _FLAT, np.linalg.norm(centered, axis=1, keepdims=True), np.nan)
+    return centered / np.where(
+        high - low > np.abs(high) * _FLAT, np.linalg.norm(centered, axis=1, keepdims=True), np.nan
+    )

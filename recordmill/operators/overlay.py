@@ -79,7 +79,10 @@ def overlay_outlines(trapezoids: DataFrame) -> DataFrame:
         "scene",
         "edge",
         fan_out(
-            [{"x": F.col("x0"), "y": F.col("y0"), "leaving": upward}, {"x": F.col("x1"), "y": F.col("y1"), "leaving": -upward}]
+            [
+                {"x": F.col("x0"), "y": F.col("y0"), "leaving": upward},
+                {"x": F.col("x1"), "y": F.col("y1"), "leaving": -upward},
+            ]
         ),
     )
     corners = ends.groupBy("scene", "edge", "x", "y").agg(F.sum("leaving").alias("leaving")).where("leaving != 0")

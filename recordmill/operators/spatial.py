@@ -57,7 +57,9 @@ def locate_points(
     index = broadcast_if_small(_cell_index(layer, pitch))
     in_cells = points.withColumns({"_cell_x": F.floor(F.col(x) / pitch), "_cell_y": F.floor(F.col(y) / pitch)})
     contains = geometry.contains_sql("candidate.edges", x, y, borders=borders)
-    matches = F.expr(f"coalesce(filter(_candidates, candidate -> candidate.edges IS NULL OR {contains}).shape, array())")
+    matches = F.expr(
+        f"coalesce(filter(_candidates, candidate -> candidate.edges IS NULL OR {contains}).shape, array())"
+    )
     located = computed_once(in_cells.join(index, _CELL, "left"), **{name: matches})
     return located.drop(*_CELL, "_candidates")
 
@@ -87,7 +89,8 @@ def nearby_pairs(many: Layer, few: Layer, same: Sequence[str] = ()) -> DataFrame
     pitch = max(many.extent, few.extent)
 
     def in_cells(layer: Layer, name: str) -> DataFrame:
-        cells = layer.rows.withColumn("_cell_x", _cells_along("x", pitch)).withColumn("_cell_y", _cells_along("y", pitch))
+        strips = layer.rows.withColumn("_cell_x", _cells_along("x", pitch))
+        cells = strips.withColumn("_cell_y", _cells_along("y", pitch))
         return cells.select(*_CELL, *same, F.struct(*layer.rows.columns).alias(name))
 
     a, b = F.col("a.envelope"), F.col("b.envelope")

@@ -47,7 +47,9 @@ DECLARED_KEYS_CHECK = " UNION ALL ".join(
         _constraint("collisions_pk", "collisions", "collision_id", _REPEATS),
         _constraint("task_batches_pk", "task_batches", "group_id", _REPEATS),
         _constraint("task_observations_pk", "task_observations", "observation_time || '|' || group_id", _REPEATS),
-        _constraint("task_observations_fk", "task_observations", "group_id", "key NOT IN (SELECT #1 FROM task_batches)"),
+        _constraint(
+            "task_observations_fk", "task_observations", "group_id", "key NOT IN (SELECT #1 FROM task_batches)"
+        ),
     ]
 )
 

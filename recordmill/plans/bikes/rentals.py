@@ -21,11 +21,19 @@ _COUNTS = {
     "member_trips": "Trips by members.",
     "num_trips": "All trips, including those whose kind of rider is unknown.",
 }
-_WEATHER = {"temp_c": "Degrees Celsius.", "rh_pct": "Relative humidity in percent.", "wind_speed_ms": "Metres a second."}
+_WEATHER = {
+    "temp_c": "Degrees Celsius.",
+    "rh_pct": "Relative humidity in percent.",
+    "wind_speed_ms": "Metres a second.",
+}
 _CALENDAR = {"rental_date": "The day, on the local clock.", "weekday": "0 for Monday to 6 for Sunday."}
 
-HOURLY_RENTALS = Table("bike_rentals_hourly", "Rentals and weather per hour with trips.", _CALENDAR | _COUNTS | _WEATHER)
-DAILY_RENTALS = Table("bike_rentals_daily", "Rentals per day, and the mean weather of its hours.", HOURLY_RENTALS.columns)
+HOURLY_RENTALS = Table(
+    "bike_rentals_hourly", "Rentals and weather per hour with trips.", _CALENDAR | _COUNTS | _WEATHER
+)
+DAILY_RENTALS = Table(
+    "bike_rentals_daily", "Rentals per day, and the mean weather of its hours.", HOURLY_RENTALS.columns
+)
 
 
 def bike_rentals_publish(

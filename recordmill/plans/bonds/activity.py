@@ -13,7 +13,17 @@ from recordmill.sources.datasets import BOND_TRADES
 from recordmill.sources.warehouse import Table, Warehouse
 
 MEASURES = ["num_trades", "d_trades", "num_dates_traded", "days_available", "fraction_days_traded"]
-QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q80": 0.8, "q90": 0.9, "q95": 0.95, "q98": 0.98, "q99": 0.99, "q999": 0.999}
+QUANTILES = {
+    "q25": 0.25,
+    "q50": 0.5,
+    "q75": 0.75,
+    "q80": 0.8,
+    "q90": 0.9,
+    "q95": 0.95,
+    "q98": 0.98,
+    "q99": 0.99,
+    "q999": 0.999,
+}
 
 STATISTICS = "bond_statistics"
 MARKET_SUMMARY = Table("bond_market_summary", "The number of bonds, and the earliest and latest trade.")
@@ -84,9 +94,13 @@ def bond_statistics_view(spark: SparkSession, data_dir: str, warehouse: Warehous
     query = _STATISTICS_SQL.format(source=BOND_TRADES.attach(warehouse, data_dir), **dates)
     statistics = checkpointed(warehouse.define_view(STATISTICS, "Counts, dates, prices and yields per bond.", query))
     summary = statistics.agg(
-        F.count("*").alias("num_bonds"), F.min("first_trade").alias("earliest_trade"), F.max("last_trade").alias("latest_trade")
+        F.count("*").alias("num_bonds"),
+        F.min("first_trade").alias("earliest_trade"),
+        F.max("last_trade").alias("latest_trade"),
+    )
+    warehouse.replace_together(
+        {MARKET_SUMMARY: summary, MOST_TRADED: top_rows(statistics, [F.desc("num_trades"), "cusip"], 10)}
     )
-    warehouse.replace_together({MARKET_SUMMARY: summary, MOST_TRADED: top_rows(statistics, [F.desc("num_trades"), "cusip"], 10)})
     return statistics
 
 

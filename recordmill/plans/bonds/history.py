@@ -55,7 +55,8 @@ def bond_yield_curve(spark: SparkSession, data_dir: str, *, max_years: int = 30)
 def security_details(trades: DataFrame, cusips: Sequence[str]) -> DataFrame:
     """Every distinct way in which the listed bonds have been described."""
     dates = (read_date(name).alias(name) for name in ("dated_date", "maturity_date"))
-    return trades.where(F.col("cusip").isin(*cusips)).select("cusip", "security_description", "coupon", *dates).distinct()
+    listed = trades.where(F.col("cusip").isin(*cusips))
+    return listed.select("cusip", "security_description", "coupon", *dates).distinct()
 
 
 def security_title(trades: DataFrame, cusip: str) -> str | None:
@@ -66,8 +67,9 @@ def security_title(trades: DataFrame, cusip: str) -> str | None:
 def recent_trades(trades: DataFrame, cusips: Sequence[str], since: dt.date, per_bond: int) -> DataFrame:
     """The newest trades of each listed bond from `since` on. The arguments are bound, never spliced into SQL."""
     listed = {f"cusip_{at}": cusip for at, cusip in enumerate(cusips)}
+    markers = ", ".join(f":{name}" for name in listed) or "NULL"
     matching = trades.sparkSession.sql(
-        f"SELECT * FROM {{trades}} WHERE cusip IN ({', '.join(f':{name}' for name in listed) or 'NULL'}) AND trade_date >= :since",
+        f"SELECT * FROM {{trades}} WHERE cusip IN ({markers}) AND trade_date >= :since",
         args={**listed, "since": since},
         trades=dated_trades(trades),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ YEARLY_STORE = Table(
     partition_by=("trade_year",),
     appendable=True,
 )
-RAW_TRADES = Table("bond_trades_raw", "Trade lines as delivered, with dates as text.", cluster_by=("cusip",), appendable=True)
+RAW_TRADES = Table(
+    "bond_trades_raw", "Trade lines as delivered, with dates as text.", cluster_by=("cusip",), appendable=True
+)
 TYPED_TRADES = "bond_trades_typed"
 
 
@@ -48,7 +52,8 @@ def bond_trades_split_by_year(spark: SparkSession, data_dir: str, warehouse: War
     Fails without exporting if no line has a plausible year.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    delivery = BOND_TRADES.receive(spark, data_dir)
+    # Compressing text is slow enough to be worth every core, even for a small table.
+    delivery = replace(BOND_TRADES, costly_rows=True).receive(spark, data_dir)
     lines = delivery.as_delivered.withColumn("trade_year", trade_year())
     per_year = lines.groupBy("source_file", "trade_year").agg(
         F.count("*").alias("num_rows"), F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
@@ -59,7 +64,12 @@ def bond_trades_split_by_year(spark: SparkSession, data_dir: str, warehouse: War
 
     extracts = lines.where(F.col("trade_year").isNotNull()).select(*CANONICAL_COLUMNS, "trade_year")
     writer = extracts.write.partitionBy("trade_year").options(
-        sep="\t", header=True, compression="gzip", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        sep="\t",
+        header=True,
+        compression="gzip",
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
     warehouse.export(EXTRACTS, writer.csv)
     warehouse.replace(EXTRA_COLUMNS, delivery.extra_columns)
@@ -85,7 +95,9 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def bond_trades_merge_versions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge deliveries into the yearly store: resent lines are dropped, corrections stand beside their originals."""
     store = merge_delivery(warehouse or Warehouse.scratch(spark), BOND_TRADES.read(spark, data_dir))
-    return store.select(*VERSION_KEY, "cusip", "trade_date", "par_traded", "dollar_price", "yield_pct", "source_file", "line_no")
+    return store.select(
+        *VERSION_KEY, "cusip", "trade_date", "par_traded", "dollar_price", "yield_pct", "source_file", "line_no"
+    )
 
 
 def typed_trades_sql(raw_table: str) -> str:

@@ -9,7 +9,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordmill.functions.cleaning import holds
 from recordmill.operators.frames import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.sequences import with_preceding
@@ -24,17 +23,24 @@ MEASURES = {"price": "dollar_price", "yield": "yield_pct"}
 PREDICTORS = ["first", "best", "last"]
 ERROR_COLUMNS = [f"{measure}_mae_{predictor}" for measure in MEASURES for predictor in PREDICTORS]
 
-MODEL_ERRORS = Table("bond_price_model_errors", "Mean absolute errors of the price model and its baseline on held-out trades.")
+MODEL_ERRORS = Table(
+    "bond_price_model_errors", "Mean absolute errors of the price model and its baseline on held-out trades."
+)
 
 # Moves of more points than this within a day are typing errors or shocks, and say nothing about the next trade.
 _LARGEST_MOVE = 1.0
 
+# Divided by the number of training rows, this ridge penalty restrains only models that have seen little.
+_SHRINKAGE = 20.0
+
 
 def _timed_dealer_trades(trades: DataFrame) -> DataFrame:
     return priced_dealer_trades(trades).withColumn("time_of_trade", read_time("time_of_trade"))
 
 
-def baseline_errors(trades: DataFrame, bonds: int, trades_above: int, dates_above: int, min_daily_trades: int) -> DataFrame:
+def baseline_errors(
+    trades: DataFrame, bonds: int, trades_above: int, dates_above: int, min_daily_trades: int
+) -> DataFrame:
     """Mean absolute errors per busy day of the most active bonds.
 
     'first' predicts every trade by the day's first, 'best' by the day's mean, which only hindsight
@@ -118,7 +124,15 @@ def _anchor() -> Column:
 def _pricing_examples(trades: DataFrame) -> tuple[DataFrame, list[str]]:
     """Every trade but its day's first, with features that use only earlier trades and its own attributes."""
     price, size = F.col("dollar_price"), F.log10("par_traded")
-    own = [*BOND_DAY, *WITHIN_DAY, "dollar_price", "par_traded", "rtrs_control_number", "version_number", "ats_indicator"]
+    own = [
+        *BOND_DAY,
+        *WITHIN_DAY,
+        "dollar_price",
+        "par_traded",
+        "rtrs_control_number",
+        "version_number",
+        "ats_indicator",
+    ]
     seen = with_preceding(
         _timed_dealer_trades(trades).select(*own),
         BOND_DAY,
@@ -135,7 +149,7 @@ def _pricing_examples(trades: DataFrame) -> tuple[DataFrame, list[str]]:
         "opening_gap": _move_to("baseline_price"),
         "relative_size": size - F.try_divide("sizes", "sized_trades"),
         "drift_of_same_trade": F.when(same_trade, drift),
-        "is_correction": holds(same_trade & (F.col("version_number") != F.col("previous.version_number"))).cast("double"),
+        "is_correction": (same_trade & F.expr("version_number != previous.version_number")).cast("double"),
         "is_electronic": F.col("ats_indicator").isNotNull().cast("double"),
     }
     examples = anchored.select(
@@ -160,7 +174,7 @@ def predict_prices(trades: DataFrame, train_before: dt.date) -> DataFrame:
     prediction = F.col("anchor")
     if found["training_rows"] > len(features):
         training = VectorAssembler(inputCols=features, outputCol="features").transform(examples.where(is_training))
-        model = LinearRegression(regParam=1e-4, solver="normal").fit(training)
+        model = LinearRegression(regParam=_SHRINKAGE / found["training_rows"], solver="normal").fit(training)
         terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
         prediction = sum(terms, prediction + model.intercept)
     return examples.where(held_out).select(
@@ -169,7 +183,11 @@ def predict_prices(trades: DataFrame, train_before: dt.date) -> DataFrame:
 
 
 def bond_price_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, train_before: dt.date = dt.date(2020, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    train_before: dt.date = dt.date(2020, 1, 1),
 ) -> DataFrame:
     """Learn to price dealer trades better than by the day's first price, and report the errors of both."""
     predictions = predict_prices(BOND_TRADES.read(spark, data_dir), train_before)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordmill.operators.frames import stacked
 from recordmill.operators.correlation import correlate_with_targets, correlation_matrix
+from recordmill.operators.frames import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import top_per_group
 from recordmill.plans.bonds.trades import dated_trades, is_dealer_trade, most_traded, read_date
@@ -17,7 +17,7 @@ from recordmill.sources.datasets import BOND_TRADES
 
 
 def daily_series(trades: DataFrame, measure: str = "dollar_price") -> DataFrame:
-    """Each bond's (`key`) mean `value` of the measure per day (`period`), with the `count` of dealer trades behind it."""
+    """Each bond's (`key`) mean `value` of the measure per day (`period`), from `count` dealer trades."""
     measured = dated_trades(trades.where(is_dealer_trade() & F.col(measure).isNotNull()))
     days = measured.groupBy(F.col("cusip").alias("key"), F.col("trade_date").alias("period"))
     return days.agg(F.avg(measure).alias("value"), F.count("*").alias("count"))
@@ -41,10 +41,14 @@ def bond_price_correlations(
         series = checkpointed(series)
         cusips = _busiest(series, 500)
     listed = series.where(F.col("key").isin(*cusips)).select("key", F.unix_date("period").alias("period"), "value")
-    return correlation_matrix(listed, len(cusips), min_common_days).toDF("cusip_a", "cusip_b", "common_days", "correlation")
+    return correlation_matrix(listed, len(cusips), min_common_days).toDF(
+        "cusip_a", "cusip_b", "common_days", "correlation"
+    )
 
 
-def similar_peers(series: DataFrame, cusips: Sequence[str], peers: int, min_overlap: float, min_common_days: int) -> DataFrame:
+def similar_peers(
+    series: DataFrame, cusips: Sequence[str], peers: int, min_overlap: float, min_common_days: int
+) -> DataFrame:
     """For each listed bond, itself at rank 0 and then its best-correlated peers.
 
     A peer must share `min_overlap` of the bond's own trading days, and at least `min_common_days`.

@@ -110,7 +110,9 @@ def crash_rows(kept: DataFrame) -> DataFrame:
 
 def vehicle_rows(kept: DataFrame, type_rules: Sequence[RecodeRule] = VEHICLE_TYPE_RULES) -> DataFrame:
     """One row per filled vehicle slot, upper-cased and with the type recoded."""
-    slots = ({"vehicle": slot} | dict(zip(("cause", "vehicle_type"), reports.slot_columns(slot))) for slot in reports.SLOTS)
+    slots = (
+        {"vehicle": slot} | dict(zip(("cause", "vehicle_type"), reports.slot_columns(slot))) for slot in reports.SLOTS
+    )
     return (
         kept.select(F.col("collision_id").alias("unique_key"), fan_out(slots))
         .dropna(how="all", subset=["cause", "vehicle_type"])
@@ -133,10 +135,14 @@ def collisions_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def collision_vehicles_publish(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, type_rules: Sequence[RecodeRule] = VEHICLE_TYPE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    type_rules: Sequence[RecodeRule] = VEHICLE_TYPE_RULES,
 ) -> DataFrame:
     """Publish the vehicles of published crashes, together with the crashes so that the two always agree."""
-    kept = checkpointed(_assessed(spark, data_dir).where(is_kept()))
+    kept = _assessed(spark, data_dir).where(is_kept())
     tables = {CRASHES: crash_rows(kept), VEHICLES: vehicle_rows(kept, type_rules)}
     return (warehouse or Warehouse.scratch(spark)).replace_together(tables)[VEHICLES]
 
@@ -151,7 +157,9 @@ def collision_cause_type_crosstab(spark: SparkSession, data_dir: str, *, top: in
         ranked = top_rows(totals, [F.desc("total"), name], top, rank)
         return ranked.agg(F.collect_list(F.struct(name, rank))).scalar()
 
-    axes = spark.range(1).select(leaders("cause", "cause_rank").alias("causes"), leaders("vehicle_type", "type_rank").alias("types"))
+    axes = spark.range(1).select(
+        leaders("cause", "cause_rank").alias("causes"), leaders("vehicle_type", "type_rank").alias("types")
+    )
     grid = axes.select("types", F.inline("causes")).select("cause", "cause_rank", F.inline("types"))
     return grid.join(cells, ["cause", "vehicle_type"], "left").fillna(0, ["num_vehicles"])
 
@@ -164,7 +172,9 @@ def collision_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         vehicles=F.sum(F.col("num_vehicles") * F.col("num_collisions")),
     )
     crashes = F.lit(overall["crashes"]).cast("double")
-    return sizes.withColumns({"share": F.col("num_collisions") / crashes, "overall_mean": F.lit(overall["vehicles"]) / crashes})
+    return sizes.withColumns(
+        {"share": F.col("num_collisions") / crashes, "overall_mean": F.lit(overall["vehicles"]) / crashes}
+    )
 
 
 def collision_deadliest_days(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
@@ -173,4 +183,6 @@ def collision_deadliest_days(spark: SparkSession, data_dir: str, *, top: int = 1
     days = crashes.groupBy(F.col("date_time").cast("date").alias("crash_date"), "borough").agg(
         F.sum("persons_injured").alias("total_injured"), F.sum("persons_killed").alias("total_killed")
     )
-    return top_rows(days, [F.desc("total_killed"), F.desc("total_injured"), "crash_date", F.asc_nulls_last("borough")], top)
+    return top_rows(
+        days, [F.desc("total_killed"), F.desc("total_injured"), "crash_date", F.asc_nulls_last("borough")], top
+    )

@@ -18,7 +18,9 @@ from recordmill.sources.warehouse import Table, Warehouse
 LATITUDES = (40.4, 40.95)
 LONGITUDES = (-74.3, -73.65)
 
-ZIP_MISMATCHES = Table("crash_zip_mismatches", "The most frequent pairs of a reported and a different detected ZIP code.")
+ZIP_MISMATCHES = Table(
+    "crash_zip_mismatches", "The most frequent pairs of a reported and a different detected ZIP code."
+)
 
 
 def _in_city_box() -> Column:
@@ -51,7 +53,8 @@ def collision_geocode_quality(
     def rows_where(condition: str) -> Column:
         return total(F.when(F.expr(condition), F.col("count")))
 
-    pairs = outcomes.where("reported_zip != detected_zip").groupBy("reported_zip", "detected_zip").agg(total("count").alias("num_rows"))
+    mismatches = outcomes.where("reported_zip != detected_zip")
+    pairs = mismatches.groupBy("reported_zip", "detected_zip").agg(total("count").alias("num_rows"))
     frequent = top_rows(pairs, [F.desc("num_rows"), "reported_zip", "detected_zip"], zip_pairs)
     (warehouse or Warehouse.scratch(spark)).replace(ZIP_MISMATCHES, frequent)
     return outcomes.groupBy("status").agg(

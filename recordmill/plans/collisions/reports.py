@@ -16,7 +16,9 @@ SLOTS = range(1, 6)
 # The published name of each group of people, and its name in the raw headers.
 _GROUPS = {"persons": "persons", "pedestrians": "pedestrians", "cyclists": "cyclist", "motorists": "motorist"}
 COUNT_COLUMNS = {
-    f"{group}_{outcome}": f"number_of_{raw}_{outcome}" for group, raw in _GROUPS.items() for outcome in ("injured", "killed")
+    f"{group}_{outcome}": f"number_of_{raw}_{outcome}"
+    for group, raw in _GROUPS.items()
+    for outcome in ("injured", "killed")
 }
 
 

@@ -1,6 +1,6 @@
 """A batch's task type, learned from its text.
 
-The model is a naive Bayes classifier that is kept as two tables. Labels are free text and the
+The model is a sparse naive Bayes classifier that is kept as a table. Labels are free text and the
 vocabulary is open, so neither is assumed to fit on one machine.
 """
 
@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.cleaning import trimmed_or_null
+from recordmill.functions.expressions import total
 from recordmill.operators.joins import broadcast_if_small
-from recordmill.operators.ranking import top_rows
-from recordmill.scratch import checkpointed
+from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.datasets import TASK_BATCHES
 from recordmill.sources.warehouse import Table, Warehouse
 
-SMOOTHING = 0.5
+# A word is imagined to have been seen this many more times, with the labels at their usual frequencies.
+SMOOTHING = 5.0
+MIN_SHARE = 0.05
 
 ACCURACY = Table("task_type_accuracy", "Accuracy of the task type model and of always answering the commonest type.")
 
@@ -35,30 +37,51 @@ def labelled_words(batches: DataFrame) -> DataFrame:
     return batches.select("group_id", "first_seen", label.alias("label"), F.concat(*words).alias("words"))
 
 
-def classify(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    """Add to `unseen` the `predicted_label` and the `baseline_label`, the commonest one in `training`.
+def _log_odds(chance: Column) -> Column:
+    return F.log(chance) - F.log1p(-chance)
+
+
+def word_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """(word, label, evidence): how much the log odds of a label rise when the word is seen.
 
-    A batch is scored against the labels with which it shares a word, and gets the baseline if there is none.
+    Only words that clearly point to a label are evidence. That is what keeps the model sparse:
+    a word has at most 1 / `MIN_SHARE` labels, however many there are.
     """
-    word, length = F.explode("words").alias("word"), F.size("words").alias("length")
-    counts = broadcast_if_small(training.select("label", word).groupBy("word", "label").count())
-    labels = broadcast_if_small(training.groupBy("label").agg(F.count("*").alias("batches"), F.sum(length).alias("size")))
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    commonest = top_rows(labels, [F.desc("batches"), "label"], 1).select("label").scalar()
+    counts = training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    uses = counts.groupBy("word").agg(F.sum("count").alias("uses"))
+    share = (F.col("count") + SMOOTHING * F.col("prior")) / (F.col("uses") + SMOOTHING)
+    return (
+        counts.join(uses, "word")
+        .join(priors, "label")
+        .where((share > F.col("prior")) & (share >= MIN_SHARE))
+        .select("word", "label", (_log_odds(share) - _log_odds(F.col("prior"))).alias("evidence"), "prior")
+    )
+
 
-    score = F.log("batches") + F.col("evidence") - F.col("length") * F.log(F.col("size") / SMOOTHING + vocabulary)
+def classify(training: DataFrame, unseen: DataFrame) -> DataFrame:
+    """Add to `unseen` the `predicted_label`, and the commonest training label as `baseline_label`.
+
+    A batch gets the label with the most evidence, counting the label's own frequency; without any, the baseline.
+    """
+    sizes, found = checkpointed_with(
+        training.groupBy("label").count(),
+        batches=total("count"),
+        commonest=F.max_by("label", F.struct("count", "label")),
+    )
+    priors = sizes.select("label", (F.col("count") / found["batches"]).alias("prior"))
     best = (
-        unseen.select("group_id", length, word)
-        .join(counts, "word")
-        .groupBy("group_id", "length", "label")
-        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
-        .join(labels, "label")
-        .withColumn("score", F.round(score, 6))
+        unseen.select("group_id", F.explode("words").alias("word"))
+        .join(broadcast_if_small(word_evidence(training, priors)), "word")
+        .groupBy("group_id", "label")
+        .agg(F.round(F.sum("evidence") + _log_odds(F.max("prior")), 6).alias("score"))
         .groupBy("group_id")
-        .agg(F.max(F.struct("score", "label"))["label"].alias("predicted_label"))
+        .agg(F.max_by("label", F.struct("score", "label")).alias("predicted_label"))
+    )
+    baseline = F.lit(found["commonest"]).cast("string")
+    answered = unseen.drop("words").join(best, "group_id", "left")
+    return answered.withColumns(
+        {"predicted_label": F.coalesce("predicted_label", baseline), "baseline_label": baseline}
     )
-    answered = unseen.drop("words").join(best, "group_id", "left").withColumn("baseline_label", commonest)
-    return answered.withColumn("predicted_label", F.coalesce("predicted_label", "baseline_label"))
 
 
 def task_type_classifier(

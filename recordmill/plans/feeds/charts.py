@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import to_date
-from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_documents
 from recordmill.sources.warehouse import Table, Warehouse
@@ -49,6 +48,6 @@ def chart_entries(files: DataFrame) -> DataFrame:
 
 def city_charts_flatten(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Flatten nested music charts into one ranked row per city and track, and publish them as CSV."""
-    entries = checkpointed(chart_entries(LANDED_FILES.read(spark, data_dir)))
+    entries = chart_entries(LANDED_FILES.read(spark, data_dir))
     (warehouse or Warehouse.scratch(spark)).replace(CITY_CHARTS, entries)
     return entries

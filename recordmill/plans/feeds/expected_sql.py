@@ -89,7 +89,7 @@ TRAFFIC_YEARLY_VOLUME = f"""
         SELECT segment_id, year(count_time) AS count_year, avg(volume) AS volume FROM {_TRAFFIC}
         WHERE segment_id IS NOT NULL AND volume IS NOT NULL AND count_time IS NOT NULL GROUP BY segment_id, count_time
     ),
-    years AS (SELECT unnest(generate_series(min(times.count_year), max(times.count_year)))::INT AS count_year FROM times)
+    years AS (SELECT unnest(generate_series(min(#2), max(#2)))::INT AS count_year FROM times)
     SELECT segment_id, count_year, count(volume) AS num_times, avg(volume) AS avg_volume
     FROM (SELECT DISTINCT segment_id FROM times) CROSS JOIN years LEFT JOIN times USING (segment_id, count_year)
     GROUP BY ALL

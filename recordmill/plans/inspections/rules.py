@@ -59,7 +59,9 @@ def deletion_rules() -> dict[str, Column]:
         "address": _any_null("boro", "building", "street", "zipcode") | (F.col("boro") == "0"),
         "date": ~holds(F.col("inspection_date") >= FIRST_DATE),
         "action": action.isNull() | action.isin(*FOLLOW_UPS),
-        "score": (score < 0) | ((score > 0) & (action == "No violations")) | ((score == 0) & (action == "Violations found")),
+        "score": (score < 0) | ((score > 0) & (action == "No violations")) | (
+            (score == 0) & (action == "Violations found")
+        ),
         "grade": _grade_contradicts_score() | F.col("grade").isin(*PENDING_GRADES),
         "calorie": F.col("violation_description").startswith("Caloric content"),
     }

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from recordmill.errors import DataQualityError
 from recordmill.functions.parsing import to_number
-from recordmill.operators.quality import counting
 from recordmill.operators.ranking import first_per_key, number_rows, top_rows
 from recordmill.plans.inspections.rules import TYPE_PREFIX, is_deleted, read_log
 from recordmill.scratch import checkpointed
@@ -56,7 +55,11 @@ VISITS = Table(
 VIOLATION_CODES = Table(
     "violation_codes",
     "What each violation code means.",
-    {"violation_code": "The code.", "description": "The rule that was broken.", "critical": "Whether it endangers health."},
+    {
+        "violation_code": "The code.",
+        "description": "The rule that was broken.",
+        "critical": "Whether it endangers health.",
+    },
     primary_key=("violation_code",),
 )
 VIOLATIONS = Table(
@@ -82,7 +85,9 @@ def one_per_visit(kept: DataFrame) -> DataFrame:
 def numbered_inspections(kept: DataFrame) -> DataFrame:
     """`one_per_visit` with ids. They are given before second inspections of a day go, so they have gaps."""
     columns = ["inspection_date", "camis", *FINDINGS]
-    numbered = number_rows(kept.select(*columns).distinct(), [F.asc_nulls_last(name) for name in columns], "inspection_id", 0)
+    numbered = number_rows(
+        kept.select(*columns).distinct(), [F.asc_nulls_last(name) for name in columns], "inspection_id", 0
+    )
     return one_per_visit(numbered).select(*VISITS.columns)
 
 
@@ -95,7 +100,8 @@ def violation_codes(kept: DataFrame) -> DataFrame:
 
 def _restaurants(kept: DataFrame) -> DataFrame:
     latest = first_per_key(kept, ["camis"], [F.desc("inspection_date"), *map(F.asc_nulls_last, RESTAURANTS.columns)])
-    return latest.withColumns({name: to_number(name) for name in ("latitude", "longitude")}).select(*RESTAURANTS.columns)
+    located = latest.withColumns({name: to_number(name) for name in ("latitude", "longitude")})
+    return located.select(*RESTAURANTS.columns)
 
 
 def inspections_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -104,12 +110,14 @@ def inspections_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse
     Returns the inspections, each with the codes cited at that restaurant on that day.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    log, marked = counting(read_log(spark, data_dir), {"rows_deleted": is_deleted(), "rows_kept": ~is_deleted()})
-    kept = checkpointed(kept_rows(log))
-    counts = marked.get
-    if counts["rows_deleted"] + counts["rows_kept"] != INSPECTIONS.read(spark, data_dir).count():
+    log, rows_read = read_log(spark, data_dir), INSPECTIONS.read(spark, data_dir).count()
+    marks = dict(log.groupBy(is_deleted()).count().collect())
+    counts = {"rows_read": rows_read, "rows_deleted": marks.get(True, 0), "rows_kept": marks.get(False, 0)}
+    if counts["rows_deleted"] + counts["rows_kept"] != rows_read:
         raise DataQualityError(f"Marking the inspection log lost rows: {counts}")
 
+    # Each table scans the log for its own few columns, which costs less than a stored copy of all of them.
+    kept = kept_rows(log)
     inspections = checkpointed(numbered_inspections(kept))
     cited = kept.select(*VISIT, "violation_code").dropna().distinct()
     published = warehouse.replace_together(
@@ -120,7 +128,7 @@ def inspections_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse
             VIOLATION_CODES: violation_codes(kept),
         }
     )
-    share_deleted = counts["rows_deleted"] / max(counts["rows_read"], 1)
+    share_deleted = counts["rows_deleted"] / max(rows_read, 1)
     warehouse.report(RETENTION, "Inspection rows read, deleted and kept.", counts | {"share_deleted": share_deleted})
 
     codes = published[VIOLATIONS].groupBy("inspection_id").agg(
@@ -146,7 +154,9 @@ def inspection_top_violations(spark: SparkSession, data_dir: str, *, top: int =
     """The violations cited at most inspections; a restaurant and day count once."""
     kept = kept_rows(read_log(spark, data_dir))
     citations = kept.groupBy("violation_code").agg(F.count_distinct(*VISIT).alias("violation_count"))
-    return top_rows(violation_codes(kept).join(citations, "violation_code"), [F.desc("violation_count"), "violation_code"], top)
+    return top_rows(
+        violation_codes(kept).join(citations, "violation_code"), [F.desc("violation_count"), "violation_code"], top
+    )
 
 
 def cuisine_average_scores(spark: SparkSession, data_dir: str, *, min_restaurants: int = 100) -> DataFrame:
@@ -158,6 +168,9 @@ def cuisine_average_scores(spark: SparkSession, data_dir: str, *, min_restaurant
     return (
         scores.join(cuisines, "camis")
         .groupBy("cuisine_description")
-        .agg(F.count("*").alias("restaurant_count"), F.round(F.sum("points") / F.sum("inspections"), 1).alias("avg_score"))
+        .agg(
+            F.count("*").alias("restaurant_count"),
+            F.round(F.sum("points") / F.sum("inspections"), 1).alias("avg_score"),
+        )
         .where(F.col("restaurant_count") >= min_restaurants)
     )

@@ -25,7 +25,9 @@ def buildings_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Load building footprints from GeoJSON as multipolygons with centroids and envelopes."""
     buildings = with_measures(footprints(LANDED_FILES.read(spark, data_dir)))
     published = (warehouse or Warehouse.scratch(spark)).replace(BUILDINGS, buildings)
-    return published.select("file_path", "feature_no", "building_id", "num_polygons", "centroid_lon", "centroid_lat", *ENVELOPE_COLUMNS)
+    return published.select(
+        "file_path", "feature_no", "building_id", "num_polygons", "centroid_lon", "centroid_lat", *ENVELOPE_COLUMNS
+    )
 
 
 def count_buildings(buildings: Layer, neighborhoods: Layer) -> DataFrame:
@@ -52,7 +54,9 @@ def buildings_by_neighborhood(
     buildings = Layer.of(footprints(LANDED_FILES.read(spark, data_dir)).withColumn("footprint", F.col("geometry")))
     neighborhoods = map_layer(MAP_SHAPES.read(spark, data_dir), ["neighborhood"], ["shape_id", "shape_name"])
 
-    choices = neighborhoods.rows if export_shape_id is None else neighborhoods.rows.where(F.col("shape_id") == export_shape_id)
+    choices = neighborhoods.rows
+    if export_shape_id is not None:
+        choices = choices.where(F.col("shape_id") == export_shape_id)
     framed = buildings.rows.withColumn("frame", choices.agg(F.min_by("envelope", "shape_id")).scalar())
     within = framed.where(geometry.envelope_covers("frame", "envelope"))
     features = within.select("building_id", F.col("footprint").alias("geometry"))

@@ -14,7 +14,8 @@ def _measures(shapes: str) -> str:
         rings AS (
             SELECT shape_id, ring_no, x0, y0, max(x1) AS x9, max(y1) AS y9,
                 sign(sum(twice)) * if(ring_no = 1, 1, -1) AS way, way * sum(twice) / 2 AS part,
-                way * sum(twice * (x1 + x2 - 2 * x0)) / 6 AS moment_x, way * sum(twice * (y1 + y2 - 2 * y0)) / 6 AS moment_y
+                way * sum(twice * (x1 + x2 - 2 * x0)) / 6 AS moment_x,
+                way * sum(twice * (y1 + y2 - 2 * y0)) / 6 AS moment_y
             FROM moved GROUP BY shape_id, polygon_no, ring_no, x0, y0
         )
         SELECT shape_id, count_if(ring_no = 1)::INT AS num_polygons, count_if(ring_no > 1)::INT AS num_holes,

@@ -25,7 +25,10 @@ def land_table(layer: str) -> Table:
     return Table(
         f"land_{layer}",
         f"The land of every {layer} after its county's water is cut out.",
-        {"land_share": "The fraction of the shape's area that is land.", "geometry": "The land; null if there is none."},
+        {
+            "land_share": "The fraction of the shape's area that is land.",
+            "geometry": "The land; null if there is none.",
+        },
     )
 
 
@@ -46,7 +49,11 @@ def remaining_land(shapes: DataFrame, layers: Sequence[str] = LAND_LAYERS) -> Da
     # Rounding removes the slivers between edges that coincide in all but their last digits.
     share = F.round(F.try_divide("remaining_area", F.col("remaining_area") + F.col("removed_area")), 8)
     land = overlay_areas(trapezoids).join(overlay_outlines(trapezoids), "scene", "left")
-    land = land.select(F.col("scene").alias("shape_id"), share.alias("land_share"), F.when(share > 0, F.col("geometry")).alias("geometry"))
+    land = land.select(
+        F.col("scene").alias("shape_id"),
+        share.alias("land_share"),
+        F.when(share > 0, F.col("geometry")).alias("geometry"),
+    )
     water_counts = water.rows.groupBy(*COUNTY).agg(F.count("*").alias("num_water_shapes"))
     return (
         ground.rows.join(water_counts, COUNTY, "left")
@@ -70,7 +77,7 @@ def land_without_water(
 def land_outlines_exact(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, layers: Sequence[str] = LAND_LAYERS
 ) -> DataFrame:
-    """Publish the outlines of counties and tracts without their water, as WKT. Shapes wholly under water are left out."""
+    """Publish the outlines of counties and tracts without their water, as WKT. Shapes with no land are left out."""
     land = remaining_land(MAP_SHAPES.read(spark, data_dir), layers).where(F.col("geometry").isNotNull())
     outlines = land.select("shape_id", "layer", "geo_code", "land_share", *outline_columns())
     return (warehouse or Warehouse.scratch(spark)).replace(OUTLINES, outlines)

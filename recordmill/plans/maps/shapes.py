@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
-from recordmill.operators.frames import computed_once
 from recordmill.operators.components import connected_components
+from recordmill.operators.frames import computed_once
 from recordmill.operators.overlay import overlay_areas, overlay_outlines, sweep
 from recordmill.operators.spatial import Layer, nearby_pairs
 from recordmill.scratch import checkpointed
@@ -65,7 +65,9 @@ def shapes_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     """Publish the map as a geometry table with envelopes, areas and centroids, and export each layer as GeoJSON."""
     warehouse = warehouse or Warehouse.scratch(spark)
     shapes = with_geometry(MAP_SHAPES.read(spark, data_dir))
-    counted = shapes.withColumns({"num_polygons": F.array_size("geometry"), "num_holes": geometry.count_holes("geometry")})
+    counted = shapes.withColumns(
+        {"num_polygons": F.array_size("geometry"), "num_holes": geometry.count_holes("geometry")}
+    )
     published = warehouse.replace(SHAPES, with_measures(counted))
     export_features(warehouse, SHAPE_EXPORT, published, folders=["layer"])
     return published.drop("shape_name", "boro_name", *COUNTY, "geometry")
@@ -81,10 +83,16 @@ def borough_dissolve(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = _borough_parts(MAP_SHAPES.read(spark, data_dir))
     extents = parts.groupBy("scene").agg(
         F.count("*").alias("num_shapes"),
-        *((F.min if side.startswith("min") else F.max)(f"envelope.{side}").alias(name) for name, side in ENVELOPE_COLUMNS.items()),
+        *(
+            (F.min if side.startswith("min") else F.max)(f"envelope.{side}").alias(name)
+            for name, side in ENVELOPE_COLUMNS.items()
+        ),
     )
     return extents.join(overlay_areas(sweep(parts)), "scene", "left").select(
-        F.col("scene").alias("boro_name"), "num_shapes", *ENVELOPE_COLUMNS, F.coalesce("remaining_area", F.lit(0.0)).alias("area")
+        F.col("scene").alias("boro_name"),
+        "num_shapes",
+        *ENVELOPE_COLUMNS,
+        F.coalesce("remaining_area", F.lit(0.0)).alias("area"),
     )
 
 
@@ -107,7 +115,9 @@ def water_bodies(shapes: DataFrame) -> DataFrame:
     touching = nearby.where(geometry.intersects("a", "b")).select("a.original_id", "b.original_id")
 
     linked = connected_components(copies.union(touching)).withColumnRenamed("node", "shape_id")
-    members = water.rows.join(linked, "shape_id", "left").select("shape_id", F.coalesce("component", "shape_id").alias("body_id"))
+    members = water.rows.join(linked, "shape_id", "left").select(
+        "shape_id", F.coalesce("component", "shape_id").alias("body_id")
+    )
     sizes = members.groupBy("body_id").agg(F.count("*").alias("body_size"))
     return members.join(sizes, "body_id").select("shape_id", "body_id", "body_size")
 

@@ -35,7 +35,8 @@ def finite(*names: str) -> str:
 
 def number(text: str) -> str:
     value = f"try_cast({text} AS DOUBLE)"
-    return rf"if(regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite({value}), {value}, NULL)"
+    is_decimal = rf"regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
+    return f"if({is_decimal} AND isfinite({value}), {value}, NULL)"
 
 
 def integer(text: str, data_type: str = "BIGINT") -> str:
@@ -69,7 +70,8 @@ def described(table: str, names: Sequence[str]) -> str:
     """A query for the count, mean, deviation, extremes and quartiles of each named column."""
     return f"""
         SELECT column_name, count(value) AS num_values, avg(value) AS mean_value, stddev_samp(value) AS stddev_value,
-            min(value) AS min_value, max(value) AS max_value, {each("quantile_cont(value, 0.@) AS q@", ["25", "50", "75"])}
+            min(value) AS min_value, max(value) AS max_value,
+            {each("quantile_cont(value, 0.@) AS q@", ["25", "50", "75"])}
         FROM (SELECT unnest({list(names)}) AS column_name, unnest([{each("@::DOUBLE", names)}]) AS value FROM {table})
         GROUP BY column_name
     """

@@ -17,7 +17,8 @@ HOURLY_REPORTS = f"""(
 def _measure(column: str) -> str:
     text = f"trim({column}, ' ')"
     trace = "0" if column == "precipitation" else "NULL"
-    return f"CASE WHEN {text} = 'T' THEN {trace} WHEN {text} LIKE '%V' THEN {number(text + '[:-2]')} ELSE {number(text)} END"
+    variable = f"WHEN {text} LIKE '%V' THEN {number(text + '[:-2]')}"
+    return f"CASE WHEN {text} = 'T' THEN {trace} {variable} ELSE {number(text)} END"
 
 
 HOURLY_WEATHER_EXTRACT = f"""

@@ -19,8 +19,11 @@ def read_features(files: DataFrame, feed: str, properties: str) -> DataFrame:
     `feature_no` is the position among all of the file's features. `geometry` is always
     a multipolygon, and null if the coordinates do not form closed rings.
     """
-    schema = f"features array<struct<properties struct<{properties}>, geometry struct<type string, coordinates variant>>>"
-    features = read_documents(files, feed, schema).select("file_path", F.posexplode("document.features").alias("at", "feature"))
+    feature = f"struct<properties struct<{properties}>, geometry struct<type string, coordinates variant>>"
+    schema = f"features array<{feature}>"
+    features = read_documents(files, feed, schema).select(
+        "file_path", F.posexplode("document.features").alias("at", "feature")
+    )
     kind, coordinates = "feature.geometry.type", "feature.geometry.coordinates"
     areas = features.where(F.col(kind).isin("Polygon", "MultiPolygon"))
     areas = computed_once(areas, polygons=geometry.geojson_polygons(kind, coordinates))
@@ -41,7 +44,9 @@ def export_features(warehouse: Warehouse, name: str, shapes: DataFrame, folders:
     """
     properties = F.struct(*(column for column in shapes.columns if column != "geometry"))
     feature = F.struct(
-        F.lit("Feature").alias("type"), properties.alias("properties"), geometry.to_geojson("geometry").alias("geometry")
+        F.lit("Feature").alias("type"),
+        properties.alias("properties"),
+        geometry.to_geojson("geometry").alias("geometry"),
     )
     writer = shapes.select(*folders, F.to_json(feature, {"ignoreNullFields": "false"})).write.partitionBy(*folders)
     return warehouse.export(name, writer.text)

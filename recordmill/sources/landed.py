@@ -28,7 +28,8 @@ def delimited_files(files: DataFrame) -> DataFrame:
     header = F.when(has_header(), F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\r\z", ""))
     for feed, names in HEADERLESS_FEEDS.items():
         header = header.when(F.col("feed") == feed, F.replace(F.lit(",".join(names)), F.lit(","), separator))
-    return files.where(path.endswith(".csv") | path.endswith(".tsv")).withColumns({"separator": separator, "header": header})
+    delimited = files.where(path.endswith(".csv") | path.endswith(".tsv"))
+    return delimited.withColumns({"separator": separator, "header": header})
 
 
 def file_lines(files: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"{self.database}.`{name}`"
 
-    def read(self, table: Table, schema: T.StructType | None = None, *, before_load: int | None = None) -> DataFrame:
+    def read(self, table: Table, schema: T.StructType | None = None) -> DataFrame:
         """The table's current rows. With a `schema`, only its columns, and no rows if it was never written."""
         folder = self._current(self.root / table.name)
         if folder is None and schema is None:
@@ -98,8 +98,6 @@ class Warehouse:
         if folder is None:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         rows = self._load(table, folder, schema)
-        if before_load is not None:
-            rows = rows.where(F.col(LOAD_ID) < before_load)
         return rows.select(*schema.names) if schema else rows.drop(LOAD_ID)
 
     def exists(self, table: Table) -> bool:
@@ -118,7 +116,9 @@ class Warehouse:
         names = folder.names() if folder else []
         return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{LOAD_ID}="))
 
-    def replace(self, table: Table, rows: DataFrame, *, expected_rows: int | None = None, load_id: int = 0) -> DataFrame:
+    def replace(
+        self, table: Table, rows: DataFrame, *, expected_rows: int | None = None, load_id: int = 0
+    ) -> DataFrame:
         """Make `rows` the table's only content, and return them as stored."""
         staging, staged = self._stage(table, rows)
         self._audit(table, staged, {}, expected_rows)
@@ -131,7 +131,9 @@ class Warehouse:
         side_by_side(self.spark, lambda table: self._audit(table, staged[table], staged), contents)
         return {table: self._promote(table, staging, rows.schema) for table, (staging, rows) in written.items()}
 
-    def append(self, table: Table, rows: DataFrame, *, expected_rows: int | None = None, load_id: int | None = None) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, *, expected_rows: int | None = None, load_id: int | None = None
+    ) -> None:
         """Add all of `rows` or none. A `load_id` that is not above the stored ones is a replay and is skipped."""
         last = max(self.loads(table), default=-1)
         load_id = last + 1 if load_id is None else load_id
@@ -155,7 +157,9 @@ class Warehouse:
         home = self.root / table.name
         name = self.define_table(table, home.path, schema, discover=False)
         versions = {entry: self._current(home / entry) for entry in home.names() if "=" in entry}
-        clauses = [f"PARTITION ({entry}) LOCATION {sql_text(folder.path)}" for entry, folder in versions.items() if folder]
+        clauses = [
+            f"PARTITION ({entry}) LOCATION {sql_text(folder.path)}" for entry, folder in versions.items() if folder
+        ]
         if clauses:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
         return name
@@ -185,7 +189,9 @@ class Warehouse:
         home = self.root / name
         homes = [home, *(home / entry for entry in home.names() if "=" in entry)]
         current = [self._current(folder) for folder in homes]
-        entries = (folder / entry for folder in homes for entry in folder.names() if re.fullmatch(r"v\d+|staging-\w+", entry))
+        entries = (
+            folder / entry for folder in homes for entry in folder.names() if re.fullmatch(r"v\d+|staging-\w+", entry)
+        )
         return [entry.path for entry in entries if entry not in current]
 
     def define_table(self, table: Table, location: str, schema: T.StructType, *, discover: bool = True) -> str:
@@ -241,7 +247,9 @@ class Warehouse:
             findings.append(key_check.select("constraint_name", F.col("bad_rows") + F.col("null_rows")))
         for parent in table.references:
             parent_rows = companions[parent] if parent in companions else self.read(parent)
-            key_check = check_foreign_key(f"rows without a match in {parent.name}", staged, parent.primary_key, parent_rows)
+            key_check = check_foreign_key(
+                f"rows without a match in {parent.name}", staged, parent.primary_key, parent_rows
+            )
             findings.append(key_check.select("constraint_name", "bad_rows"))
         if table.required:
             nulls = count_by_rule(staged, {f"rows without {name}": F.col(name).isNull() for name in table.required})

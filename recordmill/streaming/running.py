@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,13 +14,32 @@ from recordmill.operators.ranking import first_per_key
 from recordmill.sources.warehouse import LOAD_ID, Table, Warehouse
 
 
-def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> None:
+def run_streams(warehouse: Warehouse, writers: dict[str, DataStreamWriter], every: str | None) -> None:
     """Process what has arrived and return; or, given an interval such as '5 minutes', keep running.
 
-    Progress is kept in the warehouse, so a later run on the same warehouse resumes where this one stopped.
+    Progress is kept in the warehouse under each stream's name, so a later run resumes where this
+    one stopped. If one stream fails, the others are stopped.
     """
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.option("checkpointLocation", (warehouse.root / "stream_progress" / name).path).start().awaitTermination()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    streams = []
+    try:
+        for name, writer in writers.items():
+            progress = warehouse.root / "stream_progress" / name
+            streams.append(writer.trigger(**trigger).start(checkpointLocation=progress.path))
+        running = streams
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
+def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A column's extremes as literals. A filter on them lets Parquet skip history that a micro-batch cannot touch."""
+    # The values travel as text, which no time zone can shift.
+    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    data_type = rows.schema[column].dataType
+    return F.lit(low).cast(data_type), F.lit(high).cast(data_type)
 
 
 @dataclass(frozen=True)
@@ -28,7 +47,8 @@ class KeyedTable:
     """A table that a stream upserts into: a log of each micro-batch's changed rows, and a view of the newest per key.
 
     An upsert costs only what changed. It is filed under its batch id, so a batch that is replayed
-    after a failure is not applied twice. Every `compact_after` batches the log is folded into one.
+    after a failure is not applied twice. Every `compact_after` batches the log is folded into one
+    load, sorted by `key`, whose first column should be the one that lookups filter on.
     """
 
     warehouse: Warehouse
@@ -44,8 +64,8 @@ class KeyedTable:
 
     def revisions(self, before_batch: int | None = None) -> DataFrame:
         """Every stored revision of every row."""
-        schema = T.DataType.fromDDL(f"{self.schema}, {LOAD_ID} bigint")
-        return self.warehouse.read(self._log_table, schema, before_load=before_batch)
+        log = self.warehouse.read(self._log_table, T.DataType.fromDDL(f"{self.schema}, {LOAD_ID} bigint"))
+        return log if before_batch is None else log.where(F.col(LOAD_ID) < before_batch)
 
     def current(
         self, before_batch: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda log: log
@@ -60,7 +80,8 @@ class KeyedTable:
         """Store `rows`, at most one per key, as the outcome of a micro-batch."""
         loads = self.warehouse.loads(self._log_table)
         if len(loads) >= self.compact_after and loads[-1] < batch_id:
-            self.warehouse.replace(self._log_table, self.current(), load_id=loads[-1])
+            sorted_log = replace(self._log_table, cluster_by=tuple(self.key))
+            self.warehouse.replace(sorted_log, self.current(), load_id=loads[-1])
         columns = T.DataType.fromDDL(self.schema).names
         self.warehouse.append(self._log_table, rows.select(*columns), load_id=batch_id)
         age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {LOAD_ID} DESC)"

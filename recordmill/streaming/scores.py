@@ -10,7 +10,7 @@ from recordmill.operators.joins import broadcast_if_small
 from recordmill.plans.basketball.plays import TICKS_PER_SECOND, read_plays, scoring_plays
 from recordmill.sources.datasets import GAME_PLAYS
 from recordmill.sources.warehouse import Table, Warehouse
-from recordmill.streaming.running import KeyedTable, run_stream
+from recordmill.streaming.running import KeyedTable, run_streams, span_of
 
 WINDOWS = "sliding_scores"
 SCORED_PLAYS = Table("sliding_scores_plays", "Every play received that states a score.", appendable=True)
@@ -50,8 +50,12 @@ def stream_sliding_scores(
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         warehouse.append(SCORED_PLAYS, arrived, load_id=batch_id)
         games = broadcast_if_small(arrived.select("game_id").distinct())
-        plays = warehouse.read(SCORED_PLAYS, arrived.schema).join(games, "game_id", "left_semi")
-        stored = table.current(batch_id, only=lambda log: log.join(games, "game_id", "left_semi"))
+        in_span = F.col("game_id").between(*span_of(games, "game_id"))
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return rows.where(in_span).join(games, "game_id", "left_semi")
+
+        plays, stored = touched(warehouse.read(SCORED_PLAYS, arrived.schema)), table.current(batch_id, only=touched)
         compared = sliding_windows(scoring_plays(plays), window_seconds, slide_seconds).join(
             stored.select(*_WINDOW_KEY, F.struct(*_POINTS).alias("stored")), _WINDOW_KEY, "full"
         )
@@ -59,5 +63,5 @@ def stream_sliding_scores(
         table.upsert(changed.withColumn("net_points", F.col("home_points") - F.col("away_points")), batch_id)
 
     scored = read_plays(GAME_PLAYS.stream(spark, data_dir, files_per_batch)).dropna(how="all", subset=["home", "away"])
-    run_stream(scored.writeStream.foreachBatch(absorb), warehouse, WINDOWS, every)
+    run_streams(warehouse, {WINDOWS: scored.writeStream.foreachBatch(absorb)}, every)
     return table.current().where("home_points > 0 OR away_points > 0")

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.concurrency import side_by_side
 from recordmill.functions.clock import from_epoch_seconds
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_documents
 from recordmill.sources.warehouse import Table, Warehouse
-from recordmill.streaming.running import KeyedTable, run_stream
+from recordmill.streaming.running import KeyedTable, run_streams
 
 POLL_DOCUMENT = """
     last_updated bigint,
@@ -56,10 +55,13 @@ def stream_station_snapshots(
     warehouse = warehouse or Warehouse.scratch(spark)
     entries = station_entries(LANDED_FILES.stream(spark, data_dir, files_per_batch)).drop("epoch_seconds", "landed_at")
     dated = entries.withColumn("last_updated_date", F.col("last_updated").cast("date"))
-    folder = (warehouse.root / ARCHIVE).path
-    writer = dated.writeStream.format("parquet").partitionBy("last_updated_date").option("path", folder)
-    run_stream(writer, warehouse, ARCHIVE, every)
-    return spark.read.schema(dated.schema).parquet(folder)
+    folder = warehouse.root / ARCHIVE
+    writer = dated.writeStream.format("parquet").partitionBy("last_updated_date").option("path", folder.path)
+    run_streams(warehouse, {ARCHIVE: writer}, every)
+    # Unlike a catalog table, a view of the path follows the sink's own list of finished files. It needs one to exist.
+    if any(name.startswith("last_updated_date=") for name in folder.names()):
+        warehouse.define_view(ARCHIVE, "Every station in every poll.", f"SELECT * FROM parquet.`{folder.path}`")
+    return spark.read.schema(dated.schema).parquet(folder.path)
 
 
 def latest_day(archive: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def stream_station_latest_state(
         untouched = warehouse.read(LATEST_STATE, newest.schema).join(updated, "station_id", "left_anti")
         warehouse.replace(LATEST_STATE, untouched.unionByName(updated).hint("rebalance"))
 
-    run_stream(newest.writeStream.outputMode("update").foreachBatch(upsert), warehouse, LATEST_STATE.name, every)
+    run_streams(warehouse, {LATEST_STATE.name: newest.writeStream.outputMode("update").foreachBatch(upsert)}, every)
     return warehouse.read(LATEST_STATE, newest.schema)
 
 
@@ -143,5 +145,5 @@ def stream_station_hourly(
         HOURLY: hours.writeStream.outputMode("update").foreachBatch(upsert),
         LATE_ENTRIES: late.writeStream.format("parquet").option("path", (warehouse.root / LATE_ENTRIES).path),
     }
-    side_by_side(spark, lambda name: run_stream(writers[name], warehouse, name, every), writers)
+    run_streams(warehouse, writers, every)
     return table.current()

@@ -1,7 +1,7 @@
 """The live crawl of the crowd-work market.
 
 A row may arrive any time after its successors, and then changes the next one's difference. The
-history that this needs is kept in a table rather than in stream state, where it would grow without
+history that this needs is kept in tables rather than in stream state, where it would grow without
 bound and a busy batch's part of it would sit in one task.
 """
 
@@ -23,43 +23,71 @@ from recordmill.plans.crowdwork.flows import (
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import TASK_OBSERVATIONS
 from recordmill.sources.warehouse import Warehouse
-from recordmill.streaming.running import KeyedTable, run_stream
+from recordmill.streaming.running import KeyedTable, run_streams, span_of
 
 DIFFS = "task_diffs"
 HOURLY_FLOW = "task_hourly_flow"
 
-_VALUES = ["hits_available", "hits_diff", "seconds_since_previous"]
+_OBSERVATION = "group_id string, observation_time timestamp_ntz, hits_available bigint"
+_CHANGE = f"{_OBSERVATION}, hits_diff bigint, seconds_since_previous bigint, previous_time timestamp_ntz"
 _FLOWS = ["hits_arrived", "hits_completed", "groups_arrived", "num_observations"]
 
 
-def _diff_table(warehouse: Warehouse, name: str) -> KeyedTable:
-    schema = "group_id string, observation_time timestamp_ntz, " + ", ".join(f"{column} bigint" for column in _VALUES)
-    return KeyedTable(warehouse, name, "Observations of task batches with their changes.", OBSERVATION_KEY, schema)
+class ChangeHistory:
+    """All observations with their changes, and beside them the newest observation of every task batch.
 
-
-def revise(diffs: KeyedTable, crawled: DataFrame, batch_id: int) -> DataFrame:
-    """The observations that newly crawled rows add or alter, with their stored values as `old_<column>`.
-
-    Of a batch's history, only what follows its earliest new row is shuffled, plus the one observation before it.
+    Rows that arrive on time need only the second table. Late ones also need the first, from their
+    own time on. No micro-batch reads further back than its earliest row.
     """
-    fresh = checkpointed(distinct_observations(crawled))
-    touched = broadcast_if_small(fresh.groupBy("group_id").agg(F.min("observation_time").alias("since")))
-    follows = F.col("observation_time") >= F.col("since")
-    stored = diffs.current(batch_id, only=lambda log: log.join(touched, "group_id").where(follows))
-    # A count is only ever revised upwards, so the greatest revision is the current one.
-    anchors = (
-        diffs.revisions(batch_id)
-        .join(touched, "group_id")
-        .where(~follows)
-        .groupBy("group_id")
-        .agg(F.max(F.struct("observation_time", "hits_available")).alias("last"))
-        .select("group_id", "last.*", F.lit(True).alias("is_anchor"))
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.changes = KeyedTable(
+            warehouse, name, "Observations with their changes.", ["observation_time", "group_id"], _CHANGE
+        )
+        self.newest = KeyedTable(
+            warehouse, f"{name}_newest", "Each batch's last observation.", ["group_id"], _OBSERVATION, compact_after=20
+        )
+
+    def absorb(self, crawled: DataFrame, batch_id: int) -> DataFrame:
+        """Store what newly crawled rows add or alter, and return it with the values it replaces as struct `old`."""
+        fresh = distinct_observations(crawled)
+        if batch_id == 0:
+            stored, anchors = self.changes.current(batch_id), self.newest.current(batch_id)
+        else:
+            fresh = checkpointed(fresh)
+            stored, anchors = self._surroundings(fresh, batch_id)
+        hits = F.max("hits_available").alias("hits_available")
+        merged = stacked([fresh, stored, anchors.withColumn("is_anchor", F.lit(True))]).groupBy(*OBSERVATION_KEY)
+        recomputed = with_changes(merged.agg(hits, F.max("is_anchor").alias("is_anchor"))).where("is_anchor IS NULL")
+        values = F.struct("hits_available", "hits_diff", "previous_time")
+        olds = stored.select(*OBSERVATION_KEY, values.alias("old"))
+        compared = checkpointed(recomputed.join(olds, OBSERVATION_KEY, "left"))
+        revised = compared.where(~values.eqNullSafe(F.col("old")))
+        self.changes.upsert(revised, batch_id)
+        self.newest.upsert(_latest(compared), batch_id)
+        return revised
+
+    def _surroundings(self, fresh: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Per task batch with fresh rows: what is stored from its earliest one on, and the observation before that."""
+        touched = broadcast_if_small(fresh.groupBy("group_id").agg(F.min("observation_time").alias("since")))
+        time, (earliest, _) = F.col("observation_time"), span_of(touched, "since")
+
+        def affected(log: DataFrame) -> DataFrame:
+            return log.where(time >= earliest).join(touched, "group_id").where(time >= F.col("since"))
+
+        stored = checkpointed(self.changes.current(batch_id, only=affected))
+        predecessors = stored.withColumns(
+            {"observation_time": F.col("previous_time"), "hits_available": F.expr("hits_available - hits_diff")}
+        )
+        newest = self.newest.current(batch_id, only=lambda log: log.join(touched, "group_id"))
+        return stored, _latest(stacked([predecessors, newest]).where(time < F.col("since")))
+
+
+def _latest(observations: DataFrame) -> DataFrame:
+    return observations.groupBy("group_id").agg(
+        F.max("observation_time").alias("observation_time"),
+        F.max_by("hits_available", "observation_time").alias("hits_available"),
     )
-    known = stacked([stored.withColumns({f"old_{name}": F.col(name) for name in _VALUES}), anchors, fresh])
-    carried = ["hits_available", "is_anchor", *(f"old_{name}" for name in _VALUES)]
-    merged = known.groupBy(*OBSERVATION_KEY).agg(*(F.max(name).alias(name) for name in carried))
-    unchanged = " AND ".join(f"{name} <=> old_{name}" for name in _VALUES)
-    return with_changes(merged).where(f"is_anchor IS NULL AND NOT ({unchanged})")
 
 
 def stream_task_diffs(
@@ -72,14 +100,10 @@ def stream_task_diffs(
 ) -> DataFrame:
     """Keep each observation's change since its batch's previous one current. A late row corrects its successor."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    diffs = _diff_table(warehouse, DIFFS)
-
-    def absorb(crawled: DataFrame, batch_id: int) -> None:
-        diffs.upsert(revise(diffs, crawled, batch_id), batch_id)
-
-    writer = TASK_OBSERVATIONS.stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(absorb)
-    run_stream(writer, warehouse, DIFFS, every)
-    return diffs.current()
+    history = ChangeHistory(warehouse, DIFFS)
+    crawls = TASK_OBSERVATIONS.stream(spark, data_dir, files_per_batch)
+    run_streams(warehouse, {DIFFS: crawls.writeStream.foreachBatch(history.absorb)}, every)
+    return history.changes.current().drop("previous_time")
 
 
 def flow_corrections(revised: DataFrame) -> DataFrame:
@@ -87,10 +111,10 @@ def flow_corrections(revised: DataFrame) -> DataFrame:
 
     def shares(prefix: str) -> list[Column]:
         change = F.col(f"{prefix}hits_diff")
-        is_first = change.isNotNull() & F.col(f"{prefix}seconds_since_previous").isNull()
+        is_first = change.isNotNull() & F.col(f"{prefix}previous_time").isNull()
         return [hits_arrived(change), hits_completed(change), is_first.cast("int"), change.isNotNull().cast("int")]
 
-    corrections = (F.sum(new - old).alias(name) for name, new, old in zip(_FLOWS, shares(""), shares("old_")))
+    corrections = (F.sum(new - old).alias(name) for name, new, old in zip(_FLOWS, shares(""), shares("old.")))
     return revised.groupBy(floor_hour("observation_time").alias("hour_start")).agg(*corrections)
 
 
@@ -104,18 +128,16 @@ def stream_task_hourly_flow(
 ) -> DataFrame:
     """Keep the market's hourly flow of arriving and completed tasks current. Late rows count in their own hour."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    diffs = _diff_table(warehouse, f"{HOURLY_FLOW}_observations")
+    history = ChangeHistory(warehouse, f"{HOURLY_FLOW}_observations")
     schema = "hour_start timestamp_ntz, " + ", ".join(f"{column} bigint" for column in _FLOWS)
     flow = KeyedTable(warehouse, HOURLY_FLOW, "Tasks arriving and completed per hour.", ["hour_start"], schema)
 
     def absorb(crawled: DataFrame, batch_id: int) -> None:
-        revised = checkpointed(revise(diffs, crawled, batch_id))
-        corrections = flow_corrections(revised)
+        corrections = flow_corrections(history.absorb(crawled, batch_id))
         so_far = flow.current(batch_id, only=lambda log: log.join(corrections, "hour_start", "left_semi"))
         hours = stacked([so_far, corrections]).groupBy("hour_start")
         flow.upsert(hours.agg(*(F.sum(name).alias(name) for name in _FLOWS)), batch_id)
-        diffs.upsert(revised, batch_id)
 
-    writer = TASK_OBSERVATIONS.stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(absorb)
-    run_stream(writer, warehouse, HOURLY_FLOW, every)
+    crawls = TASK_OBSERVATIONS.stream(spark, data_dir, files_per_batch)
+    run_streams(warehouse, {HOURLY_FLOW: crawls.writeStream.foreachBatch(absorb)}, every)
     return flow.current()

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from recordmill.operators.ranking import first_per_key
 from recordmill.plans.weather.hourly import OBSERVATION_KEY, hourly_reports
-from recordmill.scratch import checkpointed_with
+from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import WEATHER_REPORTS
 from recordmill.sources.warehouse import Table, Warehouse
-from recordmill.streaming.running import run_stream
+from recordmill.streaming.running import run_streams, span_of
 
 FIRST_REPORTS = Table("weather_first_reports", "The first copy received of every weather report.", appendable=True)
 
@@ -30,17 +30,16 @@ def stream_weather_dedupe(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     reports = hourly_reports(WEATHER_REPORTS.stream(spark, data_dir, files_per_batch))
-    time = F.col("obs_time_lst")
 
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         fresh = first_per_key(arrived, OBSERVATION_KEY, ["source_file", "line_no"])
         if warehouse.exists(FIRST_REPORTS):
-            fresh, span = checkpointed_with(fresh, start=F.min(time).cast("string"), end=F.max(time).cast("string"))
-            in_span = time.between(*(F.lit(span[limit]).cast("timestamp_ntz") for limit in ("start", "end")))
+            fresh = checkpointed(fresh)
+            in_span = F.col("obs_time_lst").between(*span_of(fresh, "obs_time_lst"))
             stored = warehouse.read(FIRST_REPORTS, reports.schema).where(in_span)
             fresh = fresh.join(stored, OBSERVATION_KEY, "left_anti")
         warehouse.append(FIRST_REPORTS, fresh.select(*reports.columns), load_id=batch_id)
 
-    run_stream(reports.writeStream.foreachBatch(absorb), warehouse, FIRST_REPORTS.name, every)
+    run_streams(warehouse, {FIRST_REPORTS.name: reports.writeStream.foreachBatch(absorb)}, every)
     kept = warehouse.read(FIRST_REPORTS, reports.schema)
     return kept.select(*OBSERVATION_KEY, "dry_bulb_temperature", "source_file", "line_no")

@@ -17,7 +17,11 @@ PROMISES: list[tuple[Dataset, set[str], bool]] = [
     (datasets.COMPLAINTS, set(), True),
     (datasets.INSPECTIONS, {"camis"}, True),
     (datasets.MAP_SHAPES, {"shape_id", "layer", "geo_code"}, False),
-    (datasets.GAME_PLAYS, {"game_id", "action_number", "league_id", "season", "game_date", "matchup", "period_no"}, True),
+    (
+        datasets.GAME_PLAYS,
+        {"game_id", "action_number", "league_id", "season", "game_date", "matchup", "period_no"},
+        True,
+    ),
     (datasets.BIKE_TRIPS, {"source_file"}, True),
     (datasets.WEATHER_REPORTS, {"station", "source_file", "line_no"}, False),
     (datasets.FARE_MARKETS, {"mkt_id", "itin_id", "source_file"}, True),
@@ -26,7 +30,24 @@ PROMISES: list[tuple[Dataset, set[str], bool]] = [
     (datasets.LANDED_FILES, {"file_path", "feed", "landed_at", "file_text"}, False),
 ]
 
-_TEXTS = ["", " ", "nan", "Infinity", "1e400", "1,204", "+5", "-3", "007", "1.", ".5", "2e1", "1d", "0x1F", "NULL", "\\N"]
+_TEXTS = [
+    "",
+    " ",
+    "nan",
+    "Infinity",
+    "1e400",
+    "1,204",
+    "+5",
+    "-3",
+    "007",
+    "1.",
+    ".5",
+    "2e1",
+    "1d",
+    "0x1F",
+    "NULL",
+    "\\N",
+]
 _TEXTS += ["9" * 20, "2147483647", "02/30/2023", "2021-02-29", "2020/01-05", "24:00:00", "٣", "É🚲", 'say "hi"', "a,b"]
 _BY_TYPE = {"double": [float("nan"), float("inf"), float("-inf"), 0.0, -1.5], "int": [0, -1], "bigint": [0, -7]}
 _JSON_VALUES = [None, "7", 7, 2.5, True, [], {}, [1], 2**40]

@@ -30,7 +30,15 @@ def test_options_follow_the_jobs_signatures(command, option, value):
 
 def test_a_job_publishes_to_the_named_warehouse_and_writes_its_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    places = ["--warehouse", str(tmp_path / "published"), "--database", "cli_test", "--output", str(tmp_path / "result")]
+    places = [
+        "--warehouse",
+        str(tmp_path / "published"),
+        "--database",
+        "cli_test",
+        "--output",
+        str(tmp_path / "result"),
+    ]
     cli.main(["task_reward_buckets", "--data", sample_tables("sf0.001"), *places])
     assert pq.read_table(tmp_path / "result").num_rows > 0
-    assert pq.read_table(tmp_path / "published/task_reward_counts").num_rows == spark.table("cli_test.task_reward_counts").count()
+    published = pq.read_table(tmp_path / "published/task_reward_counts")
+    assert published.num_rows == spark.table("cli_test.task_reward_counts").count()

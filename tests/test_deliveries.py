@@ -19,7 +19,9 @@ from tests.support import as_table, assert_same_rows, landed, sample_rows, sampl
 def delimited(rows, headers, separator=","):
     """The rows as text, under a {column: header} mapping."""
     text = io.StringIO()
-    csv.writer(text, delimiter=separator).writerows([headers.values(), *([row.get(name) for name in headers] for row in rows)])
+    csv.writer(text, delimiter=separator).writerows(
+        [headers.values(), *([row.get(name) for name in headers] for row in rows)]
+    )
     return text.getvalue()
 
 
@@ -28,7 +30,9 @@ def publisher_headers(dataset):
     return {name: dataset.aliases.get(name, name).upper().replace("_", " ") for name in names}
 
 
-@pytest.mark.parametrize("dataset", [datasets.COLLISIONS, datasets.COMPLAINTS, datasets.TASK_OBSERVATIONS], ids=lambda d: d.name)
+@pytest.mark.parametrize(
+    "dataset", [datasets.COLLISIONS, datasets.COMPLAINTS, datasets.TASK_OBSERVATIONS], ids=lambda d: d.name
+)
 def test_csv_with_one_header(spark, tmp_path, dataset):
     rows = [{name: value for name, value in row.items() if value != ""} for row in sample_rows(dataset)]
     rows[0][next(iter(dataset.columns))] = 'two\n"lines"'
@@ -102,7 +106,9 @@ def test_a_missing_data_set_is_an_error_also_for_streams(spark, tmp_path):
 
 
 def test_daily_weather_keeps_the_first_line_of_a_gzipped_file(spark, tmp_path):
-    data = write_files(tmp_path, {"landed_files/daily_weather/2017.csv.gz": "A,20170101,TMAX,-5,,,7,0700\nshort,line\n"})
+    data = write_files(
+        tmp_path, {"landed_files/daily_weather/2017.csv.gz": "A,20170101,TMAX,-5,,,7,0700\nshort,line\n"}
+    )
     loaded = tuples(weather.daily_weather_load(spark, data), "file_path", "line_no", "value", "m_flag", "obs_time")
     assert loaded == [("daily_weather/2017.csv.gz", 1, -5, None, "0700")]
 

@@ -99,9 +99,9 @@ def test_points_on_borders_in_holes_and_on_islands(spark, broadcast_limit):
     points = spark.createDataFrame([*inside, *outside, *on_border], "x double, y double")
     for borders in (True, False):
         with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
-            located = locate_points(points, "x", "y", layer, "found", borders=borders).select("x", "y", "found.shape_id")
+            located = locate_points(points, "x", "y", layer, "found", borders=borders)
         expected = inside | outside | (on_border if borders else dict.fromkeys(on_border, []))
-        assert {(x, y): found for x, y, found in located.collect()} == expected
+        assert {(x, y): [shape.shape_id for shape in found] for x, y, found in located.collect()} == expected
 
 
 def test_water_links_by_corners_crossings_and_containment_but_not_holes(spark, tmp_path):
@@ -136,11 +136,14 @@ def test_land_of_hand_drawn_counties(spark, tmp_path, warehouse):
     ]
     grounds = [("county", ground, str(at)) for at, (ground, _, _) in enumerate(counties)]
     lakes = [("water", lake, str(at)) for at, (_, water, _) in enumerate(counties) for lake in water]
-    data = add_rows(tmp_path, MAP_SHAPES, map_rows(*grounds, *lakes, ("tract", polygon(box(0, 0, 4, 0))), ("tract", None)))
+    data = add_rows(
+        tmp_path, MAP_SHAPES, map_rows(*grounds, *lakes, ("tract", polygon(box(0, 0, 4, 0))), ("tract", None))
+    )
 
     shares = tuples(maps.land_without_water(spark, data, warehouse), "shape_id", "num_water_shapes", "land_share")
     assert [row[1:] for row in shares] == [(len(water), expected[0]) for _, water, expected in counties]
-    assert sorted(feature["properties"]["shape_id"] for feature in exported(warehouse, land.LAND_EXPORT)) == [*range(1, 9)]
+    on_map = exported(warehouse, land.LAND_EXPORT)
+    assert sorted(feature["properties"]["shape_id"] for feature in on_map) == [*range(1, 9)]
     assert [warehouse.read(land.land_table(layer)).count() for layer in ("county", "tract")] == [9, 0]
     outlines = tuples(maps.land_outlines_exact(spark, data), "shape_id", "area", "num_polygons", "num_holes")
     assert [(area / 16, *counts) for _, area, *counts in outlines] == [expected for _, _, expected in counties[:-1]]
@@ -207,7 +210,9 @@ def test_land_of_tangled_triangles_matches_inclusion_and_exclusion(spark, tmp_pa
 
 
 def test_boroughs_are_the_union_of_their_neighborhoods(spark, tmp_path):
-    rows = [row for row in sample_rows(MAP_SHAPES) if row["layer"] == "neighborhood" and row["wkt"] and row["boro_name"]]
+    rows = [
+        row for row in sample_rows(MAP_SHAPES) if row["layer"] == "neighborhood" and row["wkt"] and row["boro_name"]
+    ]
     rows += [row | {"shape_id": -row["shape_id"]} for row in rows[::3]]
     data = add_rows(tmp_path, MAP_SHAPES, rows)
     outlines = {row.boro_name: row for row in maps.borough_outlines(spark, data).collect()}
@@ -225,13 +230,22 @@ def test_boroughs_are_the_union_of_their_neighborhoods(spark, tmp_path):
 
 
 def test_buildings_count_by_outline_and_by_envelope(spark, tmp_path, warehouse):
-    footprints = {"crossing": (-1, 1, 12, 2), "in corner": (8, 8, 10, 10), "inside": (1, 3, 2, 4), "far": (30, 0, 31, 1)}
+    footprints = {
+        "crossing": (-1, 1, 12, 2),
+        "in corner": (8, 8, 10, 10),
+        "inside": (1, 3, 2, 4),
+        "far": (30, 0, 31, 1),
+    }
     features = [
         {"properties": {"building_id": name}, "geometry": {"type": "Polygon", "coordinates": [points.tolist()]}}
         for name, corners in footprints.items()
         for points in rings_of(box(*corners))
     ]
-    add_rows(tmp_path, LANDED_FILES, landed({"buildings/a.geojson": json.dumps({"features": [{"geometry": None}, *features]})}))
+    add_rows(
+        tmp_path,
+        LANDED_FILES,
+        landed({"buildings/a.geojson": json.dumps({"features": [{"geometry": None}, *features]})}),
+    )
     areas = [polygon(box(50, 50, 51, 51)), polygon(ring((0, 0), (10, 0), (0, 10)))]
     data = add_rows(tmp_path, MAP_SHAPES, map_rows(*(("neighborhood", wkt) for wkt in areas)))
     counts = maps.buildings_by_neighborhood(spark, data, warehouse, export_shape_id=2)

@@ -1,4 +1,4 @@
-"""Jobs that load incrementally: modes, budgets for bad records, and resuming. Broken lines are made up for the tests."""
+"""Incremental loads: modes, budgets for bad records, and resuming. Broken lines are made up for the tests."""
 
 import gzip
 from datetime import date, datetime
@@ -55,9 +55,14 @@ def test_merging_keeps_stored_lines_and_touches_no_other_year(spark, tmp_path, w
     data = add_rows(tmp_path / "second", BOND_TRADES, second)
     for _ in range(2):
         store = bonds.bond_trades_merge_versions(spark, data, warehouse)
-        assert tuples(store, "trade_year", "version_number", "dollar_price") == [(2018, "1", 100), (2019, "", 100), (2019, "2", 2)]
+        assert tuples(store, "trade_year", "version_number", "dollar_price") == [
+            (2018, "1", 100),
+            (2019, "", 100),
+            (2019, "2", 2),
+        ]
     after = stored_files(warehouse.root.path)
-    assert before.items() <= after.items() and {path.parent.name for path in after.keys() - before} == {"trade_year=2019"}
+    assert before.items() <= after.items()
+    assert {path.parent.name for path in after.keys() - before} == {"trade_year=2019"}
 
 
 def test_load_modes_and_the_budget_for_bad_records(spark, tmp_path, warehouse):
@@ -94,7 +99,8 @@ def test_fare_files_load_once_and_a_broken_one_does_not_stop_the_others(spark, t
     for _ in range(2):
         summary = flights.fare_markets_load(spark, data, warehouse, max_malformed=1)
         assert tuples(summary) == [("2023_Q4.csv", 2023, 4, 1, 1, 20), ("2024_Q1.csv", 2024, 1, 1, 1, 10)]
-    assert tuples(spark.table(warehouse.qualified("fare_markets")), "itin_id", "origin_airport_id") == [(1, None), (2, 77)]
+    table = spark.table(warehouse.qualified("fare_markets"))
+    assert tuples(table, "itin_id", "origin_airport_id") == [(1, None), (2, 77)]
     assert tuples(warehouse.read(loading.SUSPECT_FILES), "source_file") == [("2023_Q4.csv",), ("2024_Q1.csv",)]
 
 
@@ -116,7 +122,9 @@ def test_weather_stages_run_by_year_and_held_files_never_change(spark, tmp_path,
     assert run(stages=["hold"], years=[2020]) == []
     assert tuples(warehouse.read(hourly.HELD_REPORTS), "line") == [("S,2020-07-01T12:00:00,FM-15,30",)]
     assert run(stages=["extract"]) == [30]
-    later = {name: weather_file((f"2020-07-0{day}T12:00:00", 20)) for day, name in enumerate(["S_2020.csv", "late.csv"], 1)}
+    later = {
+        name: weather_file((f"2020-07-0{day}T12:00:00", 20)) for day, name in enumerate(["S_2020.csv", "late.csv"], 1)
+    }
     write_files(tmp_path / "weather_reports", later)
     local = weather.hourly_weather_local_view(spark, data, warehouse)
     assert tuples(local, "obs_time_local", "temp_f") == [
@@ -143,9 +151,12 @@ def test_a_failed_weather_year_is_raised_after_the_others_are_done(spark, tmp_pa
 
 
 def test_foot_traffic_converts_only_new_files(spark, tmp_path, warehouse):
-    feeds.foot_traffic_convert(spark, add_rows(tmp_path, LANDED_FILES, landed({"visits/w1/a.csv": "placekey\np"})), warehouse)
+    feeds.foot_traffic_convert(
+        spark, add_rows(tmp_path, LANDED_FILES, landed({"visits/w1/a.csv": "placekey\np"})), warehouse
+    )
     data = add_rows(tmp_path, LANDED_FILES, landed({"visits/w2/a.csv": "postal_code,placekey\n007,q"}))
-    assert tuples(feeds.foot_traffic_convert(spark, data, warehouse), "placekey", "postal_code") == [("p", None), ("q", "007")]
+    converted = feeds.foot_traffic_convert(spark, data, warehouse)
+    assert tuples(converted, "placekey", "postal_code") == [("p", None), ("q", "007")]
 
 
 def test_stored_games_are_skipped_and_stored_events_reused(spark, tmp_path, warehouse):

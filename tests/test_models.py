@@ -23,16 +23,22 @@ def test_the_price_model_beats_the_first_price_of_the_day(spark, rough_tables, w
     """
     assert_same_rows(predicted.drop("predicted_price"), run_sql(held_out, rough_tables))
     frame = predicted.to_pandas()
-    model, baseline = ((frame[name] - frame.dollar_price).abs().to_numpy().mean() for name in ("predicted_price", "baseline_price"))
+    model, baseline = (
+        (frame[name] - frame.dollar_price).abs().to_numpy().mean() for name in ("predicted_price", "baseline_price")
+    )
     assert len(frame) > 1000 and model < baseline
-    assert tuples(spark.table(warehouse.qualified("bond_price_model_errors"))) == [pytest.approx((len(frame), model, baseline))]
+    assert tuples(spark.table(warehouse.qualified("bond_price_model_errors"))) == [
+        pytest.approx((len(frame), model, baseline))
+    ]
 
 
 def test_a_price_prediction_sees_neither_its_own_price_nor_later_ones(spark, tmp_path):
     def predictions(name, prices):
         day = {"cusip": "X", "trade_date": "2020-06-01", "trade_type_indicator": "D", "source_file": "x"}
         trades = [day | {"line_no": at, "dollar_price": price, "yield_pct": price} for at, price in enumerate(prices)]
-        result = bonds.bond_price_model(spark, add_rows(tmp_path / name, BOND_TRADES, sample_rows(BOND_TRADES) + trades))
+        result = bonds.bond_price_model(
+            spark, add_rows(tmp_path / name, BOND_TRADES, sample_rows(BOND_TRADES) + trades)
+        )
         return [price for _, price in tuples(result.where("cusip = 'X'"), "line_no", "predicted_price")]
 
     calm, moved = predictions("calm", [100, 100.1, 100.2, 100.1]), predictions("moved", [100, 100.1, 101, 90])
@@ -50,7 +56,11 @@ def test_the_ridership_model_beats_the_mean_of_the_hour(spark, rough_tables):
 def test_ridership_predictions_ignore_held_out_trips(spark, tmp_path):
     hours = [datetime(2021, 1, day, hour) for day in range(1, 11) for hour in (8, 9)]
     report = {"station": "ZZW00000001", "report_type": "FM-15", "source_file": "w"}
-    add_rows(tmp_path, WEATHER_REPORTS, [report | {"obs_date": hour.isoformat(), "line_no": at} for at, hour in enumerate(hours)])
+    add_rows(
+        tmp_path,
+        WEATHER_REPORTS,
+        [report | {"obs_date": hour.isoformat(), "line_no": at} for at, hour in enumerate(hours)],
+    )
 
     def predict_after_adding(starts):
         data = add_rows(tmp_path, BIKE_TRIPS, [{"source_file": "t", "starttime": str(start)} for start in starts])
@@ -82,7 +92,11 @@ def test_task_types_without_text_or_without_training(spark, tmp_path):
     lines += [(late, ["audio"], "PHOTO tag"), (late, None, None), (early, [None], "never seen")]
     rows = [dict(zip(["first_seen", "keywords", "title"], line), group_id=str(at)) for at, line in enumerate(lines)]
     data = add_rows(tmp_path, TASK_BATCHES, rows)
-    assert tuples(crowdwork.task_type_classifier(spark, data)) == [("3", "audio", "image"), ("4", None, "audio"), ("5", None, "audio")]
+    assert tuples(crowdwork.task_type_classifier(spark, data)) == [
+        ("3", "audio", "image"),
+        ("4", None, "audio"),
+        ("5", None, "audio"),
+    ]
     untrained = crowdwork.task_type_classifier(spark, data, train_before=date(2000, 1, 1))
     assert tuples(untrained, "predicted_label") == [(None,)] * 6
 

@@ -47,7 +47,9 @@ def test_preceding_values_cross_block_borders(spark, block_size):
 
 
 def test_asof_join_takes_ties_and_keeps_unmatched_probes(spark):
-    events = spark.createDataFrame([("a", 2, 1), ("a", 5, None), ("a", None, 9), ("b", 1, 3)], "key string, at int, v int")
+    events = spark.createDataFrame(
+        [("a", 2, 1), ("a", 5, None), ("a", None, 9), ("b", 1, 3)], "key string, at int, v int"
+    )
     probes = [("a", None), ("a", 1), *[("a", 2)] * 40, ("a", 4), ("a", 6), ("c", 9)]
     matched = asof_join(spark.createDataFrame(probes, "key string, at int"), events, ["key"], "at")
     assert tuples(matched) == [(*probe, 1 if probe[1] in (2, 4) else None) for probe in probes]
@@ -113,8 +115,12 @@ def test_histogram(spark, values, expected):
 
 def test_crosstab_has_empty_cells_and_always_a_grand_total(spark):
     rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y")], "down string, across string")
-    cells = {(down, across): count for down, across, count in tuples(distributions.crosstab_with_margins(rows, *rows.columns))}
-    assert [cells[down, across] for down in ("a", "b", "All") for across in ("x", "y", "All")] == [2, 0, 2, 0, 1, 1, 2, 1, 3]
+    cells = {
+        (down, across): count
+        for down, across, count in tuples(distributions.crosstab_with_margins(rows, *rows.columns))
+    }
+    grid = [[cells[down, across] for across in ("x", "y", "All")] for down in ("a", "b", "All")]
+    assert grid == [[2, 0, 2], [0, 1, 1], [2, 1, 3]]
     assert tuples(distributions.crosstab_with_margins(rows.limit(0), *rows.columns)) == [("All", "All", 0)]
 
 

@@ -37,13 +37,18 @@ def test_bond_lookups_bind_their_arguments_and_filter_in_the_scan(spark, tmp_pat
     odd = "x') OR ('1' = '1"
     lines = [("A", "2020/01/02", 1.0, "one"), ("A", "2020-01-02", 3.0, "uno"), (odd, "2020-01-03", 5.0, None)]
     names = ["cusip", "trade_date", "dollar_price", "security_description"]
-    rows = [dict(zip(names, line), trade_type_indicator="D", source_file="f", line_no=at) for at, line in enumerate(lines)]
+    rows = [
+        dict(zip(names, line), trade_type_indicator="D", source_file="f", line_no=at) for at, line in enumerate(lines)
+    ]
     data = add_rows(tmp_path, datasets.BOND_TRADES, rows)
     assert tuples(bonds.bond_recent_trades(spark, data, cusips=[odd, "B"]), "cusip") == [(odd,)]
     assert "In(cusip" in events.plans()
     assert bonds.bond_recent_trades(spark, data, cusips=["A"], since=date(2020, 1, 3)).isEmpty()
     trades = datasets.BOND_TRADES.read(spark, data)
-    assert tuples(history.history_by_bond(trades, ["A", odd])) == [(date(2020, 1, 2), 2, None), (date(2020, 1, 3), None, 5)]
+    assert tuples(history.history_by_bond(trades, ["A", odd])) == [
+        (date(2020, 1, 2), 2, None),
+        (date(2020, 1, 3), None, 5),
+    ]
     assert tuples(history.security_details(trades, ["A"]), "security_description") == [("one",), ("uno",)]
     assert [history.security_title(trades, cusip) for cusip in "AB"] == ["one", None]
 
@@ -61,11 +66,16 @@ def test_complaint_reports_and_code_overrides(spark, tmp_path, warehouse, table)
     add_rows(
         tmp_path,
         datasets.MAP_SHAPES,
-        [{"shape_id": at, "layer": "neighborhood", "boro_name": "ab"[at], "wkt": wkt} for at, wkt in enumerate(squares)],
+        [
+            {"shape_id": at, "layer": "neighborhood", "boro_name": "ab"[at], "wkt": wkt}
+            for at, wkt in enumerate(squares)
+        ],
     )
     names = ["cmplnt_num", "longitude", "ky_cd", "ofns_desc"]
     lines = [("1", "0.5", "7", "THEFT"), ("2", "1", "8", "(null)"), ("3H", "0.5", "9", "X"), ("-3", "0.5", "9", "X")]
-    data = add_rows(tmp_path, datasets.COMPLAINTS, [dict(zip(names, line), latitude="0.5", boro_nm="A") for line in lines])
+    data = add_rows(
+        tmp_path, datasets.COMPLAINTS, [dict(zip(names, line), latitude="0.5", boro_nm="A") for line in lines]
+    )
 
     published = complaints.complaints_publish(spark, data, warehouse)
     assert tuples(published, "cmplnt_num", "shape_id", "longitude") == [(1, 0, 0.5), (2, 0, None), (2, 1, None)]
@@ -81,7 +91,9 @@ def test_exporting_twice_replaces_the_database_table(spark, small):
     database = Database.from_settings(spark)
     first = complaints.complaints_database_export(spark, small, database).toArrow()
     assert_same_rows(complaints.complaints_database_export(spark, small, database), first)
-    assert_same_rows(database.read_table(spark, "complaints", "cmplnt_num", (0, 9)), complaints.complaints_clean(spark, small))
+    assert_same_rows(
+        database.read_table(spark, "complaints", "cmplnt_num", (0, 9)), complaints.complaints_clean(spark, small)
+    )
 
 
 def test_inspections_are_normalized_into_four_tables(spark, small, warehouse, table):
@@ -104,7 +116,9 @@ def test_strict_assertions_name_the_checks_that_cleaning_does_not_cure(spark, tm
     failed = inspections.inspection_assertions(spark, data, strict=True).where("NOT passed")
     assert tuples(failed, "stage", "check_name") == [("raw", "grade_band")]
     with pytest.raises(DataQualityError, match="restaurant_key"):
-        inspections.inspection_assertions(spark, add_rows(tmp_path, datasets.INSPECTIONS, [row | {"dba": None}]), strict=True)
+        inspections.inspection_assertions(
+            spark, add_rows(tmp_path, datasets.INSPECTIONS, [row | {"dba": None}]), strict=True
+        )
 
 
 def test_finals_summary_and_a_teams_table_by_stage(spark, small, warehouse, table):
@@ -136,7 +150,15 @@ def test_a_feeds_columns_are_united_in_order_of_appearance(spark, tmp_path, ware
 
 
 def test_the_catalog_lists_published_tables(spark, small):
-    listed = tuples(audits.table_catalog(spark, small), "table_name", "ordinal", "column_name", "data_type", "table_rows", "table_bytes")
+    listed = tuples(
+        audits.table_catalog(spark, small),
+        "table_name",
+        "ordinal",
+        "column_name",
+        "data_type",
+        "table_rows",
+        "table_bytes",
+    )
     assert [row[:5] for row in listed] == [
         (dataset.name, ordinal, *column, len(sample_rows(dataset)))
         for dataset in (datasets.TASK_BATCHES, datasets.TASK_OBSERVATIONS)

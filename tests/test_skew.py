@@ -13,7 +13,12 @@ from tests.test_expected_sql import EXPECTED_SQL
 HOT_KEYS = [
     (
         datasets.BOND_TRADES,
-        lambda at, row: {"cusip": "HOT", "trade_date": "2020-03-03", "trade_type_indicator": "D", "rtrs_control_number": "1"},
+        lambda at, row: {
+            "cusip": "HOT",
+            "trade_date": "2020-03-03",
+            "trade_type_indicator": "D",
+            "rtrs_control_number": "1",
+        },
         ["bond_price_model", "bond_recent_trades", "bond_trades_load_typed", "bond_trades_merge_versions"],
     ),
     (
@@ -42,7 +47,9 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, tmp_path, events, dataset,
     rows = [row | heat(at, row) if at % 2 else row for at, row in enumerate(sample)]
     for start in range(0, len(rows), step := len(rows) // 8 + 1):
         data = add_rows(tmp_path, dataset, rows[start : start + step])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 24}):
+    with settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 24}
+    ):
         result = JOBS[name](spark, data).toArrow()
     assert 0 < events.largest_task_input() < len(rows) / 4
     if name in EXPECTED_SQL:

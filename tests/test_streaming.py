@@ -81,7 +81,9 @@ def test_late_polls_are_set_aside_and_a_watermark_closes_old_hours(spark, tmp_pa
     polls = poll("a", noon, [2, 4], delay=600) + poll("b", noon, [99], delay=601) + poll("c", noon + timedelta(9), [1])
     hours = arrive(polls)
     assert hours[0] == ("1", noon, 2, 1, 3, 2, 4)
-    assert arrive(poll("d", noon, [50], delay=10**6)) == hours == tuples(spark.table(warehouse.qualified(stations.HOURLY)))
+    assert arrive(poll("d", noon, [50], delay=10**6)) == hours == tuples(
+        spark.table(warehouse.qualified(stations.HOURLY))
+    )
     set_aside = spark.read.parquet((warehouse.root / stations.LATE_ENTRIES).path)
     assert tuples(set_aside, "num_bikes_available") == [(50,), (99,)]
 

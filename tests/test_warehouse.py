@@ -58,7 +58,9 @@ def test_tables_with_a_broken_foreign_key_are_not_published_at_all(spark, wareho
 
 def test_appends_are_all_or_nothing_and_replays_are_skipped(spark, warehouse):
     warehouse.append(VISITS, visits(spark, 0, 4))
-    unlucky = visits(spark, 4, 40).withColumn("id", F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("lost")))
+    unlucky = visits(spark, 4, 40).withColumn(
+        "id", F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("lost"))
+    )
     with pytest.raises(PySparkException):
         warehouse.append(replace(VISITS, cluster_by=()), unlucky)
     for _ in range(2):
