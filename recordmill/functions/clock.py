@@ -61,14 +61,12 @@ def local_to_utc(time: ColumnOrName, zone: ColumnOrName) -> Column:
     The second occurrence has the offset in force a day later, so that offset is tried first.
     """
     time, zone, utc = as_column(time), as_column(zone), F.lit("UTC")
-    first = F.convert_timezone(zone, utc, time)
-    next_day = first + hours(24)
-    second = time - (F.convert_timezone(utc, zone, next_day) - next_day)
-    return F.when(F.convert_timezone(utc, zone, second) == time, second).otherwise(first)
+    later = F.convert_timezone(zone, utc, time + hours(24)) - hours(24)
+    return F.when(F.convert_timezone(utc, zone, later) == time, later).otherwise(F.convert_timezone(zone, utc, time))
 
 
 def is_time_zone(spark: SparkSession, name: ColumnOrName) -> Column:
     """Whether Spark knows an IANA zone of this name; converting with any other would fail the task."""
     java = spark.sparkContext._jvm.java
     known = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
-    return F.array_contains(F.split(F.lit(known), ","), as_column(name))
+    return F.array_contains(F.split(F.lit(f"{known},EST,MST,HST"), ","), as_column(name))

@@ -2,56 +2,79 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordmill.functions.expressions import ColumnOrName, as_column, let
+from recordmill.functions.expressions import let_sql, sql_text
+
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'odd')"
 
-_END_MARK = "end of document"
 
+def parse_document(text: str, schema: str) -> Column:
+    """Read the JSON object in column `text` into a struct with the fields of the DDL `schema`.
 
-def parse_document(text: ColumnOrName, schema: str) -> Column:
-    """Read a JSON object into a struct with the fields of the DDL `schema`.
+    Nothing is coerced or salvaged: a member of another type is null without affecting its neighbors,
+    and a document that is cut or followed by other text is null as a whole. Members declared as
+    `variant` are passed on as they are.
 
-    Unlike `from_json`, nothing is coerced or salvaged: a member of another type is null without
-    affecting its neighbors, and a document that is cut or followed by other text is null as a whole.
-    Members declared as `variant` are passed on as they are.
+    `from_json` is several times faster than checking each value's type, but bends what does not fit.
+    Its result stands only where it had nothing to bend; other documents are read again as variants.
     """
     declared = T.DataType.fromDDL(schema)
-    # The JSON parser stops after the first value. Inside a list, text that trails it is an error.
-    framed = F.try_parse_json(F.concat(F.lit('{"body":['), as_column(text), F.lit(f'],"{_END_MARK}":true}}')))
-    frame = F.try_variant_get(framed, "$", f"struct<body:array<{_skeleton(declared)}>,`{_END_MARK}`:boolean>")
-
-    def body(parsed: Column) -> Column:
-        whole = parsed[_END_MARK] & (F.size(parsed["body"]) == 1)
-        return F.when(whole, _conform(F.get(parsed["body"], 0), declared))
+    # Both parsers stop after the first value. Within a frame, text that trails it is an error.
+    framed = f"""concat('{{"body":[', {text}, '],"complete":true}}')"""
+    whole = "frame.complete AND size(frame.body) = 1"
 
-    return let(frame, body)
+    typed_frame = sql_text(f"struct<body:array<{_ddl(declared)}>,complete:boolean,odd:string>")
+    quick = let_sql(
+        "frame",
+        f"from_json({framed}, {typed_frame}, {_OPTIONS})",
+        f"if({whole} AND frame.odd IS NULL, frame.body[0], NULL)",
+    )
+    open_frame = sql_text(f"struct<body:array<{_ddl(declared, 'variant')}>,complete:boolean>")
+    careful = let_sql(
+        "frame",
+        f"try_variant_get(try_parse_json({framed}), '$', {open_frame})",
+        f"if({whole}, {_conform('frame.body[0]', declared)}, NULL)",
+    )
+    coerced = sql_text("|".join(dict.fromkeys(_silent_coercions(declared))) or "(?!)")
+    return F.expr(f"coalesce(if({text} RLIKE {coerced}, NULL, {quick}), {careful})")
 
 
-def _skeleton(data_type: T.DataType) -> str:
-    """The type's lists and objects, with every scalar left as a variant."""
+def _ddl(data_type: T.DataType, scalars: str | None = None) -> str:
+    """The type as DDL, optionally with another type in place of every scalar."""
     if isinstance(data_type, T.StructType):
-        return "struct<" + ",".join(f"`{field.name}`:{_skeleton(field.dataType)}" for field in data_type) + ">"
+        return "struct<" + ",".join(f"`{field.name}`:{_ddl(field.dataType, scalars)}" for field in data_type) + ">"
     if isinstance(data_type, T.ArrayType):
-        return f"array<{_skeleton(data_type.elementType)}>"
-    return "variant"
+        return f"array<{_ddl(data_type.elementType, scalars)}>"
+    return scalars or data_type.simpleString()
+
+
+def _silent_coercions(data_type: T.DataType, member: str | None = None) -> Iterator[str]:
+    """Patterns for text in which `from_json` might turn another value into a string without complaint."""
+    if isinstance(data_type, T.StructType):
+        for field in data_type:
+            yield from _silent_coercions(field.dataType, field.name)
+    elif isinstance(data_type, T.ArrayType):
+        yield from _silent_coercions(data_type.elementType)
+    elif isinstance(data_type, T.StringType):
+        yield rf'"{re.escape(member)}"\s*+:\s*+[^"n]' if member else r"\["
 
 
-def _conform(value: Column, data_type: T.DataType) -> Column:
+def _conform(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.StructType):
-        members = (_conform(value[field.name], field.dataType).alias(field.name) for field in data_type)
-        return F.when(value.isNotNull(), F.struct(*members))
+        members = (f"{_conform(f'{value}.`{field.name}`', field.dataType)} AS `{field.name}`" for field in data_type)
+        return f"if({value} IS NULL, NULL, struct({', '.join(members)}))"
     if isinstance(data_type, T.ArrayType):
-        return F.transform(value, lambda element: _conform(element, data_type.elementType))
+        return f"transform({value}, item -> {_conform('item', data_type.elementType)})"
     if isinstance(data_type, T.VariantType):
         return value
-    found = F.schema_of_variant(value)
-    if isinstance(data_type, T.IntegralType):
-        fits = found == "BIGINT"
-    elif isinstance(data_type, T.FractionalType):
-        fits = found.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    if isinstance(data_type, T.FractionalType):
+        fits = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
     else:
-        fits = found == data_type.simpleString().upper()
-    return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
+        fits = "= 'BIGINT'" if isinstance(data_type, T.IntegralType) else f"= '{data_type.simpleString().upper()}'"
+    return f"if(schema_of_variant({value}) {fits}, try_variant_get({value}, '$', '{data_type.simpleString()}'), NULL)"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,9 +15,9 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
+def let_sql(name: str, value: str, body: str) -> str:
+    """SQL that evaluates `value` once, however often `body` uses it as `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def fan_out(alternatives: Iterable[Mapping[str, Column | object]]) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recordmill.functions.expressions import let_sql
 from recordmill.functions.parsing import NUMBER_PATTERN, finite, whole_text
 
 GEOMETRY_TYPE = "array<array<array<struct<x:double,y:double>>>>"
@@ -94,7 +95,7 @@ def anchors(geometry: str) -> Column:
 def envelope(geometry: str) -> Column:
     """The bounding box, as a struct of min_x, min_y, max_x and max_y."""
     sides = ", ".join(f"array_{end}(points.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy")
-    return F.expr(_let("points", f"flatten(flatten({geometry}))", f"struct({sides})"))
+    return F.expr(let_sql("points", f"flatten(flatten({geometry}))", f"struct({sides})"))
 
 
 def mass(geometry: str) -> Column:
@@ -118,7 +119,7 @@ def mass(geometry: str) -> Column:
                     apex.y + sums.moment_y / (3 * sums.twice) AS y),
                 struct(0D AS area, double(NULL) AS x, double(NULL) AS y)))
     """
-    return F.expr(_let("apex", f"{geometry}[0][0][0]", summed))
+    return F.expr(let_sql("apex", f"{geometry}[0][0][0]", summed))
 
 
 def edges(geometry: str) -> Column:
@@ -145,7 +146,7 @@ def winding_sql(border: str, x: str, y: str) -> str:
 def contains_sql(border: str, x: str, y: str, *, borders: bool) -> str:
     """Whether a point lies within directed edges; one that lies on an edge counts only with `borders`."""
     inside = "place > 0" if borders else f"place > 0 AND place < {ON_BORDER // 2}"
-    return _let("place", winding_sql(border, x, y), inside)
+    return let_sql("place", winding_sql(border, x, y), inside)
 
 
 def envelopes_meet(a: str, b: str) -> Column:
@@ -186,10 +187,6 @@ def intersects(a: str, b: str) -> Column:
     )
 
 
-def _let(name: str, value: str, body: str) -> str:
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _side(edge: str, x: str, y: str) -> str:
     """Twice the area of the triangle of edge and point: positive if the point is to the left, 0 on the edge's line."""
     return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
@@ -221,4 +218,4 @@ def _if_well_formed(geometry: str) -> str:
     finite_points = "forall(ring, point -> abs(point.x) + abs(point.y) < double('inf'))"
     closed = f"size(ring) >= 4 AND get(ring, 0) = get(ring, size(ring) - 1) AND {finite_points}"
     sound = f"size(parsed) > 0 AND forall(parsed, rings -> size(rings) > 0 AND forall(rings, ring -> {closed}))"
-    return _let("parsed", geometry, f"if({sound}, parsed, NULL)")
+    return let_sql("parsed", geometry, f"if({sound}, parsed, NULL)")

@@ -42,8 +42,8 @@ def whole_text(pattern: str) -> str:
 
 
 def layout_pattern(layout: str) -> str:
-    """The regular expression for a layout such as 'MM/dd/yyyy H:mm', with one named group per field."""
-    return whole_text(_FIELD.sub(lambda field: "(?<{}>{})".format(*_LAYOUT_FIELDS[field.group()]), layout))
+    """The regular expression for a layout such as 'MM/dd/yyyy H:mm', with one group per field."""
+    return whole_text(_FIELD.sub(lambda field: f"({_LAYOUT_FIELDS[field.group()][1]})", layout))
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -118,7 +118,8 @@ def _in_iso_order(text: Column, layouts: tuple[str, ...]) -> Column:
     choices = []
     for layout in layouts:
         pattern = layout_pattern(layout)
-        iso = "".join(f"{lead}${{{name}}}" for name, lead in _ISO_SEPARATORS.items() if f"<{name}>" in pattern)
+        groups = {_LAYOUT_FIELDS[field][0]: number for number, field in enumerate(_FIELD.findall(layout), start=1)}
+        iso = "".join(f"{lead}${groups[name]}" for name, lead in _ISO_SEPARATORS.items() if name in groups)
         reordered = text if _ISO_LAYOUT.fullmatch(layout) else F.regexp_replace(text, pattern, iso)
         choices.append(F.when(text.rlike(pattern), reordered))
     return F.coalesce(*choices)

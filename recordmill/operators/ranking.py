@@ -86,4 +86,4 @@ def sample_with_replacement(rows: DataFrame, key: str, identity: str, draws: int
     spans = numbered.groupBy(key).agg(F.min("_number").alias("_first"), F.count("*").alias("_size"))
     drawn = F.col("_first") + F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), key, "draw_no"), F.col("_size"))
     picks = spans.withColumn("draw_no", F.explode(F.sequence(F.lit(1), F.lit(draws), F.lit(1))))
-    return picks.select("draw_no", drawn.alias("_number")).join(numbered, "_number").drop("_number")
+    return picks.select("draw_no", drawn.alias("_number")).join(numbered.hint("merge"), "_number").drop("_number")

@@ -66,7 +66,7 @@ def describe_catalog(warehouse: Warehouse) -> DataFrame:
             {"column_name": column.name, "ordinal": ordinal, "data_type": column.dataType.simpleString()}
             for ordinal, column in enumerate(table.schema, start=1)
         )
-        size = F.lit(Folder(spark, location).size() if location else None).cast("bigint").alias("table_bytes")
+        size = F.lit(Folder(spark, location).usage().bytes if location else None).cast("bigint").alias("table_bytes")
         counted = table.agg(F.count("*").alias("table_rows"))
         return counted.select(F.lit(name).alias("table_name"), fan_out(columns), "table_rows", size)
 

@@ -20,7 +20,9 @@ def daily_series(trades: DataFrame, measure: str = "dollar_price") -> DataFrame:
     """Each bond's (`key`) mean `value` of the measure per day (`period`), from `count` dealer trades."""
     measured = dated_trades(trades.where(is_dealer_trade() & F.col(measure).isNotNull()))
     days = measured.groupBy(F.col("cusip").alias("key"), F.col("trade_date").alias("period"))
-    return days.agg(F.avg(measure).alias("value"), F.count("*").alias("count"))
+    # The mean of many equal prices drifts in its last digits, which would make a constant series look as if it moved.
+    mean = F.when(F.min(measure) == F.max(measure), F.min(measure)).otherwise(F.avg(measure))
+    return days.agg(mean.alias("value"), F.count("*").alias("count"))
 
 
 def _busiest(series: DataFrame, limit: int) -> list[str]:

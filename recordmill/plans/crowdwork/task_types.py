@@ -78,7 +78,7 @@ def classify(training: DataFrame, unseen: DataFrame) -> DataFrame:
         .agg(F.max_by("label", F.struct("score", "label")).alias("predicted_label"))
     )
     baseline = F.lit(found["commonest"]).cast("string")
-    answered = unseen.drop("words").join(best, "group_id", "left")
+    answered = unseen.drop("words").join(best.hint("merge"), "group_id", "left")
     return answered.withColumns(
         {"predicted_label": F.coalesce("predicted_label", baseline), "baseline_label": baseline}
     )

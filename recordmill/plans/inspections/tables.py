@@ -124,7 +124,7 @@ def inspections_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse
         {
             RESTAURANTS: _restaurants(kept),
             VISITS: inspections,
-            VIOLATIONS: cited.join(inspections, VISIT).select(*VIOLATIONS.columns),
+            VIOLATIONS: cited.join(inspections.hint("merge"), VISIT).select(*VIOLATIONS.columns),
             VIOLATION_CODES: violation_codes(kept),
         }
     )
@@ -135,7 +135,8 @@ def inspections_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse
         F.array_join(F.sort_array(F.collect_list("violation_code")), ",").alias("violation_codes"),
         F.count("*").cast("int").alias("num_violations"),
     )
-    return published[VISITS].join(codes, "inspection_id", "left").fillna({"violation_codes": "", "num_violations": 0})
+    with_codes = published[VISITS].join(codes.hint("merge"), "inspection_id", "left")
+    return with_codes.fillna({"violation_codes": "", "num_violations": 0})
 
 
 def restaurant_latest_inspection(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:

@@ -18,7 +18,8 @@ NEIGHBORHOOD_EXPORT = "neighborhood_buildings_geojson"
 
 
 def footprints(files: DataFrame) -> DataFrame:
-    return read_features(files, "buildings", "building_id string")
+    features = read_features(files, "buildings", "struct<building_id string>")
+    return features.select("*", "properties.building_id").drop("properties")
 
 
 def buildings_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

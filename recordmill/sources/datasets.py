@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from recordmill.sources.deliveries import Dataset, DriftingDataset, JsonDataset, LandingFolder
+from recordmill.sources.map_layers import MapLayers
 
 
 def _columns(declaration: str) -> dict[str, str]:
@@ -60,7 +61,7 @@ INSPECTIONS = Dataset(
     costly_rows=True,
 )
 
-MAP_SHAPES = Dataset(
+MAP_SHAPES = MapLayers(
     "map_shapes",
     _columns("shape_id:bigint layer geo_code shape_name boro_name statefp countyfp wkt"),
     costly_rows=True,

@@ -21,6 +21,11 @@ from recordmill.sources.folders import Folder
 HeaderNames = Mapping[str, Sequence[str]]
 Normalizer = Callable[[Column], Column]
 
+# A comma and the field after it. The first pattern captures it as written; the second, for lines
+# that have no doubled quote to undo, captures it without its enclosing quotes.
+_FIELD_WITH_QUOTES = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_FIELD_WITHIN_QUOTES = r',(?:"(?=[^"]*+"(?:,|\z)))?+((?<=")[^"]*+|[^,]*+)'
+
 
 def separator_of(path: Column) -> Column:
     """A tab for .tsv files, gzipped or not, and a comma for all others."""
@@ -44,20 +49,31 @@ def with_layout(files: DataFrame, columns: HeaderNames, normalize: Normalizer |
 
 def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the layout of each `line` by its `columns` as text and `well_formed` (as many fields as the header)."""
-    values = "transform(positions, at -> if(get(fields, at) = '', NULL, get(fields, at)))"
-    record = f"struct(size(fields) = width AS well_formed, {values} AS _values)"
-    split = lines.selectExpr("*", f"inline(transform(array({_fields('line', 'separator')}), fields -> {record}))")
-    picked = split.selectExpr("*", *(f"get(_values, {at}) AS `{name}`" for at, name in enumerate(columns)))
-    return picked.drop("separator", "width", "positions", "_values")
+    # Splitting in a projection of its own keeps it compiled, although one rare branch has a lambda.
+    split = computed_once(lines.withColumn("_fields", F.expr(_fields("line", "separator"))), _fields=F.col("_fields"))
+    fields = {name: f"get(_fields, get(positions, {at}))" for at, name in enumerate(columns)}
+    values = (f"if({field} = '', NULL, {field}) AS `{name}`" for name, field in fields.items())
+    records = split.selectExpr("*", "size(_fields) = width AS well_formed", *values)
+    return records.drop("separator", "width", "positions", "_fields")
 
 
 def _fields(line: str, separator: str) -> str:
     """SQL for a line's fields without their quotes. A separator within quotes does not split."""
-    tabs, commas = (sql_text(rf'{mark}("(?:[^"]++|"")*+"(?={mark}|\z)|[^{mark}]*+)') for mark in (r"\t", ","))
-    written = f"regexp_extract_all({separator} || {line}, if({separator} = ',', {commas}, {tabs}))"
-    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    unquoted = f"""if(startswith(field, '"') AND endswith(field, '"') AND field != '"', {inner}, field)"""
-    return f"""if(contains({line}, '"'), transform({written}, field -> {unquoted}), split({line}, {separator}))"""
+
+    def matches(pattern: str) -> str:
+        commas, tabs = sql_text(pattern), sql_text(pattern.replace(",", r"\t"))
+        return f"regexp_extract_all({separator} || {line}, if({separator} = ',', {commas}, {tabs}))"
+
+    return f"""
+        CASE
+            WHEN NOT contains({line}, '"') THEN split({line}, {separator})
+            WHEN NOT contains({line}, '""') THEN {matches(_FIELD_WITHIN_QUOTES)}
+            ELSE transform({matches(_FIELD_WITH_QUOTES)}, field -> if(
+                startswith(field, '"') AND endswith(field, '"') AND field != '"',
+                replace(substr(field, 2, length(field) - 2), '""', '"'),
+                field))
+        END
+    """
 
 
 def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -78,8 +78,8 @@ class Dataset:
             return self._read_files(spark, f"{data_dir}/{self.name}")
         rows = self._finite(spark.read.schema(self.schema).parquet(self._parquet(data_dir)))
         if self.costly_rows:
-            cores, folder = spark.sparkContext.defaultParallelism, Folder(spark, self._parquet(data_dir))
-            if folder.file_count() < cores and folder.size() < cores * _SMALLEST_SPLIT_BYTES:
+            cores, stored = spark.sparkContext.defaultParallelism, Folder(spark, self._parquet(data_dir)).usage()
+            if stored.files < cores and stored.bytes < cores * _SMALLEST_SPLIT_BYTES:
                 return rows.repartition(cores)
         return rows
 
@@ -217,21 +217,26 @@ class LandingFolder(Dataset):
         folder = f"{data_dir}/{self.name}"
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         files = _stream_reader(spark, files_per_batch).load(folder, "binaryFile", schema, recursiveFileLookup=True)
-        return self._describe(files, folder)
+        return _as_landed(files, folder)
 
     def _read_files(self, spark: SparkSession, folder: str) -> DataFrame:
-        return self._describe(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
-
-    @staticmethod
-    def _describe(files: DataFrame, folder: str) -> DataFrame:
-        path = F.substr(F.col("path"), F.lit(len(Folder(files.sparkSession, folder).qualified()) + 2))
-        landed_at = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
-        return files.select(
-            path.alias("file_path"),
-            F.substring_index(path, "/", 1).alias("feed"),
-            landed_at.alias("landed_at"),
-            F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "").alias("file_text"),
-        )
+        return read_whole_files(spark, folder)
+
+
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_path, feed, landed_at, file_text) for every file below a folder; `feed` is the path's first part."""
+    return _as_landed(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+
+
+def _as_landed(files: DataFrame, folder: str) -> DataFrame:
+    path = F.substr(F.col("path"), F.lit(len(Folder(files.sparkSession, folder).qualified()) + 2))
+    landed_at = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
+    return files.select(
+        path.alias("file_path"),
+        F.substring_index(path, "/", 1).alias("feed"),
+        landed_at.alias("landed_at"),
+        F.regexp_replace(F.col("content").cast("string"), "\\A\N{BYTE ORDER MARK}", "").alias("file_text"),
+    )
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

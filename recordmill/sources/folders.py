@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
 @dataclass(frozen=True)
 class Folder:
     spark: SparkSession
@@ -25,14 +30,11 @@ class Folder:
         system, path = self._resolve()
         return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
-    def size(self) -> int:
-        """The bytes stored in and below the folder."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
-
-    def file_count(self) -> int:
+    def usage(self) -> Usage:
+        """What is stored in and below the folder."""
         system, path = self._resolve()
-        return system.getContentSummary(path).getFileCount()
+        summary = system.getContentSummary(path)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def qualified(self) -> str:
         """The absolute path with its scheme."""

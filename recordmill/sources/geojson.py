@@ -14,23 +14,21 @@ from recordmill.sources.warehouse import Warehouse
 
 
 def read_features(files: DataFrame, feed: str, properties: str) -> DataFrame:
-    """The Polygon and MultiPolygon features of a feed, with the properties of a DDL schema.
+    """The Polygon and MultiPolygon features of a feed, with their `properties` as the given type.
 
     `feature_no` is the position among all of the file's features. `geometry` is always
     a multipolygon, and null if the coordinates do not form closed rings.
     """
-    feature = f"struct<properties struct<{properties}>, geometry struct<type string, coordinates variant>>"
-    schema = f"features array<{feature}>"
-    features = read_documents(files, feed, schema).select(
-        "file_path", F.posexplode("document.features").alias("at", "feature")
-    )
+    feature = f"struct<properties {properties}, geometry struct<type string, coordinates variant>>"
+    documents = read_documents(files, feed, f"features array<{feature}>")
+    features = documents.select("file_path", F.posexplode("document.features").alias("at", "feature"))
     kind, coordinates = "feature.geometry.type", "feature.geometry.coordinates"
     areas = features.where(F.col(kind).isin("Polygon", "MultiPolygon"))
     areas = computed_once(areas, polygons=geometry.geojson_polygons(kind, coordinates))
     return computed_once(areas, geometry=geometry.from_positions("polygons")).select(
         "file_path",
         (F.col("at") + 1).alias("feature_no"),
-        "feature.properties.*",
+        "feature.properties",
         F.size("polygons").alias("num_polygons"),
         "geometry",
     )

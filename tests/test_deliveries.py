@@ -10,10 +10,21 @@ import pytest
 from recordmill.plans import bikes, collisions, inspections, weather
 from recordmill.plans.bikes import trips
 from recordmill.plans.inspections.rules import ACTION_LABELS
+from recordmill.plans.sql_fragments import SHAPES
 from recordmill.sources import datasets
 from recordmill.sources.delimited import read_lines, with_line_numbers
 from recordmill.sources.landed import read_feed
-from tests.support import as_table, assert_same_rows, landed, sample_rows, sample_tables, settings, tuples, write_files
+from tests.support import (
+    as_table,
+    assert_same_rows,
+    landed,
+    run_sql,
+    sample_rows,
+    sample_tables,
+    settings,
+    tuples,
+    write_files,
+)
 
 
 def delimited(rows, headers, separator=","):
@@ -133,9 +144,12 @@ def test_delivered_inspections_get_short_action_labels(spark, tmp_path):
 
 
 def test_crashes_publish_from_delivered_files(spark, tmp_path):
-    files = {
-        f"{dataset.name}/export.csv": delimited(sample_rows(dataset), publisher_headers(dataset))
-        for dataset in (datasets.COLLISIONS, datasets.MAP_SHAPES)
-    }
+    layers = defaultdict(list)
+    for shape in run_sql(f"FROM {SHAPES} ORDER BY shape_id", sample_tables("sf0.001")).to_pylist():
+        properties = {"modzcta": shape["geo_code"], "ntaname": shape["shape_name"], "boroname": shape["boro_name"]}
+        outline = {"type": "MultiPolygon", "coordinates": shape["polygons"]}
+        layers[shape["layer"]].append({"properties": properties, "geometry": outline})
+    files = {f"map_shapes/{layer}/all.geojson": json.dumps({"features": found}) for layer, found in layers.items()}
+    files["collisions/export.csv"] = delimited(sample_rows(datasets.COLLISIONS), publisher_headers(datasets.COLLISIONS))
     folders = (write_files(tmp_path, files), sample_tables("sf0.001"))
     assert_same_rows(*(collisions.collisions_publish(spark, folder) for folder in folders))
