@@ -160,31 +160,26 @@ def envelope_covers(outer: str, inner: str) -> Column:
     return F.expr(" AND ".join(sides))
 
 
-def intersects(a: str, b: str) -> Column:
-    """Whether two shapes share a point, borders included. Each is a struct of `edges`, `anchors` and `envelope`.
+def intersects_sql(shape: str, anchors: str, border: str) -> str:
+    """Whether a struct of `edges` and `envelope` shares a point with what directed edges enclose, borders included.
 
-    Either their borders touch, or one has a polygon wholly inside the other, and with it that polygon's anchor.
+    Either one of the shape's `anchors` lies within the border, or an edge of the border reaches the shape.
     """
 
-    def anchored_in(inner: str, outer: str) -> str:
-        return f"exists({inner}.anchors, point -> {winding_sql(f'{outer}.edges', 'point.x', 'point.y')} > 0)"
-
     def reaches(edge: str, other: str) -> str:
-        spans = (
-            f"least({edge}.{axis}1, {edge}.{axis}2) <= greatest({other}.{axis}1, {other}.{axis}2)" for axis in "xy"
-        )
+        spans = (f"least({edge}.{xy}1, {edge}.{xy}2) <= greatest({other}.{xy}1, {other}.{xy}2)" for xy in "xy")
         first, second = (f"signum({_side(edge, f'{other}.x{end}', f'{other}.y{end}')})" for end in (1, 2))
         return " AND ".join([*spans, f"{first} * {second} <= 0"])
 
-    near_a = " AND ".join(
-        f"least(theirs.{axis}1, theirs.{axis}2) <= {a}.envelope.max_{axis} "
-        f"AND greatest(theirs.{axis}1, theirs.{axis}2) >= {a}.envelope.min_{axis}"
+    is_near = " AND ".join(
+        f"least(theirs.{axis}1, theirs.{axis}2) <= {shape}.envelope.max_{axis} "
+        f"AND greatest(theirs.{axis}1, theirs.{axis}2) >= {shape}.envelope.min_{axis}"
         for axis in "xy"
     )
-    touches_a = f"exists({a}.edges, ours -> {reaches('ours', 'theirs')} AND {reaches('theirs', 'ours')})"
-    return F.expr(
-        f"{anchored_in(a, b)} OR {anchored_in(b, a)} OR exists({b}.edges, theirs -> {near_a} AND {touches_a})"
-    )
+    touches = f"exists({shape}.edges, ours -> {reaches('ours', 'theirs')} AND {reaches('theirs', 'ours')})"
+    starts_inside = winding_sql(f"{shape}.edges", "theirs.x1", "theirs.y1") + " > 0"
+    anchored = f"exists({anchors}, point -> {winding_sql(border, 'point.x', 'point.y')} > 0)"
+    return f"({anchored} OR exists({border}, theirs -> {is_near} AND ({starts_inside} OR {touches})))"
 
 
 def _side(edge: str, x: str, y: str) -> str:

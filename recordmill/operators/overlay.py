@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import fan_out, total
 from recordmill.functions.geometry import GEOMETRY_TYPE
-from recordmill.operators.frames import spread
+from recordmill.operators.frames import spread, stacked
 from recordmill.operators.rings import assemble_outline
 from recordmill.operators.sequences import with_preceding
 from recordmill.scratch import checkpointed
@@ -21,6 +21,7 @@ from recordmill.scratch import checkpointed
 # Coordinates snap to this many steps per unit (a micrometre, in degrees), so coinciding edges compare equal.
 _SNAP_STEPS = 1e11
 _EDGES_PER_BAND = 32
+_BAND = ["scene", "band"]
 _EDGE = ["xa", "ya", "xb", "yb"]
 
 
@@ -30,9 +31,9 @@ def sweep(shapes: DataFrame) -> DataFrame:
     `shapes` has the columns `scene`, `removed` (boolean), `edges` and `envelope`. Each result row
     is the left side of a trapezoid, with its `area` and the shapes that cover it.
     """
-    edges = checkpointed(_banded_edges(shapes))
+    edges = checkpointed(spread(_banded_edges(shapes), *_BAND))
     spans_slice = (F.col("ya") <= F.col("y0")) & (F.col("y1") <= F.col("yb"))
-    pieces = edges.join(_slices(edges), ["scene", "band"]).where(spans_slice)
+    pieces = spread(edges, *_BAND).join(_slices(edges).hint("shuffle_hash"), _BAND).where(spans_slice)
     sides = (
         pieces.repartition("scene", "y0")
         .groupBy("scene", "y0", "y1", _x_at(F.col("y0")).alias("x0"), _x_at(F.col("y1")).alias("x1"))
@@ -140,7 +141,7 @@ def _crossing_heights(edges: DataFrame) -> DataFrame:
     """Where two edges of one grid cell cross strictly between their ends."""
     columns = F.sequence(_strip(F.least("xa", "xb"), "x"), _strip(F.greatest("xa", "xb"), "x"))
     in_cells = edges.withColumn("column", F.explode(columns))
-    others = in_cells.select("scene", "band", "column", F.struct(*_EDGE).alias("other"))
+    others = in_cells.select(*_BAND, "column", F.struct(*_EDGE).alias("other"))
     xa, ya, xb, yb = map(F.col, _EDGE)
     xc, yc, xd, yd = (F.col("other")[name] for name in _EDGE)
     determinant = (xb - xa) * (yd - yc) - (yb - ya) * (xd - xc)
@@ -148,7 +149,7 @@ def _crossing_heights(edges: DataFrame) -> DataFrame:
     along_other = F.try_divide((xc - xa) * (yb - ya) - (yc - ya) * (xb - xa), determinant)
     # Of the two orders of a pair, only one has a positive determinant.
     crosses = (determinant > 0) & (along_own > 0) & (along_own < 1) & (along_other > 0) & (along_other < 1)
-    pairs = in_cells.join(others, ["scene", "band", "column"]).where(crosses)
+    pairs = in_cells.join(others.hint("shuffle_hash"), [*_BAND, "column"]).where(crosses)
     return pairs.withColumn("y1", _snapped(ya + along_own * (yb - ya)))
 
 
@@ -158,5 +159,5 @@ def _slices(edges: DataFrame) -> DataFrame:
     vertices = edges.withColumn("y1", F.explode(F.array("ya", "yb")))
     in_range = F.col("y1").between(F.col("min_y"), F.col("max_y"))
     cuts = [heights.where(in_range).select("scene", band, "y1") for heights in (vertices, _crossing_heights(edges))]
-    heights = cuts[0].union(cuts[1]).distinct()
+    heights = checkpointed(stacked(cuts).distinct())
     return with_preceding(heights, ["scene"], ["y1"], latest={"y0": F.col("y1")}, block=F.col("band"))

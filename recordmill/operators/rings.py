@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -25,10 +26,13 @@ def assemble_outline(corners: pa.Table) -> pa.Table:
     """One scene's multipolygon from the (edge, x, y, leaving) ends of its slanted and vertical borders."""
     rings = [ring for ring in map(_straightened, _trace(_segments(corners))) if len(ring) > 3]
     polygons = [[ring] for ring in sorted(rings, key=_signed_area) if _signed_area(ring) > 0]
+    lows, highs = (np.reshape([end(outline, axis=0) for [outline] in polygons], (-1, 2)) for end in (np.min, np.max))
     for hole in sorted(ring for ring in rings if _signed_area(ring) < 0):
-        inside = ((hole[0][0] + hole[1][0]) / 2, (hole[0][1] + hole[1][1]) / 2)
-        smallest = next((polygon for polygon in polygons if _encloses(polygon[0], inside)), [])
-        smallest.append(hole)
+        # A hole belongs to the smallest outline around it. Of those whose envelope fits, the last needs no test.
+        on_hole = np.mean(hole[:2], axis=0)
+        fitting = [polygons[at] for at in np.flatnonzero(((lows < on_hole) & (on_hole < highs)).all(axis=1))]
+        if fitting:
+            next((around for around in fitting[:-1] if _encloses(around[0], on_hole)), fitting[-1]).append(hole)
     return pa.table({"scene": corners["scene"][:1], "geometry": pa.array([sorted(polygons)], _GEOMETRY)})
 
 

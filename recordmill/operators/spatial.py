@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
-from recordmill.operators.frames import computed_once
+from recordmill.operators.frames import computed_once, spread
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.scratch import checkpointed_with
 
 _CELL = ["_cell_x", "_cell_y"]
+_FEWEST_CELLS_ACROSS = 8
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,7 @@ class Layer:
     rows: DataFrame
     attributes: tuple[str, ...]
     extent: float
+    mean_edges: float
 
     @classmethod
     def of(cls, shapes: DataFrame) -> Layer:
@@ -38,46 +41,49 @@ class Layer:
             geometry.anchors("geometry").alias("anchors"),
             geometry.envelope("geometry").alias("envelope"),
         )
-        box = F.col("envelope")
-        size = F.greatest(box["max_x"] - box["min_x"], box["max_y"] - box["min_y"])
-        rows, measured = checkpointed_with(prepared, extent=F.sqrt(F.avg(size * size)))
-        return cls(rows, attributes, measured["extent"] or 1.0)
+        size = F.expr("greatest(envelope.max_x - envelope.min_x, envelope.max_y - envelope.min_y)")
+        rows, measured = checkpointed_with(prepared, extent=F.sqrt(F.avg(size * size)), edges=F.avg(F.size("edges")))
+        return cls(rows, attributes, measured["extent"] or 1.0, measured["edges"] or 0.0)
 
+    def envelopes(self) -> Layer:
+        """The layer without its outlines, for joins that do not need them."""
+        return replace(self, rows=self.rows.drop("edges", "anchors"))
 
-def locate_points(
-    points: DataFrame, x: str, y: str, layer: Layer, name: str, *, borders: bool, cells_across: int = 8
-) -> DataFrame:
+    @property
+    def index_pitch(self) -> float:
+        """Cells so fine that a shape has about as many as edges, which keeps its index about as large as itself."""
+        return self.extent / max(_FEWEST_CELLS_ACROSS, math.sqrt(self.mean_edges))
+
+
+def locate_points(points: DataFrame, x: str, y: str, layer: Layer, name: str, *, borders: bool) -> DataFrame:
     """Add column `name`: the attributes of all shapes that contain each point, as a sorted list.
 
     A point on a ring matches only with `borders`. Points keep one row each and, while the map
     fits the broadcast limit, are not shuffled. A point in a cell that no border passes through
     needs no geometry at all; the others test the few edges that their ray can meet.
     """
-    pitch = layer.extent / cells_across
-    index = broadcast_if_small(_cell_index(layer, pitch))
+    pitch = layer.index_pitch
+    candidates = F.sort_array(F.collect_list(F.struct("shape", "border"))).alias("_candidates")
+    index = broadcast_if_small(_cell_index(layer, pitch).groupBy(*_CELL).agg(candidates))
     in_cells = points.withColumns({"_cell_x": F.floor(F.col(x) / pitch), "_cell_y": F.floor(F.col(y) / pitch)})
-    contains = geometry.contains_sql("candidate.edges", x, y, borders=borders)
-    matches = F.expr(
-        f"coalesce(filter(_candidates, candidate -> candidate.edges IS NULL OR {contains}).shape, array())"
-    )
+    contains = geometry.contains_sql("entry.border", x, y, borders=borders)
+    matches = F.expr(f"coalesce(filter(_candidates, entry -> entry.border IS NULL OR {contains}).shape, array())")
     located = computed_once(in_cells.join(index, _CELL, "left"), **{name: matches})
     return located.drop(*_CELL, "_candidates")
 
 
-def _cell_index(layer: Layer, pitch: float) -> DataFrame:
-    """Per cell, the shapes that reach it, each with the edges to test, or null if it covers the cell."""
-    left, bottom, right, top = (
-        f"floor({end}(edge.{axis}1, edge.{axis}2) / {pitch!r}D)" for end in ("least", "greatest") for axis in "xy"
-    )
-    bands = layer.rows.withColumn("_cell_y", _cells_along("y", pitch))
-    bands = computed_once(bands, edges=F.expr(f"filter(edges, edge -> {bottom} <= _cell_y AND _cell_y <= {top})"))
-    cells = bands.withColumn("_cell_x", _cells_along("x", pitch))
-    ahead = f"filter(edges, edge -> _cell_x <= {right})"
-    crossed = f"exists(edges, edge -> {left} <= _cell_x AND _cell_x <= {right})"
-    covered = geometry.winding_sql("edges", *(f"(({index} + 0.5D) * {pitch!r}D)" for index in _CELL)) + " > 0"
-    candidate = F.struct(F.struct(*layer.attributes).alias("shape"), F.expr(f"if({crossed}, {ahead}, NULL) AS edges"))
-    reached = cells.where(f"{crossed} OR {covered}").select(*_CELL, candidate.alias("candidate"))
-    return reached.groupBy(*_CELL).agg(F.sort_array(F.collect_list("candidate")).alias("_candidates"))
+def intersecting_pairs(small: Layer, identity: Sequence[str], large: Layer) -> DataFrame:
+    """The `identity` of each small shape with the attributes of every large one that it shares a point with.
+
+    Like a point, a small shape is tested only against the edges in the index of the cells it reaches.
+    """
+    pitch = max(large.index_pitch, small.extent)
+    entries = _in_cells(small, pitch, "a").join(broadcast_if_small(_cell_index(large, pitch)), _CELL)
+    in_cell = " AND ".join(f"floor(anchor.{axis} / {pitch!r}D) = _cell_{axis}" for axis in "xy")
+    anchors = f"filter(a.anchors, anchor -> {in_cell})"
+    near_border = geometry.intersects_sql("a", anchors, "border")
+    touching = entries.where(f"if(border IS NULL, size({anchors}) > 0, {near_border})")
+    return touching.select(*(f"a.{name}" for name in identity), "shape.*").distinct()
 
 
 def nearby_pairs(many: Layer, few: Layer, same: Sequence[str] = ()) -> DataFrame:
@@ -87,19 +93,41 @@ def nearby_pairs(many: Layer, few: Layer, same: Sequence[str] = ()) -> DataFrame
     left corner of their overlap, so it comes out once without a de-duplicating shuffle.
     """
     pitch = max(many.extent, few.extent)
+    index = broadcast_if_small(_in_cells(few, pitch, "b", same))
+    pairs = _in_cells(many, pitch, "a", same).join(index, [*_CELL, *same])
+    once = " AND ".join(
+        f"floor(greatest(a.envelope.min_{axis}, b.envelope.min_{axis}) / {pitch!r}D) = _cell_{axis}" for axis in "xy"
+    )
+    return pairs.where(geometry.envelopes_meet("a.envelope", "b.envelope") & F.expr(once)).select("a", "b")
+
+
+def _cell_index(layer: Layer, pitch: float) -> DataFrame:
+    """Each cell with each `shape` that reaches it, and the `border` edges to test there; null if it covers the cell.
+
+    The attributes must tell the shapes apart.
+    """
+    edges = layer.rows.select(F.struct(*layer.attributes).alias("shape"), F.explode("edges").alias("edge"))
+    heights = ["edge.y1", "edge.y2"]
+    in_bands = edges.withColumn("_cell_y", _cells(F.least(*heights), F.greatest(*heights), pitch))
+    bands = spread(in_bands, "shape", "_cell_y").groupBy("shape", "_cell_y").agg(F.collect_list("edge").alias("edges"))
+    all_x = F.concat("edges.x1", "edges.x2")
+    cells = bands.withColumn("_cell_x", _cells(F.array_min(all_x), F.array_max(all_x), pitch))
+
+    left, right = (f"floor({end}(edge.x1, edge.x2) / {pitch!r}D)" for end in ("least", "greatest"))
+    ahead = f"filter(edges, edge -> _cell_x <= {right})"
+    crossed = f"exists(edges, edge -> {left} <= _cell_x AND _cell_x <= {right})"
+    covered = geometry.winding_sql("edges", *(f"(({index} + 0.5D) * {pitch!r}D)" for index in _CELL)) + " > 0"
+    return cells.where(f"{crossed} OR {covered}").selectExpr(*_CELL, "shape", f"if({crossed}, {ahead}, NULL) AS border")
 
-    def in_cells(layer: Layer, name: str) -> DataFrame:
-        strips = layer.rows.withColumn("_cell_x", _cells_along("x", pitch))
-        cells = strips.withColumn("_cell_y", _cells_along("y", pitch))
-        return cells.select(*_CELL, *same, F.struct(*layer.rows.columns).alias(name))
 
-    a, b = F.col("a.envelope"), F.col("b.envelope")
-    corner_x, corner_y = (F.floor(F.greatest(a[f"min_{axis}"], b[f"min_{axis}"]) / pitch) for axis in "xy")
-    pairs = in_cells(many, "a").join(broadcast_if_small(in_cells(few, "b")), [*_CELL, *same])
-    once = (corner_x == F.col("_cell_x")) & (corner_y == F.col("_cell_y"))
-    return pairs.where(geometry.envelopes_meet("a.envelope", "b.envelope") & once).select("a", "b")
+def _in_cells(layer: Layer, pitch: float, name: str, beside: Sequence[str] = ()) -> DataFrame:
+    """Every shape, as a struct, in each cell that its envelope reaches."""
+    rows = layer.rows
+    for axis in "xy":
+        low, high = F.col(f"envelope.min_{axis}"), F.col(f"envelope.max_{axis}")
+        rows = rows.withColumn(f"_cell_{axis}", _cells(low, high, pitch))
+    return rows.select(*_CELL, *beside, F.struct(*layer.rows.columns).alias(name))
 
 
-def _cells_along(axis: str, pitch: float) -> Column:
-    low, high = (F.floor(F.col(f"envelope.{end}_{axis}") / pitch) for end in ("min", "max"))
-    return F.explode(F.sequence(low, high))
+def _cells(low: Column, high: Column, pitch: float) -> Column:
+    return F.explode(F.sequence(F.floor(low / pitch), F.floor(high / pitch)))

@@ -21,7 +21,7 @@ GAME_TABLES = rf"""
     events AS (
         SELECT *, {each("greatest(@ - lag(@, 1, 0) OVER recorded, 0) AS @_points", _SIDES)}
         FROM scores WINDOW recorded AS (PARTITION BY game_id ORDER BY action_number)
-        QUALIFY elapsed IS NOT NULL AND home_points + away_points > 0
+        QUALIFY elapsed IS NOT NULL AND greatest(home_points, away_points) > 0
     ),
     margins AS (
         SELECT DISTINCT game_id, elapsed,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
 from recordmill.operators.frames import stacked
-from recordmill.operators.spatial import Layer, nearby_pairs
+from recordmill.operators.spatial import Layer, intersecting_pairs, nearby_pairs
 from recordmill.plans.maps.shapes import ENVELOPE_COLUMNS, map_layer, with_measures
 from recordmill.sources.datasets import LANDED_FILES, MAP_SHAPES
 from recordmill.sources.geojson import export_features, read_features
@@ -33,15 +33,15 @@ def buildings_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def count_buildings(buildings: Layer, neighborhoods: Layer) -> DataFrame:
     """Per neighborhood, the buildings that touch its outline or interior, and those wholly within its envelope."""
-    tested = nearby_pairs(buildings, neighborhoods).select(
-        *(f"b.{name}" for name in neighborhoods.attributes),
-        geometry.intersects("a", "b").alias("intersecting"),
-        geometry.envelope_covers("b.envelope", "a.envelope").alias("in_envelope"),
-    )
+    names, hit = neighborhoods.attributes, F.lit(True)
+    intersecting = intersecting_pairs(buildings, ["file_path", "feature_no"], neighborhoods)
+    nearby = nearby_pairs(buildings.envelopes(), neighborhoods.envelopes())
+    framed = nearby.where(geometry.envelope_covers("b.envelope", "a.envelope")).select("b.*")
+    hits = [intersecting.withColumn("intersecting", hit), framed.withColumn("in_envelope", hit)]
     return (
-        stacked([tested, neighborhoods.rows.select(*neighborhoods.attributes)])
-        .groupBy(*neighborhoods.attributes)
-        .agg(F.count_if("intersecting").alias("num_intersecting"), F.count_if("in_envelope").alias("num_in_envelope"))
+        stacked([*hits, neighborhoods.rows.select(*names)])
+        .groupBy(*names)
+        .agg(F.count("intersecting").alias("num_intersecting"), F.count("in_envelope").alias("num_in_envelope"))
     )
 
 

@@ -41,7 +41,7 @@ def remaining_land(shapes: DataFrame, layers: Sequence[str] = LAND_LAYERS) -> Da
     ground = map_layer(shapes, list(layers), ["shape_id", "layer", "geo_code", *COUNTY])
     water = map_layer(shapes, ["water"], COUNTY)
     kept = ground.rows.select(F.col("shape_id").alias("scene"), "edges", "envelope", F.lit(False).alias("removed"))
-    removed = nearby_pairs(ground, water, same=COUNTY).select(
+    removed = nearby_pairs(ground.envelopes(), water, same=COUNTY).select(
         F.col("a.shape_id").alias("scene"), "b.edges", "b.envelope", F.lit(True).alias("removed")
     )
     trapezoids = checkpointed(sweep(stacked([kept, removed])))

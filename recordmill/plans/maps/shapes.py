@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,11 +112,12 @@ def water_bodies(shapes: DataFrame) -> DataFrame:
     in_county = water.rows.dropna(subset=COUNTY)
     originals = checkpointed(in_county.groupBy(*identity).agg(F.min("shape_id").alias("original_id")))
     copies = in_county.join(originals, identity).select("shape_id", "original_id")
-    distinct = Layer(originals, ("original_id", *COUNTY), water.extent)
+    distinct = replace(water, rows=originals, attributes=("original_id", *COUNTY))
     nearby = nearby_pairs(distinct, distinct, same=COUNTY).where("a.original_id < b.original_id")
-    touching = nearby.where(geometry.intersects("a", "b")).select("a.original_id", "b.original_id")
+    touching = nearby.where(geometry.intersects_sql("a", "a.anchors", "b.edges"))
+    links = copies.union(touching.select("a.original_id", "b.original_id"))
 
-    linked = connected_components(copies.union(touching)).withColumnRenamed("node", "shape_id")
+    linked = connected_components(links).withColumnRenamed("node", "shape_id")
     members = water.rows.join(linked, "shape_id", "left").select(
         "shape_id", F.coalesce("component", "shape_id").alias("body_id")
     )
