@@ -1,6 +1,7 @@
 """Spark jobs that turn messy public records into documented tables and answer questions over them."""
 
 from recordmill.session import build_session
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 __all__ = ["Table", "Warehouse", "build_session"]

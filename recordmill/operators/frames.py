@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordmill.scratch import runs_in_one_process
+
 # The JVM does not compile methods beyond 8000 bytes, which this many parsed columns stay under.
 _COLUMNS_PER_STEP = 6
 
@@ -33,11 +35,14 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle into all shuffle partitions, before work that is far larger than the rows it starts from.
+    """Shuffle into enough partitions for every core, before work that is far larger than the rows it starts from.
 
     Adaptive execution sizes partitions by their bytes, and would hand such work to a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    # A cluster may still be acquiring executors, so its present cores are only a lower bound.
+    configured = 1 if runs_in_one_process(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:

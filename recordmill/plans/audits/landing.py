@@ -12,7 +12,8 @@ from recordmill.scratch import checkpointed
 from recordmill.sources import landed
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.delimited import header_names
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 FEED_COLUMNS = Table("feed_columns", "Every column that a feed ever had, in the order in which they first appeared.")
 

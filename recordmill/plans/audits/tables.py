@@ -14,7 +14,8 @@ from recordmill.operators.quality import check_foreign_key, check_primary_key
 from recordmill.plans.bonds.trades import read_date
 from recordmill.sources import datasets
 from recordmill.sources.folders import Folder
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 BATCHES = Table("task_batches", "One row per batch of tasks on the crowd-work market.")
 OBSERVATIONS = Table("task_observations", "What each crawl saw of each batch.")

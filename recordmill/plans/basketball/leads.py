@@ -23,7 +23,8 @@ from recordmill.plans.basketball.plays import (
 )
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import GAME_PLAYS
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 SEASON = ["league_id", "season"]
 

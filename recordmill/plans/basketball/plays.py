@@ -15,7 +15,8 @@ from recordmill.functions.parsing import to_date, to_integer, whole_text
 from recordmill.operators.frames import computed_once
 from recordmill.operators.sequences import with_preceding
 from recordmill.sources.datasets import GAME_PLAYS
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 TICKS_PER_SECOND = 1_000_000
 REGULAR_PERIODS, PERIOD_SECONDS, OVERTIME_SECONDS = 4, 720, 300

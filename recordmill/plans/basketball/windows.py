@@ -91,9 +91,12 @@ def rolling_window_game_shares(
 
 
 def rolling_window_round_sweep(
-    spark: SparkSession, data_dir: str, *, window_minutes: Sequence[int] = WINDOW_MINUTES
+    spark: SparkSession, data_dir: str, *, window_minutes: Sequence[int] = WINDOW_MINUTES, team: str | None = None
 ) -> DataFrame:
-    """Pool the window shares over each team's playoff run, by stage and overall, at every window length."""
+    """Pool the window shares over each team's playoff run, by stage and overall, at every window length.
+
+    Given a `team`, it is instead that team's winning shares as a table of window lengths by stages.
+    """
     raw = GAME_PLAYS.read(spark, data_dir)
     games = game_shares(net_points(raw), window_minutes).join(game_listings(raw).dropna(subset="home_team"), "game_id")
     sides = (
@@ -104,12 +107,13 @@ def rolling_window_round_sweep(
         F.try_divide(100 * F.sum(outcome), F.sum("axis_seconds")).alias(f"{outcome}_pct")
         for outcome in ("win", "tie", "loss")
     )
-    return (
+    sweep = (
         games.select("*", fan_out(sides), F.col("tie_seconds").alias("tie"))
         .withColumn("round_name", F.explode(F.array("round_name", F.lit(ALL_ROUNDS))))
         .groupBy("league_id", "season", "team", "round_name", "window_min")
         .agg(F.count("*").alias("num_games"), *shares)
     )
+    return sweep if team is None else team_by_round(sweep, team)
 
 
 def team_by_round(sweep: DataFrame, team: str, measure: str = "win_pct") -> DataFrame:

@@ -11,7 +11,8 @@ from recordmill.plans.bikes.ridership import CITY_STATION, hourly_weather
 from recordmill.plans.bikes.trips import unified_trips
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import BIKE_TRIPS, WEATHER_REPORTS
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 # What the old and the new layout call each kind of rider.
 RIDER_KINDS = {"casual_trips": ("Customer", "casual"), "member_trips": ("Subscriber", "member")}

@@ -13,7 +13,8 @@ from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import LabelledRange, label_by_range
 from recordmill.operators.quality import counting
 from recordmill.sources.datasets import BIKE_TRIPS
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 MISSING_TOKENS = ("NULL", r"\N")
 TIME_LAYOUTS = ("yyyy-MM-dd HH:mm:ss[.f]", "M/d/yyyy H:mm:ss")

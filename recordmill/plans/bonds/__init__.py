@@ -7,7 +7,12 @@ from recordmill.plans.bonds.activity import (
     bond_statistics_view,
     bond_trading_day_histogram,
 )
-from recordmill.plans.bonds.history import bond_daily_history, bond_recent_trades, bond_yield_curve
+from recordmill.plans.bonds.history import (
+    bond_daily_history,
+    bond_recent_trades,
+    bond_security_details,
+    bond_yield_curve,
+)
 from recordmill.plans.bonds.ingest import (
     bond_load_report,
     bond_trades_load_typed,
@@ -28,6 +33,7 @@ __all__ = [
     "bond_price_correlations",
     "bond_price_model",
     "bond_recent_trades",
+    "bond_security_details",
     "bond_similar_peers",
     "bond_statistics_view",
     "bond_trades_load_typed",

@@ -10,7 +10,8 @@ from recordmill.operators.ranking import number_rows, top_rows
 from recordmill.plans.bonds.trades import date_sql, dated_trades, is_dealer_trade
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import BOND_TRADES
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 MEASURES = ["num_trades", "d_trades", "num_dates_traded", "days_available", "fraction_days_traded"]
 QUANTILES = {

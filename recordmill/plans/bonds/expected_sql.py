@@ -161,11 +161,17 @@ BOND_YIELD_CURVE = f"""
     FROM ({BOND_TRADES_LOAD_TYPED}) WHERE yield_pct IS NOT NULL AND years_to_maturity BETWEEN 0 AND 30 GROUP BY ALL
 """
 
+_BUSIEST = "(SELECT cusip FROM bond_trades WHERE cusip NOTNULL GROUP BY cusip ORDER BY count(*) DESC, cusip LIMIT 10)"
+
+BOND_SECURITY_DETAILS = f"""
+    SELECT DISTINCT cusip, security_description, coupon, dated_date, maturity_date
+    FROM ({BOND_TRADES_LOAD_TYPED}) WHERE cusip IN {_BUSIEST}
+"""
+
 BOND_RECENT_TRADES = f"""
     SELECT cusip, row_number() OVER newest::INT AS recency,
         trade_date, yield_pct, dollar_price, par_traded, source_file, line_no
-    FROM {_DATED} WHERE trade_date >= DATE '2020-01-01' AND cusip IN (
-        SELECT cusip FROM bond_trades WHERE cusip IS NOT NULL GROUP BY cusip ORDER BY count(*) DESC, cusip LIMIT 10)
+    FROM {_DATED} WHERE trade_date >= DATE '2020-01-01' AND cusip IN {_BUSIEST}
     WINDOW newest AS (PARTITION BY cusip ORDER BY trade_date DESC, source_file DESC, line_no DESC)
     QUALIFY recency <= 100
 """

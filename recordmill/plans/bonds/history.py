@@ -35,9 +35,15 @@ def history_by_bond(trades: DataFrame, cusips: Sequence[str], measure: str = "av
     return history.groupBy("trade_date").pivot("cusip", list(cusips)).max(measure).orderBy("trade_date")
 
 
-def bond_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily price and yield history of every bond, from trades between dealers."""
-    return daily_history(BOND_TRADES.read(spark, data_dir))
+def bond_daily_history(
+    spark: SparkSession, data_dir: str, *, side_by_side: Sequence[str] | None = None, measure: str = "avg_price"
+) -> DataFrame:
+    """The daily price and yield history of every bond, from trades between dealers.
+
+    Given bonds to set `side_by_side`, it is instead one `measure` as a table of dates by those bonds.
+    """
+    trades = BOND_TRADES.read(spark, data_dir)
+    return daily_history(trades) if side_by_side is None else history_by_bond(trades, side_by_side, measure)
 
 
 def bond_yield_curve(spark: SparkSession, data_dir: str, *, max_years: int = 30) -> DataFrame:
@@ -59,6 +65,16 @@ def security_details(trades: DataFrame, cusips: Sequence[str]) -> DataFrame:
     return listed.select("cusip", "security_description", "coupon", *dates).distinct()
 
 
+def _listed_or_busiest(trades: DataFrame, cusips: Sequence[str] | None) -> Sequence[str]:
+    return most_traded(trades.groupBy("cusip").count(), 10) if cusips is None else cusips
+
+
+def bond_security_details(spark: SparkSession, data_dir: str, *, cusips: Sequence[str] | None = None) -> DataFrame:
+    """Look up the descriptions and terms of some bonds; by default, of the ten with most lines."""
+    trades = BOND_TRADES.read(spark, data_dir)
+    return security_details(trades, _listed_or_busiest(trades, cusips))
+
+
 def security_title(trades: DataFrame, cusip: str) -> str | None:
     """A description of the bond, or None if it has none."""
     return security_details(trades, [cusip]).agg(F.min("security_description")).first()[0]
@@ -89,5 +105,4 @@ def bond_recent_trades(
 ) -> DataFrame:
     """Look up the newest trades of some bonds; by default, of the ten with most lines."""
     trades = BOND_TRADES.read(spark, data_dir)
-    cusips = most_traded(trades.groupBy("cusip").count(), 10) if cusips is None else cusips
-    return recent_trades(trades, cusips, since, per_bond)
+    return recent_trades(trades, _listed_or_busiest(trades, cusips), since, per_bond)

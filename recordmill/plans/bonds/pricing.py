@@ -15,7 +15,8 @@ from recordmill.operators.sequences import with_preceding
 from recordmill.plans.bonds.trades import most_traded, priced_dealer_trades, read_time
 from recordmill.scratch import checkpointed_with
 from recordmill.sources.datasets import BOND_TRADES
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 BOND_DAY = ["cusip", "trade_date"]
 WITHIN_DAY = ["time_of_trade", "source_file", "line_no"]

@@ -16,7 +16,8 @@ from recordmill.operators.ranking import repeated_keys, top_rows
 from recordmill.plans.collisions import reports
 from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.datasets import COLLISIONS, MAP_SHAPES
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 # Clipped and variant spellings of vehicle types, in the order in which they are applied.
 VEHICLE_TYPE_RULES: tuple[RecodeRule, ...] = (

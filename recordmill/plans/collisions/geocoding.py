@@ -12,7 +12,8 @@ from recordmill.operators.ranking import top_rows
 from recordmill.plans.collisions.reports import geocoded, with_point
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import COLLISIONS, MAP_SHAPES
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 # The box around the city, in degrees.
 LATITUDES = (40.4, 40.95)

@@ -11,7 +11,8 @@ from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import label_by_range
 from recordmill.operators.ranking import sample_with_replacement, top_rows
 from recordmill.sources.datasets import TASK_BATCHES
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 # Ranges of cents, labelled in dollars. Higher rewards form one more bucket.
 REWARD_BUCKETS = ((0, 0, "0 (free)"), (1, 5, "(0, 0.05]"), (6, 25, "(0.05, 0.25]"), (26, 100, "(0.25, 1.00]"))

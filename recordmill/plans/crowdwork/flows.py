@@ -14,7 +14,8 @@ from recordmill.operators.calendar import expand_range
 from recordmill.operators.ranking import top_rows
 from recordmill.operators.sequences import with_preceding
 from recordmill.sources.datasets import TASK_BATCHES, TASK_OBSERVATIONS
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 OBSERVATION_KEY = ["group_id", "observation_time"]
 

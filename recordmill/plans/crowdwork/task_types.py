@@ -16,7 +16,8 @@ from recordmill.functions.expressions import total
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.datasets import TASK_BATCHES
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 # A word is imagined to have been seen this many more times, with the labels at their usual frequencies.
 SMOOTHING = 5.0

@@ -9,7 +9,8 @@ from recordmill.functions.parsing import readers
 from recordmill.operators.ranking import top_rows
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_feed
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 PLACE = ["placekey", "location_name", "street_address", "city", "postal_code"]
 COLUMN_TYPES = dict.fromkeys(PLACE, "string") | {

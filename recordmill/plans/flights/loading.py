@@ -17,7 +17,8 @@ from recordmill.plans.flights.fares import estimated_passengers
 from recordmill.scratch import checkpointed_with
 from recordmill.sources.datasets import FARE_MARKETS, LANDED_FILES
 from recordmill.sources.landed import read_feed
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,8 @@ from recordmill.operators.spatial import Layer, intersecting_pairs, nearby_pairs
 from recordmill.plans.maps.shapes import ENVELOPE_COLUMNS, map_layer, with_measures
 from recordmill.sources.datasets import LANDED_FILES, MAP_SHAPES
 from recordmill.sources.geojson import export_features, read_features
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 BUILDINGS = Table("buildings", "Building footprints.", {"geometry": "The footprint, always as a multipolygon."})
 NEIGHBORHOOD_EXPORT = "neighborhood_buildings_geojson"

@@ -14,7 +14,8 @@ from recordmill.plans.maps.shapes import COUNTY, map_layer, outline_columns
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import MAP_SHAPES
 from recordmill.sources.geojson import export_features
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 LAND_LAYERS = ("county", "tract")
 LAND_EXPORT = "land_geojson"

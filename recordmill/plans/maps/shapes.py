@@ -15,7 +15,8 @@ from recordmill.operators.spatial import Layer, nearby_pairs
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import MAP_SHAPES
 from recordmill.sources.geojson import export_features
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 COUNTY = ["statefp", "countyfp"]
 ENVELOPE_COLUMNS = {"min_lon": "min_x", "min_lat": "min_y", "max_lon": "max_x", "max_lat": "max_y"}

@@ -16,7 +16,8 @@ from recordmill.operators.ranking import first_per_key
 from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_feed
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 FEED = "load"
 

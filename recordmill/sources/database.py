@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -26,13 +25,17 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> Database:
         """The database named in `spark.recordmill.jdbc.url`.
 
-        A local session may leave it unset and gets a new in-memory Derby database, which comes
+        A local session may leave it unset and gets an in-memory Derby database, which comes
         with Spark, opens no port, and is visible to that one process only.
         """
         url = spark.conf.get(URL_SETTING, None)
-        if not url and not runs_in_one_process(spark):
+        if url:
+            return cls(url)
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
-        return cls(url or f"jdbc:derby:memory:recordmill_{uuid.uuid4().hex};create=true")
+        # Derby would otherwise leave a log file in the working directory.
+        spark.sparkContext.setSystemProperty("derby.stream.error.field", "java.lang.System.err")
+        return cls("jdbc:derby:memory:recordmill;create=true")
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Create the table anew with the types of `rows`, and insert them in batches."""

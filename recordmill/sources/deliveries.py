@@ -22,7 +22,8 @@ from recordmill.functions.parsing import readers
 from recordmill.operators.frames import computed_once
 from recordmill.sources.delimited import header_names, read_lines, read_records, with_layout, with_line_numbers
 from recordmill.sources.folders import Folder
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 _NOT_IN_KEY = "[^a-z0-9]"
 _PROVENANCE = ("source_file", "line_no")

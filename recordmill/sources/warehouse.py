@@ -1,7 +1,8 @@
 """Publishing: write to a staging folder, audit what was written, and only then make it visible.
 
     <root>/<table>/v000002/                  the table is its highest version
-    <root>/<table>/v000002/load_id=7/        appendable tables hold one folder per load
+    <root>/<table>/v000002/load_id=7/        an appendable table holds one folder per load
+    <root>/<table>/year=2020/v000003/        a table that is replaced by partition has versions of each
 
 Making data visible is one rename, so a job that fails leaves the table as it was. Nothing is
 ever deleted; `Warehouse.obsolete_folders` lists what a retention policy may remove. Each table
@@ -14,66 +15,27 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordmill.concurrency import side_by_side
-from recordmill.functions.expressions import sql_text
-from recordmill.operators.frames import in_ranges, stacked
+from recordmill.operators.frames import in_ranges
 from recordmill.operators.joins import broadcast_if_small
-from recordmill.operators.quality import check_foreign_key, check_primary_key, count_by_rule, require_none
 from recordmill.scratch import new_scratch_folder
+from recordmill.sources.catalog import Catalog
 from recordmill.sources.folders import Folder
+from recordmill.sources.tables import LOAD_ID, Table
 
 log = logging.getLogger(__name__)
 
-LOAD_ID = "load_id"
-
-# CSV that reads back as it was written: padding, line breaks, and empty text apart from null.
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "nullValue": r"\N",
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
-
-@dataclass(frozen=True, eq=False)
-class Table:
-    """What a published table means, which constraints it meets, and how its files are laid out.
-
-    `columns` describes columns by name. `references` are tables whose primary key this one holds
-    under the same column names. Keys and `required` columns are verified on every write.
-    """
-
-    name: str
-    description: str
-    columns: Mapping[str, str] = field(default_factory=dict)
-    primary_key: tuple[str, ...] = ()
-    required: tuple[str, ...] = ()
-    references: tuple[Table, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-    appendable: bool = False
-    format: str = "parquet"
-
-
-class Warehouse:
-    """A folder of published tables and the catalog database that names them."""
+_VERSION = re.compile(r"v\d+")
+_STAGING = "staging-"
+
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "recordmill") -> None:
-        self.spark = spark
-        self.root = Folder(spark, Folder(spark, root).qualified())
-        self._database_name = database
+class Warehouse(Catalog):
+    """A folder of published tables and the catalog database that names them."""
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -81,27 +43,29 @@ class Warehouse:
         root = new_scratch_folder(spark)
         return cls(spark, root, root.rsplit("/", 1)[1])
 
-    @cached_property
-    def database(self) -> str:
-        name = f"`{self._database_name}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(self.root.path)}")
-        return name
+    def exists(self, table: Table) -> bool:
+        return self.location(table.name) is not None
+
+    def location(self, name: str) -> str | None:
+        """The folder that holds the current version of a table or export."""
+        folder = _current_version(self.root / name)
+        return folder.path if folder else None
 
-    def qualified(self, name: str) -> str:
-        return f"{self.database}.`{name}`"
+    def loads(self, table: Table) -> list[int]:
+        """The ids of the loads in an appendable table."""
+        folder = _current_version(self.root / table.name)
+        names = folder.names() if folder else []
+        return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{LOAD_ID}="))
 
     def read(self, table: Table, schema: T.StructType | None = None) -> DataFrame:
         """The table's current rows. With a `schema`, only its columns, and no rows if it was never written."""
-        folder = self._current(self.root / table.name)
-        if folder is None and schema is None:
+        folder = _current_version(self.root / table.name)
+        if folder:
+            return self._load(table, folder, schema)
+        if schema is None:
             raise FileNotFoundError(f"Table {table.name} has not been published under {self.root.path}")
-        if folder is None:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        rows = self._load(table, folder, schema)
-        return rows.select(*schema.names) if schema else rows.drop(LOAD_ID)
-
-    def exists(self, table: Table) -> bool:
-        return self._current(self.root / table.name) is not None
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+        return self.spark.range(0).select(*nulls).limit(0)
 
     def not_stored(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key`, such as a file name, the table lacks. This is how a job resumes after a stop."""
@@ -110,59 +74,51 @@ class Warehouse:
         stored = broadcast_if_small(self.read(table, rows.select(key).schema).distinct())
         return rows.join(stored, key, "left_anti").select(*rows.columns)
 
-    def loads(self, table: Table) -> list[int]:
-        """The ids of the loads in an appendable table."""
-        folder = self._current(self.root / table.name)
-        names = folder.names() if folder else []
-        return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{LOAD_ID}="))
-
     def replace(
         self, table: Table, rows: DataFrame, *, expected_rows: int | None = None, load_id: int = 0
     ) -> DataFrame:
         """Make `rows` the table's only content, and return them as stored."""
         staging, staged = self._stage(table, rows)
-        self._audit(table, staged, {}, expected_rows)
+        table.audit(staged, self.read, expected_rows)
         return self._promote(table, staging, rows.schema, load_id)
 
     def replace_together(self, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Replace several tables; none changes unless all were written and passed their audit."""
         written = dict(zip(contents, side_by_side(self.spark, lambda item: self._stage(*item), contents.items())))
-        staged = {table: rows for table, (_, rows) in written.items()}
-        side_by_side(self.spark, lambda table: self._audit(table, staged[table], staged), contents)
+
+        def rows_of(table: Table) -> DataFrame:
+            return written[table][1] if table in written else self.read(table)
+
+        side_by_side(self.spark, lambda table: table.audit(rows_of(table), rows_of), contents)
         return {table: self._promote(table, staging, rows.schema) for table, (staging, rows) in written.items()}
 
     def append(
         self, table: Table, rows: DataFrame, *, expected_rows: int | None = None, load_id: int | None = None
     ) -> None:
-        """Add all of `rows` or none. A `load_id` that is not above the stored ones is a replay and is skipped."""
-        last = max(self.loads(table), default=-1)
-        load_id = last + 1 if load_id is None else load_id
-        version = self._current(self.root / table.name)
+        """Add all of `rows` or none. Giving the newest `load_id` again is a replay, and adds nothing."""
+        newest = max(self.loads(table), default=-1)
+        load_id = newest + 1 if load_id is None else load_id
+        if load_id < newest:
+            raise ValueError(f"{table.name} is at load {newest}, beyond load {load_id}; was a stream's progress lost?")
+        version = _current_version(self.root / table.name)
         if version is None:
             self.replace(table, rows, expected_rows=expected_rows, load_id=load_id)
             return
-        if load_id > last:
+        if load_id > newest:
             staging, staged = self._stage(table, rows)
-            self._audit(table, staged, {}, expected_rows)
+            table.audit(staged, self.read, expected_rows)
             staging.move_to(version / f"{LOAD_ID}={load_id}")
         self.define_table(table, version.path, rows.schema)
 
     def replace_partition(self, table: Table, value: int, rows: DataFrame) -> None:
-        """Replace one value of the table's integer partition column; `rows` lacks that column."""
-        staging, _ = self._stage(Table(table.name, table.description, cluster_by=table.cluster_by), rows)
-        staging.move_to(self._next(self.root / table.name / f"{table.partition_by[0]}={value}"))
+        """Replace one value of the table's integer partition column, which `rows` lack. See `define_partitions`."""
+        self.export(f"{table.name}/{table.partition_by[0]}={value}", rows.write.parquet)
 
     def define_partitions(self, table: Table, schema: T.StructType) -> str:
-        """Register the current version of every partition that `replace_partition` wrote."""
+        """Register the current version of every partition that `replace_partition` wrote, as one table."""
         home = self.root / table.name
-        name = self.define_table(table, home.path, schema, discover=False)
-        versions = {entry: self._current(home / entry) for entry in home.names() if "=" in entry}
-        clauses = [
-            f"PARTITION ({entry}) LOCATION {sql_text(folder.path)}" for entry, folder in versions.items() if folder
-        ]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
-        return name
+        partitions = {entry: folder for entry in home.names() if (folder := self.location(f"{table.name}/{entry}"))}
+        return self.define_table(table, home.path, schema, partitions)
 
     def report(self, name: str, description: str, figures: Mapping[str, int | float]) -> None:
         """Log a run's figures and keep them as a table of one row."""
@@ -171,120 +127,57 @@ class Warehouse:
         self.replace(Table(name, description), row)
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
-        """Let `write` fill a new folder with files for other tools, and return the published path."""
+        """Let `write` fill a new folder, publish that without a catalog entry, and return its path."""
         staging = self._staging(name)
         write(staging.path)
-        target = self._next(self.root / name)
+        target = _next_version(self.root / name)
         staging.move_to(target)
-        log.info("Exported %s", target.path)
+        log.info("Published %s", target.path)
         return target.path
 
-    def location(self, name: str) -> str | None:
-        """The folder that holds the current version of a table or export."""
-        folder = self._current(self.root / name)
-        return folder.path if folder else None
-
     def obsolete_folders(self, name: str) -> list[str]:
         """Superseded versions and abandoned staging folders of a table or export that is not being written."""
-        home = self.root / name
-        homes = [home, *(home / entry for entry in home.names() if "=" in entry)]
-        current = [self._current(folder) for folder in homes]
-        entries = (
-            folder / entry for folder in homes for entry in folder.names() if re.fullmatch(r"v\d+|staging-\w+", entry)
-        )
-        return [entry.path for entry in entries if entry not in current]
-
-    def define_table(self, table: Table, location: str, schema: T.StructType, *, discover: bool = True) -> str:
-        """Register files as a described external table, and return its qualified name."""
-        name = self.qualified(table.name)
-        if self.spark.catalog.tableExists(name):
-            # Dropping a managed table would delete files that belong to someone else.
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise FileExistsError(f"{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {name}")
-        types = {column.name: column.dataType.simpleString() for column in schema}
-        partitions = list(table.partition_by)
-        if table.appendable:
-            types[LOAD_ID] = "bigint"
-            partitions.insert(0, LOAD_ID)
-        comments = {column: f" COMMENT {sql_text(text)}" for column, text in table.columns.items()}
-        columns = ", ".join(f"`{column}` {data_type}{comments.get(column, '')}" for column, data_type in types.items())
-        keys = {"primary_key": ",".join(table.primary_key), "references": ",".join(t.name for t in table.references)}
-        clauses = [
-            f"CREATE TABLE {name} ({columns}) USING {table.format}",
-            _key_values("OPTIONS", _FORMAT_OPTIONS[table.format]),
-            f"PARTITIONED BY ({', '.join(partitions)})" if partitions else "",
-            f"LOCATION {sql_text(location)} COMMENT {sql_text(table.description)}",
-            _key_values("TBLPROPERTIES", keys),
-        ]
-        self.spark.sql(" ".join(clauses))
-        if partitions and discover:
-            self.spark.catalog.recoverPartitions(name)
-        return name
-
-    def define_view(self, name: str, description: str, query: str) -> DataFrame:
-        """Create or replace a catalog view, and return its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {sql_text(description)} AS {query}")
-        return self.spark.table(self.qualified(name))
+        home, current, found = self.root / name, self.location(name), []
+        for entry in home.names():
+            if "=" in entry:
+                found += self.obsolete_folders(f"{name}/{entry}")
+            elif (_VERSION.fullmatch(entry) or entry.startswith(_STAGING)) and (home / entry).path != current:
+                found.append((home / entry).path)
+        return found
 
     def _staging(self, name: str) -> Folder:
-        return self.root / name / f"staging-{uuid.uuid4().hex}"
+        return self.root / name / f"{_STAGING}{uuid.uuid4().hex}"
 
     def _stage(self, table: Table, rows: DataFrame) -> tuple[Folder, DataFrame]:
         layout = [*table.partition_by, *table.cluster_by]
         arranged = in_ranges(rows, *layout).sortWithinPartitions(*layout) if table.cluster_by else rows
         staging = self._staging(table.name)
-        writer = arranged.write.format(table.format).options(**_FORMAT_OPTIONS[table.format])
-        writer.partitionBy(*table.partition_by).save(staging.path)
-        return staging, self._load(table, staging, rows.schema).select(*rows.columns)
-
-    def _audit(
-        self, table: Table, staged: DataFrame, companions: Mapping[Table, DataFrame], expected_rows: int | None = None
-    ) -> None:
-        findings = []
-        if table.primary_key:
-            key_check = check_primary_key("rows that break the primary key", staged, table.primary_key)
-            findings.append(key_check.select("constraint_name", F.col("bad_rows") + F.col("null_rows")))
-        for parent in table.references:
-            parent_rows = companions[parent] if parent in companions else self.read(parent)
-            key_check = check_foreign_key(
-                f"rows without a match in {parent.name}", staged, parent.primary_key, parent_rows
-            )
-            findings.append(key_check.select("constraint_name", "bad_rows"))
-        if table.required:
-            nulls = count_by_rule(staged, {f"rows without {name}": F.col(name).isNull() for name in table.required})
-            findings.append(nulls.drop("share"))
-        if expected_rows is not None:
-            findings.append(staged.agg(F.lit("rows gained in writing"), F.count("*") - expected_rows))
-        if findings:
-            problems = stacked(finding.toDF("problem", "num_rows") for finding in findings).where("num_rows != 0")
-            require_none(problems.coalesce(1), f"Table {table.name} was not published")
+        arranged.write.partitionBy(*table.partition_by).save(staging.path, table.format, **table.options)
+        return staging, self._load(table, staging, rows.schema)
 
     def _promote(self, table: Table, staging: Folder, schema: T.StructType, load_id: int = 0) -> DataFrame:
-        version = self._next(self.root / table.name)
         if table.appendable:
             load, staging = staging, self._staging(table.name)
             load.move_to(staging / f"{LOAD_ID}={load_id}")
+        version = _next_version(self.root / table.name)
         staging.move_to(version)
         self.define_table(table, version.path, schema)
-        log.info("Published %s at %s", table.name, version.path)
-        return self._load(table, version, schema).select(*schema.names)
+        log.info("Published %s", version.path)
+        return self._load(table, version, schema)
 
     def _load(self, table: Table, folder: Folder, schema: T.StructType | None) -> DataFrame:
-        return self.spark.read.load(folder.path, table.format, schema, **_FORMAT_OPTIONS[table.format])
+        rows = self.spark.read.load(folder.path, table.format, schema, **table.options)
+        return rows.select(*schema.names) if schema else rows.drop(LOAD_ID)
+
 
-    @staticmethod
-    def _last_version(home: Folder) -> int:
-        return max((int(name[1:]) for name in home.names() if re.fullmatch(r"v\d+", name)), default=0)
+def _version_number(home: Folder) -> int:
+    return max((int(name[1:]) for name in home.names() if _VERSION.fullmatch(name)), default=0)
 
-    def _current(self, home: Folder) -> Folder | None:
-        number = self._last_version(home)
-        return home / f"v{number:06d}" if number else None
 
-    def _next(self, home: Folder) -> Folder:
-        return home / f"v{self._last_version(home) + 1:06d}"
+def _current_version(home: Folder) -> Folder | None:
+    number = _version_number(home)
+    return home / f"v{number:06d}" if number else None
 
 
-def _key_values(clause: str, values: Mapping[str, str]) -> str:
-    pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items() if value)
-    return f"{clause} ({pairs})" if pairs else ""
+def _next_version(home: Folder) -> Folder:
+    return home / f"v{_version_number(home) + 1:06d}"

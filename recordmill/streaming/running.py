@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from recordmill.operators.ranking import first_per_key
-from recordmill.sources.warehouse import LOAD_ID, Table, Warehouse
+from recordmill.sources.tables import LOAD_ID, Table
+from recordmill.sources.warehouse import Warehouse
 
 
 def run_streams(warehouse: Warehouse, writers: dict[str, DataStreamWriter], every: str | None) -> None:

@@ -9,7 +9,8 @@ from recordmill.functions.clock import from_epoch_seconds
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import LANDED_FILES
 from recordmill.sources.landed import read_documents
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 from recordmill.streaming.running import KeyedTable, run_streams
 
 POLL_DOCUMENT = """

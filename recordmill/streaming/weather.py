@@ -9,7 +9,8 @@ from recordmill.operators.ranking import first_per_key
 from recordmill.plans.weather.hourly import OBSERVATION_KEY, hourly_reports
 from recordmill.scratch import checkpointed
 from recordmill.sources.datasets import WEATHER_REPORTS
-from recordmill.sources.warehouse import Table, Warehouse
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 from recordmill.streaming.running import run_streams, span_of
 
 FIRST_REPORTS = Table("weather_first_reports", "The first copy received of every weather report.", appendable=True)

@@ -7,7 +7,6 @@ import pytest
 
 from recordmill.errors import DataQualityError
 from recordmill.plans import audits, basketball, bonds, collisions, complaints, crowdwork, flights, inspections
-from recordmill.plans.basketball.windows import team_by_round
 from recordmill.plans.bonds import history
 from recordmill.sources import datasets
 from recordmill.sources.database import Database
@@ -45,7 +44,7 @@ def test_bond_lookups_bind_their_arguments_and_filter_in_the_scan(spark, tmp_pat
     assert "In(cusip" in events.plans()
     assert bonds.bond_recent_trades(spark, data, cusips=["A"], since=date(2020, 1, 3)).isEmpty()
     trades = datasets.BOND_TRADES.read(spark, data)
-    assert tuples(history.history_by_bond(trades, ["A", odd])) == [
+    assert tuples(bonds.bond_daily_history(spark, data, side_by_side=["A", odd])) == [
         (date(2020, 1, 2), 2, None),
         (date(2020, 1, 3), None, 5),
     ]
@@ -126,8 +125,8 @@ def test_finals_summary_and_a_teams_table_by_stage(spark, small, warehouse, tabl
     shares, summary = [row.led_pct for row in series], table("finals_lead_summary").first()
     assert summary.median_led_pct == pytest.approx(statistics.median(shares), abs=0.005)
     assert (summary.lowest.led_pct, summary.highest.led_pct) == (min(shares), max(shares))
-    sweep = basketball.rolling_window_round_sweep(spark, small, window_minutes=[2, 5])
-    wide = team_by_round(sweep, series[0].matchup.split()[0]).where(f"season = '{series[0].season}'").collect()
+    sweep = basketball.rolling_window_round_sweep(spark, small, window_minutes=[2, 5], team=series[0].matchup[:3])
+    wide = sweep.where(f"season = '{series[0].season}'").collect()
     assert [row.window_min for row in wide] == [2, 5] and all(0 < row["Finals"] < 100 for row in wide)
 
 

@@ -65,6 +65,8 @@ def test_appends_are_all_or_nothing_and_replays_are_skipped(spark, warehouse):
         warehouse.append(replace(VISITS, cluster_by=()), unlucky)
     for _ in range(2):
         warehouse.append(VISITS, visits(spark, 4, 6), load_id=5)
+    with pytest.raises(ValueError, match="progress lost"):
+        warehouse.append(VISITS, visits(spark, 6, 8), load_id=1)
     assert warehouse.loads(VISITS) == [0, 5]
     assert tuples(spark.table(warehouse.qualified("visits")), "year", "id") == tuples(visits(spark, 0, 6))
     assert_same_rows(warehouse.not_stored(VISITS, visits(spark, 0, 8), "id"), visits(spark, 6, 8))
