@@ -109,9 +109,9 @@ def to_type(text: ColumnOrName, data_type: str, *layouts: str) -> Column:
     raise ValueError(f"No reader for type {data_type!r}")
 
 
-def readers(types: Mapping[str, str]) -> dict[str, Column]:
+def readers(types: Mapping[str, str], *layouts: str) -> dict[str, Column]:
     """The reader of every column of a {name: type} schema that is not text."""
-    return {name: to_type(name, data_type) for name, data_type in types.items() if data_type != "string"}
+    return {name: to_type(name, data_type, *layouts) for name, data_type in types.items() if data_type != "string"}
 
 
 def _in_iso_order(text: Column, layouts: tuple[str, ...]) -> Column:

@@ -5,16 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
-from recordmill.operators.frames import computed_once, spread
+from recordmill.operators.frames import computed_once, spread, stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.scratch import checkpointed_with
 
 _CELL = ["_cell_x", "_cell_y"]
+_SIZE = "greatest(envelope.max_x - envelope.min_x, envelope.max_y - envelope.min_y)"
+_SIZE_RATIO = 64
 _FEWEST_CELLS_ACROSS = 8
 
 
@@ -22,13 +25,15 @@ _FEWEST_CELLS_ACROSS = 8
 class Layer:
     """Readable shapes prepared for joins: their attributes beside `edges`, `anchors` and `envelope`.
 
-    `extent` is the root mean square of the shapes' sizes. On a grid of that pitch a layer covers
-    at most nine cells per shape on average, even if some shapes are enormous.
+    A shape's size is the longer side of its envelope, and `extent` the root mean square of the sizes.
+    On a grid of that pitch a layer covers at most nine cells per shape on average.
     """
 
     rows: DataFrame
     attributes: tuple[str, ...]
     extent: float
+    median_size: float
+    max_size: float
     mean_edges: float
 
     @classmethod
@@ -41,9 +46,28 @@ class Layer:
             geometry.anchors("geometry").alias("anchors"),
             geometry.envelope("geometry").alias("envelope"),
         )
-        size = F.expr("greatest(envelope.max_x - envelope.min_x, envelope.max_y - envelope.min_y)")
-        rows, measured = checkpointed_with(prepared, extent=F.sqrt(F.avg(size * size)), edges=F.avg(F.size("edges")))
-        return cls(rows, attributes, measured["extent"] or 1.0, measured["edges"] or 0.0)
+        return cls._measure(prepared, attributes)
+
+    @classmethod
+    def _measure(cls, prepared: DataFrame, attributes: tuple[str, ...]) -> Layer:
+        size = F.expr(f"nullif({_SIZE}, 0)")
+        rows, measured = checkpointed_with(
+            prepared,
+            extent=F.sqrt(F.avg(size * size)),
+            median_size=F.approx_percentile(size, 0.5, 100),
+            max_size=F.max(size),
+            mean_edges=F.avg(F.size("edges")),
+        )
+        return cls(rows, attributes, **{name: value or 1.0 for name, value in measured.items()})
+
+    def by_size(self) -> list[Layer]:
+        """The layer in parts that each suit one grid, so that a few huge shapes do not coarsen it for all."""
+        limit = self.median_size * _SIZE_RATIO
+        if self.max_size <= limit:
+            return [self]
+        is_huge = F.expr(_SIZE) > limit
+        usual, huge = (self._measure(self.rows.where(wanted), self.attributes) for wanted in (~is_huge, is_huge))
+        return [usual, *huge.by_size()]
 
     def envelopes(self) -> Layer:
         """The layer without its outlines, for joins that do not need them."""
@@ -62,14 +86,16 @@ def locate_points(points: DataFrame, x: str, y: str, layer: Layer, name: str, *,
     fits the broadcast limit, are not shuffled. A point in a cell that no border passes through
     needs no geometry at all; the others test the few edges that their ray can meet.
     """
-    pitch = layer.index_pitch
-    candidates = F.sort_array(F.collect_list(F.struct("shape", "border"))).alias("_candidates")
-    index = broadcast_if_small(_cell_index(layer, pitch).groupBy(*_CELL).agg(candidates))
-    in_cells = points.withColumns({"_cell_x": F.floor(F.col(x) / pitch), "_cell_y": F.floor(F.col(y) / pitch)})
     contains = geometry.contains_sql("entry.border", x, y, borders=borders)
-    matches = F.expr(f"coalesce(filter(_candidates, entry -> entry.border IS NULL OR {contains}).shape, array())")
-    located = computed_once(in_cells.join(index, _CELL, "left"), **{name: matches})
-    return located.drop(*_CELL, "_candidates")
+    joined, matches = points, []
+    for number, part in enumerate(layer.by_size()):
+        pitch, entries = part.index_pitch, f"_entries_{number}"
+        index = _cell_index(part, pitch).groupBy(*_CELL).agg(F.collect_list(F.struct("shape", "border")).alias(entries))
+        in_cells = joined.withColumns({"_cell_x": F.floor(F.col(x) / pitch), "_cell_y": F.floor(F.col(y) / pitch)})
+        joined = in_cells.join(broadcast_if_small(index), _CELL, "left")
+        matches.append(f"coalesce(filter({entries}, entry -> entry.border IS NULL OR {contains}).shape, array())")
+    located = computed_once(joined, **{name: F.expr(f"sort_array(concat({', '.join(matches)}))")})
+    return located.select(*points.columns, name)
 
 
 def intersecting_pairs(small: Layer, identity: Sequence[str], large: Layer) -> DataFrame:
@@ -77,13 +103,17 @@ def intersecting_pairs(small: Layer, identity: Sequence[str], large: Layer) -> D
 
     Like a point, a small shape is tested only against the edges in the index of the cells it reaches.
     """
-    pitch = max(large.index_pitch, small.extent)
-    entries = _in_cells(small, pitch, "a").join(broadcast_if_small(_cell_index(large, pitch)), _CELL)
-    in_cell = " AND ".join(f"floor(anchor.{axis} / {pitch!r}D) = _cell_{axis}" for axis in "xy")
-    anchors = f"filter(a.anchors, anchor -> {in_cell})"
-    near_border = geometry.intersects_sql("a", anchors, "border")
-    touching = entries.where(f"if(border IS NULL, size({anchors}) > 0, {near_border})")
-    return touching.select(*(f"a.{name}" for name in identity), "shape.*").distinct()
+
+    def touching(probes: Layer, indexed: Layer) -> DataFrame:
+        pitch = max(indexed.index_pitch, probes.extent)
+        entries = _in_cells(probes, pitch, "a").join(broadcast_if_small(_cell_index(indexed, pitch)), _CELL)
+        in_cell = " AND ".join(f"floor(anchor.{axis} / {pitch!r}D) = _cell_{axis}" for axis in "xy")
+        anchors = f"filter(a.anchors, anchor -> {in_cell})"
+        near_border = geometry.intersects_sql("a", anchors, "border")
+        hits = entries.where(f"if(border IS NULL, size({anchors}) > 0, {near_border})")
+        return hits.select(*(f"a.{name}" for name in identity), "shape.*")
+
+    return stacked(touching(*parts) for parts in product(small.by_size(), large.by_size())).distinct()
 
 
 def nearby_pairs(many: Layer, few: Layer, same: Sequence[str] = ()) -> DataFrame:

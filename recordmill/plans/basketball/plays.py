@@ -28,7 +28,7 @@ ROUND_NAMES = {"001": "R1", "002": "ConfSemis", "003": "ConfFinals", "004": "Fin
 
 EVENTS = Table("game_scoring_events", "Every play that scored, on one game clock.", format="csv")
 
-_CLOCK = whole_text(r"PT([0-9]{1,9})M([0-9]{1,9}(?:\.[0-9]+)?)S")
+_CLOCK = whole_text(r"PT[0-9]{1,9}M[0-9]{1,9}(?:\.[0-9]+)?S")
 _MATCHUP = r"\A([A-Z]+) (vs\.|@) (?!\1\z)([A-Z]+)\z"
 _LISTING = ["league_id", "season", "game_date", "matchup", "wl"]
 _ACTIONS_PER_BLOCK = 4096
@@ -43,9 +43,10 @@ def elapsed_ticks() -> Column:
     period = F.col("period_no").cast("bigint")
     regular = F.least(period, F.lit(REGULAR_PERIODS))
     period_end = regular * PERIOD_SECONDS + (period - regular) * OVERTIME_SECONDS
-    minutes = F.regexp_extract("clock", _CLOCK, 1).try_cast("bigint")
-    ticks_left = F.rint(F.regexp_extract("clock", _CLOCK, 2).try_cast("double") * TICKS_PER_SECOND).cast("bigint")
-    return F.when(period >= 1, (period_end - minutes * 60) * TICKS_PER_SECOND - ticks_left)
+    minutes, seconds = (F.substring_index(F.substring_index("clock", end, 1), start, -1) for start, end in ("TM", "MS"))
+    whole_seconds = period_end - minutes.try_cast("bigint") * 60
+    ticks_left = F.rint(seconds.try_cast("double") * TICKS_PER_SECOND).cast("bigint")
+    return F.when((period >= 1) & F.col("clock").rlike(_CLOCK), whole_seconds * TICKS_PER_SECOND - ticks_left)
 
 
 def read_plays(raw: DataFrame) -> DataFrame:

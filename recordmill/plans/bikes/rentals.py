@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.clock import floor_hour
-from recordmill.operators.frames import computed_once
 from recordmill.plans.bikes.ridership import CITY_STATION, hourly_weather
 from recordmill.plans.bikes.trips import unified_trips
 from recordmill.scratch import checkpointed
@@ -45,11 +44,10 @@ def bike_rentals_publish(
     kind = F.coalesce("user_type", "member_casual")
     by_kind = (F.count_if(kind.isin(*labels)).alias(name) for name, labels in RIDER_KINDS.items())
     hours = checkpointed(
-        computed_once(trips, local_hour=floor_hour("start_time"))
-        .dropna(subset="local_hour")
-        .groupBy("local_hour")
+        trips.dropna(subset="start_time")
+        .groupBy(floor_hour("start_time").alias("local_hour"))
         .agg(*by_kind, F.count("*").alias("num_trips"))
-        .join(hourly_weather(WEATHER_REPORTS.read(spark, data_dir), station), "local_hour", "left")
+        .join(hourly_weather(WEATHER_REPORTS.read(spark, data_dir), station, list(_WEATHER)), "local_hour", "left")
         .withColumn("rental_date", F.col("local_hour").cast("date"))
         .withColumn("weekday", F.weekday("rental_date"))
         .select("local_hour", *HOURLY_RENTALS.columns)

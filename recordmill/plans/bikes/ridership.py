@@ -19,24 +19,24 @@ from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
 CITY_STATION = "ZZW00000001"
+RIDING_WEATHER = ("temp_c", "precip_mm", "wind_speed_ms")
 
 MODEL_ERRORS = Table("ridership_model_errors", "Mean squared errors of the model and its baseline on held-out hours.")
 
 
 def hourly_trips(raw_trips: DataFrame) -> DataFrame:
     """The trips that started in each wall-clock hour."""
-    starts = unified_trips(raw_trips, ["start_time"])
-    hours = starts.groupBy(floor_hour("start_time").alias("local_hour")).agg(F.count("start_time").alias("num_trips"))
-    return hours.where("num_trips > 0")
+    starts = unified_trips(raw_trips, ["start_time"]).dropna(subset="start_time")
+    return starts.groupBy(floor_hour("start_time").alias("local_hour")).agg(F.count("*").alias("num_trips"))
 
 
-def station_weather(reports: DataFrame, station: str) -> DataFrame:
-    return localized(observations(reports.where(F.col("station") == station)))
+def station_weather(reports: DataFrame, station: str, measures: Sequence[str]) -> DataFrame:
+    return localized(observations(reports.where(F.col("station") == station), measures))
 
 
-def hourly_weather(reports: DataFrame, station: str) -> DataFrame:
+def hourly_weather(reports: DataFrame, station: str, measures: Sequence[str] = RIDING_WEATHER) -> DataFrame:
     """A station's last observation of each wall-clock hour. One row per hour keeps joins from doubling trips."""
-    timed = station_weather(reports, station).withColumn("local_hour", floor_hour("obs_time_local"))
+    timed = station_weather(reports, station, measures).withColumn("local_hour", floor_hour("obs_time_local"))
     return first_per_key(timed, ["local_hour"], [F.desc("obs_time_lst"), F.desc("report_type")])
 
 
@@ -44,7 +44,7 @@ def hourly_ridership_weather(spark: SparkSession, data_dir: str, *, station: str
     """Every hour with trips, beside that hour's weather if the station reported any."""
     weather = hourly_weather(WEATHER_REPORTS.read(spark, data_dir), station)
     joined = hourly_trips(BIKE_TRIPS.read(spark, data_dir)).join(weather, "local_hour", "left")
-    return joined.select("local_hour", "num_trips", "obs_time_lst", "temp_c", "precip_mm", "wind_speed_ms")
+    return joined.select("local_hour", "num_trips", "obs_time_lst", *RIDING_WEATHER)
 
 
 def bike_trips_with_weather(spark: SparkSession, data_dir: str, *, station: str = CITY_STATION) -> DataFrame:
@@ -53,7 +53,7 @@ def bike_trips_with_weather(spark: SparkSession, data_dir: str, *, station: str
     readings = ["temp_c", "precip_mm", "is_raining"]
     trips = unified_trips(BIKE_TRIPS.read(spark, data_dir), columns).select(*columns)
     timed = computed_once(trips, instant=local_to_utc("start_time", F.lit(CITY_ZONE))).dropna(subset="instant")
-    reports = station_weather(WEATHER_REPORTS.read(spark, data_dir), station)
+    reports = station_weather(WEATHER_REPORTS.read(spark, data_dir), station, ["temp_c", "precip_mm"])
     newest = first_per_key(reports, ["obs_time_utc"], [F.desc("report_type")]).select("obs_time_utc", *readings)
     matched = asof_join(timed, newest.withColumn("instant", F.col("obs_time_utc")), [], "instant")
     return matched.select(*columns, seconds_between("obs_time_utc", "instant").alias("report_age_seconds"), *readings)

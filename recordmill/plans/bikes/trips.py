@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.cleaning import without_decimal_suffix, without_tokens
-from recordmill.functions.parsing import to_type
+from recordmill.functions.parsing import readers, to_integer
 from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import LabelledRange, label_by_range
 from recordmill.operators.quality import counting
@@ -70,24 +70,24 @@ def _unified_text(raw: DataFrame, names: Sequence[str]) -> DataFrame:
     return present.withColumns({name: without_decimal_suffix(name) for name in names})
 
 
-def _typed(name: str) -> Column:
-    return to_type(name, TRIP_COLUMNS[name][0], *TIME_LAYOUTS)
+def _conversions(names: Iterable[str]) -> dict[str, Column]:
+    return readers({name: TRIP_COLUMNS[name][0] for name in names}, *TIME_LAYOUTS)
 
 
 def unified_trips(raw: DataFrame, names: Sequence[str] = tuple(TRIP_COLUMNS)) -> DataFrame:
     """Every trip with the named unified columns. Unreadable values become null and never drop the trip."""
-    return _unified_text(raw, names).withColumns({name: _typed(name) for name in names})
+    return computed_once(_unified_text(raw, names), **_conversions(names))
 
 
 def bike_trips_unify(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish trips of both layouts as one typed table, reporting unknown columns and values that did not convert."""
     warehouse = warehouse or Warehouse.scratch(spark)
     delivery = BIKE_TRIPS.receive(spark, data_dir)
-    converted = [name for name, (data_type, *_) in TRIP_COLUMNS.items() if data_type != "string"]
+    converted = _conversions(TRIP_COLUMNS)
     text = _unified_text(delivery.rows, list(TRIP_COLUMNS))
     flagged = text.withColumns({f"had_{name}": F.col(name).isNotNull() for name in converted})
     typed, failures = counting(
-        computed_once(flagged, **{name: _typed(name) for name in converted}),
+        computed_once(flagged, **converted),
         {name: F.col(f"had_{name}") & F.col(name).isNull() for name in converted},
     )
     published = warehouse.replace_together({TRIPS: typed.select(*text.columns), EXTRA_COLUMNS: delivery.extra_columns})
@@ -106,7 +106,7 @@ def bike_model_usage(
         F.sum(F.col("trip_duration").cast("double")).alias("seconds"),
     )
     by_series = F.when(F.col("bike_id").startswith("J9"), "gen2_3speed")
-    model = F.coalesce(by_series, label_by_range(to_type("bike_id", "bigint"), ranges), F.lit("unknown"))
+    model = F.coalesce(by_series, label_by_range(to_integer("bike_id"), ranges), F.lit("unknown"))
     return bikes.groupBy(model.alias("model")).agg(
         F.sum("trips").alias("num_trips"),
         F.count("*").alias("num_bikes"),

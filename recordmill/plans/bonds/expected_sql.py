@@ -165,7 +165,7 @@ _BUSIEST = "(SELECT cusip FROM bond_trades WHERE cusip NOTNULL GROUP BY cusip OR
 
 BOND_SECURITY_DETAILS = f"""
     SELECT DISTINCT cusip, security_description, coupon, dated_date, maturity_date
-    FROM ({BOND_TRADES_LOAD_TYPED}) WHERE cusip IN {_BUSIEST}
+    FROM ({BOND_TRADES_LOAD_TYPED}) WHERE cusip IS NOT NULL
 """
 
 BOND_RECENT_TRADES = f"""

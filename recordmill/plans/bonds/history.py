@@ -58,21 +58,16 @@ def bond_yield_curve(spark: SparkSession, data_dir: str, *, max_years: int = 30)
     )
 
 
-def security_details(trades: DataFrame, cusips: Sequence[str]) -> DataFrame:
-    """Every distinct way in which the listed bonds have been described."""
+def security_details(trades: DataFrame, cusips: Sequence[str] | None = None) -> DataFrame:
+    """Every distinct way in which the listed bonds, or all bonds, have been described."""
     dates = (read_date(name).alias(name) for name in ("dated_date", "maturity_date"))
-    listed = trades.where(F.col("cusip").isin(*cusips))
+    listed = trades.where(F.col("cusip").isNotNull() if cusips is None else F.col("cusip").isin(*cusips))
     return listed.select("cusip", "security_description", "coupon", *dates).distinct()
 
 
-def _listed_or_busiest(trades: DataFrame, cusips: Sequence[str] | None) -> Sequence[str]:
-    return most_traded(trades.groupBy("cusip").count(), 10) if cusips is None else cusips
-
-
 def bond_security_details(spark: SparkSession, data_dir: str, *, cusips: Sequence[str] | None = None) -> DataFrame:
-    """Look up the descriptions and terms of some bonds; by default, of the ten with most lines."""
-    trades = BOND_TRADES.read(spark, data_dir)
-    return security_details(trades, _listed_or_busiest(trades, cusips))
+    """The distinct descriptions and terms of every bond, or of the listed ones."""
+    return security_details(BOND_TRADES.read(spark, data_dir), cusips)
 
 
 def security_title(trades: DataFrame, cusip: str) -> str | None:
@@ -105,4 +100,5 @@ def bond_recent_trades(
 ) -> DataFrame:
     """Look up the newest trades of some bonds; by default, of the ten with most lines."""
     trades = BOND_TRADES.read(spark, data_dir)
-    return recent_trades(trades, _listed_or_busiest(trades, cusips), since, per_bond)
+    cusips = most_traded(trades.groupBy("cusip").count(), 10) if cusips is None else cusips
+    return recent_trades(trades, cusips, since, per_bond)

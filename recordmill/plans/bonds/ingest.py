@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordmill.errors import DataQualityError, TableNotEmptyError
 from recordmill.functions.expressions import total
+from recordmill.functions.parsing import to_integer
 from recordmill.operators.frames import stacked
 from recordmill.operators.ranking import first_per_key
 from recordmill.plans.bonds.trades import date_sql, read_date, time_sql
@@ -41,8 +42,8 @@ TYPED_TRADES = "bond_trades_typed"
 
 def trade_year() -> Column:
     """The plausible year that starts `trade_date`, whatever follows it."""
-    # Four characters with a sign, a point or a space cannot make a number this high.
-    year = F.left(F.trim("trade_date"), F.lit(4)).try_cast("int")
+    # Four characters with a sign or a space cannot make a number this high.
+    year = to_integer(F.left(F.trim("trade_date"), F.lit(4)), "int")
     return F.when(year.between(FIRST_YEAR, LAST_YEAR), year)
 
 

@@ -30,12 +30,9 @@ def slot_columns(slot: int) -> tuple[Column, Column]:
 def with_counts(reports: DataFrame) -> DataFrame:
     """Add the eight casualty counts (0 if unreadable), `num_vehicles` (filled slots) and the `last_slot` filled."""
     filled = {slot: F.coalesce(*slot_columns(slot)).isNotNull().cast("int") for slot in SLOTS}
-    return computed_once(
-        reports,
-        **{name: F.coalesce(to_integer(raw, "int"), F.lit(0)) for name, raw in COUNT_COLUMNS.items()},
-        num_vehicles=sum(filled.values()),
-        last_slot=F.greatest(*(flag * slot for slot, flag in filled.items())),
-    )
+    last_slot = F.greatest(*(flag * slot for slot, flag in filled.items()))
+    counts = {name: F.coalesce(to_integer(raw, "int"), F.lit(0)) for name, raw in COUNT_COLUMNS.items()}
+    return computed_once(reports, **counts).withColumns({"num_vehicles": sum(filled.values()), "last_slot": last_slot})
 
 
 def sum_is_wrong(outcome: str) -> Column:

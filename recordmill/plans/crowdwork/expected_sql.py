@@ -76,9 +76,15 @@ TASK_RAW_FIELDS = f"""
     FROM (SELECT *, if(json_valid(raw_json), raw_json, NULL) AS doc FROM task_batches)
 """
 
-TASK_BATCH_TIMELINE = f"""
-    SELECT group_id, observation_time, hits_available, hits_diff
-    FROM {CHANGES} JOIN ({TASK_BUSIEST_BATCHES}) USING (group_id)
+TASK_BATCH_TIMELINE = """
+    SELECT *, hits_available - lag(hits_available, 1, 0) OVER in_batch AS hits_diff,
+        rewards_available - lag(rewards_available, 1, 0 IGNORE NULLS) OVER in_batch AS reward_diff
+    FROM (
+        SELECT group_id, observation_time, max(hits_available) AS hits_available,
+            max(rewards_available) AS rewards_available
+        FROM task_observations WHERE hits_available IS NOT NULL GROUP BY ALL
+    )
+    WINDOW in_batch AS (PARTITION BY group_id ORDER BY observation_time)
 """
 
 TASK_MARKET_ARRIVALS = f"""

@@ -44,11 +44,16 @@ def distinct_observations(crawled: DataFrame) -> DataFrame:
     return counted.groupBy(*OBSERVATION_KEY).agg(F.max("hits_available").alias("hits_available"))
 
 
+def _with_previous(observations: DataFrame, values: dict[str, Column]) -> DataFrame:
+    # A batch has one observation per crawl, so a day of them is small however long the batch lives.
+    day = F.col("observation_time").cast("date")
+    return with_preceding(observations, ["group_id"], ["observation_time"], latest=values, block=day)
+
+
 def with_changes(observations: DataFrame) -> DataFrame:
     """Add the batch's previous time and count, `hits_diff` and `seconds_since_previous`. A batch starts from 0."""
     time, hits = F.col("observation_time"), F.col("hits_available")
-    previous = {"previous_time": time, "previous_hits": hits}
-    stepped = with_preceding(observations, ["group_id"], ["observation_time"], latest=previous, block=time.cast("date"))
+    stepped = _with_previous(observations, {"previous_time": time, "previous_hits": hits})
     return stepped.withColumns(
         {
             "hits_diff": hits - F.coalesce("previous_hits", F.lit(0)),
@@ -152,11 +157,14 @@ def task_top_requesters(spark: SparkSession, data_dir: str, *, top: int = 15) ->
 
 
 def task_batch_timeline(spark: SparkSession, data_dir: str, *, group_ids: Sequence[str] | None = None) -> DataFrame:
-    """The open tasks of some batches at every crawl, with their changes; by default, of the busiest batches."""
-    if group_ids is None:
-        group_ids = [batch.group_id for batch in task_busiest_batches(spark, data_dir).collect()]
-    crawled = TASK_OBSERVATIONS.read(spark, data_dir).where(F.col("group_id").isin(*group_ids))
-    return with_changes(distinct_observations(crawled)).select(*OBSERVATION_KEY, "hits_available", "hits_diff")
+    """The open tasks and rewards of every batch, or of the listed ones, at each crawl, with their changes."""
+    crawled = TASK_OBSERVATIONS.read(spark, data_dir).where(F.col("hits_available").isNotNull())
+    if group_ids is not None:
+        crawled = crawled.where(F.col("group_id").isin(*group_ids))
+    levels = {"hits_diff": "hits_available", "reward_diff": "rewards_available"}
+    observed = crawled.groupBy(*OBSERVATION_KEY).agg(*(F.max(level).alias(level) for level in levels.values()))
+    stepped = _with_previous(observed, {diff: F.col(level) for diff, level in levels.items()})
+    return stepped.withColumns({diff: F.col(level) - F.coalesce(diff, F.lit(0)) for diff, level in levels.items()})
 
 
 def task_market_arrivals(

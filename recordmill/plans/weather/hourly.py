@@ -56,19 +56,21 @@ WEATHER_CODES = {
 }
 
 # What the view adds, in SQL. Stations keep standard time (UTC-5) all year, while people follow the wall clock.
-LOCAL_COLUMNS = {
+_WALL_CLOCK = {
     "obs_time_utc": "obs_time_lst + INTERVAL 5 HOURS",
     "obs_time_local": f"convert_timezone('UTC', '{CITY_ZONE}', obs_time_utc)",
     "date_local": "CAST(obs_time_local AS date)",
     "hour_local": "hour(obs_time_local)",
+}
+_IMPERIAL = {
     **{f"{name}_f": f"round({name}_c * 9 / 5 + 32, 1)" for name in ("temp", "dewpoint", "wetbulb")},
     "prcp_inches": "round(precip_mm / 25.4, 3)",
     "wind_mph": "round(wind_speed_ms * 2.23694, 1)",
     "wind_gust_mph": "round(wind_gust_ms * 2.23694, 1)",
     "visibility_miles": "round(visibility_km / 1.609344, 1)",
-    **{flag: f"int((present_weather RLIKE '{'|'.join(codes)}') IS TRUE)" for flag, codes in WEATHER_CODES.items()},
 }
-_LOCAL_SELECT = ["*", *(f"{sql} AS {name}" for name, sql in LOCAL_COLUMNS.items())]
+_FLAGS = {flag: f"int((present_weather RLIKE '{'|'.join(codes)}') IS TRUE)" for flag, codes in WEATHER_CODES.items()}
+LOCAL_COLUMNS = _WALL_CLOCK | _IMPERIAL | _FLAGS
 
 HELD_REPORTS = Table(
     "weather_reports_held",
@@ -101,13 +103,13 @@ def hourly_reports(raw: DataFrame) -> DataFrame:
     return computed_once(wanted, obs_time_lst=_observed_at()).dropna(subset="obs_time_lst")
 
 
-def observations(raw: DataFrame) -> DataFrame:
-    """Typed observations. Of a report that was sent again, the first transmission stands."""
+def observations(raw: DataFrame, measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
+    """Typed observations with the named measures. Of a report that was sent again, the first transmission stands."""
     first = first_per_key(hourly_reports(raw), OBSERVATION_KEY, ["source_file", "line_no"])
-    measures = {name: marked_measurement(column, TRACE_VALUES.get(name)) for name, column in MEASURES.items()}
-    return computed_once(first, **measures).select(
+    readings = {name: marked_measurement(MEASURES[name], TRACE_VALUES.get(name)) for name in measures}
+    return computed_once(first, **readings).select(
         *OBSERVATION_KEY,
-        *MEASURES,
+        *measures,
         trimmed_or_null("sky_conditions").alias("sky_conditions"),
         trimmed_or_null("present_weather_type").alias("present_weather"),
         "source_file",
@@ -115,8 +117,12 @@ def observations(raw: DataFrame) -> DataFrame:
 
 
 def localized(typed: DataFrame) -> DataFrame:
-    """Observations with wall-clock time, imperial units and weather flags beside their metric columns."""
-    return typed.selectExpr(*_LOCAL_SELECT)
+    """Observations with the view's wall-clock columns and weather flags."""
+    return typed.selectExpr("*", *_named(_WALL_CLOCK | _FLAGS))
+
+
+def _named(expressions: dict[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in expressions.items()]
 
 
 def hold_reports(warehouse: Warehouse, delivered: DataFrame, years: Sequence[int] | None = None) -> None:
@@ -148,7 +154,7 @@ def extract_years(warehouse: Warehouse, years: Sequence[int] | None = None) -> d
 
 def publish_local_weather(warehouse: Warehouse, typed_table: str) -> DataFrame:
     """Replace the wall-clock view over the typed table and its snapshot, and return the snapshot."""
-    query = f"SELECT {', '.join(_LOCAL_SELECT)} FROM {typed_table}"
+    query = f"SELECT *, {', '.join(_named(LOCAL_COLUMNS))} FROM {typed_table}"
     view = warehouse.define_view(LOCAL_VIEW, "Hourly weather with wall-clock time, imperial units and flags.", query)
     return warehouse.replace(SNAPSHOT, view)
 

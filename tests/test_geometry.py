@@ -14,9 +14,9 @@ from recordmill.functions import geometry
 from recordmill.operators.joins import BROADCAST_LIMIT_SETTING
 from recordmill.operators.spatial import locate_points
 from recordmill.plans import maps
-from recordmill.plans.maps import buildings, land, shapes
+from recordmill.plans.maps import buildings, expected_sql, land, shapes
 from recordmill.sources.datasets import LANDED_FILES, MAP_SHAPES
-from tests.support import add_rows, as_table, evaluate, landed, sample_rows, settings, tuples
+from tests.support import add_rows, as_table, assert_same_rows, evaluate, landed, run_sql, sample_rows, settings, tuples
 
 
 def ring(*points):
@@ -104,6 +104,16 @@ def test_points_on_borders_in_holes_and_on_islands(spark, broadcast_limit):
         assert {(x, y): [shape.shape_id for shape in found] for x, y, found in located.collect()} == expected
 
 
+def test_a_few_huge_shapes_get_a_grid_of_their_own(spark):
+    boxes = [box(0, 0, 1, 1), box(-1e6, -1e6, 1e6, 1e6), box(1, 0, 2, 1), box(0, 0, 900, 900), box(2, 0, 3, 1)]
+    rows = spark.createDataFrame(as_table(MAP_SHAPES, map_rows(*(("zip", polygon(outline)) for outline in boxes))))
+    layer = shapes.map_layer(rows, ["zip"], ["shape_id"])
+    assert [part.extent for part in layer.by_size()] == [1, 900, 2e6]
+    points = spark.createDataFrame([(-5.0, 0.5), (0.5, 0.5), (2.5, 0.5)], "x double, y double")
+    located = locate_points(points, "x", "y", layer, "found", borders=False).select("x", "found.shape_id")
+    assert tuples(located) == [(-5, [2]), (0.5, [1, 2, 4]), (2.5, [2, 4, 5])]
+
+
 def test_water_links_by_corners_crossings_and_containment_but_not_holes(spark, tmp_path):
     rows = map_rows(
         ("water", polygon(box(0, 0, 10, 10), box(2, 2, 8, 8))),
@@ -229,6 +239,26 @@ def test_boroughs_are_the_union_of_their_neighborhoods(spark, tmp_path):
         assert np.array_equal(covers(outlines[borough.boro_name].wkt, x, y), inside)
 
 
+def test_shapes_of_all_sizes_intersect_as_brute_force_says(spark, tmp_path):
+    chance = random.Random(7)
+
+    def random_shape():
+        x, y, size = chance.randrange(40), chance.randrange(40), chance.choice([1, 1, 1, 1, 2, 4, 12, 200])
+        if chance.random() < 0.5:
+            return polygon(ring((x, y), (x - size, y), (x, y + size)))
+        return polygon(
+            box(x - 2 * size, y - 2 * size, x + 2 * size, y + 2 * size), box(x - size, y, x + size, y + size)
+        )
+
+    outlines = [[points.tolist() for points in rings_of(random_shape())] for _ in range(150)]
+    features = [{"geometry": {"type": "Polygon", "coordinates": outline}} for outline in outlines]
+    add_rows(tmp_path, LANDED_FILES, landed({"buildings/a.geojson": json.dumps({"features": features})}))
+    areas = [(layer, random_shape(), str(at % 12)) for at in range(120) for layer in ("neighborhood", "water")]
+    data = add_rows(tmp_path, MAP_SHAPES, map_rows(*areas))
+    for job in (maps.buildings_by_neighborhood, maps.water_connected_bodies):
+        assert_same_rows(job(spark, data), run_sql(getattr(expected_sql, job.__name__.upper()), data))
+
+
 def test_buildings_count_by_outline_and_by_envelope(spark, tmp_path, warehouse):
     footprints = {
         "crossing": (-1, 1, 12, 2),

@@ -5,8 +5,11 @@ from datetime import timedelta
 import pytest
 
 from recordmill.jobs import JOBS
+from recordmill.operators.joins import BROADCAST_LIMIT_SETTING
+from recordmill.operators.spatial import locate_points
+from recordmill.plans.maps.shapes import map_layer
 from recordmill.sources import datasets
-from tests.support import add_rows, assert_same_rows, run_sql, sample_rows, settings
+from tests.support import add_rows, assert_same_rows, run_sql, sample_rows, sample_tables, settings
 from tests.test_expected_sql import EXPECTED_SQL
 
 # Per data set: how a row is moved under the hot key, and jobs that order or de-duplicate by that key.
@@ -54,3 +57,20 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, tmp_path, events, dataset,
     assert 0 < events.largest_task_input() < len(rows) / 4
     if name in EXPECTED_SQL:
         assert_same_rows(result, run_sql(EXPECTED_SQL[name], data))
+
+
+def test_a_busy_corner_is_split_when_the_map_is_too_large_to_broadcast(spark):
+    layer = map_layer(datasets.MAP_SHAPES.read(spark, sample_tables("sf0.001")), ["zip"], ["shape_id"])
+    half_on_one_spot = ["id", "if(id % 2 = 0, -74D, -74 + id / 2e5) AS x", "40.7D AS y"]
+    points = spark.range(60_000, numPartitions=8).selectExpr(*half_on_one_spot)
+    small_cluster = {
+        BROADCAST_LIMIT_SETTING: 0,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with settings(spark, small_cluster):
+        shuffled = locate_points(points, "x", "y", layer, "found", borders=False)
+        rows = sorted(shuffled.collect())
+    assert "SortMergeJoin(skew=true)" in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert rows == sorted(locate_points(points, "x", "y", layer, "found", borders=False).collect())
