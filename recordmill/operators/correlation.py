@@ -58,6 +58,7 @@ def correlation_matrix(series: DataFrame, num_series: int, min_common: int) -> D
 
 
 def _correlate_tile(rows: pd.DataFrame, min_common: int) -> pd.DataFrame:
+    """Each series against the later ones: all of them in a tile on the diagonal, else those of the other group."""
     wide = rows.pivot(index=["key", "tile"], columns="period", values="value").dropna(thresh=min_common).sort_index()
     keys, tiles = (wide.index.get_level_values(level).to_numpy() for level in ("key", "tile"))
     values, on_diagonal = wide.to_numpy(), rows["low"].iat[0] == rows["high"].iat[0]
@@ -79,6 +80,5 @@ def _standardized(values: np.ndarray) -> np.ndarray:
     """Rows centered and scaled to length 1, with 0 in their gaps; a constant row becomes NaN."""
     centered = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
     high, low = np.nanmax(values, axis=1, keepdims=True), np.nanmin(values, axis=1, keepdims=True)
-    return centered / np.where(
-        high - low > np.abs(high) * _FLAT, np.linalg.norm(centered, axis=1, keepdims=True), np.nan
-    )
+    varies = high - low > np.abs(high) * _FLAT
+    return centered / np.where(varies, np.linalg.norm(centered, axis=1, keepdims=True), np.nan)

@@ -11,11 +11,12 @@ from recordmill.functions.expressions import ColumnOrName
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.scratch import checkpointed
 
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION_ID = 1 << 33
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str | None = None) -> DataFrame:
-    """The first `count` rows, numbered from 1 in column `rank` if one is named."""
+    """The first `count` rows, numbered from 1 in column `rank` if one is named. Only they are ever in one task."""
     top = rows.orderBy(*order).limit(count)
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order))) if rank else top
 
@@ -60,9 +61,9 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
     Rows are sorted in ranges and numbered within each; adding the sizes of the earlier ranges, of
     which there are at most as many as shuffle partitions, makes the numbers global.
     """
-    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID
-    placed = checkpointed(in_ranges.withColumns({"_range": F.spark_partition_id(), name: position}))
+    placed = checkpointed(ordered.withColumns({"_range": F.spark_partition_id(), name: position}))
     offset = F.sum("count").over(Window.orderBy("_range")) - F.col("count") + start
     offsets = placed.groupBy("_range").count().select("_range", offset.alias("_offset"))
     numbered = placed.join(F.broadcast(offsets), "_range").withColumn(name, F.col(name) + F.col("_offset"))

@@ -43,9 +43,8 @@ def bond_price_correlations(
         series = checkpointed(series)
         cusips = _busiest(series, 500)
     listed = series.where(F.col("key").isin(*cusips)).select("key", F.unix_date("period").alias("period"), "value")
-    return correlation_matrix(listed, len(cusips), min_common_days).toDF(
-        "cusip_a", "cusip_b", "common_days", "correlation"
-    )
+    matrix = correlation_matrix(listed, len(cusips), min_common_days)
+    return matrix.toDF("cusip_a", "cusip_b", "common_days", "correlation")
 
 
 def similar_peers(
@@ -58,6 +57,7 @@ def similar_peers(
     own_days = F.count("*").over(Window.partitionBy("key")).alias("own_days")
     targets = broadcast_if_small(series.where(F.col("key").isin(*cusips)).select("key", "period", "value", own_days))
     selves = targets.select(F.col("key").alias("target"), "own_days").distinct()
+    # `selves` has one row per listed bond.
     correlated = correlate_with_targets(series, targets).join(F.broadcast(selves), "target")
     needed = F.greatest(F.floor(F.col("own_days") * min_overlap), F.lit(min_common_days))
     candidates = correlated.where((F.col("common_periods") >= needed) & F.col("correlation").isNotNull())

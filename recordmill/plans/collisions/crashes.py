@@ -95,6 +95,7 @@ def is_kept() -> Column:
 
 
 def crash_rows(kept: DataFrame) -> DataFrame:
+    """The columns of the crash table. What the map says about the place comes before what the report says."""
     neighborhood = F.get("in_neighborhood", 0)
     published = {
         "unique_key": F.col("collision_id"),
@@ -111,9 +112,7 @@ def crash_rows(kept: DataFrame) -> DataFrame:
 
 def vehicle_rows(kept: DataFrame, type_rules: Sequence[RecodeRule] = VEHICLE_TYPE_RULES) -> DataFrame:
     """One row per filled vehicle slot, upper-cased and with the type recoded."""
-    slots = (
-        {"vehicle": slot} | dict(zip(("cause", "vehicle_type"), reports.slot_columns(slot))) for slot in reports.SLOTS
-    )
+    slots = ({"vehicle": slot} | reports.slot_columns(slot) for slot in reports.SLOTS)
     return (
         kept.select(F.col("collision_id").alias("unique_key"), fan_out(slots))
         .dropna(how="all", subset=["cause", "vehicle_type"])
@@ -184,6 +183,5 @@ def collision_deadliest_days(spark: SparkSession, data_dir: str, *, top: int = 1
     days = crashes.groupBy(F.col("date_time").cast("date").alias("crash_date"), "borough").agg(
         F.sum("persons_injured").alias("total_injured"), F.sum("persons_killed").alias("total_killed")
     )
-    return top_rows(
-        days, [F.desc("total_killed"), F.desc("total_injured"), "crash_date", F.asc_nulls_last("borough")], top
-    )
+    deadliest_first = [F.desc("total_killed"), F.desc("total_injured"), "crash_date", F.asc_nulls_last("borough")]
+    return top_rows(days, deadliest_first, top)

@@ -37,19 +37,18 @@ def faulty_crashes(raw: DataFrame) -> DataFrame:
 
 def collision_issue_overlap(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the crashes with each quality issue and each pair of issues, and report how many have any."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     faulty, found = checkpointed_with(faulty_crashes(COLLISIONS.read(spark, data_dir)), ids_with_any_issue=F.count("*"))
-    (warehouse or Warehouse.scratch(spark)).report(
-        ISSUE_TOTAL, "The number of crash ids with any quality issue.", found
-    )
+    warehouse.report(ISSUE_TOTAL, "The number of crash ids with any quality issue.", found)
     return flag_overlap(faulty, ISSUES).toDF("issue_a", "issue_b", "num_collisions")
 
 
 def collision_issue_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty crash reports per week, empty weeks included, with the weeks of the worst month marked."""
     raw = COLLISIONS.read(spark, data_dir)
-    faulty_rows = raw.groupBy("collision_id", "crash_date").count().join(
-        faulty_crashes(raw), "collision_id", "left_semi"
-    )
+    # Counting first keeps the copies of one report out of the join.
+    copies = raw.groupBy("collision_id", "crash_date").count()
+    faulty_rows = copies.join(faulty_crashes(raw), "collision_id", "left_semi")
     per_day = faulty_rows.groupBy(to_date("crash_date", DATE_LAYOUT).alias("day")).agg(F.sum("count").alias("num_rows"))
     days = checkpointed(per_day).dropna(subset="day")
     rows = F.sum("num_rows").alias("num_rows")

@@ -22,14 +22,14 @@ COUNT_COLUMNS = {
 }
 
 
-def slot_columns(slot: int) -> tuple[Column, Column]:
+def slot_columns(slot: int) -> dict[str, Column]:
     """The contributing factor and the vehicle type of a slot."""
-    return F.col(f"contributing_factor_vehicle_{slot}"), F.col(f"vehicle_type_code_{slot}")
+    return {"cause": F.col(f"contributing_factor_vehicle_{slot}"), "vehicle_type": F.col(f"vehicle_type_code_{slot}")}
 
 
 def with_counts(reports: DataFrame) -> DataFrame:
     """Add the eight casualty counts (0 if unreadable), `num_vehicles` (filled slots) and the `last_slot` filled."""
-    filled = {slot: F.coalesce(*slot_columns(slot)).isNotNull().cast("int") for slot in SLOTS}
+    filled = {slot: F.coalesce(*slot_columns(slot).values()).isNotNull().cast("int") for slot in SLOTS}
     last_slot = F.greatest(*(flag * slot for slot, flag in filled.items()))
     counts = {name: F.coalesce(to_integer(raw, "int"), F.lit(0)) for name, raw in COUNT_COLUMNS.items()}
     return computed_once(reports, **counts).withColumns({"num_vehicles": sum(filled.values()), "last_slot": last_slot})

@@ -4,9 +4,21 @@ import statistics
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordmill.errors import DataQualityError
-from recordmill.plans import audits, basketball, bonds, collisions, complaints, crowdwork, flights, inspections
+from recordmill.plans import (
+    audits,
+    basketball,
+    bikes,
+    bonds,
+    collisions,
+    complaints,
+    crowdwork,
+    flights,
+    inspections,
+    power,
+)
 from recordmill.plans.bonds import history
 from recordmill.sources import datasets
 from recordmill.sources.database import Database
@@ -60,6 +72,22 @@ def test_crash_retention_accounts_for_every_report(spark, small, warehouse, tabl
     assert all(column.description for column in spark.catalog.listColumns(warehouse.qualified("crashes")))
 
 
+def test_crash_quality_reports_agree_with_their_results(spark, small, warehouse, table):
+    overlap = tuples(collisions.collision_issue_overlap(spark, small, warehouse))
+    totals, shared = ([count for a, b, count in overlap if (a == b) == alone] for alone in (True, False))
+    assert 0 < sum(totals) - sum(shared) <= table("crash_issue_total").first().ids_with_any_issue <= sum(totals)
+    statuses = collisions.collision_geocode_quality(spark, small, warehouse, zip_pairs=1000).collect()
+    pairs = table("crash_zip_mismatches").collect()
+    assert sum(pair.num_rows for pair in pairs) == sum(status.zip_mismatches for status in statuses) > 0
+
+
+def test_daily_rentals_and_the_load_summary_add_up_their_hours(spark, small, warehouse, table):
+    rentals = bikes.bike_rentals_publish(spark, small, warehouse).groupBy("rental_date").sum("num_trips")
+    assert tuples(table("bike_rentals_daily"), "rental_date", "num_trips") == tuples(rentals)
+    load = power.power_load_publish(spark, small, warehouse).groupBy("grid").agg(F.count("*"), F.max("total"))
+    assert tuples(table("power_load_summary"), "grid", "num_rows", "peak_load") == tuples(load)
+
+
 def test_complaint_reports_and_code_overrides(spark, tmp_path, warehouse, table):
     squares = [f"POLYGON (({x} 0, {x + 1} 0, {x + 1} 1, {x} 1, {x} 0))" for x in (0, 1)]
     add_rows(
