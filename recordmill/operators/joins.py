@@ -1,4 +1,4 @@
-"""Join helpers: measured broadcasts and lookups by range."""
+"""Join helpers: measured broadcasts, salting, and lookups by range."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordmill.functions.expressions import ColumnOrName, as_column
+from recordmill.functions.expressions import ColumnOrName, as_column, sql_text
 from recordmill.scratch import checkpointed_with
 
 BROADCAST_LIMIT_SETTING = "spark.recordmill.broadcastLimitBytes"
@@ -49,6 +49,23 @@ def _size(value: Column, data_type: T.DataType) -> Column | int:
     return 8
 
 
+def salted_join_sql(facts: str, lookup: str, key: str, hot_keys: Sequence[str], spread_by: str, ways: int) -> str:
+    """SQL for an inner join of two tables that spreads the facts of each hot key over `ways` tasks.
+
+    Only the lookup rows of hot keys are copied. The result is the same whichever keys are named.
+    """
+    is_hot = f"{key} IN ({', '.join(['NULL', *map(sql_text, hot_keys)])})"
+    return f"""
+        (SELECT *, if({is_hot}, pmod(hash({spread_by}), {ways}), 0) AS salt FROM {facts})
+        JOIN (SELECT *, explode(sequence(0, if({is_hot}, {ways - 1}, 0))) AS salt FROM {lookup}) USING ({key}, salt)
+    """
+
+
+def frequent_keys(rows: DataFrame, key: str, share: float = 0.01) -> list[str]:
+    """Every key that has more than `share` of the rows, among at most 1 / `share` keys, found without a shuffle."""
+    return sorted(value for value in rows.freqItems([key], share).first()[0] if value is not None)
+
+
 def label_by_range(value: ColumnOrName, ranges: Sequence[LabelledRange]) -> Column:
     """The label of the first (low, high, label) range that holds the value, limits included.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from recordmill.functions.clock import floor_hour, hour_number, hour_start, seconds_between
 from recordmill.functions.expressions import total
 from recordmill.operators.calendar import expand_range
+from recordmill.operators.joins import frequent_keys, salted_join_sql
 from recordmill.operators.ranking import top_rows
 from recordmill.operators.sequences import with_preceding
 from recordmill.sources.datasets import TASK_BATCHES, TASK_OBSERVATIONS
@@ -34,7 +35,7 @@ _PANEL_SQL = """
         hits_diff,
         greatest(hits_diff, 0) AS hits_arrived,
         greatest(-hits_diff, 0) AS hits_completed
-    FROM {changes} JOIN {batches} USING (group_id)
+    FROM {changes_with_batches}
 """
 
 
@@ -78,9 +79,17 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_panel_view(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the modeling panel as a view: each observation of a known batch with its attributes and flows."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.replace(CHANGES, _changes(spark, data_dir).select(*OBSERVATION_KEY, "hits_available", "hits_diff"))
-    batches = TASK_BATCHES.attach(warehouse, data_dir)
-    query = _PANEL_SQL.format(changes=warehouse.qualified(CHANGES.name), batches=batches)
+    changes = _changes(spark, data_dir).select(*OBSERVATION_KEY, "hits_available", "hits_diff")
+    long_lived = frequent_keys(warehouse.replace(CHANGES, changes), "group_id")
+    joined = salted_join_sql(
+        warehouse.qualified(CHANGES.name),
+        TASK_BATCHES.attach(warehouse, data_dir),
+        key="group_id",
+        hot_keys=long_lived,
+        spread_by="observation_time",
+        ways=int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+    query = _PANEL_SQL.format(changes_with_batches=joined)
     return warehouse.define_view(PANEL, "Observations of task batches with their attributes and flows.", query)
 
 

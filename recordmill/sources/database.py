@@ -33,8 +33,8 @@ class Database:
             return cls(url)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
-        # Derby would otherwise leave a log file in the working directory.
-        spark.sparkContext.setSystemProperty("derby.stream.error.field", "java.lang.System.err")
+        # Derby would otherwise leave a log file in the working directory; its errors still arrive as exceptions.
+        spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls("jdbc:derby:memory:recordmill;create=true")
 
     def replace_table(self, name: str, rows: DataFrame) -> None:

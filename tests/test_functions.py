@@ -118,5 +118,5 @@ def test_a_half_rounds_up_despite_summation_error(spark):
 
 
 def test_any_text_survives_as_a_sql_literal(spark):
-    text = "it's a \\d+ \"quote\"\n; --"
+    text = "it's a \\d+ \"quote\"\n; -- ${spark.app.name}"
     assert spark.sql(f"SELECT {sql_text(text)}").first()[0] == text

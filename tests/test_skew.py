@@ -12,6 +12,12 @@ from recordmill.sources import datasets
 from tests.support import add_rows, assert_same_rows, run_sql, sample_rows, sample_tables, settings
 from tests.test_expected_sql import EXPECTED_SQL
 
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 24,
+}
+
 # Per data set: how a row is moved under the hot key, and jobs that order or de-duplicate by that key.
 HOT_KEYS = [
     (
@@ -32,7 +38,7 @@ HOT_KEYS = [
     (
         datasets.TASK_OBSERVATIONS,
         lambda at, row: {"group_id": "HOT", "observation_time": row["observation_time"] + timedelta(microseconds=at)},
-        ["task_hourly_grid", "stream_task_diffs"],
+        ["task_hourly_grid", "task_panel_view", "stream_task_diffs"],
     ),
     (datasets.WEATHER_REPORTS, lambda at, row: {"obs_date": "2021-01-01T00:51:00"}, ["stream_weather_dedupe"]),
     (datasets.COMPLAINTS, lambda at, row: {"cmplnt_num": "1"}, ["complaints_clean"]),
@@ -50,9 +56,8 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, tmp_path, events, dataset,
     rows = [row | heat(at, row) if at % 2 else row for at, row in enumerate(sample)]
     for start in range(0, len(rows), step := len(rows) // 8 + 1):
         data = add_rows(tmp_path, dataset, rows[start : start + step])
-    with settings(
-        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 24}
-    ):
+    add_rows(tmp_path, datasets.TASK_BATCHES, [*sample_rows(datasets.TASK_BATCHES, "sf0.01"), {"group_id": "HOT"}])
+    with settings(spark, AS_IF_LARGE):
         result = JOBS[name](spark, data).toArrow()
     assert 0 < events.largest_task_input() < len(rows) / 4
     if name in EXPECTED_SQL:
