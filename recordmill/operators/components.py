@@ -5,40 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordmill.operators.joins import salted_join
 from recordmill.scratch import checkpointed, checkpointed_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for the two id columns of `links`; a component is named after its lowest node.
 
-    That lowest node has no row of its own. The method is the alternating large-star and small-star
-    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): it never adds links,
-    roughly halves chains in each pass, and runs until a pass moves nothing.
+    That lowest node has no row of its own. In each pass every node takes its lowest neighbor as
+    its parent and all links move up to the parents, after Liu and Tarjan, "Simple Concurrent
+    Labeling Algorithms for Connected Components" (2019). A pass never adds links and roughly halves
+    chains, and the links of a hub are salted over many tasks. Passes run until only stars are left.
     """
-    ends = links.columns
-    graph = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
-    graph = checkpointed(graph.where("node != component").distinct())
+    graph = _downward(links)
     while True:
-        graph, outcome = checkpointed_with(_small_star(_large_star(graph)), moved=F.count_if("moved"))
-        if not outcome["moved"]:
-            return graph.drop("moved")
-
-
-def _large_star(graph: DataFrame) -> DataFrame:
-    """Move the lower end of every link on to that end's own lowest neighbor."""
-    lowest = graph.groupBy("node").agg(F.min("component")).toDF("component", "lowest")
-    return graph.join(lowest, "component", "left").select(
-        "node", F.coalesce("lowest", "component").alias("component"), F.col("lowest").isNotNull().alias("moved")
-    )
-
-
-def _small_star(graph: DataFrame) -> DataFrame:
-    """Link every node and all its lower neighbors to the lowest of them."""
-    lowest = graph.groupBy("node").agg(F.min("component").alias("lowest"))
-    relinked = F.col("component") != F.col("lowest")
-    node = F.when(relinked, F.col("component")).otherwise(F.col("node"))
-    return (
-        graph.join(lowest, "node")
-        .groupBy(node.alias("node"), F.col("lowest").alias("component"))
-        .agg(F.max(F.col("moved") | relinked).alias("moved"))
-    )
+        unsettled = (F.col("parent") != F.col("end")) & (F.col("degree") > 1)
+        ends, outcome = checkpointed_with(_ends(graph), unsettled=F.count_if(unsettled))
+        if not outcome["unsettled"]:
+            return graph
+        graph = _downward(_moved_to_parents(graph, ends))
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Each link once, from its higher end to its lower."""
+    graph = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
+    return checkpointed(graph.where("node != component").distinct())
+
+
+def _ends(graph: DataFrame) -> DataFrame:
+    """Every end of a link with its number of links and its parent, which is itself if no neighbor is lower."""
+    ends = graph.select(F.explode(F.array("node", "component")).alias("end"), "component")
+    return ends.groupBy("end").agg(F.min("component").alias("parent"), F.count("*").alias("degree"))
+
+
+def _moved_to_parents(graph: DataFrame, ends: DataFrame) -> DataFrame:
+    """A node's link to its parent moves on to the grandparent; any other link joins the parents of its ends."""
+    for end, other_end in (("node", "component"), ("component", "node")):
+        graph = salted_join(graph, ends.toDF(end, f"{end}_parent", "degree"), end, "degree", other_end).drop("degree")
+    return graph.selectExpr("if(component = node_parent, node, node_parent) AS node", "component_parent")

@@ -13,6 +13,11 @@ from recordmill.scratch import checkpointed_with
 
 BROADCAST_LIMIT_SETTING = "spark.recordmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+ROWS_PER_SALT_SETTING = "spark.recordmill.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 50_000
+
+# Any key beyond the largest this many holds less than a ten-thousandth of the rows.
+_SALTED_KEYS = 10_000
 
 LabelledRange = tuple[int, int, str]
 
@@ -49,6 +54,23 @@ def _size(value: Column, data_type: T.DataType) -> Column | int:
     return 8
 
 
+def salted_join(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `groups`, which has one row per `key` and says in column `size` how many rows share it.
+
+    The rows of a large group are dealt by `spread_by` to as many tasks as its size needs, and only
+    its row of `groups` is copied. `groups` is read twice, so pass a checkpoint or a stored table.
+    """
+    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    ways = F.greatest(F.ceil(F.col(size) / rows_per_salt), F.lit(1))
+    hot = groups.where(ways > 1).orderBy(F.desc(size), key).limit(_SALTED_KEYS).select(key, ways.alias("_ways"))
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_ways", F.lit(1)))
+    salted = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
+    copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_ways", "_salt")
+
+
 def salted_join_sql(facts: str, lookup: str, key: str, hot_keys: Sequence[str], spread_by: str, ways: int) -> str:
     """SQL for an inner join of two tables that spreads the facts of each hot key over `ways` tasks.
 

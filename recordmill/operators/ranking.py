@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import ColumnOrName
-from recordmill.operators.joins import broadcast_if_small
+from recordmill.operators.joins import broadcast_if_small, salted_join
 from recordmill.scratch import checkpointed
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -73,8 +73,9 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
 def number_within_groups(rows: DataFrame, key: str, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number each non-null key's rows from 1, however large the group."""
     numbered = number_rows(rows, [key, *order], name)
-    firsts = numbered.groupBy(key).agg(F.min(name).alias("_first"))
-    return numbered.join(firsts, key).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    spans = checkpointed(numbered.groupBy(key).agg(F.min(name).alias("_first"), F.count("*").alias("_size")))
+    placed = salted_join(numbered, spans, key, "_size", name)
+    return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first", "_size")
 
 
 def sample_with_replacement(rows: DataFrame, key: str, identity: str, draws: int, seed: int) -> DataFrame:
