@@ -7,11 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.llm.corpus import read_table
+from recordmill.llm.corpus import held_out, read_table
+from recordmill.llm.decontamination import benchmark_matches
+from recordmill.llm.embedding_dedup import near_duplicate_vectors
+from recordmill.llm.language_id import fit_language_profiles, language_mixture
+from recordmill.llm.language_model import fit_class_model, score_texts
+from recordmill.llm.minhash_dedup import near_duplicate_texts
 from recordmill.llm.mixing import cycling_weights, plan_mix
+from recordmill.llm.quality import THRESHOLD, fit_quality_model, quality_score
 from recordmill.llm.secret_rules import BASE_RULES
 from recordmill.llm.secret_scan import scan_secrets
 from recordmill.llm.sharding import assign_shards
+from recordmill.llm.sketches import Similarity
 from recordmill.llm.texts import word_count
 from recordmill.llm.token_counts import length_histogram, token_count
 from recordmill.scratch import checkpointed
@@ -66,3 +73,46 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the component that they put it in."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where texts link at a Jaccard similarity of 80% between their word pairs."""
+    return near_duplicate_texts(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2, percent=80))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a network that never saw the labels of a held-out fifth."""
+    docs, fold = read_table(spark, data_dir, "documents"), held_out(5, 0)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~fold))
+    scored = docs.select("doc_id", fold.alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, exactly or slightly edited: one row per document and item."""
+    matches = benchmark_matches(read_table(spark, data_dir, "benchmark"))
+    found = read_table(spark, data_dir, "documents").select("doc_id", matches.alias("matches"))
+    return found.select("doc_id", F.inline("matches"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leading language and its whole mixture, by profiles that never saw a held-out quarter."""
+    docs, fold = read_table(spark, data_dir, "documents"), held_out(4, 2)
+    mixture = language_mixture(fit_language_profiles(docs.where(~fold)))
+    found = docs.select("doc_id", fold.alias("held_out"), mixture.alias("found"))
+    return found.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.mixture")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity, under a class model that never saw a held-out seventh."""
+    docs, fold = read_table(spark, data_dir, "documents"), held_out(7, 2)
+    model = fit_class_model(docs.where(~fold))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", fold.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
