@@ -6,6 +6,14 @@ _LOWER_WORDS = r"""
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')
 """
 
+# The CRC-32 of the id's digits, bit by bit; 3988292384 is its polynomial.
+_ID_CHECKSUM = """
+    xor(4294967295, list_reduce(
+        [(ascii((doc_id::VARCHAR)[n // 8 + 1])::BIGINT >> n % 8) & 1 FOR n IN range(8 * len(doc_id::VARCHAR))],
+        lambda crc, next_bit: xor(crc >> 1, xor(crc & 1, next_bit) * 3988292384),
+        4294967295))
+"""
+
 # The water level is the highest of the levels that result from clamping the first so many sources by cap per weight.
 SOURCE_TARGETS = f"""
     WITH sized AS (SELECT doc_id, source, len({_WORDS}) AS size FROM documents),
@@ -41,7 +49,7 @@ WORD_PAIR_COMPONENTS = f"""
 
 UNIGRAM_SCORES = f"""
     WITH tokens AS (
-        SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(list_append({_LOWER_WORDS}, '')) AS token
+        SELECT doc_id, {_ID_CHECKSUM} % 7 = 2 AS held_out, unnest(list_append({_LOWER_WORDS}, '')) AS token
         FROM documents),
     counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
     SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
