@@ -10,7 +10,7 @@ from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import number_within_groups
 from recordmill.scratch import checkpointed
 from recordmill.sources import landed
-from recordmill.sources.datasets import LANDED_FILES
+from recordmill.sources.raw_tables import LANDED_FILES
 from recordmill.sources.delimited import header_names
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse

@@ -12,7 +12,7 @@ from recordmill.functions.parsing import to_date
 from recordmill.operators.frames import stacked
 from recordmill.operators.quality import check_foreign_key, check_primary_key
 from recordmill.plans.bonds.trades import read_date
-from recordmill.sources import datasets
+from recordmill.sources import raw_tables
 from recordmill.sources.folders import Folder
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
@@ -23,11 +23,11 @@ OBSERVATIONS = Table("task_observations", "What each crawl saw of each batch.")
 
 def declared_keys_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the primary and foreign keys that the raw data sets claim but nothing enforces."""
-    batches = datasets.TASK_BATCHES.read(spark, data_dir)
-    observations = datasets.TASK_OBSERVATIONS.read(spark, data_dir)
+    batches = raw_tables.TASK_BATCHES.read(spark, data_dir)
+    observations = raw_tables.TASK_OBSERVATIONS.read(spark, data_dir)
     return stacked(
         [
-            check_primary_key("collisions_pk", datasets.COLLISIONS.read(spark, data_dir), ["collision_id"]),
+            check_primary_key("collisions_pk", raw_tables.COLLISIONS.read(spark, data_dir), ["collision_id"]),
             check_primary_key("task_batches_pk", batches, ["group_id"]),
             check_primary_key("task_observations_pk", observations, ["group_id", "observation_time"]),
             check_foreign_key("task_observations_fk", observations, ["group_id"], batches),
@@ -40,12 +40,12 @@ def dataset_freshness(
 ) -> DataFrame:
     """The date range of each data set, and whether it has gone stale. Dates after `as_of` are errors, and ignored."""
     dated_by = [
-        (datasets.BOND_TRADES, read_date("rtrs_publish_date")),
-        (datasets.COLLISIONS, to_date("crash_date", "MM/dd/yyyy")),
-        (datasets.COMPLAINTS, to_date("rpt_dt", "MM/dd/yyyy")),
-        (datasets.INSPECTIONS, to_date("inspection_date", "MM/dd/yyyy")),
-        (datasets.WEATHER_REPORTS, to_date("obs_date", "yyyy-MM-ddTHH:mm:ss")),
-        (datasets.TASK_OBSERVATIONS, F.col("observation_time").cast("date")),
+        (raw_tables.BOND_TRADES, read_date("rtrs_publish_date")),
+        (raw_tables.COLLISIONS, to_date("crash_date", "MM/dd/yyyy")),
+        (raw_tables.COMPLAINTS, to_date("rpt_dt", "MM/dd/yyyy")),
+        (raw_tables.INSPECTIONS, to_date("inspection_date", "MM/dd/yyyy")),
+        (raw_tables.WEATHER_REPORTS, to_date("obs_date", "yyyy-MM-ddTHH:mm:ss")),
+        (raw_tables.TASK_OBSERVATIONS, F.col("observation_time").cast("date")),
     ]
     past = F.when(F.col("date") <= as_of, F.col("date"))
     extent = [F.count("*").alias("num_rows"), F.min(past).alias("first_date"), F.max(past).alias("last_date")]
@@ -78,6 +78,6 @@ def describe_catalog(warehouse: Warehouse) -> DataFrame:
 def table_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the two crowd-work tables, and list what the catalog then holds: columns, types, rows and bytes."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    sources = {BATCHES: datasets.TASK_BATCHES, OBSERVATIONS: datasets.TASK_OBSERVATIONS}
+    sources = {BATCHES: raw_tables.TASK_BATCHES, OBSERVATIONS: raw_tables.TASK_OBSERVATIONS}
     warehouse.replace_together({table: dataset.read(spark, data_dir) for table, dataset in sources.items()})
     return describe_catalog(warehouse)

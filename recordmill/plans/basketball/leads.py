@@ -22,7 +22,7 @@ from recordmill.plans.basketball.plays import (
     to_seconds,
 )
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import GAME_PLAYS
+from recordmill.sources.raw_tables import GAME_PLAYS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

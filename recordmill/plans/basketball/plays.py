@@ -14,7 +14,7 @@ from recordmill.functions.expressions import ColumnOrName, as_column
 from recordmill.functions.parsing import to_date, to_integer, whole_text
 from recordmill.operators.frames import computed_once
 from recordmill.operators.sequences import with_preceding
-from recordmill.sources.datasets import GAME_PLAYS
+from recordmill.sources.raw_tables import GAME_PLAYS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

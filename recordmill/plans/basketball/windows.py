@@ -26,7 +26,7 @@ from recordmill.plans.basketball.plays import (
     scoring_plays,
     to_seconds,
 )
-from recordmill.sources.datasets import GAME_PLAYS
+from recordmill.sources.raw_tables import GAME_PLAYS
 
 WINDOW_MINUTES = (1, 2, 3, 4, 6, 8, 12)
 ALL_ROUNDS = "All rounds"

@@ -9,7 +9,7 @@ from recordmill.functions.clock import floor_hour
 from recordmill.plans.bikes.ridership import CITY_STATION, hourly_weather
 from recordmill.plans.bikes.trips import unified_trips
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import BIKE_TRIPS, WEATHER_REPORTS
+from recordmill.sources.raw_tables import BIKE_TRIPS, WEATHER_REPORTS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

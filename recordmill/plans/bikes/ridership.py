@@ -14,7 +14,7 @@ from recordmill.operators.sequences import asof_join
 from recordmill.plans.bikes.trips import unified_trips
 from recordmill.plans.weather.hourly import CITY_ZONE, localized, observations
 from recordmill.scratch import checkpointed_with
-from recordmill.sources.datasets import BIKE_TRIPS, WEATHER_REPORTS
+from recordmill.sources.raw_tables import BIKE_TRIPS, WEATHER_REPORTS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

@@ -12,7 +12,7 @@ from recordmill.functions.parsing import readers, to_integer
 from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import LabelledRange, label_by_range
 from recordmill.operators.quality import counting
-from recordmill.sources.datasets import BIKE_TRIPS
+from recordmill.sources.raw_tables import BIKE_TRIPS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from recordmill.operators.distributions import describe_numbers, histogram
 from recordmill.operators.ranking import number_rows, top_rows
 from recordmill.plans.bonds.trades import date_sql, dated_trades, is_dealer_trade
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import BOND_TRADES
+from recordmill.sources.raw_tables import BOND_TRADES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

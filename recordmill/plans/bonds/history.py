@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordmill.operators.frames import computed_once
 from recordmill.operators.ranking import top_per_group
 from recordmill.plans.bonds.trades import dated_trades, is_dealer_trade, most_traded, read_date
-from recordmill.sources.datasets import BOND_TRADES
+from recordmill.sources.raw_tables import BOND_TRADES
 
 
 def daily_history(trades: DataFrame) -> DataFrame:

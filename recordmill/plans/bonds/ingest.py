@@ -14,7 +14,7 @@ from recordmill.operators.frames import stacked
 from recordmill.operators.ranking import first_per_key
 from recordmill.plans.bonds.trades import date_sql, read_date, time_sql
 from recordmill.scratch import checkpointed_with
-from recordmill.sources.datasets import BOND_TRADES
+from recordmill.sources.raw_tables import BOND_TRADES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

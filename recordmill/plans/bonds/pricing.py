@@ -14,7 +14,7 @@ from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.sequences import with_preceding
 from recordmill.plans.bonds.trades import most_traded, priced_dealer_trades, read_time
 from recordmill.scratch import checkpointed_with
-from recordmill.sources.datasets import BOND_TRADES
+from recordmill.sources.raw_tables import BOND_TRADES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

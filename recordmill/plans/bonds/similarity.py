@@ -13,7 +13,7 @@ from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import top_per_group
 from recordmill.plans.bonds.trades import dated_trades, is_dealer_trade, most_traded, read_date
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import BOND_TRADES
+from recordmill.sources.raw_tables import BOND_TRADES
 
 
 def daily_series(trades: DataFrame, measure: str = "dollar_price") -> DataFrame:

@@ -15,7 +15,7 @@ from recordmill.operators.quality import counting
 from recordmill.operators.ranking import repeated_keys, top_rows
 from recordmill.plans.collisions import reports
 from recordmill.scratch import checkpointed, checkpointed_with
-from recordmill.sources.datasets import COLLISIONS, MAP_SHAPES
+from recordmill.sources.raw_tables import COLLISIONS, MAP_SHAPES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

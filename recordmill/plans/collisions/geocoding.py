@@ -11,7 +11,7 @@ from recordmill.operators.distributions import crosstab_with_margins
 from recordmill.operators.ranking import top_rows
 from recordmill.plans.collisions.reports import geocoded, with_point
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import COLLISIONS, MAP_SHAPES
+from recordmill.sources.raw_tables import COLLISIONS, MAP_SHAPES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

@@ -13,7 +13,7 @@ from recordmill.operators.quality import flag_overlap
 from recordmill.operators.ranking import top_rows
 from recordmill.plans.collisions.reports import COUNT_COLUMNS, DATE_LAYOUT, sum_is_wrong, with_counts
 from recordmill.scratch import checkpointed, checkpointed_with
-from recordmill.sources.datasets import COLLISIONS
+from recordmill.sources.raw_tables import COLLISIONS
 from recordmill.sources.warehouse import Warehouse
 
 ISSUES = ["injured_sum", "killed_sum", "no_vehicle", "vehicle_numbering"]

@@ -10,7 +10,7 @@ from recordmill.functions.parsing import to_integer
 from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import label_by_range
 from recordmill.operators.ranking import sample_with_replacement, top_rows
-from recordmill.sources.datasets import TASK_BATCHES
+from recordmill.sources.raw_tables import TASK_BATCHES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

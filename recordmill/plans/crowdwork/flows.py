@@ -14,7 +14,7 @@ from recordmill.operators.calendar import expand_range
 from recordmill.operators.joins import frequent_keys, salted_join_sql
 from recordmill.operators.ranking import top_rows
 from recordmill.operators.sequences import with_preceding
-from recordmill.sources.datasets import TASK_BATCHES, TASK_OBSERVATIONS
+from recordmill.sources.raw_tables import TASK_BATCHES, TASK_OBSERVATIONS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

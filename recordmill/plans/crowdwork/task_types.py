@@ -15,7 +15,7 @@ from recordmill.functions.cleaning import trimmed_or_null
 from recordmill.functions.expressions import total
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.scratch import checkpointed, checkpointed_with
-from recordmill.sources.datasets import TASK_BATCHES
+from recordmill.sources.raw_tables import TASK_BATCHES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

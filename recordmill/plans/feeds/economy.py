@@ -12,7 +12,7 @@ from recordmill.functions.parsing import to_date, to_integer, to_number
 from recordmill.operators.frames import computed_once
 from recordmill.operators.ranking import top_rows
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import LANDED_FILES
+from recordmill.sources.raw_tables import LANDED_FILES
 from recordmill.sources.landed import file_lines, read_feed
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import readers
 from recordmill.operators.ranking import top_rows
-from recordmill.sources.datasets import LANDED_FILES
+from recordmill.sources.raw_tables import LANDED_FILES
 from recordmill.sources.landed import read_feed
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordmill.functions.cleaning import non_negative, recode, without_decimal_suffix
 from recordmill.functions.parsing import readers
 from recordmill.operators.frames import computed_once
-from recordmill.sources.datasets import LANDED_FILES
+from recordmill.sources.raw_tables import LANDED_FILES
 from recordmill.sources.landed import read_feed
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse

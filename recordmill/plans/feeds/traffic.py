@@ -10,7 +10,7 @@ from recordmill.functions.parsing import to_integer
 from recordmill.functions.projection import LONG_ISLAND_STATE_PLANE
 from recordmill.operators.calendar import fill_periods
 from recordmill.operators.frames import computed_once
-from recordmill.sources.datasets import LANDED_FILES
+from recordmill.sources.raw_tables import LANDED_FILES
 from recordmill.sources.landed import read_feed
 
 _TIME_PARTS = ["Yr", "M", "D", "HH", "MM"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import rounded
 from recordmill.operators.ranking import top_per_group
-from recordmill.sources.datasets import FARE_MARKETS
+from recordmill.sources.raw_tables import FARE_MARKETS
 from recordmill.sources.warehouse import Warehouse
 
 PASSENGERS_PER_SAMPLED_ONE = 10

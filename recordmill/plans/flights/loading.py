@@ -15,7 +15,7 @@ from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.plans.flights.fares import estimated_passengers
 from recordmill.scratch import checkpointed_with
-from recordmill.sources.datasets import FARE_MARKETS, LANDED_FILES
+from recordmill.sources.raw_tables import FARE_MARKETS, LANDED_FILES
 from recordmill.sources.landed import read_feed
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse

@@ -10,7 +10,7 @@ from recordmill.functions.clock import hours, is_time_zone, local_to_utc
 from recordmill.functions.parsing import date_and_time, to_number
 from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import broadcast_if_small
-from recordmill.sources.datasets import LANDED_FILES
+from recordmill.sources.raw_tables import LANDED_FILES
 from recordmill.sources.landed import read_feed
 
 # Each time, the header it is delivered under, and the airport whose clock it follows.

@@ -13,7 +13,7 @@ from recordmill.functions.parsing import to_date, to_number
 from recordmill.operators.frames import computed_once
 from recordmill.operators.quality import count_by_rule, require_none
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import INSPECTIONS
+from recordmill.sources.raw_tables import INSPECTIONS
 
 TYPE_PREFIX = "Cycle Inspection / "
 ROUTINE_TYPES = (f"{TYPE_PREFIX}Initial Inspection", f"{TYPE_PREFIX}Re-inspection")

@@ -10,7 +10,7 @@ from recordmill.functions.parsing import to_number
 from recordmill.operators.ranking import first_per_key, number_rows, top_rows
 from recordmill.plans.inspections.rules import TYPE_PREFIX, is_deleted, read_log
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import INSPECTIONS
+from recordmill.sources.raw_tables import INSPECTIONS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

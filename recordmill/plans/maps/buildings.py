@@ -9,7 +9,7 @@ from recordmill.functions import geometry
 from recordmill.operators.frames import stacked
 from recordmill.operators.spatial import Layer, intersecting_pairs, nearby_pairs
 from recordmill.plans.maps.shapes import ENVELOPE_COLUMNS, map_layer, with_measures
-from recordmill.sources.datasets import LANDED_FILES, MAP_SHAPES
+from recordmill.sources.raw_tables import LANDED_FILES, MAP_SHAPES
 from recordmill.sources.geojson import export_features, read_features
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse

@@ -12,7 +12,7 @@ from recordmill.operators.overlay import overlay_areas, overlay_outlines, sweep
 from recordmill.operators.spatial import nearby_pairs
 from recordmill.plans.maps.shapes import COUNTY, map_layer, outline_columns
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import MAP_SHAPES
+from recordmill.sources.raw_tables import MAP_SHAPES
 from recordmill.sources.geojson import export_features
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse

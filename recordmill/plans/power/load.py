@@ -14,7 +14,7 @@ from recordmill.operators.distributions import describe_numbers
 from recordmill.operators.frames import computed_once
 from recordmill.operators.ranking import first_per_key
 from recordmill.scratch import checkpointed, checkpointed_with
-from recordmill.sources.datasets import LANDED_FILES
+from recordmill.sources.raw_tables import LANDED_FILES
 from recordmill.sources.landed import read_feed
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import to_date, to_integer
-from recordmill.sources.datasets import LANDED_FILES
+from recordmill.sources.raw_tables import LANDED_FILES
 from recordmill.sources.delimited import read_lines, read_records, with_layout, with_line_numbers
 from recordmill.sources.landed import HEADERLESS_FEEDS, read_feed
 

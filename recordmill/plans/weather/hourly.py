@@ -16,7 +16,7 @@ from recordmill.functions.parsing import to_timestamp
 from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import first_per_key
-from recordmill.sources.datasets import WEATHER_REPORTS
+from recordmill.sources.raw_tables import WEATHER_REPORTS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 

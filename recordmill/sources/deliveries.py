@@ -61,7 +61,7 @@ class Delivery(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Dataset:
+class RawTable:
     """A raw data set that is delivered as CSV with one header for all files, and line breaks within quotes.
 
     `columns` maps names to types; `aliases` gives the headers of columns that are delivered under another name.
@@ -146,7 +146,7 @@ class Dataset:
 
 
 @dataclass(frozen=True)
-class DriftingDataset(Dataset):
+class TracedTable(RawTable):
     """A data set delivered as plain or gzipped CSV or TSV files that each have a header of their own.
 
     `source_file` and `line_no` say where a row came from. A record is malformed if a typed
@@ -202,14 +202,14 @@ class DriftingDataset(Dataset):
         )
 
 
-class JsonDataset(Dataset):
+class JsonTable(RawTable):
     """A data set delivered as one JSON object per line."""
 
     def _read_files(self, spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.json(folder, self.schema, mode="FAILFAST", recursiveFileLookup=True)
 
 
-class LandingFolder(Dataset):
+class LandingFolder(RawTable):
     """A folder with one subfolder per feed, read as one row per file."""
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.geometry import to_wkt
 from recordmill.operators.ranking import number_rows
-from recordmill.sources.deliveries import Dataset, read_whole_files
+from recordmill.sources.deliveries import RawTable, read_whole_files
 from recordmill.sources.geojson import read_features
 
 # The properties under which publishers give each attribute, in order of preference.
@@ -20,7 +20,7 @@ PROPERTY_NAMES = {
 }
 
 
-class MapLayers(Dataset):
+class MapLayers(RawTable):
     """Shapes from `<layer>/*.geojson`, numbered from 1 in the order of their files and features."""
 
     def _read_files(self, spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from recordmill.sources.deliveries import Dataset, DriftingDataset, JsonDataset, LandingFolder
+from recordmill.sources.deliveries import RawTable, TracedTable, JsonTable, LandingFolder
 from recordmill.sources.map_layers import MapLayers
 
 
@@ -11,7 +11,7 @@ def _columns(declaration: str) -> dict[str, str]:
     return {name: kind or "string" for name, _, kind in (word.partition(":") for word in declaration.split())}
 
 
-BOND_TRADES = DriftingDataset(
+BOND_TRADES = TracedTable(
     "bond_trades",
     _columns("""
         rtrs_control_number trade_type_indicator cusip security_description dated_date coupon:double maturity_date
@@ -24,7 +24,7 @@ BOND_TRADES = DriftingDataset(
     jagged=True,
 )
 
-COLLISIONS = Dataset(
+COLLISIONS = RawTable(
     "collisions",
     _columns("""
         collision_id crash_date crash_time borough zip_code latitude longitude location_text
@@ -39,7 +39,7 @@ COLLISIONS = Dataset(
     costly_rows=True,
 )
 
-COMPLAINTS = Dataset(
+COMPLAINTS = RawTable(
     "complaints",
     _columns("""
         cmplnt_num cmplnt_fr_dt cmplnt_fr_tm cmplnt_to_dt cmplnt_to_tm addr_pct_cd rpt_dt ky_cd ofns_desc pd_cd pd_desc
@@ -50,7 +50,7 @@ COMPLAINTS = Dataset(
     costly_rows=True,
 )
 
-INSPECTIONS = Dataset(
+INSPECTIONS = RawTable(
     "inspections",
     _columns("""
         camis dba boro building street zipcode phone cuisine_description inspection_date action_taken violation_code
@@ -67,7 +67,7 @@ MAP_SHAPES = MapLayers(
     costly_rows=True,
 )
 
-GAME_PLAYS = Dataset(
+GAME_PLAYS = RawTable(
     "game_plays",
     _columns("""
         game_id action_number:int league_id season game_date matchup wl period_no:int clock score_home score_away
@@ -75,7 +75,7 @@ GAME_PLAYS = Dataset(
     aliases={"period_no": "period"},
 )
 
-BIKE_TRIPS = DriftingDataset(
+BIKE_TRIPS = TracedTable(
     "bike_trips",
     _columns("""
         source_file start_station_id start_station_name end_station_id end_station_name
@@ -93,7 +93,7 @@ _WEATHER_READINGS = _columns("""
     present_weather_type
 """)
 
-WEATHER_REPORTS = DriftingDataset(
+WEATHER_REPORTS = TracedTable(
     "weather_reports",
     _columns("station obs_date report_type") | _WEATHER_READINGS | _columns("source_file line_no:bigint"),
     aliases={"obs_date": "DATE"} | {name: f"hourly_{name}" for name in _WEATHER_READINGS},
@@ -108,7 +108,7 @@ def _fare_column_type(name: str) -> str:
     return "double" if name.endswith(("_change", "_miles", "_miles_flown")) else "string"
 
 
-FARE_MARKETS = DriftingDataset(
+FARE_MARKETS = TracedTable(
     "fare_markets",
     _columns("""
         mkt_id:bigint itin_id:bigint mkt_coupons:int survey_year:int survey_quarter:int origin origin_state
@@ -119,7 +119,7 @@ FARE_MARKETS = DriftingDataset(
     type_of_extra=_fare_column_type,
 )
 
-TASK_BATCHES = JsonDataset(
+TASK_BATCHES = JsonTable(
     "task_batches",
     _columns("""
         group_id requester_id requester_name title task_description keywords:array<string> reward_cents:bigint
@@ -128,7 +128,7 @@ TASK_BATCHES = JsonDataset(
     """),
 )
 
-TASK_OBSERVATIONS = Dataset(
+TASK_OBSERVATIONS = RawTable(
     "task_observations",
     _columns("group_id observation_time:timestamp_ntz hits_available:bigint rewards_available:bigint"),
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordmill.operators.calendar import expand_range
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.plans.basketball.plays import TICKS_PER_SECOND, read_plays, scoring_plays
-from recordmill.sources.datasets import GAME_PLAYS
+from recordmill.sources.raw_tables import GAME_PLAYS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 from recordmill.streaming.running import KeyedTable, run_streams, span_of

@@ -21,7 +21,7 @@ from recordmill.plans.crowdwork.flows import (
     with_changes,
 )
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import TASK_OBSERVATIONS
+from recordmill.sources.raw_tables import TASK_OBSERVATIONS
 from recordmill.sources.warehouse import Warehouse
 from recordmill.streaming.running import KeyedTable, run_streams, span_of
 

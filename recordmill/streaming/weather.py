@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordmill.operators.ranking import first_per_key
 from recordmill.plans.weather.hourly import OBSERVATION_KEY, hourly_reports
 from recordmill.scratch import checkpointed
-from recordmill.sources.datasets import WEATHER_REPORTS
+from recordmill.sources.raw_tables import WEATHER_REPORTS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 from recordmill.streaming.running import run_streams, span_of

@@ -6,28 +6,28 @@ import json
 import random
 from pathlib import Path
 
-from recordmill.sources import datasets
-from recordmill.sources.deliveries import Dataset
+from recordmill.sources import raw_tables
+from recordmill.sources.deliveries import RawTable
 from tests.support import add_rows, sample_rows
 
 # Each data set, the columns that it promises to fill, and whether its rows may repeat.
-PROMISES: list[tuple[Dataset, set[str], bool]] = [
-    (datasets.BOND_TRADES, {"source_file", "line_no"}, False),
-    (datasets.COLLISIONS, set(), True),
-    (datasets.COMPLAINTS, set(), True),
-    (datasets.INSPECTIONS, {"camis"}, True),
-    (datasets.MAP_SHAPES, {"shape_id", "layer", "geo_code"}, False),
+PROMISES: list[tuple[RawTable, set[str], bool]] = [
+    (raw_tables.BOND_TRADES, {"source_file", "line_no"}, False),
+    (raw_tables.COLLISIONS, set(), True),
+    (raw_tables.COMPLAINTS, set(), True),
+    (raw_tables.INSPECTIONS, {"camis"}, True),
+    (raw_tables.MAP_SHAPES, {"shape_id", "layer", "geo_code"}, False),
     (
-        datasets.GAME_PLAYS,
+        raw_tables.GAME_PLAYS,
         {"game_id", "action_number", "league_id", "season", "game_date", "matchup", "period_no"},
         True,
     ),
-    (datasets.BIKE_TRIPS, {"source_file"}, True),
-    (datasets.WEATHER_REPORTS, {"station", "source_file", "line_no"}, False),
-    (datasets.FARE_MARKETS, {"mkt_id", "itin_id", "source_file"}, True),
-    (datasets.TASK_BATCHES, {"group_id", "first_seen"}, False),
-    (datasets.TASK_OBSERVATIONS, {"group_id", "observation_time"}, True),
-    (datasets.LANDED_FILES, {"file_path", "feed", "landed_at", "file_text"}, False),
+    (raw_tables.BIKE_TRIPS, {"source_file"}, True),
+    (raw_tables.WEATHER_REPORTS, {"station", "source_file", "line_no"}, False),
+    (raw_tables.FARE_MARKETS, {"mkt_id", "itin_id", "source_file"}, True),
+    (raw_tables.TASK_BATCHES, {"group_id", "first_seen"}, False),
+    (raw_tables.TASK_OBSERVATIONS, {"group_id", "observation_time"}, True),
+    (raw_tables.LANDED_FILES, {"file_path", "feed", "landed_at", "file_text"}, False),
 ]
 
 _TEXTS = [
@@ -58,13 +58,13 @@ def write_rough_tables(folder: Path, scale: str, seed: int = 0, rate: float = 0.
     for dataset, filled, may_repeat in PROMISES:
         rows = sample_rows(dataset, scale)
         for row in rows:
-            if dataset is datasets.GAME_PLAYS:
+            if dataset is raw_tables.GAME_PLAYS:
                 # Repeated plays are always exact copies, so they have to be corrupted alike.
                 chance.seed(f"{seed} {row}")
             for name, kind in dataset.columns.items():
                 if name not in filled and chance.random() < rate:
                     row[name] = _rough_value(chance, row[name], kind)
-            if dataset is datasets.LANDED_FILES and row["file_text"]:
+            if dataset is raw_tables.LANDED_FILES and row["file_text"]:
                 row["file_text"] = _rough_file(chance, row["file_path"], row["file_text"], rate)
         rows += chance.sample(rows, len(rows) // 50) if may_repeat else []
         chance.shuffle(rows)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from recordmill.sources.deliveries import Dataset
+from recordmill.sources.deliveries import RawTable
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -32,17 +32,17 @@ def sample_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def sample_rows(dataset: Dataset, scale: str = "sf0.001") -> list[dict]:
+def sample_rows(dataset: RawTable, scale: str = "sf0.001") -> list[dict]:
     return pq.read_table(f"{sample_tables(scale)}/{dataset.name}.parquet").to_pylist()
 
 
-def as_table(dataset: Dataset, rows: Iterable[Mapping]) -> pa.Table:
+def as_table(dataset: RawTable, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a data set; columns that a row leaves out are null."""
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in dataset.columns.items())
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def add_rows(data_dir: Path, dataset: Dataset, rows: Iterable[Mapping]) -> str:
+def add_rows(data_dir: Path, dataset: RawTable, rows: Iterable[Mapping]) -> str:
     """Add one more Parquet file to a data set, and return the data folder."""
     folder = data_dir / f"{dataset.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)

@@ -11,7 +11,7 @@ from recordmill.plans import bikes, collisions, inspections, weather
 from recordmill.plans.bikes import trips
 from recordmill.plans.inspections.rules import ACTION_LABELS
 from recordmill.plans.sql_fragments import SHAPES
-from recordmill.sources import datasets
+from recordmill.sources import raw_tables
 from recordmill.sources.delimited import read_lines, with_line_numbers
 from recordmill.sources.landed import read_feed
 from tests.support import (
@@ -42,7 +42,7 @@ def publisher_headers(dataset):
 
 
 @pytest.mark.parametrize(
-    "dataset", [datasets.COLLISIONS, datasets.COMPLAINTS, datasets.TASK_OBSERVATIONS], ids=lambda d: d.name
+    "dataset", [raw_tables.COLLISIONS, raw_tables.COMPLAINTS, raw_tables.TASK_OBSERVATIONS], ids=lambda d: d.name
 )
 def test_csv_with_one_header(spark, tmp_path, dataset):
     rows = [{name: value for name, value in row.items() if value != ""} for row in sample_rows(dataset)]
@@ -54,7 +54,7 @@ def test_csv_with_one_header(spark, tmp_path, dataset):
 
 @pytest.mark.parametrize(
     "dataset",
-    [datasets.BOND_TRADES, datasets.BIKE_TRIPS, datasets.WEATHER_REPORTS, datasets.FARE_MARKETS],
+    [raw_tables.BOND_TRADES, raw_tables.BIKE_TRIPS, raw_tables.WEATHER_REPORTS, raw_tables.FARE_MARKETS],
     ids=lambda dataset: dataset.name,
 )
 def test_files_whose_headers_drift(spark, tmp_path, dataset):
@@ -76,10 +76,10 @@ def test_files_whose_headers_drift(spark, tmp_path, dataset):
 
 
 def test_json_lines(spark, tmp_path):
-    rows = sample_rows(datasets.TASK_BATCHES)
+    rows = sample_rows(raw_tables.TASK_BATCHES)
     text = "\n".join(json.dumps(row, default=lambda time: time.isoformat()) for row in rows)
     data = write_files(tmp_path, {"task_batches/crawl.json": text})
-    assert_same_rows(datasets.TASK_BATCHES.read(spark, data), as_table(datasets.TASK_BATCHES, rows))
+    assert_same_rows(raw_tables.TASK_BATCHES.read(spark, data), as_table(raw_tables.TASK_BATCHES, rows))
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
@@ -92,10 +92,10 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
 
 
 def test_a_landing_folder_reads_like_the_landing_table(spark, tmp_path):
-    rows = [row for row in sample_rows(datasets.LANDED_FILES) if row["file_text"]]
+    rows = [row for row in sample_rows(raw_tables.LANDED_FILES) if row["file_text"]]
     data = write_files(tmp_path / "in box", {f"landed_files/{row['file_path']}": row["file_text"] for row in rows})
-    expected = as_table(datasets.LANDED_FILES, rows).drop("landed_at")
-    assert_same_rows(datasets.LANDED_FILES.read(spark, data).drop("landed_at"), expected)
+    expected = as_table(raw_tables.LANDED_FILES, rows).drop("landed_at")
+    assert_same_rows(raw_tables.LANDED_FILES.read(spark, data).drop("landed_at"), expected)
 
 
 def test_feeds_find_columns_by_name_and_skip_lines_of_the_wrong_width(spark):
@@ -106,12 +106,12 @@ def test_feeds_find_columns_by_name_and_skip_lines_of_the_wrong_width(spark):
         "f/4.txt": "a\n1",
         "g/1.csv": "a\n1",
     }
-    lines = read_feed(spark.createDataFrame(as_table(datasets.LANDED_FILES, landed(files))), "f", ["a", "b"])
+    lines = read_feed(spark.createDataFrame(as_table(raw_tables.LANDED_FILES, landed(files))), "f", ["a", "b"])
     assert tuples(lines) == [("f/1.csv", 2, None, 'x, "y"'), ("f/1.csv", 5, '5 "in"', None), ("f/2.tsv", 2, "s", None)]
 
 
 def test_a_missing_data_set_is_an_error_also_for_streams(spark, tmp_path):
-    for open_data_set in (datasets.GAME_PLAYS.read, datasets.GAME_PLAYS.stream):
+    for open_data_set in (raw_tables.GAME_PLAYS.read, raw_tables.GAME_PLAYS.stream):
         with pytest.raises(FileNotFoundError, match="game_plays"):
             open_data_set(spark, str(tmp_path))
 
@@ -138,8 +138,8 @@ def test_trip_files_of_both_layouts_report_extra_columns_and_failed_values(spark
 
 def test_delivered_inspections_get_short_action_labels(spark, tmp_path):
     sentences = {label: sentence for sentence, label in ACTION_LABELS.items()}
-    rows = [row | {"action_taken": sentences.get(row["action_taken"])} for row in sample_rows(datasets.INSPECTIONS)]
-    data = write_files(tmp_path, {"inspections/log.csv": delimited(rows, publisher_headers(datasets.INSPECTIONS))})
+    rows = [row | {"action_taken": sentences.get(row["action_taken"])} for row in sample_rows(raw_tables.INSPECTIONS)]
+    data = write_files(tmp_path, {"inspections/log.csv": delimited(rows, publisher_headers(raw_tables.INSPECTIONS))})
     assert_same_rows(*(inspections.inspection_assertions(spark, folder) for folder in (data, sample_tables("sf0.001"))))
 
 
@@ -150,6 +150,6 @@ def test_crashes_publish_from_delivered_files(spark, tmp_path):
         outline = {"type": "MultiPolygon", "coordinates": shape["polygons"]}
         layers[shape["layer"]].append({"properties": properties, "geometry": outline})
     files = {f"map_shapes/{layer}/all.geojson": json.dumps({"features": found}) for layer, found in layers.items()}
-    files["collisions/export.csv"] = delimited(sample_rows(datasets.COLLISIONS), publisher_headers(datasets.COLLISIONS))
+    files["collisions/export.csv"] = delimited(sample_rows(raw_tables.COLLISIONS), publisher_headers(raw_tables.COLLISIONS))
     folders = (write_files(tmp_path, files), sample_tables("sf0.001"))
     assert_same_rows(*(collisions.collisions_publish(spark, folder) for folder in folders))

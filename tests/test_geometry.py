@@ -15,7 +15,7 @@ from recordmill.operators.joins import BROADCAST_LIMIT_SETTING
 from recordmill.operators.spatial import locate_points
 from recordmill.plans import maps
 from recordmill.plans.maps import buildings, expected_sql, land, shapes
-from recordmill.sources.datasets import LANDED_FILES, MAP_SHAPES
+from recordmill.sources.raw_tables import LANDED_FILES, MAP_SHAPES
 from tests.support import add_rows, as_table, assert_same_rows, evaluate, landed, run_sql, sample_rows, settings, tuples
 
 

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from recordmill.plans import basketball, bonds, collisions, complaints, crowdwork, flights, inspections, power
-from recordmill.sources import datasets
+from recordmill.sources import raw_tables
 from tests.support import add_rows, landed, tuples
 
 
@@ -27,7 +27,7 @@ def test_baselines_order_a_day_by_time_with_unreadable_times_first(spark, tmp_pa
         cusip="A",
         trade_type_indicator="D",
     )
-    data = add_rows(tmp_path, datasets.BOND_TRADES, numbered(trades))
+    data = add_rows(tmp_path, raw_tables.BOND_TRADES, numbered(trades))
     errors = bonds.bond_baseline_pricing(spark, data, trades_above=3, dates_above=1, min_daily_trades=3)
     assert tuples(errors) == [("A", date(2019, 5, 6), 3, 2, pytest.approx(4 / 3), 10, None, 1, None)]
 
@@ -37,7 +37,7 @@ def test_peers_need_enough_common_days_and_a_price_that_moves(spark, tmp_path):
     lines = [(bond, f"2020-01-0{day}", float(p)) for bond in prices for day, p in enumerate(prices[bond], start=1)]
     lines += [("flat", f"2020-01-0{day}", 100.1) for day in range(1, 5) for _ in range(10**day)]
     trades = rows_of("cusip trade_date dollar_price", *lines, trade_type_indicator="D")
-    data = add_rows(tmp_path, datasets.BOND_TRADES, numbered(trades))
+    data = add_rows(tmp_path, raw_tables.BOND_TRADES, numbered(trades))
     peers = tuples(bonds.bond_similar_peers(spark, data, cusips=["A", "unknown"], min_common_days=3))
     assert [row[1:3] for row in peers] == list(enumerate(["A", "same", "twin", "mirror"]))
     assert [row[3] for row in peers] == pytest.approx([1, 1, 1, -1])
@@ -45,7 +45,7 @@ def test_peers_need_enough_common_days_and_a_price_that_moves(spark, tmp_path):
 
 def test_each_flaw_excludes_a_crash(spark, tmp_path, warehouse):
     area = {"shape_id": 1, "layer": "neighborhood", "geo_code": "N", "wkt": "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"}
-    add_rows(tmp_path, datasets.MAP_SHAPES, [area])
+    add_rows(tmp_path, raw_tables.MAP_SHAPES, [area])
     sound = {"crash_date": "03/14/2021", "crash_time": "2:30", "latitude": "1", "longitude": "1", "zip_code": "501"}
     sound |= {"vehicle_type_code_1": "fire", "contributing_factor_vehicle_2": "café ", "number_of_cyclist_killed": "?"}
     flaws = {
@@ -59,7 +59,7 @@ def test_each_flaw_excludes_a_crash(spark, tmp_path, warehouse):
         "no_neighborhood": {"latitude": "2"},
     }
     reports = [sound | {"collision_id": name} | flaws.get(name, {}) for name in [*flaws, "repeated_id", "sound"]]
-    data = add_rows(tmp_path, datasets.COLLISIONS, reports)
+    data = add_rows(tmp_path, raw_tables.COLLISIONS, reports)
 
     crashes = collisions.collisions_publish(spark, data, warehouse)
     assert tuples(crashes, "unique_key", "date_time", "zipcode") == [("sound", datetime(2021, 3, 14, 2, 30), "00501")]
@@ -71,7 +71,7 @@ def test_each_flaw_excludes_a_crash(spark, tmp_path, warehouse):
 
 def test_three_data_sets_read_the_hour_24_in_their_own_way(spark, tmp_path):
     complaint = {"cmplnt_num": "-12H1", "cmplnt_fr_dt": "10/10/1015", "cmplnt_fr_tm": "24:00:00", "addr_pct_cd": "-99"}
-    add_rows(tmp_path, datasets.COMPLAINTS, [complaint])
+    add_rows(tmp_path, raw_tables.COMPLAINTS, [complaint])
     files = {
         "load/g/2015.csv": "Hour_End,TOTAL\n2015-12-31 23:59:59.997,1\n2016-01-01 02:30:00,2",
         "load/g/2016.csv": "Hour Ending,TOTAL\n12/31/2015 24:00,3\n01/01/2016 02:00 DST,4\n01/01/2016 24:00,5",
@@ -79,7 +79,7 @@ def test_three_data_sets_read_the_hour_24_in_their_own_way(spark, tmp_path):
         "ontime/a.csv": "FL_DATE,ORIGIN,DEST,CRS_DEP_TIME,DEP_TIME,CRS_ARR_TIME,ARR_TIME\n"
         "2018-07-01,W,E,2200,2400,0600,0800\n2018-07-01,X,E,2200,2200,0600,800",
     }
-    data = add_rows(tmp_path, datasets.LANDED_FILES, landed(files))
+    data = add_rows(tmp_path, raw_tables.LANDED_FILES, landed(files))
 
     cleaned = complaints.complaints_clean(spark, data)
     assert tuples(cleaned, "cmplnt_num", "cmplnt_fr", "addr_pct_cd") == [(121, datetime(2015, 10, 10), 99)]
@@ -105,7 +105,7 @@ def test_inspection_ids_keep_the_gap_of_a_second_visit_on_one_day(spark, tmp_pat
         action_taken="Violations found",
         **dict.fromkeys(["boro", "building", "street", "zipcode"], "x"),
     )
-    published = inspections.inspections_publish(spark, add_rows(tmp_path, datasets.INSPECTIONS, log))
+    published = inspections.inspections_publish(spark, add_rows(tmp_path, raw_tables.INSPECTIONS, log))
     assert tuples(published, "inspection_id", "score", "violation_codes") == [(0, 9, "01A,02B"), (2, 14, "")]
 
 
@@ -128,7 +128,7 @@ def test_a_short_game_with_blank_withdrawn_and_untimed_scores(spark, tmp_path):
         season="2025-26",
         league_id="00",
     )
-    data = add_rows(tmp_path, datasets.GAME_PLAYS, plays * 2)
+    data = add_rows(tmp_path, raw_tables.GAME_PLAYS, plays * 2)
     assert tuples(basketball.game_lead_time(spark, data)) == [("0042500401", 180, 60, 30, 80, 2, 4, False)]
     events = basketball.game_scoring_events(spark, data)
     assert tuples(events, "elapsed_seconds", "home_points", "away_points") == [(60, 3, 0), (150, 0, 2)]
@@ -144,6 +144,6 @@ def test_the_hourly_grid_includes_whole_hours_at_both_ends(spark, tmp_path):
 
     seen = [("a", at(1), 5), ("a", at(1), 7), ("a", at(2), None), ("a", at(2, 1), 3), ("a", at(4), 1)]
     seen += [("b", at(1, 5), 1), ("b", at(1, 55), 2)]
-    data = add_rows(tmp_path, datasets.TASK_OBSERVATIONS, rows_of("group_id observation_time hits_available", *seen))
+    data = add_rows(tmp_path, raw_tables.TASK_OBSERVATIONS, rows_of("group_id observation_time hits_available", *seen))
     grid = [row[1:] for row in tuples(crowdwork.task_hourly_grid(spark, data))]
     assert grid == [(at(1), at(1), 7), (at(2), at(1), 7), (at(3), at(2, 1), 3), (at(4), at(4), 1)]

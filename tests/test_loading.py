@@ -10,7 +10,7 @@ from recordmill.plans import basketball, bonds, feeds, flights, weather
 from recordmill.plans.bonds import ingest
 from recordmill.plans.flights import loading
 from recordmill.plans.weather import hourly
-from recordmill.sources.datasets import BOND_TRADES, GAME_PLAYS, LANDED_FILES
+from recordmill.sources.raw_tables import BOND_TRADES, GAME_PLAYS, LANDED_FILES
 from tests.support import add_rows, assert_same_rows, landed, sample_rows, stored_files, tuples, write_files
 
 

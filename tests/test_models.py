@@ -8,7 +8,7 @@ import pytest
 
 from recordmill.plans import bikes, bonds, crowdwork
 from recordmill.plans.bonds.expected_sql import BOND_TRADES_LOAD_TYPED
-from recordmill.sources.datasets import BIKE_TRIPS, BOND_TRADES, TASK_BATCHES, WEATHER_REPORTS
+from recordmill.sources.raw_tables import BIKE_TRIPS, BOND_TRADES, TASK_BATCHES, WEATHER_REPORTS
 from tests.support import add_rows, assert_same_rows, run_sql, sample_rows, tuples
 
 

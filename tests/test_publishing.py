@@ -20,7 +20,7 @@ from recordmill.plans import (
     power,
 )
 from recordmill.plans.bonds import history
-from recordmill.sources import datasets
+from recordmill.sources import raw_tables
 from recordmill.sources.database import Database
 from tests.support import add_rows, assert_same_rows, landed, sample_rows, sample_tables, tuples
 
@@ -51,11 +51,11 @@ def test_bond_lookups_bind_their_arguments_and_filter_in_the_scan(spark, tmp_pat
     rows = [
         dict(zip(names, line), trade_type_indicator="D", source_file="f", line_no=at) for at, line in enumerate(lines)
     ]
-    data = add_rows(tmp_path, datasets.BOND_TRADES, rows)
+    data = add_rows(tmp_path, raw_tables.BOND_TRADES, rows)
     assert tuples(bonds.bond_recent_trades(spark, data, cusips=[odd, "B"]), "cusip") == [(odd,)]
     assert "In(cusip" in events.plans()
     assert bonds.bond_recent_trades(spark, data, cusips=["A"], since=date(2020, 1, 3)).isEmpty()
-    trades = datasets.BOND_TRADES.read(spark, data)
+    trades = raw_tables.BOND_TRADES.read(spark, data)
     assert tuples(bonds.bond_daily_history(spark, data, side_by_side=["A", odd])) == [
         (date(2020, 1, 2), 2, None),
         (date(2020, 1, 3), None, 5),
@@ -67,7 +67,7 @@ def test_bond_lookups_bind_their_arguments_and_filter_in_the_scan(spark, tmp_pat
 def test_crash_retention_accounts_for_every_report(spark, small, warehouse, table):
     crashes = collisions.collisions_publish(spark, small, warehouse)
     read, *reasons, kept = table("crash_retention").first()
-    assert (read, kept) == (len(sample_rows(datasets.COLLISIONS)), crashes.count())
+    assert (read, kept) == (len(sample_rows(raw_tables.COLLISIONS)), crashes.count())
     assert max(reasons) <= read - kept <= sum(reasons)
     assert all(column.description for column in spark.catalog.listColumns(warehouse.qualified("crashes")))
 
@@ -92,7 +92,7 @@ def test_complaint_reports_and_code_overrides(spark, tmp_path, warehouse, table)
     squares = [f"POLYGON (({x} 0, {x + 1} 0, {x + 1} 1, {x} 1, {x} 0))" for x in (0, 1)]
     add_rows(
         tmp_path,
-        datasets.MAP_SHAPES,
+        raw_tables.MAP_SHAPES,
         [
             {"shape_id": at, "layer": "neighborhood", "boro_name": "ab"[at], "wkt": wkt}
             for at, wkt in enumerate(squares)
@@ -101,7 +101,7 @@ def test_complaint_reports_and_code_overrides(spark, tmp_path, warehouse, table)
     names = ["cmplnt_num", "longitude", "ky_cd", "ofns_desc"]
     lines = [("1", "0.5", "7", "THEFT"), ("2", "1", "8", "(null)"), ("3H", "0.5", "9", "X"), ("-3", "0.5", "9", "X")]
     data = add_rows(
-        tmp_path, datasets.COMPLAINTS, [dict(zip(names, line), latitude="0.5", boro_nm="A") for line in lines]
+        tmp_path, raw_tables.COMPLAINTS, [dict(zip(names, line), latitude="0.5", boro_nm="A") for line in lines]
     )
 
     published = complaints.complaints_publish(spark, data, warehouse)
@@ -134,17 +134,17 @@ def test_inspections_are_normalized_into_four_tables(spark, small, warehouse, ta
 
 
 def test_strict_assertions_name_the_checks_that_cleaning_does_not_cure(spark, tmp_path):
-    row = dict.fromkeys(datasets.INSPECTIONS.columns, "x") | {
+    row = dict.fromkeys(raw_tables.INSPECTIONS.columns, "x") | {
         "inspection_type": "Cycle Inspection / Re-inspection",
         "inspection_date": "01/02/2020",
         "action_taken": "No violations",
     }
-    data = add_rows(tmp_path, datasets.INSPECTIONS, [row, row | {"grade": "A", "score": "20"}])
+    data = add_rows(tmp_path, raw_tables.INSPECTIONS, [row, row | {"grade": "A", "score": "20"}])
     failed = inspections.inspection_assertions(spark, data, strict=True).where("NOT passed")
     assert tuples(failed, "stage", "check_name") == [("raw", "grade_band")]
     with pytest.raises(DataQualityError, match="restaurant_key"):
         inspections.inspection_assertions(
-            spark, add_rows(tmp_path, datasets.INSPECTIONS, [row | {"dba": None}]), strict=True
+            spark, add_rows(tmp_path, raw_tables.INSPECTIONS, [row | {"dba": None}]), strict=True
         )
 
 
@@ -159,7 +159,7 @@ def test_finals_summary_and_a_teams_table_by_stage(spark, small, warehouse, tabl
 
 
 def test_periods_narrow_carrier_statistics_and_market_arrivals(spark, small):
-    paid = [row for row in sample_rows(datasets.FARE_MARKETS) if (row["mkt_fare"] or 0) > 0]
+    paid = [row for row in sample_rows(raw_tables.FARE_MARKETS) if (row["mkt_fare"] or 0) > 0]
     carriers = flights.fare_carrier_statistics(spark, small, year=2024, quarter=2, tickets_above=0).collect()
     in_quarter = [row for row in paid if (row["survey_year"], row["survey_quarter"]) == (2024, 2)]
     assert sum(row.num_tickets for row in carriers) == len(in_quarter) > 0
@@ -171,7 +171,7 @@ def test_periods_narrow_carrier_statistics_and_market_arrivals(spark, small):
 
 def test_a_feeds_columns_are_united_in_order_of_appearance(spark, tmp_path, warehouse, table):
     files = landed({"f/2.csv": "z,b,y", "f/1.csv": "b,,a,b", "f/0.csv": "\nq", "g/1.tsv": "a,b"})
-    audits.landed_header_drift(spark, add_rows(tmp_path, datasets.LANDED_FILES, files), warehouse)
+    audits.landed_header_drift(spark, add_rows(tmp_path, raw_tables.LANDED_FILES, files), warehouse)
     united = tuples(table("feed_columns"), "feed", "column_position", "column_name")
     assert united == [("f", 1, "b"), ("f", 2, "a"), ("f", 3, "z"), ("f", 4, "y"), ("g", 1, "a,b")]
 
@@ -188,7 +188,7 @@ def test_the_catalog_lists_published_tables(spark, small):
     )
     assert [row[:5] for row in listed] == [
         (dataset.name, ordinal, *column, len(sample_rows(dataset)))
-        for dataset in (datasets.TASK_BATCHES, datasets.TASK_OBSERVATIONS)
+        for dataset in (raw_tables.TASK_BATCHES, raw_tables.TASK_OBSERVATIONS)
         for ordinal, column in enumerate(dataset.columns.items(), start=1)
     ]
     assert all(row[5] > 0 for row in listed)

@@ -8,7 +8,7 @@ from recordmill.jobs import JOBS
 from recordmill.operators.joins import BROADCAST_LIMIT_SETTING
 from recordmill.operators.spatial import locate_points
 from recordmill.plans.maps.shapes import map_layer
-from recordmill.sources import datasets
+from recordmill.sources import raw_tables
 from tests.support import add_rows, assert_same_rows, run_sql, sample_rows, sample_tables, settings
 from tests.test_expected_sql import EXPECTED_SQL
 
@@ -21,7 +21,7 @@ AS_IF_LARGE = {
 # Per data set: how a row is moved under the hot key, and jobs that order or de-duplicate by that key.
 HOT_KEYS = [
     (
-        datasets.BOND_TRADES,
+        raw_tables.BOND_TRADES,
         lambda at, row: {
             "cusip": "HOT",
             "trade_date": "2020-03-03",
@@ -31,18 +31,18 @@ HOT_KEYS = [
         ["bond_price_model", "bond_recent_trades", "bond_trades_load_typed", "bond_trades_merge_versions"],
     ),
     (
-        datasets.GAME_PLAYS,
+        raw_tables.GAME_PLAYS,
         lambda at, row: {"game_id": "HOT", "action_number": 20 * at},
         ["game_lead_time", "stream_sliding_scores"],
     ),
     (
-        datasets.TASK_OBSERVATIONS,
+        raw_tables.TASK_OBSERVATIONS,
         lambda at, row: {"group_id": "HOT", "observation_time": row["observation_time"] + timedelta(microseconds=at)},
         ["task_hourly_grid", "task_panel_view", "stream_task_diffs"],
     ),
-    (datasets.WEATHER_REPORTS, lambda at, row: {"obs_date": "2021-01-01T00:51:00"}, ["stream_weather_dedupe"]),
-    (datasets.COMPLAINTS, lambda at, row: {"cmplnt_num": "1"}, ["complaints_clean"]),
-    (datasets.INSPECTIONS, lambda at, row: {"camis": "1"}, ["inspections_publish"]),
+    (raw_tables.WEATHER_REPORTS, lambda at, row: {"obs_date": "2021-01-01T00:51:00"}, ["stream_weather_dedupe"]),
+    (raw_tables.COMPLAINTS, lambda at, row: {"cmplnt_num": "1"}, ["complaints_clean"]),
+    (raw_tables.INSPECTIONS, lambda at, row: {"camis": "1"}, ["inspections_publish"]),
 ]
 
 
@@ -52,11 +52,11 @@ HOT_KEYS = [
 )
 def test_a_hot_key_is_not_gathered_in_one_task(spark, tmp_path, events, dataset, heat, name):
     # A game is reduced to one row per instant of its clock, which only shows with many more plays than instants.
-    sample = sample_rows(dataset, "sf0.1" if dataset is datasets.GAME_PLAYS else "sf0.01")
+    sample = sample_rows(dataset, "sf0.1" if dataset is raw_tables.GAME_PLAYS else "sf0.01")
     rows = [row | heat(at, row) if at % 2 else row for at, row in enumerate(sample)]
     for start in range(0, len(rows), step := len(rows) // 8 + 1):
         data = add_rows(tmp_path, dataset, rows[start : start + step])
-    add_rows(tmp_path, datasets.TASK_BATCHES, [*sample_rows(datasets.TASK_BATCHES, "sf0.01"), {"group_id": "HOT"}])
+    add_rows(tmp_path, raw_tables.TASK_BATCHES, [*sample_rows(raw_tables.TASK_BATCHES, "sf0.01"), {"group_id": "HOT"}])
     with settings(spark, AS_IF_LARGE):
         result = JOBS[name](spark, data).toArrow()
     assert 0 < events.largest_task_input() < len(rows) / 4
@@ -65,7 +65,7 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, tmp_path, events, dataset,
 
 
 def test_a_busy_corner_is_split_when_the_map_is_too_large_to_broadcast(spark):
-    layer = map_layer(datasets.MAP_SHAPES.read(spark, sample_tables("sf0.001")), ["zip"], ["shape_id"])
+    layer = map_layer(raw_tables.MAP_SHAPES.read(spark, sample_tables("sf0.001")), ["zip"], ["shape_id"])
     half_on_one_spot = ["id", "if(id % 2 = 0, -74D, -74 + id / 2e5) AS x", "40.7D AS y"]
     points = spark.range(60_000, numPartitions=8).selectExpr(*half_on_one_spot)
     small_cluster = {

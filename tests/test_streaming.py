@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from recordmill import streaming
-from recordmill.sources.datasets import GAME_PLAYS, LANDED_FILES, TASK_OBSERVATIONS, WEATHER_REPORTS
+from recordmill.sources.raw_tables import GAME_PLAYS, LANDED_FILES, TASK_OBSERVATIONS, WEATHER_REPORTS
 from recordmill.streaming import expected_sql, stations
 from recordmill.streaming.running import KeyedTable
 from tests.support import add_rows, assert_same_rows, landed, run_sql, sample_rows, tuples, write_files
