@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordmill.functions.expressions import let_sql, sql_text
 
+_SEAL = "_seal"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'odd')"
 
 
@@ -23,23 +24,30 @@ def parse_document(text: str, schema: str) -> Column:
 
     `from_json` is several times faster than checking each value's type, but bends what does not fit.
     Its result stands only where it had nothing to bend; other documents are read again as variants.
+    Of a repeated member the last counts, for which the session is told to let variants have them.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     declared = T.DataType.fromDDL(schema)
-    # Both parsers stop after the first value. Within a frame, text that trails it is an error.
-    framed = f"""concat('{{"body":[', {text}, '],"complete":true}}')"""
-    whole = "frame.complete AND size(frame.body) = 1"
-
-    typed_frame = sql_text(f"struct<body:array<{_ddl(declared)}>,complete:boolean,odd:string>")
+    # Both parsers stop after the first value, so the text is read within a frame, between two seals that it cannot
+    # contain. Whatever trails the document then breaks the frame or parts the seals.
+    seal = f"""'{{"{_SEAL}":', xxhash64({text}), '}}'"""
+    framed = f"""concat('{{"body":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    sealed = T.StructType([*declared, T.StructField(_SEAL, T.LongType())])
+    first_seal, last_seal = (f"try_cast(get(frame.body, {at}).{_SEAL} AS bigint)" for at in (0, 2))
+    whole = f"size(frame.body) = 3 AND {first_seal} = xxhash64({text}) AND {last_seal} = {first_seal}"
+
+    typed_frame = sql_text(f"struct<body:array<{_ddl(sealed)}>,odd:string>")
+    members = ", ".join(f"frame.body[1].`{name}` AS `{name}`" for name in declared.names)
     quick = let_sql(
         "frame",
         f"from_json({framed}, {typed_frame}, {_OPTIONS})",
-        f"if({whole} AND frame.odd IS NULL, frame.body[0], NULL)",
+        f"if({whole} AND frame.odd IS NULL AND frame.body[1] IS NOT NULL, struct({members}), NULL)",
     )
-    open_frame = sql_text(f"struct<body:array<{_ddl(declared, 'variant')}>,complete:boolean>")
+    open_frame = sql_text(f"struct<body:array<{_ddl(sealed, 'variant')}>>")
     careful = let_sql(
         "frame",
         f"try_variant_get(try_parse_json({framed}), '$', {open_frame})",
-        f"if({whole}, {_conform('frame.body[0]', declared)}, NULL)",
+        f"if({whole}, {_conform('frame.body[1]', declared)}, NULL)",
     )
     coerced = sql_text("|".join(dict.fromkeys(_silent_coercions(declared))) or "(?!)")
     return F.expr(f"coalesce(if({text} RLIKE {coerced}, NULL, {quick}), {careful})")

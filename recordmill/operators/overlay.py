@@ -1,19 +1,22 @@
 """Union and difference of polygons, computed with joins and windows over their edges.
 
 A *scene* is one overlay problem: the union of its kept shapes, less the union of its removed
-shapes. A scene is sliced at the height of every vertex and every crossing of two edges. Within a
-slice no edges cross, so a running sum from left to right tells how many kept and removed shapes
-cover each trapezoid. Slices are independent, which spreads even one huge scene over the cluster.
+shapes. It is clipped to vertical strips, and each strip is sliced at the height of its own vertices
+and crossings. Within a slice no edges cross, so a running sum from left to right tells how many kept
+and removed shapes cover each trapezoid. With n edges there are about sqrt(n) / 8 strips, which keeps
+the edges per slice constant and the work linear, and spreads even one huge scene over the cluster.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordmill.functions.expressions import fan_out, total
 from recordmill.functions.geometry import GEOMETRY_TYPE
 from recordmill.operators.frames import spread, stacked
+from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.rings import assemble_outline
 from recordmill.operators.sequences import with_preceding
 from recordmill.scratch import checkpointed
@@ -21,7 +24,10 @@ from recordmill.scratch import checkpointed
 # Coordinates snap to this many steps per unit (a micrometre, in degrees), so coinciding edges compare equal.
 _SNAP_STEPS = 1e11
 _EDGES_PER_BAND = 32
-_BAND = ["scene", "band"]
+_EDGES_ACROSS_STRIP = 8
+_STRIP = ["scene", "strip"]
+_BAND = [*_STRIP, "band"]
+_COVER = ["keeps", "removes"]
 _EDGE = ["xa", "ya", "xb", "yb"]
 
 
@@ -31,16 +37,18 @@ def sweep(shapes: DataFrame) -> DataFrame:
     `shapes` has the columns `scene`, `removed` (boolean), `edges` and `envelope`. Each result row
     is the left side of a trapezoid, with its `area` and the shapes that cover it.
     """
-    edges = checkpointed(spread(_banded_edges(shapes), *_BAND))
+    edges = _banded(checkpointed(_upright(_clipped_to_strips(shapes))))
     spans_slice = (F.col("ya") <= F.col("y0")) & (F.col("y1") <= F.col("yb"))
     pieces = spread(edges, *_BAND).join(_slices(edges).hint("shuffle_hash"), _BAND).where(spans_slice)
+    # Vertical edges on one line share their id, so that the two sides of a strip's border cancel in an outline.
+    edge = F.when(F.col("xa") == F.col("xb"), F.xxhash64("xa")).otherwise(F.xxhash64(*_EDGE))
     sides = (
-        pieces.repartition("scene", "y0")
-        .groupBy("scene", "y0", "y1", _x_at(F.col("y0")).alias("x0"), _x_at(F.col("y1")).alias("x1"))
-        .agg(F.sum("keeps").alias("keeps"), F.sum("removes").alias("removes"), F.min(F.xxhash64(*_EDGE)).alias("edge"))
+        pieces.repartition(*_STRIP, "y0")
+        .groupBy(*_STRIP, "y0", "y1", _x_at(F.col("y0")).alias("x0"), _x_at(F.col("y1")).alias("x1"))
+        .agg(F.sum("keeps").alias("keeps"), F.sum("removes").alias("removes"), F.min(edge).alias("edge"))
     )
     middle = (F.col("x0") + F.col("x1")) / 2
-    rightwards = Window.partitionBy("scene", "y0").orderBy(middle, "x0", "x1")
+    rightwards = Window.partitionBy(*_STRIP, "y0").orderBy(middle, "x0", "x1")
     so_far = rightwards.rowsBetween(Window.unboundedPreceding, 0)
     return sides.withColumns(
         {
@@ -87,11 +95,16 @@ def overlay_outlines(trapezoids: DataFrame) -> DataFrame:
         ),
     )
     corners = ends.groupBy("scene", "edge", "x", "y").agg(F.sum("leaving").alias("leaving")).where("leaving != 0")
-    schema = f"scene {trapezoids.schema['scene'].dataType.simpleString()}, geometry {GEOMETRY_TYPE}"
+    schema = T.StructType([trapezoids.schema["scene"], *T.DataType.fromDDL(f"geometry {GEOMETRY_TYPE}")])
     outlines = spread(corners, "scene").groupBy("scene").applyInArrow(assemble_outline, schema)
     return outlines.where(F.size("geometry") > 0)
 
 
+def overlay_pieces(trapezoids: DataFrame) -> DataFrame:
+    """Like `overlay_outlines`, but with one `geometry` per `strip`, so that no task chains a whole scene."""
+    return overlay_outlines(trapezoids.withColumn("scene", F.struct(*_STRIP))).select("scene.*", "geometry")
+
+
 def _snapped(value: Column) -> Column:
     return F.rint(value * _SNAP_STEPS) / _SNAP_STEPS
 
@@ -101,47 +114,93 @@ def _x_at(y: Column) -> Column:
     return F.when(y == yb, xb).otherwise(_snapped(xa + (xb - xa) * ((y - ya) / (yb - ya))))
 
 
-def _strip(value: Column, axis: str) -> Column:
-    """The band (along y) or column (along x) of the scene's grid that holds a coordinate."""
-    low, high, count = F.col(f"min_{axis}"), F.col(f"max_{axis}"), F.col(f"strips_{axis}")
-    return F.floor((F.least(F.greatest(value, low), high) - low) / (high - low) * count)
-
-
-def _banded_edges(shapes: DataFrame) -> DataFrame:
-    """Distinct upward edges per band, with the change in cover when crossing them rightwards."""
+def _clipped_to_strips(shapes: DataFrame) -> DataFrame:
+    """Edges (x1, y1, x2, y2) that close the shapes within each strip, with the cover that they add on their left."""
     kept_box = F.when(~F.col("removed"), F.col("envelope"))
-    edge_count = F.sum(F.size("edges"))
-    grids = shapes.groupBy("scene").agg(
-        *(_snapped(F.min(kept_box[f"min_{axis}"])).alias(f"min_{axis}") for axis in "xy"),
-        *(_snapped(F.max(kept_box[f"max_{axis}"])).alias(f"max_{axis}") for axis in "xy"),
-        F.ceil(edge_count / _EDGES_PER_BAND).alias("strips_y"),
-        F.ceil(F.sqrt(edge_count) / _EDGES_PER_BAND).alias("strips_x"),
+    strips = F.ceil(F.sqrt(F.sum(F.size("edges"))) / _EDGES_ACROSS_STRIP)
+    left, right = F.rint(F.min(kept_box["min_x"]) * _SNAP_STEPS), F.rint(F.max(kept_box["max_x"]) * _SNAP_STEPS)
+    frames = shapes.groupBy("scene").agg(
+        left.alias("left"),
+        F.ceil((right - left) / strips).alias("width"),
+        strips.alias("strips"),
+        _snapped(F.min(kept_box["min_y"])).alias("min_y"),
+        _snapped(F.max(kept_box["max_y"])).alias("max_y"),
+    )
+    framed = shapes.join(broadcast_if_small(frames.where("width > 0 AND min_y < max_y")), "scene")
+    given = framed.select(*frames.columns, "removed", F.inline("edges"))
+    given = given.withColumns({name: _snapped(F.col(name)) for name in ("x1", "y1", "x2", "y2")})
+
+    def strip_of(x: str) -> Column:
+        unbounded = F.floor((F.rint(F.col(x) * _SNAP_STEPS) - F.col("left")) / F.col("width"))
+        return F.least(F.greatest(unbounded, F.lit(0)), F.col("strips") - 1)
+
+    def border(strip: Column) -> Column:
+        return (F.col("left") + strip * F.col("width")) / _SNAP_STEPS
+
+    # All edges are turned rightwards, so that the two directions of one edge are cut at the same heights.
+    sign = F.when(F.col("x1") <= F.col("x2"), 1).otherwise(-1)
+    cover = {"keeps": sign * (~F.col("removed")).cast("int"), "removes": sign * F.col("removed").cast("int")}
+    rightward = given.withColumns(_ends_if(sign > 0) | cover)
+    strip, (xa, ya, xb, yb) = F.col("strip"), map(F.col, _EDGE)
+    x1 = F.when(strip > strip_of("xa"), border(strip)).otherwise(xa)
+    x2 = F.when(strip < strip_of("xb"), border(strip + 1)).otherwise(xb)
+
+    def y_at(x: Column, if_vertical: Column) -> Column:
+        on_the_way = _snapped(ya + (yb - ya) * (x - xa) / (xb - xa))
+        return F.when(xa == xb, if_vertical).when(x == xb, yb).otherwise(on_the_way)
+
+    cut = rightward.withColumn("strip", F.explode(F.sequence(strip_of("xa"), strip_of("xb"))))
+    cut = cut.withColumns({"x1": x1, "x2": x2}).withColumns({"y1": y_at(F.col("x1"), ya), "y2": y_at(F.col("x2"), yb)})
+    return stacked([cut, _along_borders(cut.where(F.col("x1") > xa))])
+
+
+def _along_borders(entering: DataFrame) -> DataFrame:
+    """The covered stretches of each border, from the edges that cross it, as an edge of the strip on either side."""
+    upwards = Window.partitionBy(*_STRIP).orderBy("y1")
+    stretches = entering.withColumns(
+        {"x2": F.col("x1"), "y2": F.lead("y1").over(upwards), **{name: F.sum(name).over(upwards) for name in _COVER}}
     )
+    sides = (
+        {"strip": F.col("strip") + shift, **{name: sign * F.col(name) for name in _COVER}}
+        for shift, sign in ((-1, 1), (0, -1))
+    )
+    return stretches.select("scene", "min_y", "max_y", "x1", "y1", "x2", "y2", fan_out(sides))
+
+
+def _ends_if(as_given: Column) -> dict[str, Column]:
+    """(xa, ya, xb, yb): an edge as given where a condition holds, and otherwise reversed."""
+    choices = zip(_EDGE, ("x1", "y1", "x2", "y2"), ("x2", "y2", "x1", "y1"))
+    return {name: F.when(as_given, F.col(given)).otherwise(F.col(flipped)) for name, given, flipped in choices}
 
-    directed = shapes.select("scene", "removed", F.inline("edges"))
-    x1, y1, x2, y2 = (_snapped(F.col(name)) for name in ("x1", "y1", "x2", "y2"))
-    rises = y1 < y2
-    upright = zip(_EDGE, (x1, y1, x2, y2), (x2, y2, x1, y1))
-    enters = F.when(rises, -1).otherwise(1)
+
+def _upright(edges: DataFrame) -> DataFrame:
+    """Distinct upward edges, with the change in cover when crossing them rightwards."""
+    rises = F.col("y1") < F.col("y2")
     # Copies of an edge add up here, and the edge between two adjacent shapes cancels.
-    distinct = (
-        directed.where(y1 != y2)
-        .groupBy("scene", *(F.when(rises, given).otherwise(flipped).alias(name) for name, given, flipped in upright))
-        .agg(
-            total(F.when(~F.col("removed"), enters)).alias("keeps"),
-            total(F.when(F.col("removed"), enters)).alias("removes"),
-        )
+    return (
+        edges.withColumns(_ends_if(rises))
+        .where("ya < yb AND ya < max_y AND yb > min_y")
+        .groupBy(*_STRIP, "min_y", "max_y", *_EDGE)
+        .agg(*(F.sum(F.when(rises, -F.col(name)).otherwise(F.col(name))).alias(name) for name in _COVER))
         .where("keeps != 0 OR removes != 0")
     )
-    relevant = distinct.join(grids.where("min_x < max_x AND min_y < max_y"), "scene").where("ya < max_y AND yb > min_y")
-    return relevant.withColumn("band", F.explode(F.sequence(_strip(F.col("ya"), "y"), _strip(F.col("yb"), "y"))))
+
+
+def _band_of(y: Column) -> Column:
+    low, high = F.col("min_y"), F.col("max_y")
+    return F.floor((F.least(F.greatest(y, low), high) - low) / (high - low) * F.col("bands"))
+
+
+def _banded(edges: DataFrame) -> DataFrame:
+    """Each edge in every horizontal band of its strip that it reaches. A strip's band is one tile of work."""
+    grids = edges.groupBy(*_STRIP).agg(F.ceil(F.count("*") / _EDGES_PER_BAND).alias("bands"))
+    bands = F.sequence(_band_of(F.col("ya")), _band_of(F.col("yb")))
+    return edges.join(broadcast_if_small(grids), _STRIP).withColumn("band", F.explode(bands))
 
 
 def _crossing_heights(edges: DataFrame) -> DataFrame:
-    """Where two edges of one grid cell cross strictly between their ends."""
-    columns = F.sequence(_strip(F.least("xa", "xb"), "x"), _strip(F.greatest("xa", "xb"), "x"))
-    in_cells = edges.withColumn("column", F.explode(columns))
-    others = in_cells.select(*_BAND, "column", F.struct(*_EDGE).alias("other"))
+    """Where two edges of one tile cross strictly between their ends."""
+    others = edges.select(*_BAND, F.struct(*_EDGE).alias("other"))
     xa, ya, xb, yb = map(F.col, _EDGE)
     xc, yc, xd, yd = (F.col("other")[name] for name in _EDGE)
     determinant = (xb - xa) * (yd - yc) - (yb - ya) * (xd - xc)
@@ -149,15 +208,15 @@ def _crossing_heights(edges: DataFrame) -> DataFrame:
     along_other = F.try_divide((xc - xa) * (yb - ya) - (yc - ya) * (xb - xa), determinant)
     # Of the two orders of a pair, only one has a positive determinant.
     crosses = (determinant > 0) & (along_own > 0) & (along_own < 1) & (along_other > 0) & (along_other < 1)
-    pairs = in_cells.join(others.hint("shuffle_hash"), [*_BAND, "column"]).where(crosses)
+    pairs = spread(edges, *_BAND).join(others.hint("shuffle_hash"), _BAND).where(crosses)
     return pairs.withColumn("y1", _snapped(ya + along_own * (yb - ya)))
 
 
 def _slices(edges: DataFrame) -> DataFrame:
-    """Consecutive heights (y0, y1) at which a scene is cut, each filed under the band of its top."""
-    band = _strip(F.col("y1"), "y").alias("band")
+    """Consecutive heights (y0, y1) at which a strip is cut, each filed under the band of its top."""
+    band = _band_of(F.col("y1")).alias("band")
     vertices = edges.withColumn("y1", F.explode(F.array("ya", "yb")))
     in_range = F.col("y1").between(F.col("min_y"), F.col("max_y"))
-    cuts = [heights.where(in_range).select("scene", band, "y1") for heights in (vertices, _crossing_heights(edges))]
+    cuts = [heights.where(in_range).select(*_STRIP, band, "y1") for heights in (vertices, _crossing_heights(edges))]
     heights = checkpointed(stacked(cuts).distinct())
-    return with_preceding(heights, ["scene"], ["y1"], latest={"y0": F.col("y1")}, block=F.col("band"))
+    return with_preceding(heights, _STRIP, ["y1"], latest={"y0": F.col("y1")}, block=F.col("band"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from recordmill.functions.expressions import ColumnOrName
+from recordmill.functions.expressions import ColumnOrName, total
 from recordmill.operators.joins import broadcast_if_small, salted_join
 from recordmill.scratch import checkpointed
 
@@ -44,15 +44,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_group(rows, keys, order, 1, "_copy").drop("_copy")
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of `key` that occur more than once, ready to be joined back."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    return broadcast_if_small(counts.where(F.col("count") > 1).select(key))
+def repeated_keys(rows: DataFrame, key: str, tally: Observation | None = None) -> DataFrame:
+    """The non-null values of `key` that occur more than once, ready to be joined back.
+
+    The same pass gives `tally` all rows as `rows_before`, and those with a key of their own as `rows_after`.
+    """
+    counts, known = rows.groupBy(key).count(), F.col(key).isNotNull()
+    if tally:
+        unique = F.count_if(known & (F.col("count") == 1))
+        counts = counts.observe(tally, total("count").alias("rows_before"), unique.alias("rows_after"))
+    return broadcast_if_small(counts.where(known & (F.col("count") > 1)).select(key))
 
 
-def without_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+def without_repeated_keys(rows: DataFrame, key: str, tally: Observation | None = None) -> DataFrame:
     """Drop every row of a key that occurs more than once, for ids where no copy can be trusted."""
-    return rows.join(repeated_keys(rows, key), key, "left_anti")
+    return rows.join(repeated_keys(rows, key, tally), key, "left_anti")
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:

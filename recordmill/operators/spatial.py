@@ -56,7 +56,7 @@ class Layer:
             extent=F.sqrt(F.avg(size * size)),
             median_size=F.approx_percentile(size, 0.5, 100),
             max_size=F.max(size),
-            mean_edges=F.avg(F.size("edges")),
+            mean_edges=F.avg(F.size("edges") if "edges" in prepared.columns else F.lit(0)),
         )
         return cls(rows, attributes, **{name: value or 1.0 for name, value in measured.items()})
 
@@ -120,15 +120,19 @@ def nearby_pairs(many: Layer, few: Layer, same: Sequence[str] = ()) -> DataFrame
     """Pairs of shapes, as structs `a` and `b`, whose envelopes meet and whose `same` attributes are equal.
 
     Two shapes may share several cells; the pair is kept only in the cell that holds the lower
-    left corner of their overlap, so it comes out once without a de-duplicating shuffle.
+    left corner of their overlap, so it comes out once without a de-duplicating shuffle. Each two
+    size classes meet on a grid of their own, so that one huge shape does not crowd the small ones.
     """
-    pitch = max(many.extent, few.extent)
-    index = broadcast_if_small(_in_cells(few, pitch, "b", same))
-    pairs = _in_cells(many, pitch, "a", same).join(index, [*_CELL, *same])
-    once = " AND ".join(
-        f"floor(greatest(a.envelope.min_{axis}, b.envelope.min_{axis}) / {pitch!r}D) = _cell_{axis}" for axis in "xy"
-    )
-    return pairs.where(geometry.envelopes_meet("a.envelope", "b.envelope") & F.expr(once)).select("a", "b")
+
+    def meeting(probes: Layer, indexed: Layer) -> DataFrame:
+        pitch = max(probes.extent, indexed.extent)
+        index = broadcast_if_small(_in_cells(indexed, pitch, "b", same))
+        pairs = _in_cells(probes, pitch, "a", same).join(index, [*_CELL, *same])
+        corner = {axis: f"greatest(a.envelope.min_{axis}, b.envelope.min_{axis})" for axis in "xy"}
+        once = " AND ".join(f"floor({corner[axis]} / {pitch!r}D) = _cell_{axis}" for axis in "xy")
+        return pairs.where(geometry.envelopes_meet("a.envelope", "b.envelope") & F.expr(once)).select("a", "b")
+
+    return stacked(meeting(*parts) for parts in product(many.by_size(), few.by_size()))
 
 
 def _cell_index(layer: Layer, pitch: float) -> DataFrame:

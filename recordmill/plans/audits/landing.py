@@ -9,18 +9,17 @@ from recordmill.operators.frames import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import number_within_groups
 from recordmill.scratch import checkpointed
-from recordmill.sources import landed
-from recordmill.sources.raw_tables import LANDED_FILES
 from recordmill.sources.delimited import header_names
+from recordmill.sources.landed import Landed, has_header, open_landed
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
 FEED_COLUMNS = Table("feed_columns", "Every column that a feed ever had, in the order in which they first appeared.")
 
 
-def file_headers(files: DataFrame) -> DataFrame:
+def file_headers(files: Landed) -> DataFrame:
     """(feed, file_path, names) for delimited files with a header line; an unnamed column is null."""
-    headed = landed.delimited_files(files.where(landed.has_header())).where("header != ''")
+    headed = files.headers().where(has_header()).where("header != ''")
     return headed.select("feed", "file_path", header_names("header", "separator").alias("names"))
 
 
@@ -33,7 +32,7 @@ def united_columns(headers: DataFrame) -> DataFrame:
 
 def landed_header_drift(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The columns that each file adds or drops against its feed's first file; each feed's full list is reported."""
-    headers = checkpointed(file_headers(LANDED_FILES.read(spark, data_dir)))
+    headers = checkpointed(file_headers(open_landed(spark, data_dir)))
     (warehouse or Warehouse.scratch(spark)).replace(FEED_COLUMNS, united_columns(headers))
     baselines = broadcast_if_small(headers.groupBy("feed").agg(F.min_by("names", "file_path").alias("baseline")))
 
@@ -50,8 +49,8 @@ def landed_header_drift(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def landed_bad_line_audit(spark: SparkSession, data_dir: str, *, max_bad_lines: int = 100) -> DataFrame:
     """Count the lines of every delimited file that have the wrong number of fields, and reject files with too many."""
-    files = LANDED_FILES.read(spark, data_dir)
-    lines_and_files = stacked([landed.data_lines(files, {}), landed.delimited_files(files)])
+    files = open_landed(spark, data_dir)
+    lines_and_files = stacked([files.data_lines({}), files.listing().where("is_delimited")])
     well_formed = F.col("well_formed")
     audit = lines_and_files.groupBy("file_path", "feed").agg(
         F.count_if(well_formed).alias("good_lines"),
@@ -63,7 +62,7 @@ def landed_bad_line_audit(spark: SparkSession, data_dir: str, *, max_bad_lines:
 
 def landed_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file names that would overwrite each other if all files were copied into one folder."""
-    by_name = LANDED_FILES.read(spark, data_dir).groupBy(F.substring_index("file_path", "/", -1).alias("base_name"))
+    by_name = open_landed(spark, data_dir).listing().groupBy(F.substring_index("file_path", "/", -1).alias("base_name"))
     return by_name.agg(
         F.count("*").alias("num_files"), F.min("file_path").alias("first_path"), F.max("file_path").alias("last_path")
     ).where("num_files > 1")

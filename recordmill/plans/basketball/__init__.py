@@ -7,6 +7,7 @@ from recordmill.plans.basketball.leads import (
     game_margin_by_minute,
 )
 from recordmill.plans.basketball.plays import game_scoring_events
+from recordmill.plans.basketball.runs import team_playoff_runs
 from recordmill.plans.basketball.windows import (
     centered_window_profile,
     rolling_window_game_shares,
@@ -24,4 +25,5 @@ __all__ = [
     "rolling_window_game_shares",
     "rolling_window_grid_check",
     "rolling_window_round_sweep",
+    "team_playoff_runs",
 ]

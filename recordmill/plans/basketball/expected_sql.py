@@ -163,6 +163,24 @@ GAME_MARGIN_BY_MINUTE = f"""
         SELECT game_id, unnest(generate_series(1, floor(max(elapsed) / 60)::BIGINT)) AS minute
         FROM scores GROUP BY game_id
     )
-    SELECT minutes.*, coalesce(sum(home_points - away_points), 0)::BIGINT AS home_margin
-    FROM minutes LEFT JOIN events ON minutes.game_id = events.game_id AND elapsed <= 60 * minute GROUP BY ALL
+    SELECT minutes.*, coalesce(arg_max(home::BIGINT - away, (elapsed, action_number)), 0) AS home_margin
+    FROM minutes LEFT JOIN scores ON minutes.game_id = scores.game_id AND elapsed <= 60 * minute GROUP BY ALL
+"""
+
+TEAM_PLAYOFF_RUNS = f"""
+    WITH {GAME_TABLES},
+    sides AS (
+        SELECT *, row_number() OVER (PARTITION BY league_id, season, team ORDER BY day, game_id)::INT AS game_no
+        FROM (SELECT *, unnest([home_team, away_team]) AS team FROM games WHERE teams NOTNULL AND day NOTNULL)
+    ),
+    points AS (
+        SELECT game_id, length, {each("sum(@_points)::BIGINT AS @", _SIDES)} FROM events GROUP BY ALL
+    )
+    SELECT league_id, season, team, game_no, game_id, day AS game_date, round_name,
+        if(team = home_team, away_team, home_team) AS opponent, team = home_team AS is_home,
+        CASE team WHEN winner THEN 'W' WHEN loser THEN 'L' END AS result,
+        if(is_home, home, away) AS team_points, if(is_home, away, home) AS opponent_points,
+        length::DOUBLE AS length_seconds, (count(*) FILTER (team = winner) OVER run)::INT AS wins,
+        (count(*) FILTER (team = loser) OVER run)::INT AS losses
+    FROM sides JOIN points USING (game_id) WINDOW run AS (PARTITION BY league_id, season, team ORDER BY game_no)
 """

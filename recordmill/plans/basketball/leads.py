@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordmill.functions.expressions import total
 from recordmill.functions.parsing import to_integer
 from recordmill.operators.calendar import expand_range
+from recordmill.operators.distributions import describe_numbers
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.sequences import asof_join
 from recordmill.plans.basketball.plays import (
@@ -18,7 +19,6 @@ from recordmill.plans.basketball.plays import (
     game_listings,
     read_plays,
     running_scores,
-    scoring_plays,
     to_seconds,
 )
 from recordmill.scratch import checkpointed
@@ -32,15 +32,19 @@ LEAD_TIMES = Table("game_lead_times", "How long each side led in each game.", ap
 SERIES_SUMMARY = Table("finals_lead_summary", "The median share of time that champions led, and the extreme series.")
 
 
+def scoreboard(raw: DataFrame) -> DataFrame:
+    """(game_id, elapsed, home, away): both scores at every instant with a play, after the one recorded last."""
+    timed = running_scores(read_plays(raw)).dropna(subset="elapsed")
+    return timed.groupBy("game_id", "elapsed").agg(*(F.max_by(side, "action_number").alias(side) for side in SIDES))
+
+
 def lead_times(raw: DataFrame) -> DataFrame:
     """Per game with a timed play: its length, final score, and the time that each side was ahead.
 
     A score holds from its play to the next one; time before the first play is not counted.
     """
-    timed = running_scores(read_plays(raw)).dropna(subset="elapsed")
-    instants = timed.groupBy("game_id", "elapsed").agg(*(F.max_by(side, "action_number").alias(side) for side in SIDES))
     following = F.lead("elapsed").over(Window.partitionBy("game_id").orderBy("elapsed"))
-    spans = instants.withColumn("span", following - F.col("elapsed"))
+    spans = scoreboard(raw).withColumn("span", following - F.col("elapsed"))
 
     def seconds_while(condition: str) -> Column:
         return to_seconds(total(F.when(F.expr(condition), F.col("span"))))
@@ -130,20 +134,17 @@ def finals_series_lead_share(spark: SparkSession, data_dir: str, warehouse: Ware
     """How dominant each champion was by time in the lead, with a report of the median and the extremes."""
     shares = checkpointed(series_shares(finals_game_table(spark, data_dir)))
     series = F.struct("led_pct", *SEASON, "matchup")
-    # To a hundredth of a percent there are at most 10,001 values, which bounds the memory of the exact median.
-    median = F.median(F.round("led_pct", 2)).alias("median_led_pct")
-    summary = shares.dropna(subset="led_pct").agg(median, F.max(series).alias("highest"), F.min(series).alias("lowest"))
+    median = describe_numbers(shares, ["led_pct"], {"median": 0.5}).select("median").scalar()
+    extremes = shares.dropna(subset="led_pct").agg(F.max(series).alias("highest"), F.min(series).alias("lowest"))
+    summary = extremes.select(median.alias("median_led_pct"), "*")
     (warehouse or Warehouse.scratch(spark)).replace(SERIES_SUMMARY, summary)
     return shares
 
 
 def game_margin_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The home side's margin after every whole minute of every game; points scored on the minute count."""
+    """The home side's margin on the scoreboard after every whole minute of every game; plays on the minute count."""
     raw, minute = GAME_PLAYS.read(spark, data_dir), 60 * TICKS_PER_SECOND
-    net = F.sum(F.col("home_points") - F.col("away_points")).alias("net")
-    instants = scoring_plays(read_plays(raw)).groupBy("game_id", "elapsed").agg(net)
-    margin = F.sum("net").over(Window.partitionBy("game_id").orderBy("elapsed")).alias("home_margin")
+    margins = scoreboard(raw).selectExpr("game_id", "elapsed", "bigint(home) - away AS home_margin")
     minutes = expand_range(game_lengths(raw), F.lit(1), F.floor(F.col("length") / minute), "minute")
-    probes = minutes.withColumn("elapsed", F.col("minute") * minute)
-    matched = asof_join(probes, instants.select("game_id", "elapsed", margin), ["game_id"], "elapsed")
+    matched = asof_join(minutes.withColumn("elapsed", F.col("minute") * minute), margins, ["game_id"], "elapsed")
     return matched.select("game_id", "minute", "home_margin").fillna(0)

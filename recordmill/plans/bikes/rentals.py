@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.functions.clock import floor_hour
+from recordmill.functions.clock import hour_number, hour_start
 from recordmill.plans.bikes.ridership import CITY_STATION, hourly_weather
 from recordmill.plans.bikes.trips import unified_trips
-from recordmill.scratch import checkpointed
+from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.raw_tables import BIKE_TRIPS, WEATHER_REPORTS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
@@ -16,44 +19,113 @@ from recordmill.sources.warehouse import Warehouse
 # What the old and the new layout call each kind of rider.
 RIDER_KINDS = {"casual_trips": ("Customer", "casual"), "member_trips": ("Subscriber", "member")}
 
+# The public holidays of the winter of 2020 to 2021.
+HOLIDAYS = (
+    dt.date(2020, 11, 11),
+    dt.date(2020, 11, 26),
+    dt.date(2020, 12, 25),
+    dt.date(2021, 1, 1),
+    dt.date(2021, 1, 18),
+    dt.date(2021, 2, 15),
+)
+
 _COUNTS = {
     "casual_trips": "Trips by riders without a membership.",
     "member_trips": "Trips by members.",
     "num_trips": "All trips, including those whose kind of rider is unknown.",
 }
-_WEATHER = {
+_READINGS = {
     "temp_c": "Degrees Celsius.",
     "rh_pct": "Relative humidity in percent.",
     "wind_speed_ms": "Metres a second.",
 }
-_CALENDAR = {"rental_date": "The day, on the local clock.", "weekday": "0 for Monday to 6 for Sunday."}
+_WEATHER = _READINGS | {"weather_class": "1 clear, 2 mist or fog, 3 rain or snow, 4 severe; a day has its worst."}
+_CALENDAR = {
+    "rental_date": "The day, on the local clock.",
+    "weekday": "0 for Monday to 6 for Sunday.",
+    "season": "1 for March to May, and so on to 4 for December to February.",
+    "holiday": "Whether the day is a public holiday.",
+    "working_day": "Monday to Friday, unless a holiday.",
+}
 
 HOURLY_RENTALS = Table(
-    "bike_rentals_hourly", "Rentals and weather per hour with trips.", _CALENDAR | _COUNTS | _WEATHER
+    "bike_rentals_hourly", "Rentals and weather for every hour, with or without trips.", _CALENDAR | _COUNTS | _WEATHER
 )
 DAILY_RENTALS = Table(
-    "bike_rentals_daily", "Rentals per day, and the mean weather of its hours.", HOURLY_RENTALS.columns
+    "bike_rentals_daily", "Rentals per day, and the mean weather of all its hours.", HOURLY_RENTALS.columns
 )
 
 
-def bike_rentals_publish(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, station: str = CITY_STATION
-) -> DataFrame:
-    """Publish hourly and daily rentals by kind of rider, beside the weather, and return the hourly table."""
-    trips = unified_trips(BIKE_TRIPS.read(spark, data_dir), ["start_time", "user_type", "member_casual"])
-    kind = F.coalesce("user_type", "member_casual")
-    by_kind = (F.count_if(kind.isin(*labels)).alias(name) for name, labels in RIDER_KINDS.items())
-    hours = checkpointed(
-        trips.dropna(subset="start_time")
-        .groupBy(floor_hour("start_time").alias("local_hour"))
-        .agg(*by_kind, F.count("*").alias("num_trips"))
-        .join(hourly_weather(WEATHER_REPORTS.read(spark, data_dir), station, list(_WEATHER)), "local_hour", "left")
-        .withColumn("rental_date", F.col("local_hour").cast("date"))
-        .withColumn("weekday", F.weekday("rental_date"))
+def weather_class() -> Column:
+    """How bad a report's present weather is for riding."""
+    codes = F.col("present_weather")
+    severe = codes.rlike(r"\+RA|PL") | (codes.contains("SN") & codes.contains("FG"))
+    return F.when(severe, 4).when(codes.rlike("RA|DZ|SN|SG|GS|TS"), 3).when(codes.rlike("BR|FG"), 2).otherwise(1)
+
+
+def hourly_rentals(spark: SparkSession, data_dir: str, station: str, holidays: Sequence[dt.date]) -> DataFrame:
+    """Every wall-clock hour from the first trip's to the last trip's, with its calendar, trips and weather."""
+    kinds = (
+        ((F.col("usertype") == old) | (F.col("member_casual") == new)).alias(name)
+        for name, (old, new) in RIDER_KINDS.items()
+    )
+    trips = unified_trips(BIKE_TRIPS.read(spark, data_dir), ["start_time"], *kinds)
+    counts, span = checkpointed_with(
+        trips.groupBy(hour_number("start_time").alias("hour")).agg(
+            *(F.count_if(name).alias(name) for name in RIDER_KINDS), F.count("*").alias("num_trips")
+        ),
+        first=F.min("hour"),
+        beyond_last=F.max("hour") + 1,
+    )
+    weather = hourly_weather(WEATHER_REPORTS.read(spark, data_dir), station, list(_READINGS))
+    date = F.col("local_hour").cast("date")
+    calendar = {
+        "rental_date": date,
+        "weekday": F.weekday(date),
+        "season": ((F.month(date) + 9) % 12 / 3).cast("int") + 1,
+        "holiday": date.isin(*holidays),
+        "working_day": (F.weekday(date) < 5) & ~date.isin(*holidays),
+    }
+    return (
+        spark.range(span["first"] or 0, span["beyond_last"] or 0)
+        .select(F.col("id").alias("hour"), hour_start("id").alias("local_hour"))
+        .join(counts, "hour", "left")
+        .fillna(0, list(_COUNTS))
+        .join(weather.withColumn("weather_class", weather_class()), "local_hour", "left")
+        .withColumns(calendar)
         .select("local_hour", *HOURLY_RENTALS.columns)
     )
+
+
+def bike_rentals_publish(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    station: str = CITY_STATION,
+    holidays: Sequence[dt.date] = HOLIDAYS,
+) -> DataFrame:
+    """Publish hourly and daily rentals by kind of rider, beside calendar and weather, and return the hourly table."""
+    hours = checkpointed(hourly_rentals(spark, data_dir, station, holidays))
     days = hours.groupBy(*_CALENDAR).agg(
-        *(F.sum(name).alias(name) for name in _COUNTS), *(F.avg(name).alias(name) for name in _WEATHER)
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        *(F.avg(name).alias(name) for name in _READINGS),
+        F.max("weather_class").alias("weather_class"),
     )
     published = (warehouse or Warehouse.scratch(spark)).replace_together({HOURLY_RENTALS: hours, DAILY_RENTALS: days})
     return published[HOURLY_RENTALS]
+
+
+def bike_demand_by_conditions(
+    spark: SparkSession, data_dir: str, *, station: str = CITY_STATION, holidays: Sequence[dt.date] = HOLIDAYS
+) -> DataFrame:
+    """Compare casual and registered demand by season, kind of day, weather class and hour; idle hours count too."""
+    conditions = ["season", "holiday", "working_day", "weather_class", F.hour("local_hour").alias("hour_of_day")]
+    hours = hourly_rentals(spark, data_dir, station, holidays)
+    return hours.groupBy(*conditions).agg(
+        F.count("*").alias("num_hours"),
+        F.sum("num_trips").alias("num_trips"),
+        F.sum("member_trips").alias("num_registered"),
+        F.sum("casual_trips").alias("num_casual"),
+        F.avg("num_trips").alias("avg_trips"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +23,11 @@ from recordmill.sources.warehouse import Warehouse
 CITY_STATION = "ZZW00000001"
 RIDING_WEATHER = ("temp_c", "precip_mm", "wind_speed_ms")
 
-MODEL_ERRORS = Table("ridership_model_errors", "Mean squared errors of the model and its baseline on held-out hours.")
+MODEL_ERRORS = Table(
+    "ridership_model_errors",
+    "Mean squared errors of the model and its baseline on held-out hours.",
+    {"fitted": "False if the training hours have no trip at all, so that the prediction is the baseline."},
+)
 
 
 def hourly_trips(raw_trips: DataFrame) -> DataFrame:
@@ -48,15 +54,18 @@ def hourly_ridership_weather(spark: SparkSession, data_dir: str, *, station: str
 
 
 def bike_trips_with_weather(spark: SparkSession, data_dir: str, *, station: str = CITY_STATION) -> DataFrame:
-    """Every trip with the station's last report before it began, and that report's age: the weather the rider saw."""
-    columns = ["start_time", "start_station_id", "end_station_id", "trip_duration"]
+    """Every trip with the station's last report before it began, and that report's age: the weather the rider saw.
+
+    A trip without a readable start, or before the first report, has no weather.
+    """
     readings = ["temp_c", "precip_mm", "is_raining"]
-    trips = unified_trips(BIKE_TRIPS.read(spark, data_dir), columns).select(*columns)
-    timed = computed_once(trips, instant=local_to_utc("start_time", F.lit(CITY_ZONE))).dropna(subset="instant")
+    trips = unified_trips(BIKE_TRIPS.read(spark, data_dir))
+    timed = computed_once(trips, instant=local_to_utc("start_time", F.lit(CITY_ZONE)))
     reports = station_weather(WEATHER_REPORTS.read(spark, data_dir), station, ["temp_c", "precip_mm"])
     newest = first_per_key(reports, ["obs_time_utc"], [F.desc("report_type")]).select("obs_time_utc", *readings)
     matched = asof_join(timed, newest.withColumn("instant", F.col("obs_time_utc")), [], "instant")
-    return matched.select(*columns, seconds_between("obs_time_utc", "instant").alias("report_age_seconds"), *readings)
+    age = seconds_between("obs_time_utc", "instant").alias("report_age_seconds")
+    return matched.select(*trips.columns, age, *readings)
 
 
 def _ridership_features() -> list[Column]:
@@ -77,11 +86,11 @@ def _ridership_features() -> list[Column]:
     ]
 
 
-def predict_ridership(hours: DataFrame, held_out: Column) -> DataFrame:
+def predict_ridership(hours: DataFrame, held_out: Column) -> tuple[DataFrame, bool]:
     """Predict the trips of the `held_out` hours from the others; `hours` has one row per hour of the calendar.
 
-    A Poisson regression scales the usual trips at that hour and kind of day by the weather, up to
-    the busiest hour seen. The baseline is the plain mean at that hour of the day.
+    A Poisson regression scales the usual trips at that hour and kind of day by the weather. The
+    baseline is the plain mean at that hour of the day. Also returns whether there was anything to fit.
     """
     known, features = F.when(~held_out, F.col("num_trips")), _ridership_features()
     same_hour = Window.partitionBy(F.hour("local_hour"))
@@ -94,13 +103,13 @@ def predict_ridership(hours: DataFrame, held_out: Column) -> DataFrame:
         .withColumn("usual_trips", trips_seen / (F.count(known).over(same_kind) + 1))
         .select("local_hour", "num_trips", "baseline_trips", array_to_vector(F.array(*features)).alias("features"))
     )
-    examples, training = checkpointed_with(examples, hours=F.count(known), peak=F.max(known))
-    prediction = F.col("baseline_trips")
-    if training["peak"] and training["hours"] > len(features):
+    examples, training = checkpointed_with(examples, trips=F.sum(known))
+    prediction, fitted = F.col("baseline_trips"), bool(training["trips"])
+    if fitted:
         regression = GeneralizedLinearRegression(family="poisson", labelCol="num_trips", regParam=1e-3, tol=1e-3)
         examples = regression.fit(examples.where(~held_out)).transform(examples)
-        prediction = F.least("prediction", F.lit(float(training["peak"])))
-    return examples.where(held_out).withColumn("predicted_trips", prediction).drop("features", "prediction")
+        prediction = F.col("prediction")
+    return examples.where(held_out).withColumn("predicted_trips", prediction).drop("features", "prediction"), fitted
 
 
 def ridership_weather_model(
@@ -109,11 +118,12 @@ def ridership_weather_model(
     """Learn hourly ridership from weather and calendar, predict every fifth day of the month, and report the errors."""
     weather = hourly_weather(WEATHER_REPORTS.read(spark, data_dir), station)
     hours = weather.join(hourly_trips(BIKE_TRIPS.read(spark, data_dir)), "local_hour", "left").fillna(0, ["num_trips"])
-    predictions = predict_ridership(hours, held_out=F.dayofmonth(F.col("local_hour").cast("date")) % 5 == 0)
+    predictions, fitted = predict_ridership(hours, held_out=F.dayofmonth(F.col("local_hour").cast("date")) % 5 == 0)
     errors = predictions.agg(
         F.count("*").alias("num_hours"),
         F.avg((F.col("predicted_trips") - F.col("num_trips")) ** 2).alias("model_mse"),
         F.avg((F.col("baseline_trips") - F.col("num_trips")) ** 2).alias("baseline_mse"),
+        F.lit(fitted).alias("fitted"),
     )
     (warehouse or Warehouse.scratch(spark)).replace(MODEL_ERRORS, errors)
     return predictions

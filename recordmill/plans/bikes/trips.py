@@ -64,8 +64,9 @@ EXTRA_COLUMNS = Table("bike_trip_extra_columns", "Delivered columns that neither
 FAILED_CONVERSIONS = "bike_trip_failed_conversions"
 
 
-def _unified_text(raw: DataFrame, names: Sequence[str]) -> DataFrame:
-    merged = raw.select("source_file", *(F.coalesce(*(TRIP_COLUMNS[name][1:] or [name])).alias(name) for name in names))
+def _unified_text(raw: DataFrame, names: Sequence[str], *beside: Column) -> DataFrame:
+    sources = (F.coalesce(*(TRIP_COLUMNS[name][1:] or [name])).alias(name) for name in names)
+    merged = raw.select("source_file", *sources, *beside)
     present = merged.withColumns({name: without_tokens(name, *MISSING_TOKENS) for name in names})
     return present.withColumns({name: without_decimal_suffix(name) for name in names})
 
@@ -74,9 +75,9 @@ def _conversions(names: Iterable[str]) -> dict[str, Column]:
     return readers({name: TRIP_COLUMNS[name][0] for name in names}, *TIME_LAYOUTS)
 
 
-def unified_trips(raw: DataFrame, names: Sequence[str] = tuple(TRIP_COLUMNS)) -> DataFrame:
+def unified_trips(raw: DataFrame, names: Sequence[str] = tuple(TRIP_COLUMNS), *beside: Column) -> DataFrame:
     """Every trip with the named unified columns. Unreadable values become null and never drop the trip."""
-    return computed_once(_unified_text(raw, names), **_conversions(names))
+    return computed_once(_unified_text(raw, names, *beside), **_conversions(names))
 
 
 def bike_trips_unify(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from recordmill.plans.bonds.ingest import (
     bond_trades_split_by_year,
 )
 from recordmill.plans.bonds.pricing import bond_baseline_pricing, bond_baseline_summary, bond_price_model
+from recordmill.plans.bonds.refresh import bond_market_refresh
 from recordmill.plans.bonds.similarity import bond_price_correlations, bond_similar_peers
 
 __all__ = [
@@ -30,6 +31,7 @@ __all__ = [
     "bond_baseline_summary",
     "bond_daily_history",
     "bond_load_report",
+    "bond_market_refresh",
     "bond_price_correlations",
     "bond_price_model",
     "bond_recent_trades",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.operators.distributions import describe_numbers, histogram
@@ -26,57 +26,89 @@ QUANTILES = {
     "q999": 0.999,
 }
 
+# An active bond has more dealer trades, trading days and share of days traded than these.
+DEALER_TRADES_ABOVE, DATES_ABOVE, FRACTION_ABOVE = 100, 10, 0.1
+
 STATISTICS = "bond_statistics"
-MARKET_SUMMARY = Table("bond_market_summary", "The number of bonds, and the earliest and latest trade.")
+MARKET_SUMMARY = Table("bond_market_summary", "The numbers of bonds and active bonds, and the span of their trades.")
 MOST_TRADED = Table("bond_most_traded", "The ten bonds with most trades.")
 UNIVERSE = Table("bond_active_universe", "Bonds that trade often enough for time-series work.")
 
-# A bond's terms repeat on every line, so they are reduced to their variants before their dates are read.
-# That also keeps text out of the figures, where it would turn a hash aggregation into a sort.
+# One scan reduces the lines to a bond's days and variants of its terms, and only then are dates read.
+# That also keeps text out of the first aggregates, where it would turn a hash aggregation into a sort.
 _STATISTICS_SQL = """
-    WITH trades AS (
-        SELECT * FROM (SELECT * EXCEPT (trade_date), explode(array({trade_date})) AS trade_date FROM {source})
-        WHERE cusip IS NOT NULL AND trade_date IS NOT NULL
-    ),
-    terms AS (
+    WITH lines AS (
         SELECT
             cusip,
-            min(security_description) AS security_description,
-            min({maturity_date}) AS maturity_date,
-            min({dated_date}) AS dated_date,
-            min(coupon) AS coupon
-        FROM (
-            SELECT cusip, security_description, maturity_date, dated_date, min(coupon) AS coupon
-            FROM trades
-            GROUP BY ALL
-        )
-        GROUP BY cusip
-    ),
-    figures AS (
-        SELECT
-            cusip,
-            count(*) AS num_trades,
+            trade_date AS date_text,
+            security_description,
+            maturity_date,
+            dated_date,
+            min(coupon) AS coupon,
+            count(*) AS trades,
             count_if(trade_type_indicator = 'D') AS d_trades,
             count_if(trade_type_indicator = 'P') AS p_trades,
             count_if(trade_type_indicator = 'S') AS s_trades,
-            count(DISTINCT trade_date) AS num_dates_traded,
-            min(trade_date) AS first_trade,
-            max(trade_date) AS last_trade,
-            datediff(last_trade, first_trade) + 1 AS days_available,
-            num_dates_traded / days_available AS fraction_days_traded,
-            avg(dollar_price) AS avg_price,
-            stddev_samp(dollar_price) AS stddev_price,
-            avg(yield_pct) AS avg_yield,
-            stddev_samp(yield_pct) AS stddev_yield,
-            count_if(dollar_price IS NULL) / num_trades AS null_price_share,
-            count_if(yield_pct IS NULL) / num_trades AS null_yield_share
-        FROM trades
-        GROUP BY cusip
+            struct(count(dollar_price) AS n, avg(dollar_price) AS mean, var_pop(dollar_price) AS variance) AS prices,
+            struct(count(yield_pct) AS n, avg(yield_pct) AS mean, var_pop(yield_pct) AS variance) AS yields
+        FROM {source}
+        WHERE cusip IS NOT NULL
+        GROUP BY ALL
+    ),
+    days AS (
+        SELECT
+            *,
+            try_divide(sum(prices.n * prices.mean) OVER bond, sum(prices.n) OVER bond) AS bond_price,
+            try_divide(sum(yields.n * yields.mean) OVER bond, sum(yields.n) OVER bond) AS bond_yield
+        FROM (SELECT *, explode(array({date_text})) AS trade_date FROM lines)
+        WHERE trade_date IS NOT NULL
+        WINDOW bond AS (PARTITION BY cusip)
     )
-    SELECT * FROM terms JOIN figures USING (cusip)
+    SELECT
+        cusip,
+        min(security_description) AS security_description,
+        min({maturity_date}) AS maturity_date,
+        min({dated_date}) AS dated_date,
+        min(coupon) AS coupon,
+        sum(trades) AS num_trades,
+        sum(d_trades) AS d_trades,
+        sum(p_trades) AS p_trades,
+        sum(s_trades) AS s_trades,
+        bigint(size(collect_set(trade_date))) AS num_dates_traded,
+        min(trade_date) AS first_trade,
+        max(trade_date) AS last_trade,
+        datediff(last_trade, first_trade) + 1 AS days_available,
+        num_dates_traded / days_available AS fraction_days_traded,
+        max(bond_price) AS avg_price,
+        {price_deviation} AS stddev_price,
+        max(bond_yield) AS avg_yield,
+        {yield_deviation} AS stddev_yield,
+        (num_trades - sum(prices.n)) / num_trades AS null_price_share,
+        (num_trades - sum(yields.n)) / num_trades AS null_yield_share
+    FROM days
+    GROUP BY cusip
 """
 
 
+def _pooled_deviation_sql(parts: str, overall_mean: str) -> str:
+    """The sample deviation of all values, from the count, mean and variance of their parts."""
+    squares = f"sum({parts}.n * ({parts}.variance + pow({parts}.mean - {overall_mean}, 2)))"
+    return f"sqrt(try_divide({squares}, sum({parts}.n) - 1))"
+
+
+def is_active(
+    dealer_trades_above: int = DEALER_TRADES_ABOVE,
+    dates_above: int = DATES_ABOVE,
+    fraction_above: float = FRACTION_ABOVE,
+) -> Column:
+    """Whether a bond's activity is enough for time-series work."""
+    return (
+        (F.col("d_trades") > dealer_trades_above)
+        & (F.col("num_dates_traded") > dates_above)
+        & (F.col("fraction_days_traded") > fraction_above)
+    )
+
+
 def trading_activity(trades: DataFrame) -> DataFrame:
     """Per bond: trades, dealer trades, days traded, the calendar days they span, and the ratio of the two."""
     activity = dated_trades(trades).groupBy("cusip").agg(
@@ -88,14 +120,15 @@ def trading_activity(trades: DataFrame) -> DataFrame:
     return activity.withColumn("fraction_days_traded", F.col("num_dates_traded") / F.col("days_available"))
 
 
-def bond_statistics_view(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish each bond's trading footprint as a view, with a summary of the market and its ten busiest bonds."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    dates = {name: date_sql(name) for name in ("trade_date", "maturity_date", "dated_date")}
-    query = _STATISTICS_SQL.format(source=BOND_TRADES.attach(warehouse, data_dir), **dates)
+def publish_statistics(warehouse: Warehouse, source: str) -> DataFrame:
+    """Replace the statistics view over a table of raw trade lines, and its two reports. Returns the view's rows."""
+    dates = {name: date_sql(name) for name in ("date_text", "maturity_date", "dated_date")}
+    deviations = {f"{name}_deviation": _pooled_deviation_sql(f"{name}s", f"bond_{name}") for name in ("price", "yield")}
+    query = _STATISTICS_SQL.format(source=source, **dates, **deviations)
     statistics = checkpointed(warehouse.define_view(STATISTICS, "Counts, dates, prices and yields per bond.", query))
     summary = statistics.agg(
         F.count("*").alias("num_bonds"),
+        F.count_if(is_active()).alias("active_bonds"),
         F.min("first_trade").alias("earliest_trade"),
         F.max("last_trade").alias("latest_trade"),
     )
@@ -105,21 +138,24 @@ def bond_statistics_view(spark: SparkSession, data_dir: str, warehouse: Warehous
     return statistics
 
 
+def bond_statistics_view(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish each bond's trading footprint as a view, with a summary of the market and its ten busiest bonds."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return publish_statistics(warehouse, BOND_TRADES.attach(warehouse, data_dir))
+
+
 def bond_active_universe(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
-    dealer_trades_above: int = 100,
-    dates_above: int = 10,
-    fraction_above: float = 0.1,
+    dealer_trades_above: int = DEALER_TRADES_ABOVE,
+    dates_above: int = DATES_ABOVE,
+    fraction_above: float = FRACTION_ABOVE,
 ) -> DataFrame:
     """Publish the bonds that trade often enough for time-series work, ranked by their number of trades."""
-    active = trading_activity(BOND_TRADES.read(spark, data_dir)).where(
-        (F.col("d_trades") > dealer_trades_above)
-        & (F.col("num_dates_traded") > dates_above)
-        & (F.col("fraction_days_traded") > fraction_above)
-    )
+    activity = trading_activity(BOND_TRADES.read(spark, data_dir))
+    active = activity.where(is_active(dealer_trades_above, dates_above, fraction_above))
     ranked = number_rows(active.drop("days_available"), [F.desc("num_trades"), "cusip"], "activity_rank")
     return (warehouse or Warehouse.scratch(spark)).replace(UNIVERSE, ranked)
 

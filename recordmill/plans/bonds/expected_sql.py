@@ -175,3 +175,24 @@ BOND_RECENT_TRADES = f"""
     WINDOW newest AS (PARTITION BY cusip ORDER BY trade_date DESC, source_file DESC, line_no DESC)
     QUALIFY recency <= 100
 """
+
+BOND_MARKET_REFRESH = f"""
+    WITH loaded AS (
+        SELECT unnest([trade_year, NULL]) AS trade_year, nullif(typed.cusip, '') AS cusip, typed.trade_date,
+            trade_type_indicator, typed.dollar_price, typed.yield_pct
+        FROM ({BOND_TRADES_MERGE_VERSIONS}) JOIN ({BOND_TRADES_LOAD_TYPED}) typed USING (source_file, line_no)
+    ),
+    bonds AS (
+        SELECT trade_year AS bond_year, min(trade_date) AS first_trade, max(trade_date) AS last_trade,
+            count(*) FILTER (trade_type_indicator = 'D') > 100 AND count(DISTINCT trade_date) > 10
+                AND count(DISTINCT trade_date) / (last_trade - first_trade + 1) > 0.1 AS active
+        FROM loaded WHERE cusip IS NOT NULL AND trade_date IS NOT NULL GROUP BY trade_year, cusip
+    )
+    SELECT trade_year, num_trades, null_prices, null_yields, count(active) AS num_bonds,
+        count(*) FILTER (active) AS active_bonds, min(first_trade) AS earliest_trade, max(last_trade) AS latest_trade
+    FROM (
+        SELECT trade_year, count(*) AS num_trades, count(*) - count(dollar_price) AS null_prices,
+            count(*) - count(yield_pct) AS null_yields
+        FROM loaded GROUP BY trade_year
+    ) LEFT JOIN bonds ON trade_year IS NOT DISTINCT FROM bond_year GROUP BY ALL
+"""

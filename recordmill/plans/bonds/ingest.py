@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +36,18 @@ RAW_TRADES = Table(
     "bond_trades_raw", "Trade lines as delivered, with dates as text.", cluster_by=("cusip",), appendable=True
 )
 TYPED_TRADES = "bond_trades_typed"
+BAD_RECORDS = Table("bond_trade_bad_records", "The malformed records per file that the latest load met.")
+
+# Values with tabs, quotes or line breaks are quoted, and padding is kept.
+EXTRACT_FORMAT = {
+    "sep": "\t",
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def trade_year() -> Column:
@@ -47,6 +57,12 @@ def trade_year() -> Column:
     return F.when(year.between(FIRST_YEAR, LAST_YEAR), year)
 
 
+def export_extracts(warehouse: Warehouse, name: str, lines: DataFrame) -> str:
+    """Export one folder of gzipped TSV per `trade_year`, and return their parent. A large year has several files."""
+    writer = lines.hint("rebalance", "trade_year").write.partitionBy("trade_year")
+    return warehouse.export(name, writer.options(compression="gzip", **EXTRACT_FORMAT).csv)
+
+
 def bond_trades_split_by_year(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Split multi-year deliveries into one gzipped TSV extract per trade year, in canonical columns.
 
@@ -54,8 +70,7 @@ def bond_trades_split_by_year(spark: SparkSession, data_dir: str, warehouse: War
     Fails without exporting if no line has a plausible year.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    # Compressing text is slow enough to be worth every core, even for a small table.
-    delivery = replace(BOND_TRADES, costly_rows=True).receive(spark, data_dir)
+    delivery = BOND_TRADES.receive(spark, data_dir)
     lines = delivery.as_delivered.withColumn("trade_year", trade_year())
     per_year = lines.groupBy("source_file", "trade_year").agg(
         F.count("*").alias("num_rows"), F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
@@ -65,15 +80,7 @@ def bond_trades_split_by_year(spark: SparkSession, data_dir: str, warehouse: War
         raise DataQualityError(f"No trade line has a year from {FIRST_YEAR} to {LAST_YEAR}")
 
     extracts = lines.where(F.col("trade_year").isNotNull()).select(*CANONICAL_COLUMNS, "trade_year")
-    writer = extracts.write.partitionBy("trade_year").options(
-        sep="\t",
-        header=True,
-        compression="gzip",
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    warehouse.export(EXTRACTS, writer.csv)
+    export_extracts(warehouse, EXTRACTS, extracts)
     warehouse.replace(EXTRA_COLUMNS, delivery.extra_columns)
     return accounting
 
@@ -102,11 +109,12 @@ def bond_trades_merge_versions(spark: SparkSession, data_dir: str, warehouse: Wa
     )
 
 
-def typed_trades_sql(raw_table: str) -> str:
-    """A query that shows every raw line with its dates and times read."""
+def publish_typed_trades(warehouse: Warehouse) -> DataFrame:
+    """Replace the view that shows every line of the raw table with its dates and times read."""
     readers = dict.fromkeys(DATE_COLUMNS, date_sql) | dict.fromkeys(TIME_COLUMNS, time_sql)
     columns = (f"{readers[name](name)} AS {name}" if name in readers else name for name in BOND_TRADES.columns)
-    return f"SELECT {', '.join(columns)} FROM {raw_table}"
+    query = f"SELECT {', '.join(columns)} FROM {warehouse.qualified(RAW_TRADES.name)}"
+    return warehouse.define_view(TYPED_TRADES, "Trade lines with dates and times read.", query)
 
 
 def bond_trades_load_typed(
@@ -121,7 +129,7 @@ def bond_trades_load_typed(
     """Load all trade files or none into a raw table clustered by bond, and publish a typed view over it.
 
     A table that has rows is only touched with `overwrite` or `append`. Malformed records are
-    skipped, and more than `max_bad_records` of them fail the load.
+    skipped and counted per file, and more than `max_bad_records` of them fail the load.
     """
     if overwrite and append:
         raise ValueError("overwrite and append exclude each other")
@@ -129,13 +137,12 @@ def bond_trades_load_typed(
     if not (overwrite or append) and warehouse.exists(RAW_TRADES) and not warehouse.read(RAW_TRADES).isEmpty():
         raise TableNotEmptyError(f"{RAW_TRADES.name} has rows; choose overwrite or append")
     delivery = BOND_TRADES.receive(spark, data_dir)
-    bad_records = delivery.malformed.agg(total("num_malformed")).first()[0]
+    bad_records = warehouse.replace(BAD_RECORDS, delivery.malformed).agg(total("num_malformed")).first()[0]
     if bad_records > max_bad_records:
         raise DataQualityError(f"{bad_records} malformed trade records, but at most {max_bad_records} are allowed")
 
-    (warehouse.append if append else warehouse.replace)(RAW_TRADES, delivery.rows)
-    query = typed_trades_sql(warehouse.qualified(RAW_TRADES.name))
-    return warehouse.define_view(TYPED_TRADES, "Trade lines with dates and times read.", query)
+    (warehouse.append if append else warehouse.replace)(RAW_TRADES, delivery.sound_rows)
+    return publish_typed_trades(warehouse)
 
 
 def load_report(trades: DataFrame) -> DataFrame:

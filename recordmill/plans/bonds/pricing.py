@@ -25,12 +25,11 @@ PREDICTORS = ["first", "best", "last"]
 ERROR_COLUMNS = [f"{measure}_mae_{predictor}" for measure in MEASURES for predictor in PREDICTORS]
 
 MODEL_ERRORS = Table(
-    "bond_price_model_errors", "Mean absolute errors of the price model and its baseline on held-out trades."
+    "bond_price_model_errors",
+    "Mean absolute errors of the price model and its baseline on held-out trades.",
+    {"fitted": "False if no training price ever moved, so that the prediction is the day's typical price alone."},
 )
 
-# Moves of more points than this within a day are typing errors or shocks, and say nothing about the next trade.
-_LARGEST_MOVE = 1.0
-
 # Divided by the number of training rows, this ridge penalty restrains only models that have seen little.
 _SHRINKAGE = 20.0
 
@@ -105,21 +104,21 @@ def bond_baseline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_errors(bond_baseline_pricing(spark, data_dir))
 
 
-def _move_to(price: str) -> Column:
-    move = F.col(price) - F.col("anchor")
-    return F.when(F.abs(move) <= _LARGEST_MOVE, move)
+def _pull_of(price: Column) -> Column:
+    """A price's distance from the anchor, weighted down smoothly the more it looks like a typing error."""
+    move = price - F.col("anchor")
+    return move / (1 + move**4)
 
 
 def _anchor() -> Column:
-    """The day's mean price so far, unless a stray price has pulled it away from the others.
+    """The day's typical price so far.
 
     The first trade, the previous trade and the mean of those between them share no price,
     so their median is safe from any single error.
     """
     first, previous, prices, trades = map(F.col, ("baseline_price", "previous.dollar_price", "prices", "trades"))
     between = F.when(trades > 2, (prices - first - previous) / (trades - 2)).otherwise(first)
-    median = F.sort_array(F.array(first, previous, between))[1]
-    return F.when(F.abs(prices / trades - median) <= _LARGEST_MOVE / 4, prices / trades).otherwise(median)
+    return F.sort_array(F.array(first, previous, between))[1]
 
 
 def _pricing_examples(trades: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -143,11 +142,12 @@ def _pricing_examples(trades: DataFrame) -> tuple[DataFrame, list[str]]:
         sums={"prices": price, "trades": F.lit(1), "sizes": size, "sized_trades": size.isNotNull().cast("int")},
     )
     anchored = seen.where(F.col("trades") > 0).withColumn("anchor", _anchor())
-    drift = _move_to("previous.dollar_price")
+    drift = _pull_of(F.col("previous.dollar_price"))
     same_trade = F.col("rtrs_control_number") == F.col("previous.rtrs_control_number")
     features = {
         "drift": drift,
-        "opening_gap": _move_to("baseline_price"),
+        "opening_gap": _pull_of(F.col("baseline_price")),
+        "mean_gap": _pull_of(F.col("prices") / F.col("trades")),
         "relative_size": size - F.try_divide("sizes", "sized_trades"),
         "drift_of_same_trade": F.when(same_trade, drift),
         "is_correction": (same_trade & F.expr("version_number != previous.version_number")).cast("double"),
@@ -160,27 +160,31 @@ def _pricing_examples(trades: DataFrame) -> tuple[DataFrame, list[str]]:
         "dollar_price",
         "baseline_price",
         "anchor",
-        _move_to("dollar_price").alias("label"),
+        (price - F.col("anchor")).alias("label"),
         *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in features.items()),
     )
     return examples, list(features)
 
 
-def predict_prices(trades: DataFrame, train_before: dt.date) -> DataFrame:
-    """Predict trades from `train_before` on: the day's mean so far, plus a linear correction fitted on earlier days."""
+def predict_prices(trades: DataFrame, train_before: dt.date) -> tuple[DataFrame, bool]:
+    """Predict trades from `train_before` on, and say whether there was anything to fit.
+
+    A prediction is the day's typical price so far, plus a linear correction fitted on all earlier
+    days. The Huber loss keeps stray prices from steering the fit, so none has to be left out.
+    """
     examples, features = _pricing_examples(trades)
     held_out = F.col("trade_date") >= train_before
-    is_training = ~held_out & F.col("label").isNotNull()
-    examples, found = checkpointed_with(examples, training_rows=F.count_if(is_training))
-    prediction = F.col("anchor")
-    if found["training_rows"] > len(features):
-        training = VectorAssembler(inputCols=features, outputCol="features").transform(examples.where(is_training))
-        model = LinearRegression(regParam=_SHRINKAGE / found["training_rows"], solver="normal").fit(training)
+    examples, found = checkpointed_with(
+        examples, rows=F.count_if(~held_out), moves=F.count_if(~held_out & (F.col("label") != 0))
+    )
+    prediction, fitted = F.col("anchor"), found["moves"] > 0
+    if fitted:
+        training = VectorAssembler(inputCols=features, outputCol="features").transform(examples.where(~held_out))
+        model = LinearRegression(loss="huber", regParam=_SHRINKAGE / found["rows"], tol=1e-5).fit(training)
         terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
         prediction = sum(terms, prediction + model.intercept)
-    return examples.where(held_out).select(
-        "source_file", "line_no", *BOND_DAY, "dollar_price", "baseline_price", prediction.alias("predicted_price")
-    )
+    columns = ["source_file", "line_no", *BOND_DAY, "dollar_price", "baseline_price"]
+    return examples.where(held_out).select(*columns, prediction.alias("predicted_price")), fitted
 
 
 def bond_price_model(
@@ -191,11 +195,12 @@ def bond_price_model(
     train_before: dt.date = dt.date(2020, 1, 1),
 ) -> DataFrame:
     """Learn to price dealer trades better than by the day's first price, and report the errors of both."""
-    predictions = predict_prices(BOND_TRADES.read(spark, data_dir), train_before)
+    predictions, fitted = predict_prices(BOND_TRADES.read(spark, data_dir), train_before)
     errors = predictions.agg(
         F.count("*").alias("num_trades"),
         F.avg(F.abs(F.col("predicted_price") - F.col("dollar_price"))).alias("model_mae"),
         F.avg(F.abs(F.col("baseline_price") - F.col("dollar_price"))).alias("baseline_mae"),
+        F.lit(fitted).alias("fitted"),
     )
     (warehouse or Warehouse.scratch(spark)).replace(MODEL_ERRORS, errors)
     return predictions

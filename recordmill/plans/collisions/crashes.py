@@ -94,7 +94,7 @@ def is_kept() -> Column:
     return ~any_of(exclusions().values())
 
 
-def crash_rows(kept: DataFrame) -> DataFrame:
+def crash_rows(kept: DataFrame, *beside: Column) -> DataFrame:
     """The columns of the crash table. What the map says about the place comes before what the report says."""
     neighborhood = F.get("in_neighborhood", 0)
     published = {
@@ -107,7 +107,7 @@ def crash_rows(kept: DataFrame) -> DataFrame:
         "reported_zipcode": F.col("zip_code"),
         "reported_borough": F.col("borough"),
     }
-    return kept.select(*(published[name].alias(name) if name in published else name for name in CRASHES.columns))
+    return kept.select(*(published.get(name, F.col(name)).alias(name) for name in CRASHES.columns), *beside)
 
 
 def vehicle_rows(kept: DataFrame, type_rules: Sequence[RecodeRule] = VEHICLE_TYPE_RULES) -> DataFrame:
@@ -142,8 +142,9 @@ def collision_vehicles_publish(
     type_rules: Sequence[RecodeRule] = VEHICLE_TYPE_RULES,
 ) -> DataFrame:
     """Publish the vehicles of published crashes, together with the crashes so that the two always agree."""
-    kept = _assessed(spark, data_dir).where(is_kept())
-    tables = {CRASHES: crash_rows(kept), VEHICLES: vehicle_rows(kept, type_rules)}
+    slots = [column for slot in reports.SLOTS for column in reports.slot_columns(slot).values()]
+    kept = checkpointed(crash_rows(_assessed(spark, data_dir).where(is_kept()), F.col("collision_id"), *slots))
+    tables = {CRASHES: kept.select(*CRASHES.columns), VEHICLES: vehicle_rows(kept, type_rules)}
     return (warehouse or Warehouse.scratch(spark)).replace_together(tables)[VEHICLES]
 
 

@@ -18,6 +18,7 @@ from recordmill.plans.crowdwork.flows import (
     task_panel_view,
     task_top_requesters,
 )
+from recordmill.plans.crowdwork.market import task_market_backlog, task_requester_snapshots
 from recordmill.plans.crowdwork.task_types import task_type_classifier
 
 __all__ = [
@@ -26,10 +27,12 @@ __all__ = [
     "task_hourly_grid",
     "task_intraday_flow",
     "task_market_arrivals",
+    "task_market_backlog",
     "task_market_daily_availability",
     "task_panel_view",
     "task_raw_fields",
     "task_requester_directory",
+    "task_requester_snapshots",
     "task_reward_buckets",
     "task_reward_median_approx",
     "task_sample_per_requester",

@@ -101,3 +101,49 @@ TASK_REQUESTER_DIRECTORY = """
         greatest(max(first_seen), max(last_seen)) AS last_activity
     FROM task_batches WHERE requester_id IS NOT NULL GROUP BY requester_id
 """
+
+# Each observation holds until its batch's next one, and the last until the next crawl.
+TASK_MARKET_BACKLOG = f"""
+    WITH crawls AS (
+        SELECT observation_time, lead(observation_time) OVER (ORDER BY observation_time) AS next_crawl
+        FROM {CHANGES} GROUP BY observation_time
+    ),
+    spans AS (
+        SELECT hits_available, observation_time AS since, lead(observation_time) OVER in_batch AS next_own,
+            coalesce(next_own, next_crawl, observation_time) AS until,
+            next_own ISNULL AND next_crawl NOTNULL AS completes
+        FROM {CHANGES} JOIN crawls USING (observation_time)
+        WINDOW in_batch AS (PARTITION BY group_id ORDER BY observation_time)
+    ),
+    hours AS (
+        SELECT *, greatest(since, hour_start) AS opens, least(until, hour_start + INTERVAL 1 HOUR) AS closes
+        FROM (
+            SELECT *, unnest(generate_series(date_trunc('hour', since), until, INTERVAL 1 HOUR)) AS hour_start
+            FROM spans)
+    )
+    SELECT hour_start, epoch(max(closes) - min(opens)) AS covered_seconds,
+        count(*) FILTER (completes AND date_trunc('hour', until) = hour_start) AS groups_completed,
+        sum(hits_available * epoch(closes - opens)) / nullif(covered_seconds, 0) AS avg_hits_available,
+        sum(epoch(closes - opens)) / nullif(covered_seconds, 0) AS avg_groups_available
+    FROM hours GROUP BY hour_start
+"""
+
+TASK_REQUESTER_SNAPSHOTS = f"""
+    WITH counted AS (
+        SELECT *, unnest(generate_series(day, last_day, INTERVAL 1 DAY))::DATE AS snapshot_date FROM (
+            SELECT group_id, observation_time::DATE AS day, sum(hits_arrived) AS posted, max(day) OVER () AS last_day
+            FROM {CHANGES} GROUP BY group_id, day)
+    ),
+    totals AS (
+        SELECT snapshot_date, requester_id, sum(posted)::BIGINT AS hits_posted,
+            sum(if(reward_cents >= 0, posted * reward_cents, 0))::BIGINT AS reward_cents_posted,
+            count(DISTINCT group_id) AS num_batches
+        FROM counted JOIN task_batches USING (group_id) GROUP BY ALL
+    )
+    SELECT snapshot_date, requester_id, requester_name,
+        row_number() OVER (PARTITION BY snapshot_date ORDER BY hits_posted DESC, requester_id) AS requester_rank,
+        hits_posted, reward_cents_posted, num_batches
+    FROM totals
+    JOIN (SELECT requester_id, min(requester_name) AS requester_name FROM task_batches GROUP BY ALL)
+        USING (requester_id)
+"""

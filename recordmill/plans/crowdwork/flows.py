@@ -11,19 +11,33 @@ from pyspark.sql import functions as F
 from recordmill.functions.clock import floor_hour, hour_number, hour_start, seconds_between
 from recordmill.functions.expressions import total
 from recordmill.operators.calendar import expand_range
-from recordmill.operators.joins import frequent_keys, salted_join_sql
 from recordmill.operators.ranking import top_rows
 from recordmill.operators.sequences import with_preceding
 from recordmill.sources.raw_tables import TASK_BATCHES, TASK_OBSERVATIONS
-from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
 OBSERVATION_KEY = ["group_id", "observation_time"]
 
-CHANGES = Table("task_changes", "Every observation of a task batch with its change since the one before.")
 PANEL = "task_panel"
 
+# A long-lived batch is never in one task. Its attributes, and the count that precedes each of its days,
+# are attached to one row per day, and only a day's observations meet that row.
 _PANEL_SQL = """
+    WITH observations AS (
+        SELECT group_id, CAST(observation_time AS date) AS day, observation_time, max(hits_available) AS hits_available
+        FROM {observations}
+        WHERE hits_available IS NOT NULL
+        GROUP BY ALL
+    ),
+    days AS (
+        SELECT group_id, day, lag(closing, 1, 0) OVER (PARTITION BY group_id ORDER BY day) AS opening
+        FROM (SELECT group_id, day, max_by(hits_available, observation_time) AS closing FROM observations GROUP BY ALL)
+    ),
+    changes AS (
+        SELECT *, hits_available - coalesce(lag(hits_available) OVER within_day, opening) AS hits_diff
+        FROM observations JOIN (SELECT * FROM days JOIN {batches} USING (group_id)) USING (group_id, day)
+        WINDOW within_day AS (PARTITION BY group_id, day ORDER BY observation_time)
+    )
     SELECT
         group_id,
         observation_time,
@@ -35,7 +49,7 @@ _PANEL_SQL = """
         hits_diff,
         greatest(hits_diff, 0) AS hits_arrived,
         greatest(-hits_diff, 0) AS hits_completed
-    FROM {changes_with_batches}
+    FROM changes
 """
 
 
@@ -77,19 +91,13 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_panel_view(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the modeling panel as a view: each observation of a known batch with its attributes and flows."""
+    """Publish the modeling panel as a view: each observation of a known batch with its attributes and flows.
+
+    The view reads the raw Parquet itself, so it shows later crawls as soon as their files are listed.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    changes = _changes(spark, data_dir).select(*OBSERVATION_KEY, "hits_available", "hits_diff")
-    long_lived = frequent_keys(warehouse.replace(CHANGES, changes), "group_id")
-    joined = salted_join_sql(
-        warehouse.qualified(CHANGES.name),
-        TASK_BATCHES.attach(warehouse, data_dir),
-        key="group_id",
-        hot_keys=long_lived,
-        spread_by="observation_time",
-        ways=int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    query = _PANEL_SQL.format(changes_with_batches=joined)
+    observations, batches = (table.attach(warehouse, data_dir) for table in (TASK_OBSERVATIONS, TASK_BATCHES))
+    query = _PANEL_SQL.format(observations=observations, batches=batches)
     return warehouse.define_view(PANEL, "Observations of task batches with their attributes and flows.", query)
 
 

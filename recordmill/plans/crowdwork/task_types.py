@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.cleaning import trimmed_or_null
 from recordmill.functions.expressions import total
+from recordmill.operators.frames import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.raw_tables import TASK_BATCHES
@@ -21,7 +22,6 @@ from recordmill.sources.warehouse import Warehouse
 
 # A word is imagined to have been seen this many more times, with the labels at their usual frequencies.
 SMOOTHING = 5.0
-MIN_SHARE = 0.05
 
 ACCURACY = Table("task_type_accuracy", "Accuracy of the task type model and of always answering the commonest type.")
 
@@ -38,51 +38,39 @@ def labelled_words(batches: DataFrame) -> DataFrame:
     return batches.select("group_id", "first_seen", label.alias("label"), F.concat(*words).alias("words"))
 
 
-def _log_odds(chance: Column) -> Column:
-    return F.log(chance) - F.log1p(-chance)
-
-
 def word_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
-    """(word, label, evidence): how much the log odds of a label rise when the word is seen.
+    """(word, label, prior, evidence) for every word and label that occur together.
 
-    Only words that clearly point to a label are evidence. That is what keeps the model sparse:
-    a word has at most 1 / `MIN_SHARE` labels, however many there are.
+    The evidence is how much the word raises the label's log probability over that of a label it was never
+    seen with. Those have none, so the table is sparse although nothing is left out.
     """
     counts = training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
-    uses = counts.groupBy("word").agg(F.sum("count").alias("uses"))
-    share = (F.col("count") + SMOOTHING * F.col("prior")) / (F.col("uses") + SMOOTHING)
-    return (
-        counts.join(uses, "word")
-        .join(priors, "label")
-        .where((share > F.col("prior")) & (share >= MIN_SHARE))
-        .select("word", "label", (_log_odds(share) - _log_odds(F.col("prior"))).alias("evidence"), "prior")
-    )
+    evidence = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
+    return counts.join(broadcast_if_small(priors), "label").select("word", "label", "prior", evidence.alias("evidence"))
 
 
 def classify(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    """Add to `unseen` the `predicted_label`, and the commonest training label as `baseline_label`.
-
-    A batch gets the label with the most evidence, counting the label's own frequency; without any, the baseline.
-    """
+    """Add to `unseen` the most probable label as `predicted_label`, and the commonest as `baseline_label`."""
     sizes, found = checkpointed_with(
         training.groupBy("label").count(),
         batches=total("count"),
         commonest=F.max_by("label", F.struct("count", "label")),
+        highest_prior=F.max("count") / F.sum("count"),
     )
     priors = sizes.select("label", (F.col("count") / found["batches"]).alias("prior"))
+    words = unseen.select("group_id", F.explode("words").alias("word"))
+    supported = words.join(broadcast_if_small(word_evidence(training, priors)), "word")
+    # Of the labels without any evidence, only the commonest can win.
+    baseline = F.lit(found["commonest"]).cast("string")
+    unsupported = unseen.select("group_id", baseline.alias("label"), F.lit(found["highest_prior"]).alias("prior"))
     best = (
-        unseen.select("group_id", F.explode("words").alias("word"))
-        .join(broadcast_if_small(word_evidence(training, priors)), "word")
+        stacked([supported, unsupported])
         .groupBy("group_id", "label")
-        .agg(F.round(F.sum("evidence") + _log_odds(F.max("prior")), 6).alias("score"))
+        .agg(F.round(total("evidence") + F.log(F.max("prior")), 6).alias("score"))
         .groupBy("group_id")
         .agg(F.max_by("label", F.struct("score", "label")).alias("predicted_label"))
     )
-    baseline = F.lit(found["commonest"]).cast("string")
-    answered = unseen.drop("words").join(best.hint("merge"), "group_id", "left")
-    return answered.withColumns(
-        {"predicted_label": F.coalesce("predicted_label", baseline), "baseline_label": baseline}
-    )
+    return unseen.drop("words").join(best.hint("merge"), "group_id").withColumn("baseline_label", baseline)
 
 
 def task_type_classifier(

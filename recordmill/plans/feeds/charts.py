@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import to_date
-from recordmill.sources.raw_tables import LANDED_FILES
-from recordmill.sources.landed import read_documents
+from recordmill.sources.json_files import parsed_documents
+from recordmill.sources.landed import Landed, open_landed
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
@@ -27,8 +27,8 @@ CHART_DOCUMENT = """
 CITY_CHARTS = Table("city_charts", "The ranked tracks of each city's music chart.", format="csv")
 
 
-def chart_entries(files: DataFrame) -> DataFrame:
-    countries = read_documents(files, "charts", CHART_DOCUMENT).select(
+def chart_entries(files: Landed) -> DataFrame:
+    countries = parsed_documents(files.json_texts(), CHART_DOCUMENT).select(
         "file_path", "document.chart_date", F.inline("document.countries").alias("country_id", "country", "cities")
     )
     cities = countries.select("*", F.inline("cities").alias("city_id", "city_name", "chart"))
@@ -49,6 +49,6 @@ def chart_entries(files: DataFrame) -> DataFrame:
 
 def city_charts_flatten(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Flatten nested music charts into one ranked row per city and track, and publish them as CSV."""
-    entries = chart_entries(LANDED_FILES.read(spark, data_dir))
+    entries = chart_entries(open_landed(spark, data_dir, "charts"))
     (warehouse or Warehouse.scratch(spark)).replace(CITY_CHARTS, entries)
     return entries

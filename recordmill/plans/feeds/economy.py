@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import to_date, to_integer, to_number
 from recordmill.operators.frames import computed_once
+from recordmill.operators.joins import broadcast_if_small
 from recordmill.operators.ranking import top_rows
 from recordmill.scratch import checkpointed
-from recordmill.sources.raw_tables import LANDED_FILES
-from recordmill.sources.landed import file_lines, read_feed
+from recordmill.sources.landed import open_landed
 
 
 def card_complaints_monthly(
     spark: SparkSession, data_dir: str, *, product: str = "card", since: dt.date = dt.date(2012, 1, 1), top: int = 5
 ) -> DataFrame:
     """Monthly complaints about a kind of product, for the companies that draw most of them."""
-    lines = read_feed(LANDED_FILES.read(spark, data_dir), "consumer", ["date_received", "product", "company"])
+    lines = open_landed(spark, data_dir, "consumer").records(["date_received", "product", "company"])
     about_product = lines.where(F.col("company").isNotNull() & F.lower("product").contains(product.lower()))
     months = checkpointed(
         computed_once(about_product, received=to_date("date_received"))
@@ -36,10 +36,9 @@ def price_series_compare(
     spark: SparkSession, data_dir: str, *, series_ids: Sequence[str] = ("PRICES_A", "PRICES_B")
 ) -> DataFrame:
     """Set series side by side by date, one lower-cased column per public id. Variables of one id are averaged."""
-    files = LANDED_FILES.read(spark, data_dir)
-    ids = read_feed(files, "series_ids", ["VARIABLE", "SERIES_ID"]).select("VARIABLE", "SERIES_ID")
-    wanted = ids.where(F.col("SERIES_ID").isin(*series_ids)).distinct()
-    lines = read_feed(files, "series", ["VARIABLE", "DATE", "VALUE"]).join(wanted, "VARIABLE")
+    ids = open_landed(spark, data_dir, "series_ids").records(["VARIABLE", "SERIES_ID"])
+    wanted = broadcast_if_small(ids.where(F.col("SERIES_ID").isin(*series_ids)).drop("file_path", "line_no").distinct())
+    lines = open_landed(spark, data_dir, "series").records(["VARIABLE", "DATE", "VALUE"]).join(wanted, "VARIABLE")
     figures = computed_once(lines, series_date=to_date("DATE"), figure=to_number("VALUE"))
     means = (F.avg(F.when(F.col("SERIES_ID") == name, F.col("figure"))).alias(name.lower()) for name in series_ids)
     return figures.dropna(subset=["series_date", "figure"]).groupBy("series_date").agg(*means)
@@ -47,7 +46,7 @@ def price_series_compare(
 
 def month_grids_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read plain-text tables of years by months into one row per month. A short line is a year not yet complete."""
-    lines = file_lines(LANDED_FILES.read(spark, data_dir).where(F.col("feed") == "month_grids")).where("line_no > 1")
+    lines = open_landed(spark, data_dir, "month_grids").lines().where("line_no > 1")
     split = computed_once(lines, fields=F.regexp_extract_all("line", F.lit(r"[^ \t]+"), 0))
     years = split.withColumn("year", to_integer(F.get("fields", 0), "int")).where(F.col("year").between(1000, 9999))
     return years.select("*", F.posexplode(F.slice("fields", 2, 12)).alias("month", "figure")).select(

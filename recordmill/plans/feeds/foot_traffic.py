@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import readers
 from recordmill.operators.ranking import top_rows
-from recordmill.sources.raw_tables import LANDED_FILES
-from recordmill.sources.landed import read_feed
+from recordmill.sources.landed import Landed, open_landed
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
+FEED = "visits"
 PLACE = ["placekey", "location_name", "street_address", "city", "postal_code"]
 COLUMN_TYPES = dict.fromkeys(PLACE, "string") | {
     "date_range_start": "date",
@@ -31,24 +31,25 @@ VISITS = Table(
         "median_dwell": "The median stay in minutes.",
     },
     appendable=True,
+    counted=True,
 )
 
 
-def visits(files: DataFrame) -> DataFrame:
-    return read_feed(files, "visits", list(COLUMN_TYPES)).withColumns(readers(COLUMN_TYPES))
+def visits(files: Landed) -> DataFrame:
+    return files.records(list(COLUMN_TYPES)).withColumns(readers(COLUMN_TYPES))
 
 
 def foot_traffic_convert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Convert the weekly files that are not converted yet to Parquet under one schema, and return the whole table."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rows = visits(warehouse.not_stored(VISITS, LANDED_FILES.read(spark, data_dir), "file_path"))
-    warehouse.append(VISITS, rows, expected_rows=rows.count())
+    rows = visits(open_landed(spark, data_dir, FEED).not_stored(warehouse, VISITS))
+    warehouse.append(VISITS, rows)
     return warehouse.read(VISITS, rows.schema)
 
 
 def foot_traffic_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, visitors, restaurants and dwell time per week."""
-    weeks = visits(LANDED_FILES.read(spark, data_dir)).groupBy("date_range_start")
+    weeks = visits(open_landed(spark, data_dir, FEED)).groupBy("date_range_start")
     return weeks.agg(
         F.sum("raw_visit_counts").alias("total_visits"),
         F.sum("raw_visitor_counts").alias("total_visitors"),
@@ -61,6 +62,6 @@ def foot_traffic_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def foot_traffic_top_places(spark: SparkSession, data_dir: str, *, top: int = 50) -> DataFrame:
     """The most visited restaurants."""
     total_visits = F.sum("raw_visit_counts").alias("total_visits")
-    places = visits(LANDED_FILES.read(spark, data_dir)).groupBy(*PLACE).agg(total_visits)
+    places = visits(open_landed(spark, data_dir, FEED)).groupBy(*PLACE).agg(total_visits)
     ranked = top_rows(places, [F.desc_nulls_last("total_visits"), *map(F.asc_nulls_last, PLACE)], top, "place_rank")
     return ranked.select("place_rank", *places.columns)

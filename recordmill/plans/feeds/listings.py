@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordmill.functions.cleaning import non_negative, recode, without_decimal_suffix
 from recordmill.functions.parsing import readers
 from recordmill.operators.frames import computed_once
-from recordmill.sources.raw_tables import LANDED_FILES
-from recordmill.sources.landed import read_feed
+from recordmill.sources.landed import Landed, open_landed
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
@@ -50,9 +49,9 @@ PROPERTY_TYPES = {
 LISTINGS = Table("home_listings", "Homes for sale, typed and with unified property types.")
 
 
-def clean_listings(files: DataFrame) -> DataFrame:
+def clean_listings(files: Landed) -> DataFrame:
     """Typed listings of an identified property. Negative amounts mean 'unknown', and 1.5 bedrooms count as one."""
-    lines = read_feed(files, "listings", list(COLUMN_TYPES))
+    lines = files.records(list(COLUMN_TYPES))
     recoded = {"bedrooms": recode("bedrooms", {1.5: 1.0}), "property_type": recode("property_type", PROPERTY_TYPES)}
     return (
         computed_once(lines.withColumn("property_id", without_decimal_suffix("property_id")), **readers(COLUMN_TYPES))
@@ -64,4 +63,5 @@ def clean_listings(files: DataFrame) -> DataFrame:
 
 def listings_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type and clean home listings, unify their property types and publish them."""
-    return (warehouse or Warehouse.scratch(spark)).replace(LISTINGS, clean_listings(LANDED_FILES.read(spark, data_dir)))
+    listings = clean_listings(open_landed(spark, data_dir, "listings"))
+    return (warehouse or Warehouse.scratch(spark)).replace(LISTINGS, listings)

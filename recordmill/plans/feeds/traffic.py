@@ -10,15 +10,16 @@ from recordmill.functions.parsing import to_integer
 from recordmill.functions.projection import LONG_ISLAND_STATE_PLANE
 from recordmill.operators.calendar import fill_periods
 from recordmill.operators.frames import computed_once
-from recordmill.sources.raw_tables import LANDED_FILES
-from recordmill.sources.landed import read_feed
+from recordmill.sources.landed import Landed, open_landed
+
+FEED = "traffic"
 
 _TIME_PARTS = ["Yr", "M", "D", "HH", "MM"]
 
 
-def traffic_counts(files: DataFrame) -> DataFrame:
+def traffic_counts(files: Landed) -> DataFrame:
     """Each well-formed line with its segment, time and volume read; null where unreadable."""
-    lines = read_feed(files, "traffic", ["SegmentID", *_TIME_PARTS, "Vol", "Direction", "WktGeom"])
+    lines = files.records(["SegmentID", *_TIME_PARTS, "Vol", "Direction", "WktGeom"])
     parts = lines.withColumns({name: to_integer(name, "int") for name in _TIME_PARTS})
     time = F.when(F.col("Yr").between(1, 9999), F.try_make_timestamp_ntz(*_TIME_PARTS, F.lit(0)))
     return computed_once(parts, segment_id=to_integer("SegmentID"), count_time=time, volume=to_integer("Vol"))
@@ -28,7 +29,7 @@ def traffic_counts_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give traffic counts a timestamp, and convert their state-plane points to longitude and latitude."""
     x, y = point_from_wkt("WktGeom")
     longitude, latitude = LONG_ISLAND_STATE_PLANE.to_degrees(F.col("x"), F.col("y"))
-    return computed_once(traffic_counts(LANDED_FILES.read(spark, data_dir)), x=x, y=y).select(
+    return computed_once(traffic_counts(open_landed(spark, data_dir, FEED)), x=x, y=y).select(
         "file_path",
         "line_no",
         "segment_id",
@@ -42,9 +43,10 @@ def traffic_counts_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_yearly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean volume per segment and year, over the same years for all segments. Each counted time weighs the same."""
-    counts = traffic_counts(LANDED_FILES.read(spark, data_dir)).dropna(subset=["segment_id", "count_time", "volume"])
     years = (
-        counts.groupBy("segment_id", "count_time")
+        traffic_counts(open_landed(spark, data_dir, FEED))
+        .dropna(subset=["segment_id", "count_time", "volume"])
+        .groupBy("segment_id", "count_time")
         .agg(F.avg("volume").alias("volume"))
         .groupBy("segment_id", F.year(F.col("count_time").cast("date")).alias("count_year"))
         .agg(F.count("*").alias("num_times"), F.avg("volume").alias("avg_volume"))

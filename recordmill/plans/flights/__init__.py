@@ -9,7 +9,7 @@ from recordmill.plans.flights.fares import (
     route_ticket_prices,
 )
 from recordmill.plans.flights.loading import city_pair_fares_publish, fare_file_checks, fare_markets_load
-from recordmill.plans.flights.schedule import flight_times_localize
+from recordmill.plans.flights.schedule import flight_times_localize, flights_publish
 
 __all__ = [
     "airport_directory",
@@ -20,6 +20,7 @@ __all__ = [
     "fare_markets_load",
     "fare_top_routes",
     "flight_times_localize",
+    "flights_publish",
     "route_concentration",
     "route_ticket_prices",
 ]

@@ -102,6 +102,16 @@ FLIGHT_TIMES_LOCALIZE = f"""
     )
 """
 
+_FLAG = f"CASE {number('@')} WHEN 1 THEN true WHEN 0 THEN false END"
+
+FLIGHTS_PUBLISH = f"""
+    SELECT file_path, line_no, {date("FL_DATE")} AS flight_date, localized.* EXCLUDE (file_path, line_no),
+        {each(_FLAG, ["CANCELLED"])} AS is_cancelled, {each(_FLAG, ["DIVERTED"])} AS is_diverted,
+        {number("CRS_ELAPSED_TIME")} AS sched_minutes
+    FROM ({FLIGHT_TIMES_LOCALIZE}) localized
+    JOIN {feed("ontime", ["FL_DATE", "CANCELLED", "DIVERTED", "CRS_ELAPSED_TIME"])} USING (file_path, line_no)
+"""
+
 _PAIR_NUMBERS = ["nsmiles", "passengers", "fare", "large_ms", "fare_lg", "lf_ms", "fare_low"]
 _PAIR_COLUMNS = """
     year quarter citymarketid_1 citymarketid_2 city1 city2 nsmiles passengers fare

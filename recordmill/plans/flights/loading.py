@@ -15,8 +15,8 @@ from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.plans.flights.fares import estimated_passengers
 from recordmill.scratch import checkpointed_with
-from recordmill.sources.raw_tables import FARE_MARKETS, LANDED_FILES
-from recordmill.sources.landed import read_feed
+from recordmill.sources.landed import open_landed
+from recordmill.sources.raw_tables import FARE_MARKETS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
@@ -54,6 +54,11 @@ MARKETS = Table(
     appendable=True,
 )
 SUSPECT_FILES = Table("fare_suspect_files", "Fare files that were loaded although they fail a check.", appendable=True)
+MALFORMED_FILES = Table(
+    "fare_malformed_files",
+    "Every fare file of the latest run that has malformed records.",
+    {"num_malformed": "The records that were not loaded.", "rejected": "Whether the whole file stayed out."},
+)
 
 # The type and meaning of each column of the city-pair report.
 _CITY_PAIR_COLUMNS = {
@@ -79,6 +84,7 @@ CITY_PAIRS = Table(
     "Quarterly fares and traffic between pairs of cities.",
     {"file_path": "The file that brought the row.", "line_no": "Its line in that file."}
     | {name: meaning for name, (_, meaning) in _CITY_PAIR_COLUMNS.items()},
+    counted=True,
 )
 
 
@@ -125,16 +131,19 @@ def fare_markets_load(
 ) -> DataFrame:
     """Load the quarterly files that are not loaded yet, and summarize the table by file and quarter.
 
-    A file with more than `max_malformed` malformed records stays out; that is raised after the others are loaded.
+    Malformed records are skipped and counted per file. A file with more than `max_malformed` of them
+    stays out; that is raised after the others are loaded.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     delivery = FARE_MARKETS.receive(spark, data_dir)
-    rejected = delivery.malformed.where(F.col("num_malformed") > max_malformed).select("source_file")
-    if examples := sorted(row.source_file for row in rejected.take(20)):
-        accepted = delivery.rows.join(broadcast_if_small(rejected), "source_file", "left_anti")
+    judged = delivery.malformed.withColumn("rejected", F.col("num_malformed") > max_malformed)
+    rejected = warehouse.replace(MALFORMED_FILES, judged).where("rejected").select("source_file")
+    if count := rejected.count():
+        accepted = delivery.sound_rows.join(broadcast_if_small(rejected), "source_file", "left_anti")
         load_new_files(warehouse, accepted.select(*delivery.rows.columns))
-        raise PartialRunError(f"Fare files with over {max_malformed} malformed records were not loaded: {examples}")
-    load_new_files(warehouse, delivery.rows)
+        first = rejected.agg(F.min("source_file")).first()[0]
+        raise PartialRunError(f"{count} fare files were not loaded, from {first} on; {MALFORMED_FILES.name} lists all")
+    load_new_files(warehouse, delivery.sound_rows)
     return (
         warehouse.read(MARKETS, delivery.rows.schema)
         .groupBy("source_file", "survey_year", "survey_quarter")
@@ -153,6 +162,6 @@ def _plain_name(header: Column) -> Column:
 def city_pair_fares_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the city-pair fare report with plain column names and numeric types; '$120.50' becomes null."""
     types = {name: data_type for name, (data_type, _) in _CITY_PAIR_COLUMNS.items()}
-    lines = read_feed(LANDED_FILES.read(spark, data_dir), "city_pairs", list(types), _plain_name)
+    lines = open_landed(spark, data_dir, "city_pairs").records(list(types), _plain_name)
     typed = computed_once(lines, **readers(types))
-    return (warehouse or Warehouse.scratch(spark)).replace(CITY_PAIRS, typed, expected_rows=lines.count())
+    return (warehouse or Warehouse.scratch(spark)).replace(CITY_PAIRS, typed)

@@ -1,17 +1,20 @@
-"""Flight times as true instants."""
+"""Flights with their times as true instants."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.functions.cleaning import recode
+from recordmill.functions.cleaning import recode, within_domain
 from recordmill.functions.clock import hours, is_time_zone, local_to_utc
-from recordmill.functions.parsing import date_and_time, to_number
+from recordmill.functions.parsing import date_and_time, to_date, to_number
 from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import broadcast_if_small
-from recordmill.sources.raw_tables import LANDED_FILES
-from recordmill.sources.landed import read_feed
+from recordmill.sources.landed import Landed, open_landed
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
+
+FEED = "ontime"
 
 # Each time, the header it is delivered under, and the airport whose clock it follows.
 TIMES = {
@@ -22,12 +25,49 @@ TIMES = {
 }
 _NAMES = {"airline": ["OP_UNIQUE_CARRIER"], "flight_num": ["OP_CARRIER_FL_NUM"], "origin": ["ORIGIN"], "dest": ["DEST"]}
 _DELAYS = {"dep_delay": ["DEP_DELAY"], "arr_delay": ["ARR_DELAY"]}
+_FLAGS = {"is_cancelled": ["CANCELLED"], "is_diverted": ["DIVERTED"]}
+_PLAN = {"flight_date": ["FL_DATE"], "sched_minutes": ["CRS_ELAPSED_TIME"]}
+
+FLIGHTS = Table(
+    "flights",
+    "Every delivered flight, cancelled and diverted ones included.",
+    {
+        "flight_date": "The day of departure, on the origin's clock.",
+        **dict.fromkeys(TIMES, "UTC; null if the date, the time or the airport's zone is unknown."),
+        **dict.fromkeys(_DELAYS, "Minutes; negative if early."),
+        "sched_minutes": "The scheduled duration, as delivered.",
+    },
+    appendable=True,
+)
 
 
-def airport_zones(files: DataFrame) -> DataFrame:
+def airport_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """(airport, zone) for airports whose lowest listed zone is a valid one."""
-    listed = read_feed(files, "airport_zones", {"airport": ["iata_code"], "zone": ["iana_tz"]})
-    return listed.groupBy("airport").agg(F.min("zone").alias("zone")).where(is_time_zone(files.sparkSession, "zone"))
+    listed = open_landed(spark, data_dir, "airport_zones").records({"airport": ["iata_code"], "zone": ["iana_tz"]})
+    return listed.groupBy("airport").agg(F.min("zone").alias("zone")).where(is_time_zone(spark, "zone"))
+
+
+def typed_flights(files: Landed, zones: DataFrame) -> DataFrame:
+    """One row per well-formed line, with its local clock times as UTC; null where a value is unreadable."""
+    clocks = {name: [header] for name, (header, _) in TIMES.items()}
+    flights, zones = files.records(_PLAN | _NAMES | clocks | _DELAYS | _FLAGS), broadcast_if_small(zones)
+    for end in ("origin", "dest"):
+        flights = flights.join(zones.toDF(end, f"{end}_zone"), end, "left")
+    flights = flights.withColumns({name: recode(F.trim(name), {"2400": "0000"}) for name in TIMES})
+    local = {name: date_and_time("flight_date", name, "yyyy-MM-dd", "HHmm") for name in TIMES}
+    utc = {name: local_to_utc(name, f"{end}_zone") for name, (_, end) in TIMES.items()}
+    instants, arrival = computed_once(computed_once(flights, **local), **utc), F.col("sched_arr")
+    repaired = F.when(arrival < F.col("sched_dep"), arrival + hours(24)).otherwise(arrival)
+    return instants.withColumn("sched_arr", repaired).select(
+        "file_path",
+        "line_no",
+        to_date("flight_date").alias("flight_date"),
+        *_NAMES,
+        *TIMES,
+        *(to_number(name).alias(name) for name in _DELAYS),
+        *((within_domain(to_number(name), (0, 1)) == 1).alias(name) for name in _FLAGS),
+        to_number("sched_minutes").alias("sched_minutes"),
+    )
 
 
 def flight_times_localize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +77,16 @@ def flight_times_localize(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival that then precedes its departure belongs to the next day. Actual arrivals are left alone,
     since a delay can put either end on any day.
     """
-    files = LANDED_FILES.read(spark, data_dir)
-    clocks = {name: [header] for name, (header, _) in TIMES.items()}
-    flights = read_feed(files, "ontime", {"date": ["FL_DATE"]} | _NAMES | clocks | _DELAYS)
-    zones = broadcast_if_small(airport_zones(files))
-    for end in ("origin", "dest"):
-        flights = flights.join(zones.toDF(end, f"{end}_zone"), end, "left")
-    flights = flights.withColumns({name: recode(F.trim(name), {"2400": "0000"}) for name in TIMES})
-    local = computed_once(flights, **{name: date_and_time("date", name, "yyyy-MM-dd", "HHmm") for name in TIMES})
-    instants = computed_once(local, **{name: local_to_utc(name, f"{end}_zone") for name, (_, end) in TIMES.items()})
-    arrival = F.col("sched_arr")
-    repaired = F.when(arrival < F.col("sched_dep"), arrival + hours(24)).otherwise(arrival)
-    delays = (to_number(name).alias(name) for name in _DELAYS)
-    return instants.withColumn("sched_arr", repaired).select("file_path", "line_no", *_NAMES, *TIMES, *delays)
+    return typed_flights(open_landed(spark, data_dir, FEED), airport_zones(spark, data_dir)).drop(*_PLAN, *_FLAGS)
+
+
+def flights_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append the flight files that are not stored yet to the flight table, and return the whole table.
+
+    The new files are added in one step, so a run that stops leaves none of them half loaded.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    pending = open_landed(spark, data_dir, FEED).not_stored(warehouse, FLIGHTS)
+    flights = typed_flights(pending, airport_zones(spark, data_dir))
+    warehouse.append(FLIGHTS, flights)
+    return warehouse.read(FLIGHTS, flights.schema)

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from recordmill.errors import DataQualityError
 from recordmill.functions.parsing import to_number
+from recordmill.operators.quality import counting
 from recordmill.operators.ranking import first_per_key, number_rows, top_rows
 from recordmill.plans.inspections.rules import TYPE_PREFIX, is_deleted, read_log
-from recordmill.scratch import checkpointed
-from recordmill.sources.raw_tables import INSPECTIONS
+from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
 VISIT = ["camis", "inspection_date"]
 FINDINGS = ["inspection_type", "action_taken", "score", "grade"]
+_CITATION = ["violation_code", "violation_description", "critical_flag"]
 
 RESTAURANTS = Table(
     "restaurants",
@@ -111,14 +112,13 @@ def inspections_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse
     Returns the inspections, each with the codes cited at that restaurant on that day.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    log, rows_read = read_log(spark, data_dir), INSPECTIONS.read(spark, data_dir).count()
-    marks = dict(log.groupBy(is_deleted()).count().collect())
-    counts = {"rows_read": rows_read, "rows_deleted": marks.get(True, 0), "rows_kept": marks.get(False, 0)}
-    if counts["rows_deleted"] + counts["rows_kept"] != rows_read:
-        raise DataQualityError(f"Marking the inspection log lost rows: {counts}")
-
-    # Each table scans the log for its own few columns, which costs less than a stored copy of all of them.
-    kept = kept_rows(log)
+    log, marks = counting(read_log(spark, data_dir), {"rows_deleted": is_deleted()})
+    needed = dict.fromkeys([*RESTAURANTS.columns, *VISIT, *FINDINGS, *_CITATION])
+    kept, found = checkpointed_with(kept_rows(log).select(*needed), rows_kept=F.count("*"))
+    counts = marks.get | found
+    if counts["rows_deleted"] + counts["rows_kept"] != counts["rows_read"]:
+        raise DataQualityError(f"Cleaning the inspection log lost rows: {counts}")
+
     inspections = checkpointed(numbered_inspections(kept))
     cited = kept.select(*VISIT, "violation_code").dropna().distinct()
     published = warehouse.replace_together(
@@ -129,7 +129,7 @@ def inspections_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse
             VIOLATION_CODES: violation_codes(kept),
         }
     )
-    share_deleted = counts["rows_deleted"] / max(rows_read, 1)
+    share_deleted = counts["rows_deleted"] / max(counts["rows_read"], 1)
     warehouse.report(RETENTION, "Inspection rows read, deleted and kept.", counts | {"share_deleted": share_deleted})
 
     codes = published[VIOLATIONS].groupBy("inspection_id").agg(

@@ -9,23 +9,25 @@ from recordmill.functions import geometry
 from recordmill.operators.frames import stacked
 from recordmill.operators.spatial import Layer, intersecting_pairs, nearby_pairs
 from recordmill.plans.maps.shapes import ENVELOPE_COLUMNS, map_layer, with_measures
-from recordmill.sources.raw_tables import LANDED_FILES, MAP_SHAPES
 from recordmill.sources.geojson import export_features, read_features
+from recordmill.sources.landed import Landed, open_landed
+from recordmill.sources.raw_tables import MAP_SHAPES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
+FEED = "buildings"
 BUILDINGS = Table("buildings", "Building footprints.", {"geometry": "The footprint, always as a multipolygon."})
 NEIGHBORHOOD_EXPORT = "neighborhood_buildings_geojson"
 
 
-def footprints(files: DataFrame) -> DataFrame:
-    features = read_features(files, "buildings", "struct<building_id string>")
+def footprints(files: Landed) -> DataFrame:
+    features = read_features(files.json_texts(), "struct<building_id string>")
     return features.select("*", "properties.building_id").drop("properties")
 
 
 def buildings_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load building footprints from GeoJSON as multipolygons with centroids and envelopes."""
-    buildings = with_measures(footprints(LANDED_FILES.read(spark, data_dir)))
+    buildings = with_measures(footprints(open_landed(spark, data_dir, FEED)))
     published = (warehouse or Warehouse.scratch(spark)).replace(BUILDINGS, buildings)
     return published.select(
         "file_path", "feature_no", "building_id", "num_polygons", "centroid_lon", "centroid_lat", *ENVELOPE_COLUMNS
@@ -53,7 +55,7 @@ def buildings_by_neighborhood(
 
     The buildings within the envelope of neighborhood `export_shape_id` (by default the first) are exported as GeoJSON.
     """
-    buildings = Layer.of(footprints(LANDED_FILES.read(spark, data_dir)).withColumn("footprint", F.col("geometry")))
+    buildings = Layer.of(footprints(open_landed(spark, data_dir, FEED)).withColumn("footprint", F.col("geometry")))
     neighborhoods = map_layer(MAP_SHAPES.read(spark, data_dir), ["neighborhood"], ["shape_id", "shape_name"])
 
     choices = neighborhoods.rows

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.operators.frames import stacked
-from recordmill.operators.overlay import overlay_areas, overlay_outlines, sweep
+from recordmill.operators.overlay import overlay_areas, overlay_outlines, overlay_pieces, sweep
 from recordmill.operators.spatial import nearby_pairs
 from recordmill.plans.maps.shapes import COUNTY, map_layer, outline_columns
 from recordmill.scratch import checkpointed
-from recordmill.sources.raw_tables import MAP_SHAPES
 from recordmill.sources.geojson import export_features
+from recordmill.sources.raw_tables import MAP_SHAPES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
@@ -28,13 +28,14 @@ def land_table(layer: str) -> Table:
         f"The land of every {layer} after its county's water is cut out.",
         {
             "land_share": "The fraction of the shape's area that is land.",
-            "geometry": "The land; null if there is none.",
+            "strip": "Detailed shapes are stored in vertical strips, numbered from 0 in the west.",
+            "geometry": "The land within the strip; null for a shape without land.",
         },
     )
 
 
-def remaining_land(shapes: DataFrame, layers: Sequence[str] = LAND_LAYERS) -> DataFrame:
-    """Every shape of `layers` that has an area, with the `land_share` and `geometry` that its county's water leaves.
+def remaining_land(shapes: DataFrame, layers: Sequence[str] = LAND_LAYERS) -> tuple[DataFrame, DataFrame]:
+    """Every shape of `layers` that has an area, with the `land_share` that its county's water leaves; and their sweep.
 
     Water listed under another county does not count, even where it overlaps. A shape is only
     overlaid with the water near it, so the work does not grow with tracts times lakes.
@@ -49,19 +50,19 @@ def remaining_land(shapes: DataFrame, layers: Sequence[str] = LAND_LAYERS) -> Da
 
     # Rounding removes the slivers between edges that coincide in all but their last digits.
     share = F.round(F.try_divide("remaining_area", F.col("remaining_area") + F.col("removed_area")), 8)
-    land = overlay_areas(trapezoids).join(overlay_outlines(trapezoids), "scene", "left")
-    land = land.select(
-        F.col("scene").alias("shape_id"),
-        share.alias("land_share"),
-        F.when(share > 0, F.col("geometry")).alias("geometry"),
-    )
+    land = overlay_areas(trapezoids).select(F.col("scene").alias("shape_id"), share.alias("land_share"))
     water_counts = water.rows.groupBy(*COUNTY).agg(F.count("*").alias("num_water_shapes"))
-    return (
+    shares = (
         ground.rows.join(water_counts, COUNTY, "left")
         .join(land.where(F.col("land_share").isNotNull()), "shape_id")
-        .select("shape_id", "layer", "geo_code", "num_water_shapes", "land_share", "geometry")
+        .select("shape_id", "layer", "geo_code", "num_water_shapes", "land_share")
         .fillna(0, ["num_water_shapes"])
     )
+    return shares, trapezoids
+
+
+def _with_land(shares: DataFrame, geometries: DataFrame, how: str) -> DataFrame:
+    return shares.join(geometries, F.expr("shape_id = scene AND land_share > 0"), how).drop("scene")
 
 
 def land_without_water(
@@ -69,16 +70,18 @@ def land_without_water(
 ) -> DataFrame:
     """Measure the land of counties and tracts, publish it per layer, and export a map of the shapes that have any."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    land = checkpointed(remaining_land(MAP_SHAPES.read(spark, data_dir), layers))
+    shares, trapezoids = remaining_land(MAP_SHAPES.read(spark, data_dir), layers)
+    land = checkpointed(_with_land(shares, overlay_pieces(trapezoids), "left"))
     warehouse.replace_together({land_table(layer): land.where(F.col("layer") == layer) for layer in layers})
     export_features(warehouse, LAND_EXPORT, land.where(F.col("geometry").isNotNull()), folders=["layer"])
-    return land.drop("geometry")
+    return land.select(*shares.columns).distinct()
 
 
 def land_outlines_exact(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, layers: Sequence[str] = LAND_LAYERS
 ) -> DataFrame:
     """Publish the outlines of counties and tracts without their water, as WKT. Shapes with no land are left out."""
-    land = remaining_land(MAP_SHAPES.read(spark, data_dir), layers).where(F.col("geometry").isNotNull())
+    shares, trapezoids = remaining_land(MAP_SHAPES.read(spark, data_dir), layers)
+    land = _with_land(shares, overlay_outlines(trapezoids), "inner")
     outlines = land.select("shape_id", "layer", "geo_code", "land_share", *outline_columns())
     return (warehouse or Warehouse.scratch(spark)).replace(OUTLINES, outlines)

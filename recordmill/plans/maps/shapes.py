@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from recordmill.functions import geometry
 from recordmill.operators.components import connected_components
 from recordmill.operators.frames import computed_once
+from recordmill.operators.joins import salted_join
 from recordmill.operators.overlay import overlay_areas, overlay_outlines, sweep
 from recordmill.operators.spatial import Layer, nearby_pairs
 from recordmill.scratch import checkpointed
-from recordmill.sources.raw_tables import MAP_SHAPES
 from recordmill.sources.geojson import export_features
+from recordmill.sources.raw_tables import MAP_SHAPES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
@@ -122,8 +123,8 @@ def water_bodies(shapes: DataFrame) -> DataFrame:
     members = water.rows.join(linked, "shape_id", "left").select(
         "shape_id", F.coalesce("component", "shape_id").alias("body_id")
     )
-    sizes = members.groupBy("body_id").agg(F.count("*").alias("body_size"))
-    return members.join(sizes, "body_id").select("shape_id", "body_id", "body_size")
+    sizes = checkpointed(members.groupBy("body_id").agg(F.count("*").alias("body_size")))
+    return salted_join(members, sizes, "body_id", "body_size", "shape_id").select("shape_id", "body_id", "body_size")
 
 
 def water_connected_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,8 @@ from recordmill.operators.calendar import fill_periods, find_gaps
 from recordmill.operators.distributions import describe_numbers
 from recordmill.operators.frames import computed_once
 from recordmill.operators.ranking import first_per_key
-from recordmill.scratch import checkpointed, checkpointed_with
-from recordmill.sources.raw_tables import LANDED_FILES
-from recordmill.sources.landed import read_feed
+from recordmill.scratch import checkpointed
+from recordmill.sources.landed import Landed, open_landed
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
 
@@ -55,6 +54,7 @@ HOURLY_LOAD = Table(
         "west": "Megawatts in the west.",
         "total": "Megawatts in the whole grid.",
     },
+    counted=True,
 )
 LOAD_SUMMARY = Table("power_load_summary", "Rows, time range, and mean and peak load per grid, as stored.")
 
@@ -67,14 +67,14 @@ def _hour_end(text: Column) -> Column:
     return time + F.when(plain.rlike(end_of_day), hours(24)).otherwise(hours(0))
 
 
-def load_lines(files: DataFrame) -> DataFrame:
+def load_lines(files: Landed) -> DataFrame:
     """The well-formed lines of all layouts, with `hour_end` and the loads read; null where unreadable."""
-    lines = read_feed(files, FEED, {"hour_end": TIME_HEADERS} | REGION_HEADERS)
+    lines = files.records({"hour_end": TIME_HEADERS} | REGION_HEADERS)
     timed = computed_once(lines, hour_end=_hour_end(F.col("hour_end")))
     return timed.withColumns({name: to_number(name) for name in REGIONS})
 
 
-def hourly_load(files: DataFrame) -> DataFrame:
+def hourly_load(files: Landed) -> DataFrame:
     """One row per grid and hour. Spreadsheet drift is rounded away, and of several lines the earliest stands."""
     grid = F.nullif(F.regexp_extract("file_path", r"\A[^/]*/([^/]+)/", 1), F.lit(""))
     timed = load_lines(files).dropna(subset="hour_end")
@@ -86,8 +86,7 @@ def hourly_load(files: DataFrame) -> DataFrame:
 def power_load_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Unite the yearly load files into one hourly table, and verify and summarize what was stored."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    load, expected = checkpointed_with(hourly_load(LANDED_FILES.read(spark, data_dir)), rows=F.count("*"))
-    published = warehouse.replace(HOURLY_LOAD, load, expected_rows=expected["rows"])
+    published = warehouse.replace(HOURLY_LOAD, hourly_load(open_landed(spark, data_dir, FEED)))
     summary = published.groupBy("grid").agg(
         F.count("*").alias("num_rows"),
         F.min("date_time").alias("first_hour"),
@@ -101,7 +100,7 @@ def power_load_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def power_load_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each yearly file, even an empty one, for missing hours, missing values and repeated times."""
-    files = LANDED_FILES.read(spark, data_dir).where(F.col("feed") == FEED)
+    files = open_landed(spark, data_dir, FEED)
     per_file = load_lines(files).groupBy("file_path")
     counts = per_file.agg(
         F.count("*").alias("num_rows"),
@@ -109,7 +108,7 @@ def power_load_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.count("*") - F.count("hour_end")).alias("unreadable_times"),
         (F.count("hour_end") - F.count_distinct("hour_end")).alias("duplicate_times"),
     )
-    every_file = files.select("file_path").join(counts, "file_path", "left").fillna(0)
+    every_file = files.listing().select("file_path").join(counts, "file_path", "left").fillna(0)
     year = F.regexp_extract("file_path", r"(?:\A|/)([0-9]{4})\.csv\z", 1).try_cast("int")
     expected = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31))).cast("bigint") * 24
     difference = F.col("num_rows") - expected
@@ -125,7 +124,7 @@ def power_load_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each grid's hourly series. The hour that clocks skip in spring shows as one."""
-    times = checkpointed(hourly_load(LANDED_FILES.read(spark, data_dir)).select("grid", "date_time"))
+    times = checkpointed(hourly_load(open_landed(spark, data_dir, FEED)).select("grid", "date_time"))
     gaps = find_gaps(times, ["grid"], "date_time", hours(1), block=F.year(F.col("date_time").cast("date")))
     gap_hours = hour_number("gap_end") - hour_number("gap_start")
     return gaps.select("grid", "gap_start", "gap_end", gap_hours).toDF("grid", "date_time", "next_time", "gap_hours")
@@ -134,7 +133,7 @@ def power_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_load_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean load per region, with a row for every day between a grid's first and last."""
     days = (
-        hourly_load(LANDED_FILES.read(spark, data_dir))
+        hourly_load(open_landed(spark, data_dir, FEED))
         .groupBy("grid", F.col("date_time").cast("date").alias("load_date"))
         .agg(F.count("*").alias("num_hours"), *(F.avg(name).alias(name) for name in REGIONS))
     )
@@ -147,7 +146,7 @@ def power_load_year_overlay(
     """Lay some years of total load side by side, aligned by day of the year and hour."""
     date = F.col("date_time").cast("date")
     overlay = (
-        hourly_load(LANDED_FILES.read(spark, data_dir))
+        hourly_load(open_landed(spark, data_dir, FEED))
         .where(F.year(date).isin(*years))
         .groupBy("grid", F.dayofyear(date).alias("day_of_year"), F.hour("date_time").alias("hour_of_day"))
         .agg(*(F.max(F.when(F.year(date) == year, F.col("total"))).alias(f"total_{year}") for year in years))
@@ -158,4 +157,4 @@ def power_load_year_overlay(
 
 def power_load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the hourly load of each region over all grids and years, with exact quartiles."""
-    return describe_numbers(hourly_load(LANDED_FILES.read(spark, data_dir)), REGIONS)
+    return describe_numbers(hourly_load(open_landed(spark, data_dir, FEED)), REGIONS)

@@ -6,27 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import to_date, to_integer
-from recordmill.sources.raw_tables import LANDED_FILES
-from recordmill.sources.delimited import read_lines, read_records, with_layout, with_line_numbers
-from recordmill.sources.landed import HEADERLESS_FEEDS, read_feed
+from recordmill.operators.frames import computed_once
+from recordmill.sources.landed import HEADERLESS_FEEDS, open_landed
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 FEED = "daily_weather"
-FIELDS = HEADERLESS_FEEDS[FEED]
 
+# Each published measure and the element that reports it, in tenths of its unit.
+ELEMENTS = {"tmax_c": "TMAX", "tmin_c": "TMIN", "precip_mm": "PRCP"}
 
-def read_daily_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight-field lines of the plain or gzipped files in a folder, line by line, since a year is gigabytes."""
-    lines, splits = read_lines(spark, folder)
-    layouts = with_layout(splits.withColumn("header", F.lit(",".join(FIELDS))), {name: [name] for name in FIELDS})
-    records = read_records(with_line_numbers(lines, layouts), FIELDS)
-    file_path = F.concat(F.lit(f"{FEED}/"), "source_file").alias("file_path")
-    return records.where("well_formed").select(file_path, F.col("line_no").cast("int"), *FIELDS)
+DAILY_WEATHER = Table(
+    "daily_weather",
+    "One row per station and day, from readings that passed the quality checks.",
+    {
+        "tmax_c": "The highest temperature in degrees Celsius.",
+        "tmin_c": "The lowest temperature in degrees Celsius.",
+        "precip_mm": "Precipitation in millimetres; 0 for a trace.",
+        "tmax_f": "The highest temperature in degrees Fahrenheit.",
+        "tmin_f": "The lowest temperature in degrees Fahrenheit.",
+        "prcp_inches": "Precipitation in inches.",
+    },
+)
 
 
 def daily_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load daily weather files, naming their fields by position. They have no header, so line 1 is data."""
-    if LANDED_FILES.is_delivered(spark, data_dir):
-        records = read_daily_files(spark, f"{data_dir}/{LANDED_FILES.name}/{FEED}")
-    else:
-        records = read_feed(LANDED_FILES.read(spark, data_dir), FEED, FIELDS)
-    return records.withColumns({"obs_date": to_date("obs_date", "yyyyMMdd"), "value": to_integer("value", "int")})
+    records = open_landed(spark, data_dir, FEED).records(HEADERLESS_FEEDS[FEED])
+    return computed_once(records, obs_date=to_date("obs_date", "yyyyMMdd"), value=to_integer("value", "int"))
+
+
+def daily_weather_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish each station's daily temperatures and precipitation, in metric and imperial units.
+
+    Readings with a quality flag are ignored, and of the others the first delivered stands.
+    """
+    element = F.col("element")
+    readings = daily_weather_load(spark, data_dir).where(F.col("q_flag").isNull() & element.isin(*ELEMENTS.values()))
+    tenths = F.when((element == "PRCP") & (F.col("m_flag") == "T"), 0).otherwise(F.col("value"))
+    measures = (
+        (F.min_by(tenths, F.when(element == code, F.struct("file_path", "line_no"))) / 10).alias(name)
+        for name, code in ELEMENTS.items()
+    )
+    days = readings.dropna(subset=["station_id", "obs_date", "value"]).groupBy("station_id", "obs_date").agg(*measures)
+    imperial = {f"{name}_f": F.round(F.col(f"{name}_c") * 9 / 5 + 32, 1) for name in ("tmax", "tmin")}
+    imperial["prcp_inches"] = F.round(F.col("precip_mm") / 25.4, 3)
+    return (warehouse or Warehouse.scratch(spark)).replace(DAILY_WEATHER, days.withColumns(imperial))

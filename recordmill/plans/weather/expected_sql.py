@@ -49,3 +49,16 @@ DAILY_WEATHER_LOAD = f"""
         fields[5] AS m_flag, fields[6] AS q_flag, fields[7] AS s_flag, fields[8] AS obs_time
     FROM {FIELDS} WHERE feed = 'daily_weather' AND len(fields) = 8
 """
+
+DAILY_WEATHER_PUBLISH = f"""
+    SELECT station_id, obs_date, {each("max(value) FILTER (element = upper('@')) / 10 AS @_c", ["tmax", "tmin"])},
+        max(if(m_flag = 'T', 0, value)) FILTER (element = 'PRCP') / 10 AS precip_mm,
+        {each(rounded("@_c * 1.8 + 32", 1) + " AS @_f", ["tmax", "tmin"])},
+        {rounded("precip_mm / 25.4", 3)} AS prcp_inches
+    FROM (
+        SELECT * FROM ({DAILY_WEATHER_LOAD})
+        WHERE station_id NOTNULL AND obs_date NOTNULL AND value NOTNULL AND q_flag ISNULL
+            AND element IN ('TMAX', 'TMIN', 'PRCP')
+        QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, element ORDER BY file_path, line_no) = 1
+    ) GROUP BY station_id, obs_date
+"""

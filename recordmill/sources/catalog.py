@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,6 +13,9 @@ from recordmill.functions.expressions import sql_text
 from recordmill.sources.folders import Folder
 from recordmill.sources.tables import LOAD_ID, Table
 
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Catalog:
     """A database of external tables and views, created at `root` when it is first used."""
@@ -20,6 +24,7 @@ class Catalog:
         self.spark = spark
         self.root = Folder(spark, Folder(spark, root).qualified())
         self._database_name = database
+        self._defined: dict[str, tuple[str, str]] = {}
 
     @cached_property
     def database(self) -> str:
@@ -60,8 +65,24 @@ class Catalog:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
         elif partition_by and partitions is None:
             self.spark.catalog.recoverPartitions(name)
+        self._defined[name] = (location, schema.simpleString())
         return name
 
+    def define_loads(self, table: Table, home: Folder, schema: T.StructType, load_ids: Collection[int]) -> None:
+        """Add loads to an appendable table, which stays visible and is not listed again.
+
+        The table is defined as a whole only when this object first meets it, or its columns have changed.
+        """
+        name = self.qualified(table.name)
+        if self._defined.get(name) != (home.path, schema.simpleString()):
+            self.define_table(table, home.path, schema)
+            return
+        folders = [f"{LOAD_ID}={load_id}" for load_id in load_ids]
+        for _ in table.partition_by:
+            folders = [f"{folder}/{entry}" for folder in folders for entry in (home / folder).names() if "=" in entry]
+        if folders:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, folders))}")
+
     def define_view(self, name: str, description: str, query: str) -> DataFrame:
         """Create or replace a view, and return its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {sql_text(description)} AS {query}")
@@ -76,6 +97,13 @@ class Catalog:
         self.spark.sql(f"DROP TABLE {name}")
 
 
+def _partition(folder: str) -> str:
+    """The clause that names the partition in a folder such as 'load_id=3/year=2020'."""
+    levels = (level.split("=") for level in folder.split("/"))
+    values = (f"{name} = {'NULL' if value == _NULL_FOLDER else sql_text(unquote(value))}" for name, value in levels)
+    return f"PARTITION ({', '.join(values)})"
+
+
 def _key_values(clause: str, values: Mapping[str, str]) -> str:
     pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items() if value)
     return f"{clause} ({pairs})" if pairs else ""

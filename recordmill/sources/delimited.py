@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import sql_text
+from recordmill.operators.calendar import expand_range
 from recordmill.operators.frames import computed_once
 from recordmill.operators.joins import broadcast_if_small
-from recordmill.scratch import checkpointed
+from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.folders import Folder
 
 HeaderNames = Mapping[str, Sequence[str]]
@@ -26,6 +27,14 @@ Normalizer = Callable[[Column], Column]
 _FIELD_WITH_QUOTES = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _FIELD_WITHIN_QUOTES = r',(?:"(?=[^"]*+"(?:,|\z)))?+((?<=")[^"]*+|[^,]*+)'
 
+# Lines that end within quotes; and, if read from within quotes, lines that leave them for good or only for a while.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_OPEN_END = rf'(?:{_WHOLE_FIELD},)*+"{_QUOTED_TEXT}\z'
+_OPENS = rf"\A{_OPEN_END}"
+_CLOSES = rf'\A{_QUOTED_TEXT}"(?:,{_WHOLE_FIELD})*+\z'
+_REOPENS = rf'\A{_QUOTED_TEXT}",{_OPEN_END}'
+
 
 def separator_of(path: Column) -> Column:
     """A tab for .tsv files, gzipped or not, and a comma for all others."""
@@ -76,22 +85,24 @@ def _fields(line: str, separator: str) -> str:
     """
 
 
-def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read the plain or gzipped text files below a folder, without losing any line's place in its file.
-
-    Returns the lines (source_file, split, position, line) and the file splits (source_file, split,
-    header, separator, offset); a line's number is its position plus its split's offset. The lines
-    are rebalanced and checkpointed, so a large gzip file is unpacked once and parsed by many tasks.
-    """
-    root = Folder(spark, folder).qualified()
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    scanned = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.substr(path, F.lit(len(root) + 2)).alias("source_file"),
+def scan_lines(folder: Folder, paths: Sequence[str], names: str = "*") -> DataFrame:
+    """(source_file, split, position, line) for the files at `paths` below `folder` whose names match `names`."""
+    return folder.spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter=names).select(
+        folder.scanned_file().alias("source_file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    lines = checkpointed(scanned.hint("rebalance"))
+
+
+def read_lines(folder: Folder, paths: Sequence[str], names: str = "*") -> tuple[DataFrame, DataFrame]:
+    """Read plain or gzipped text files without losing any line's place in its file.
+
+    Returns the lines of `scan_lines` and the file splits (source_file, split, header, separator,
+    offset); a line's number is its position plus its split's offset. The lines are rebalanced and
+    checkpointed, so each file is read once, and even a large gzip file is parsed by many tasks.
+    """
+    lines = checkpointed(scan_lines(folder, paths, names).hint("rebalance"))
     splits = lines.groupBy("source_file", "split").agg(
         F.count("*").alias("size"), F.min("position").alias("start"), F.min_by("line", "position").alias("first_line")
     )
@@ -106,3 +117,53 @@ def with_line_numbers(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """Give the lines of `read_lines` their `line_no`, counted from 1, and the other columns of their split."""
     placed = lines.join(broadcast_if_small(splits), ["source_file", "split"])
     return placed.withColumn("line_no", F.col("position") + F.col("offset")).drop("split", "position", "offset")
+
+
+def ends_within_quotes() -> Column:
+    """Whether the last field of `line` has an opening quote but no closing one."""
+    return _line_matches(_OPENS)
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Join numbered lines wherever a line break stands within quotes. A record has the number of its first line.
+
+    A quote that is never closed swallows nothing: its line stays alone, and still `ends_within_quotes`.
+    Only the lines of broken records are shuffled.
+    """
+    spans, found = checkpointed_with(_quoted_spans(lines), spans=F.count("*"))
+    if not found["spans"]:
+        return lines
+    parts = expand_range(spans, F.col("first_line"), F.col("last_line"), "line_no").drop("last_line")
+    marked = lines.join(broadcast_if_small(parts), ["source_file", "line_no"], "left")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    shared = [name for name in lines.columns if name not in ("line_no", "line")]
+    records = marked.where("first_line IS NOT NULL").groupBy(*shared, "first_line").agg(text.alias("line"))
+    unbroken = marked.where("first_line IS NULL").drop("first_line")
+    return unbroken.unionByName(records.withColumnRenamed("first_line", "line_no"))
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """(source_file, first_line, last_line) of the records of several lines, from the lines that open or close quotes.
+
+    A line that can only open, or only close, settles the state after it. One that can do either flips it.
+    """
+    kinds = {"opens": _OPENS, "closes": _CLOSES, "reopens": _REOPENS}
+    flags = (_line_matches(pattern).alias(kind) for kind, pattern in kinds.items())
+    turning = lines.select("source_file", "line_no", *flags).where("opens OR closes")
+    in_file, flips = Window.partitionBy("source_file").orderBy("line_no"), F.col("opens") & F.col("closes")
+    settled = F.last(F.when(~flips, F.col("opens").cast("int") + F.col("flips")), ignorenulls=True).over(in_file)
+    starts = F.col("inside") & ~(F.col("was_inside") & F.col("reopens"))
+    return (
+        turning.withColumn("flips", F.count_if(flips).over(in_file))
+        .withColumn("inside", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1)
+        .withColumn("was_inside", F.lag("inside", default=False).over(in_file))
+        .withColumn("first_line", F.max(F.when(starts, F.col("line_no"))).over(in_file))
+        .where("was_inside AND NOT inside")
+        .selectExpr("source_file", "first_line", "line_no AS last_line")
+    )
+
+
+def _line_matches(pattern: str) -> Column:
+    line = F.col("line")
+    matches = F.when(F.col("separator") == ",", line.rlike(pattern)).otherwise(line.rlike(pattern.replace(",", r"\t")))
+    return line.contains('"') & matches

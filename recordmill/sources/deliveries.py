@@ -17,10 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from recordmill.errors import DataQualityError
 from recordmill.functions.expressions import any_of
 from recordmill.functions.parsing import readers
 from recordmill.operators.frames import computed_once
-from recordmill.sources.delimited import header_names, read_lines, read_records, with_layout, with_line_numbers
+from recordmill.sources.delimited import (
+    ends_within_quotes,
+    header_names,
+    read_lines,
+    read_records,
+    whole_records,
+    with_layout,
+    with_line_numbers,
+)
 from recordmill.sources.folders import Folder
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
@@ -28,8 +37,8 @@ from recordmill.sources.warehouse import Warehouse
 _NOT_IN_KEY = "[^a-z0-9]"
 _PROVENANCE = ("source_file", "line_no")
 
-# Spark gives a scan task at least this much of a file.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# More undeclared headers than this mean that data lines were taken for headers.
+MAX_EXTRA_COLUMNS = 1000
 
 
 def header_key(name: str) -> str:
@@ -49,40 +58,36 @@ def _header_key_of(name: Column) -> Column:
 class Delivery(NamedTuple):
     """A data set with an account of what reading it found.
 
-    `as_delivered` has every record with its values untouched, `rows` the records that are not
-    malformed in their declared types, `malformed` the counts (source_file, num_malformed), and
-    `extra_columns` the undeclared headers (source_file, column_name).
+    `as_delivered` has every record with its values untouched, and `rows` every record in its
+    declared types, null where unreadable. `sound_rows` are those that are not malformed, and
+    `malformed` counts the others (source_file, num_malformed). `extra_columns` are the undeclared
+    headers (source_file, column_name).
     """
 
     as_delivered: DataFrame
     rows: DataFrame
+    sound_rows: DataFrame
     malformed: DataFrame
     extra_columns: DataFrame
 
 
 @dataclass(frozen=True)
 class RawTable:
-    """A raw data set that is delivered as CSV with one header for all files, and line breaks within quotes.
+    """A raw data set that is delivered as plain or gzipped CSV or TSV files, each with a header of its own.
 
     `columns` maps names to types; `aliases` gives the headers of columns that are delivered under another name.
-    With `costly_rows`, a table too small for Spark to scan on all cores is dealt out to them; a large one never is.
+    Quoted values may hold line breaks.
     """
 
     name: str
     columns: Mapping[str, str]
     aliases: Mapping[str, str] = field(default_factory=dict)
-    costly_rows: bool = False
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The rows in their declared types. A double that is NaN or infinite is null."""
+        """Every record in its declared types. A value that is unreadable, NaN or infinite is null."""
         if self.is_delivered(spark, data_dir):
-            return self._read_files(spark, f"{data_dir}/{self.name}")
-        rows = self._finite(spark.read.schema(self.schema).parquet(self._parquet(data_dir)))
-        if self.costly_rows:
-            cores, stored = spark.sparkContext.defaultParallelism, Folder(spark, self._parquet(data_dir)).usage()
-            if stored.files < cores and stored.bytes < cores * _SMALLEST_SPLIT_BYTES:
-                return rows.repartition(cores)
-        return rows
+            return self._read_files(Folder(spark, data_dir) / self.name)
+        return self._finite(spark.read.schema(self.schema).parquet(self._parquet(data_dir)))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that follows the Parquet files as they are added."""
@@ -90,7 +95,7 @@ class RawTable:
             raise FileNotFoundError(f"Only Parquet can be streamed, and {self._parquet(data_dir)} does not exist")
         # A pattern, unlike a plain path, may also name a single file.
         pattern = f"{data_dir}/{self.name}.{{parquet}}"
-        return self._finite(_stream_reader(spark, files_per_batch).schema(self.schema).parquet(pattern))
+        return self._finite(stream_reader(spark, files_per_batch).schema(self.schema).parquet(pattern))
 
     def attach(self, warehouse: Warehouse, data_dir: str) -> str:
         """Give the rows of `read` a catalog name for views to build on. Parquet is not copied."""
@@ -131,27 +136,29 @@ class RawTable:
     def _finite(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._finite_columns()) if "double" in self.columns.values() else rows
 
-    def _read_files(self, spark: SparkSession, folder: str) -> DataFrame:
-        delivered = spark.read.csv(
-            folder, header=True, multiLine=True, escape='"', enforceSchema=False, recursiveFileLookup=True
-        )
-        headers = {header_key(header): header for header in reversed(delivered.columns)}
+    def _read_files(self, folder: Folder) -> DataFrame:
+        records = self._records(*read_lines(folder, [folder.pattern]))
+        return computed_once(records, **readers(self._delivered_columns)).select(*self.columns)
 
-        def column(name: str) -> Column:
-            found = [headers[key] for key in self._spellings(name) if key in headers]
-            return (F.col(f"`{found[0]}`") if found else F.lit(None).cast("string")).alias(name)
+    @property
+    def _delivered_columns(self) -> dict[str, str]:
+        return {name: data_type for name, data_type in self.columns.items() if name not in _PROVENANCE}
 
-        # Files with quoted line breaks cannot be split, so the rows are spread out before any work on them.
-        return computed_once(delivered.select(*map(column, self.columns)).hint("rebalance"), **readers(self.columns))
+    def _records(self, lines: DataFrame, splits: DataFrame) -> DataFrame:
+        """The data records with their columns as text."""
+        spellings = {name: self._spellings(name) for name in self._delivered_columns}
+        records = whole_records(with_line_numbers(lines, with_layout(splits, spellings, _header_key_of)))
+        data = records.where("line_no > 1 AND line != ''").withColumn("is_cut", ends_within_quotes())
+        return read_records(data, list(spellings))
 
 
 @dataclass(frozen=True)
 class TracedTable(RawTable):
-    """A data set delivered as plain or gzipped CSV or TSV files that each have a header of their own.
+    """A data set whose rows say in `source_file` and `line_no` where they came from, and whose faults are counted.
 
-    `source_file` and `line_no` say where a row came from. A record is malformed if a typed
-    column holds unreadable text or, unless `jagged`, it has more or fewer fields than its header.
-    Undeclared columns are dropped, unless `type_of_extra` tells their type from their name.
+    A record is malformed if a typed column holds unreadable text, if it ends within quotes or, unless
+    `jagged`, if it has more or fewer fields than its header. Undeclared columns are dropped, unless
+    `type_of_extra` tells their type from their name.
     """
 
     jagged: bool = False
@@ -159,7 +166,7 @@ class TracedTable(RawTable):
 
     def receive(self, spark: SparkSession, data_dir: str) -> Delivery:
         if self.is_delivered(spark, data_dir):
-            return self._receive_files(spark, f"{data_dir}/{self.name}")
+            return self._receive_files(Folder(spark, data_dir) / self.name)
         rows = self.read(spark, data_dir)
         extra = [name for name in spark.read.parquet(self._parquet(data_dir)).columns if name not in self.columns]
         extra_columns = spark.range(1).select(
@@ -167,37 +174,37 @@ class TracedTable(RawTable):
             F.explode(F.lit(extra).cast("array<string>")).alias("column_name"),
         )
         nothing_malformed = rows.select("source_file", F.lit(0).cast("bigint").alias("num_malformed")).limit(0)
-        return Delivery(rows, rows, nothing_malformed, extra_columns.limit(len(extra)))
+        return Delivery(rows, rows, rows, nothing_malformed, extra_columns.limit(len(extra)))
 
-    def _read_files(self, spark: SparkSession, folder: str) -> DataFrame:
-        return self._receive_files(spark, folder).rows
+    def _read_files(self, folder: Folder) -> DataFrame:
+        return self._receive_files(folder).rows
 
-    def _receive_files(self, spark: SparkSession, folder: str) -> Delivery:
-        lines, splits = read_lines(spark, folder)
+    def _receive_files(self, folder: Folder) -> Delivery:
+        lines, splits = read_lines(folder, [folder.pattern])
         declared = [key for name in self.columns for key in self._spellings(name)]
         column_name = F.explode(header_names("header", "separator")).alias("column_name")
         headers = splits.where("split = 0").select("source_file", column_name)
         extra = headers.where(~_header_key_of(F.col("column_name")).isin("", *declared))
         if self.type_of_extra is None:
             return self._parse(lines, splits, extra)
-        found = sorted(row.column_name for row in extra.select("column_name").distinct().collect())
+        found = sorted(row.column_name for row in extra.select("column_name").distinct().take(MAX_EXTRA_COLUMNS + 1))
+        if len(found) > MAX_EXTRA_COLUMNS:
+            raise DataQualityError(f"The files of {self.name} have over {MAX_EXTRA_COLUMNS} undeclared columns")
         names = {header_key(header): snake_case(header) for header in found}.values()
         widened = replace(self, columns={**self.columns, **{name: self.type_of_extra(name) for name in names}})
         return widened._parse(lines, splits, extra)
 
     def _parse(self, lines: DataFrame, splits: DataFrame, extra_columns: DataFrame) -> Delivery:
-        spellings = {name: self._spellings(name) for name in self.columns if name not in _PROVENANCE}
-        numbered = with_line_numbers(lines, with_layout(splits, spellings, _header_key_of))
-        records = read_records(numbered.where("line_no > 1 AND line != ''"), list(spellings))
-        typed = readers({name: self.columns[name] for name in spellings})
+        records, typed = self._records(lines, splits), readers(self._delivered_columns)
         read = computed_once(records, **{f"_read_{name}": value for name, value in typed.items()})
-        unreadable = any_of(F.col(name).isNotNull() & F.col(f"_read_{name}").isNull() for name in typed)
-        malformed = unreadable if self.jagged else unreadable | ~F.col("well_formed")
-        sound = read.where(~malformed).withColumns({name: F.col(f"_read_{name}") for name in typed})
+        faults = [F.col("is_cut"), *(F.col(name).isNotNull() & F.col(f"_read_{name}").isNull() for name in typed)]
+        malformed = any_of(faults if self.jagged else [*faults, ~F.col("well_formed")])
+        rows = read.withColumns({"is_malformed": malformed, **{name: F.col(f"_read_{name}") for name in typed}})
         return Delivery(
             as_delivered=records.select(*self.columns, "header", "line"),
-            rows=sound.select(*self.columns),
-            malformed=read.where(malformed).groupBy("source_file").agg(F.count("*").alias("num_malformed")),
+            rows=rows.select(*self.columns),
+            sound_rows=rows.where("NOT is_malformed").select(*self.columns),
+            malformed=rows.where("is_malformed").groupBy("source_file").agg(F.count("*").alias("num_malformed")),
             extra_columns=extra_columns,
         )
 
@@ -205,40 +212,16 @@ class TracedTable(RawTable):
 class JsonTable(RawTable):
     """A data set delivered as one JSON object per line."""
 
-    def _read_files(self, spark: SparkSession, folder: str) -> DataFrame:
-        return spark.read.json(folder, self.schema, mode="FAILFAST", recursiveFileLookup=True)
-
-
-class LandingFolder(RawTable):
-    """A folder with one subfolder per feed, read as one row per file."""
-
-    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        if not self.is_delivered(spark, data_dir):
-            return super().stream(spark, data_dir, files_per_batch)
-        folder = f"{data_dir}/{self.name}"
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        files = _stream_reader(spark, files_per_batch).load(folder, "binaryFile", schema, recursiveFileLookup=True)
-        return _as_landed(files, folder)
-
-    def _read_files(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_whole_files(spark, folder)
-
+    def _read_files(self, folder: Folder) -> DataFrame:
+        return folder.spark.read.json(folder.pattern, self.schema, mode="FAILFAST", recursiveFileLookup=True)
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_path, feed, landed_at, file_text) for every file below a folder; `feed` is the path's first part."""
-    return _as_landed(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
 
+class LandingTable(RawTable):
+    """A table with one row per landed file. As a folder it has no such rows, since its files may have any size."""
 
-def _as_landed(files: DataFrame, folder: str) -> DataFrame:
-    path = F.substr(F.col("path"), F.lit(len(Folder(files.sparkSession, folder).qualified()) + 2))
-    landed_at = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
-    return files.select(
-        path.alias("file_path"),
-        F.substring_index(path, "/", 1).alias("feed"),
-        landed_at.alias("landed_at"),
-        F.regexp_replace(F.col("content").cast("string"), "\\A\N{BYTE ORDER MARK}", "").alias("file_text"),
-    )
+    def _read_files(self, folder: Folder) -> DataFrame:
+        raise TypeError(f"{folder.path} is read feed by feed, with recordmill.sources.landed.open_landed")
 
 
-def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     return spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))

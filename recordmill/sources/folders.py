@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_SCHEME_AND_HOST = re.compile(r"\A[^:/]+:(//[^/]*)?")
 
 
 class Usage(NamedTuple):
@@ -21,6 +26,21 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take some of its characters for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
+    def scanned_file(self) -> Column:
+        """In a scan of files below the folder, the path of each row's file from the folder on."""
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(self.qualified()) + 2))
+
+    def relative(self, paths: Iterable[str]) -> list[str]:
+        """Absolute paths below the folder, from the folder on."""
+        start = len(_SCHEME_AND_HOST.sub("", self.qualified())) + 1
+        return [_SCHEME_AND_HOST.sub("", path)[start:] for path in paths]
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
-from recordmill.operators.frames import computed_once
-from recordmill.sources.landed import read_documents
+from recordmill.operators.frames import computed_once, spread
+from recordmill.sources.json_files import parsed_documents
 from recordmill.sources.warehouse import Warehouse
 
 
-def read_features(files: DataFrame, feed: str, properties: str) -> DataFrame:
-    """The Polygon and MultiPolygon features of a feed, with their `properties` as the given type.
+def read_features(texts: DataFrame, properties: str) -> DataFrame:
+    """The Polygon and MultiPolygon features of GeoJSON files, with their `properties` as the given type.
 
     `feature_no` is the position among all of the file's features. `geometry` is always
-    a multipolygon, and null if the coordinates do not form closed rings.
+    a multipolygon, and null if the coordinates do not form closed rings. The features of one large
+    file are dealt out to many tasks.
     """
     feature = f"struct<properties {properties}, geometry struct<type string, coordinates variant>>"
-    documents = read_documents(files, feed, f"features array<{feature}>")
+    documents = parsed_documents(texts, f"features array<{feature}>")
     features = documents.select("file_path", F.posexplode("document.features").alias("at", "feature"))
     kind, coordinates = "feature.geometry.type", "feature.geometry.coordinates"
-    areas = features.where(F.col(kind).isin("Polygon", "MultiPolygon"))
+    areas = spread(features.where(F.col(kind).isin("Polygon", "MultiPolygon")), "file_path", "at")
     areas = computed_once(areas, polygons=geometry.geojson_polygons(kind, coordinates))
     return computed_once(areas, geometry=geometry.from_positions("polygons")).select(
         "file_path",

@@ -1,67 +1,181 @@
-"""Feeds in the landing table, which holds one row per landed file with its whole text."""
+"""The landed files of the smaller feeds, in whichever of two forms the data folder holds them.
+
+    <data>/landed_files.parquet     a table with one row per file and its whole text
+    <data>/landed_files/<feed>/     the files themselves, plain or gzipped
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.functions.documents import parse_document
-from recordmill.operators.frames import computed_once
-from recordmill.sources.delimited import HeaderNames, Normalizer, read_records, separator_of, with_layout
+from recordmill.sources import delimited
+from recordmill.sources.delimited import HeaderNames, Normalizer
+from recordmill.sources.deliveries import stream_reader
+from recordmill.sources.folders import Folder
+from recordmill.sources.json_files import read_json_texts
+from recordmill.sources.raw_tables import LANDED_FILES
+from recordmill.sources.tables import Table
+from recordmill.sources.warehouse import Warehouse
 
 # Feeds whose files have no header line, with their fields by position.
 HEADERLESS_FEEDS = {
     "daily_weather": ["station_id", "obs_date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time"],
 }
 
+_DELIMITED_NAMES = "*.{csv,tsv}{,.gz}"
+
+
+def open_landed(spark: SparkSession, data_dir: str, feed: str | None = None) -> Landed:
+    """The files of one feed, or of all. No other feed's files are ever opened."""
+    if LANDED_FILES.is_delivered(spark, data_dir):
+        folder = Folder(spark, data_dir) / LANDED_FILES.name
+        wanted = folder / feed if feed else folder
+        return _LandedFolder(folder, [wanted.pattern] if wanted.exists() else [])
+    files = LANDED_FILES.read(spark, data_dir)
+    return _LandedTable(files.where(F.col("feed") == feed) if feed else files)
+
+
+def stream_json_texts(spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None) -> DataFrame:
+    """A feed's `Landed.json_texts` as a stream that follows new files."""
+    if LANDED_FILES.is_delivered(spark, data_dir):
+        folder = Folder(spark, data_dir) / LANDED_FILES.name
+        # Within braces the feed's folder need not exist yet.
+        return read_json_texts(stream_reader(spark, files_per_batch), folder, f"{folder.pattern}/{{{feed}}}")
+    return _LandedTable(LANDED_FILES.stream(spark, data_dir, files_per_batch).where(F.col("feed") == feed)).json_texts()
+
 
 def has_header() -> Column:
     return ~F.col("feed").isin(*HEADERLESS_FEEDS)
 
 
-def delimited_files(files: DataFrame) -> DataFrame:
-    """The .csv and .tsv files with their `separator` and `header`: the first line, or the one their feed implies."""
-    path = F.col("file_path")
-    separator = separator_of(path)
-    header = F.when(has_header(), F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\r\z", ""))
-    for feed, names in HEADERLESS_FEEDS.items():
-        header = header.when(F.col("feed") == feed, F.replace(F.lit(",".join(names)), F.lit(","), separator))
-    delimited = files.where(path.endswith(".csv") | path.endswith(".tsv"))
-    return delimited.withColumns({"separator": separator, "header": header})
+class Landed(ABC):
+    """Some landed files. Every frame has their `file_path`, which starts with their feed."""
+
+    @abstractmethod
+    def listing(self) -> DataFrame:
+        """(file_path, feed, is_delimited) for every file, empty ones included."""
+
+    @abstractmethod
+    def not_stored(self, warehouse: Warehouse, table: Table) -> Landed:
+        """Only the files of which the table has no rows yet."""
+
+    @abstractmethod
+    def json_texts(self) -> DataFrame:
+        """(file_path, landed_at, file_text) for the JSON files."""
+
+    @abstractmethod
+    def lines(self) -> DataFrame:
+        """Every non-empty `line` with its `line_no`, counted from 1."""
+
+    @abstractmethod
+    def headers(self) -> DataFrame:
+        """The `feed`, `separator` and `header` of each delimited file: its first line, or what its feed implies."""
+
+    @abstractmethod
+    def _lines_with_layout(self, columns: HeaderNames, normalize: Normalizer | None) -> DataFrame: ...
+
+    def data_lines(self, columns: HeaderNames, normalize: Normalizer | None = None) -> DataFrame:
+        """The data lines of the delimited files, `well_formed` or not, with the named columns as text."""
+        lines = self._lines_with_layout(columns, normalize)
+        return delimited.read_records(lines.where((F.col("line_no") > 1) | ~has_header()), list(columns))
+
+    def records(self, columns: HeaderNames | Sequence[str], normalize: Normalizer | None = None) -> DataFrame:
+        """(file_path, line_no, *columns) for the well-formed lines of the delimited files.
+
+        `columns` lists header names, or maps each result column to its spellings. A column that a
+        file lacks is null, and columns that are not asked for are ignored. `normalize` rewrites a
+        file's header names before they are looked up.
+        """
+        spellings = columns if isinstance(columns, Mapping) else {name: [name] for name in columns}
+        return self.data_lines(spellings, normalize).where("well_formed").select("file_path", "line_no", *spellings)
+
 
+@dataclass(frozen=True)
+class _LandedTable(Landed):
+    files: DataFrame
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Replace `file_text` by one row per non-empty `line`, with its `line_no` counted from 1."""
-    lines = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
-    others = [name for name in files.columns if name != "file_text"]
-    numbered = files.select(*others, F.posexplode(lines).alias("line_no", "line"))
-    return numbered.where(F.col("line") != "").withColumn("line_no", F.col("line_no") + 1)
+    def listing(self) -> DataFrame:
+        return self.files.select("file_path", "feed", _ends_in("csv|tsv").alias("is_delimited"))
 
+    def not_stored(self, warehouse: Warehouse, table: Table) -> Landed:
+        return _LandedTable(warehouse.not_stored(table, self.files, "file_path"))
 
-def data_lines(files: DataFrame, columns: HeaderNames, normalize: Normalizer | None = None) -> DataFrame:
-    """The data lines of delimited files, well formed or not, with the named columns as text."""
-    lines = file_lines(with_layout(delimited_files(files), columns, normalize))
-    return read_records(lines.where((F.col("line_no") > 1) | ~has_header()), list(columns))
+    def json_texts(self) -> DataFrame:
+        return self.files.where(_ends_in("json|geojson"))
 
+    def lines(self) -> DataFrame:
+        lines = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
+        numbered = self.files.select("*", F.posexplode(lines).alias("line_no", "line")).drop("file_text")
+        return numbered.where("line != ''").withColumn("line_no", F.col("line_no") + 1)
 
-def read_feed(
-    files: DataFrame, feed: str, columns: HeaderNames | Sequence[str], normalize: Normalizer | None = None
-) -> DataFrame:
-    """(file_path, line_no, *columns) for the well-formed lines of a delimited feed.
+    def headers(self) -> DataFrame:
+        first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\r\z", "")
+        return _with_header(self.files.where(_ends_in("csv|tsv")), first_line)
 
-    `columns` lists header names, or maps each result column to its spellings. A column that a
-    file lacks is null, and columns that are not asked for are ignored. `normalize` rewrites a
-    file's header names before they are looked up.
-    """
-    spellings = columns if isinstance(columns, Mapping) else {name: [name] for name in columns}
-    lines = data_lines(files.where(F.col("feed") == feed), spellings, normalize)
-    return lines.where("well_formed").select("file_path", "line_no", *spellings)
+    def _lines_with_layout(self, columns: HeaderNames, normalize: Normalizer | None) -> DataFrame:
+        return _LandedTable(delimited.with_layout(self.headers(), columns, normalize)).lines()
+
+
+@dataclass(frozen=True)
+class _LandedFolder(Landed):
+    """The files at `paths` below the landing `folder`. Text is read by line, so a file may have any size."""
+
+    folder: Folder
+    paths: list[str]
+
+    def listing(self) -> DataFrame:
+        # A scan would skip empty files, but the list that Spark makes for one has them.
+        found = self.folder.spark.read.text(self.paths, recursiveFileLookup=True).inputFiles()
+        names = pa.array(self.folder.relative(map(unquote, found)), pa.string())
+        files = _with_feed(self.folder.spark.createDataFrame(pa.table({"source_file": names})))
+        return files.select("file_path", "feed", _ends_in(r"(csv|tsv)(\.gz)?").alias("is_delimited"))
+
+    def not_stored(self, warehouse: Warehouse, table: Table) -> Landed:
+        if not warehouse.exists(table):
+            return self
+        pending = warehouse.not_stored(table, self.listing(), "file_path").collect()
+        return _LandedFolder(self.folder, [(self.folder / file.file_path).pattern for file in pending])
+
+    def json_texts(self) -> DataFrame:
+        return read_json_texts(self.folder.spark.read, self.folder, self.paths)
+
+    def lines(self) -> DataFrame:
+        lines, splits = delimited.read_lines(self.folder, self.paths)
+        return _numbered(lines, _with_feed(splits))
+
+    def headers(self) -> DataFrame:
+        first_splits = delimited.scan_lines(self.folder, self.paths, _DELIMITED_NAMES).where("split = 0")
+        files = first_splits.groupBy("source_file").agg(F.min_by("line", "position").alias("header"))
+        return _with_header(_with_feed(files), F.col("header"))
+
+    def _lines_with_layout(self, columns: HeaderNames, normalize: Normalizer | None) -> DataFrame:
+        lines, splits = delimited.read_lines(self.folder, self.paths, _DELIMITED_NAMES)
+        headed = _with_header(_with_feed(splits), F.col("header"))
+        return _numbered(lines, delimited.with_layout(headed, columns, normalize))
+
+
+def _ends_in(suffixes: str) -> Column:
+    return F.col("file_path").rlike(rf"\.({suffixes})\z")
+
+
+def _with_feed(files: DataFrame) -> DataFrame:
+    return files.withColumns({"file_path": F.col("source_file"), "feed": F.substring_index("source_file", "/", 1)})
+
+
+def _with_header(files: DataFrame, first_line: Column) -> DataFrame:
+    separator, header = delimited.separator_of(F.col("file_path")), F.when(has_header(), first_line)
+    for feed, names in HEADERLESS_FEEDS.items():
+        header = header.when(F.col("feed") == feed, F.replace(F.lit(",".join(names)), F.lit(","), separator))
+    return files.withColumns({"separator": separator, "header": header})
 
 
-def read_documents(files: DataFrame, feed: str, schema: str) -> DataFrame:
-    """(file_path, landed_at, document) for the valid JSON files of a feed, under a declared schema."""
-    is_json = F.col("file_path").endswith(".json") | F.col("file_path").endswith(".geojson")
-    parsed = computed_once(files.where((F.col("feed") == feed) & is_json), document=parse_document("file_text", schema))
-    return parsed.where(F.col("document").isNotNull()).select("file_path", "landed_at", "document")
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    numbered = delimited.with_line_numbers(lines.where("line != ''"), splits)
+    return numbered.withColumn("line_no", F.col("line_no").cast("int"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.functions.geometry import to_wkt
 from recordmill.operators.ranking import number_rows
-from recordmill.sources.deliveries import RawTable, read_whole_files
+from recordmill.sources.deliveries import RawTable
+from recordmill.sources.folders import Folder
 from recordmill.sources.geojson import read_features
+from recordmill.sources.json_files import read_json_texts
 
 # The properties under which publishers give each attribute, in order of preference.
 PROPERTY_NAMES = {
@@ -23,9 +25,8 @@ PROPERTY_NAMES = {
 class MapLayers(RawTable):
     """Shapes from `<layer>/*.geojson`, numbered from 1 in the order of their files and features."""
 
-    def _read_files(self, spark: SparkSession, folder: str) -> DataFrame:
-        files = read_whole_files(spark, folder).withColumn("feed", F.lit(self.name))
-        features = read_features(files, self.name, "variant")
+    def _read_files(self, folder: Folder) -> DataFrame:
+        features = read_features(read_json_texts(folder.spark.read, folder, folder.pattern), "variant")
         attributes = {
             name: F.coalesce(*(F.try_variant_get("properties", f"$.{spelling}", "string") for spelling in spellings))
             for name, spellings in PROPERTY_NAMES.items()

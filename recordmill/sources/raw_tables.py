@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from recordmill.sources.deliveries import RawTable, TracedTable, JsonTable, LandingFolder
+from recordmill.sources.deliveries import JsonTable, LandingTable, RawTable, TracedTable
 from recordmill.sources.map_layers import MapLayers
 
 
@@ -36,7 +36,6 @@ COLLISIONS = RawTable(
         vehicle_type_code_1 vehicle_type_code_2 vehicle_type_code_3 vehicle_type_code_4 vehicle_type_code_5
     """),
     aliases={"location_text": "LOCATION"},
-    costly_rows=True,
 )
 
 COMPLAINTS = RawTable(
@@ -47,7 +46,6 @@ COMPLAINTS = RawTable(
         hadevelopt housing_psa x_coord_cd y_coord_cd susp_age_group susp_race susp_sex transit_district latitude
         longitude lat_lon patrol_boro station_name vic_age_group vic_race vic_sex
     """),
-    costly_rows=True,
 )
 
 INSPECTIONS = RawTable(
@@ -58,13 +56,11 @@ INSPECTIONS = RawTable(
         community_board council_district census_tract nta
     """),
     aliases={"action_taken": "ACTION"},
-    costly_rows=True,
 )
 
 MAP_SHAPES = MapLayers(
     "map_shapes",
     _columns("shape_id:bigint layer geo_code shape_name boro_name statefp countyfp wkt"),
-    costly_rows=True,
 )
 
 GAME_PLAYS = RawTable(
@@ -83,7 +79,6 @@ BIKE_TRIPS = TracedTable(
         end_station_longitude bikeid usertype birth_year gender
         ride_id rideable_type started_at ended_at start_lat start_lng end_lat end_lng member_casual
     """),
-    costly_rows=True,
     jagged=True,
 )
 
@@ -97,7 +92,6 @@ WEATHER_REPORTS = TracedTable(
     "weather_reports",
     _columns("station obs_date report_type") | _WEATHER_READINGS | _columns("source_file line_no:bigint"),
     aliases={"obs_date": "DATE"} | {name: f"hourly_{name}" for name in _WEATHER_READINGS},
-    costly_rows=True,
     jagged=True,
 )
 
@@ -133,8 +127,7 @@ TASK_OBSERVATIONS = RawTable(
     _columns("group_id observation_time:timestamp_ntz hits_available:bigint rewards_available:bigint"),
 )
 
-LANDED_FILES = LandingFolder(
+LANDED_FILES = LandingTable(
     "landed_files",
     _columns("file_path feed landed_at:timestamp_ntz file_text"),
-    costly_rows=True,
 )

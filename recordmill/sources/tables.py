@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.errors import DataQualityError
+from recordmill.functions.expressions import any_of, total
 from recordmill.operators.frames import stacked
-from recordmill.operators.quality import check_foreign_key, check_primary_key, count_by_rule
+from recordmill.operators.quality import check_foreign_key
 
 # The extra partition column of appendable tables.
 LOAD_ID = "load_id"
@@ -31,7 +32,8 @@ class Table:
     """What a published table means, which constraints it meets, and how its files are laid out.
 
     `columns` describes columns by name. `references` are tables whose primary key this one holds
-    under the same column names. Keys and `required` columns are verified on every write.
+    under the same column names. Keys and `required` columns are verified on every write. The rows
+    of a `counted` table are counted on their way to the files, which must then hold as many.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     appendable: bool = False
+    counted: bool = False
     format: str = "parquet"
 
     @property
@@ -51,19 +54,27 @@ class Table:
 
     def audit(self, rows: DataFrame, rows_of: Callable[[Table], DataFrame], expected_rows: int | None = None) -> None:
         """Raise unless `rows` meet every constraint. `rows_of` gives the content of a referenced table."""
-        checks = []
-        if self.primary_key:
-            key_check = check_primary_key("rows that break the primary key", rows, self.primary_key)
-            checks.append(key_check.selectExpr("constraint_name", "bad_rows + null_rows"))
+        has_own_checks = self.primary_key or self.required or expected_rows is not None
+        checks = [self._own_checks(rows, expected_rows)] if has_own_checks else []
         for parent in self.references:
             problem = f"rows without a match in {parent.name}"
             key_check = check_foreign_key(problem, rows, parent.primary_key, rows_of(parent))
-            checks.append(key_check.select("constraint_name", "bad_rows"))
-        if self.required:
-            nulls = count_by_rule(rows, {f"rows without {name}": F.col(name).isNull() for name in self.required})
-            checks.append(nulls.drop("share"))
-        if expected_rows is not None:
-            checks.append(rows.agg(F.lit("rows gained in writing"), F.count("*") - expected_rows))
-        outcomes = stacked(check.toDF("problem", "count") for check in checks).collect() if checks else []
+            checks.append(key_check.selectExpr("constraint_name AS problem", "bad_rows AS count"))
+        outcomes = stacked(checks).collect() if checks else []
         if failures := [f"{problem} {count}" for problem, count in outcomes if count]:
             raise DataQualityError(f"Table {self.name} was not published: {'; '.join(failures)}")
+
+    def _own_checks(self, rows: DataFrame, expected_rows: int | None) -> DataFrame:
+        """(problem, count) for the key, the required columns and the number of rows, from one scan."""
+        nulls = {f"rows without {name}": F.count_if(F.col(name).isNull()) for name in self.required}
+        per_key = rows.groupBy(*self.primary_key).agg(
+            F.count("*").alias("_rows"), *(count.alias(problem) for problem, count in nulls.items())
+        )
+        counts = {problem: total(problem) for problem in nulls}
+        if self.primary_key:
+            broken = any_of([F.col("_rows") > 1, *(F.col(name).isNull() for name in self.primary_key)])
+            counts["rows that break the primary key"] = total(F.when(broken, F.col("_rows")))
+        if expected_rows is not None:
+            counts["rows gained in writing"] = total("_rows") - expected_rows
+        totals = per_key.agg(*(count.alias(problem) for problem, count in counts.items()))
+        return totals.unpivot([], list(counts), "problem", "count")

@@ -15,8 +15,9 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +35,14 @@ _VERSION = re.compile(r"v\d+")
 _STAGING = "staging-"
 
 
+class _Staged(NamedTuple):
+    """A staging folder, the rows read back from it, and how many there should be if that is known."""
+
+    folder: Folder
+    rows: DataFrame
+    expected_rows: int | None
+
+
 class Warehouse(Catalog):
     """A folder of published tables and the catalog database that names them."""
 
@@ -78,19 +87,22 @@ class Warehouse(Catalog):
         self, table: Table, rows: DataFrame, *, expected_rows: int | None = None, load_id: int = 0
     ) -> DataFrame:
         """Make `rows` the table's only content, and return them as stored."""
-        staging, staged = self._stage(table, rows)
-        table.audit(staged, self.read, expected_rows)
-        return self._promote(table, staging, rows.schema, load_id)
+        staged = self._stage(table, rows, expected_rows)
+        table.audit(staged.rows, self.read, staged.expected_rows)
+        return self._promote(table, staged.folder, rows.schema, load_id)
 
     def replace_together(self, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Replace several tables; none changes unless all were written and passed their audit."""
         written = dict(zip(contents, side_by_side(self.spark, lambda item: self._stage(*item), contents.items())))
 
         def rows_of(table: Table) -> DataFrame:
-            return written[table][1] if table in written else self.read(table)
+            return written[table].rows if table in written else self.read(table)
+
+        def audit(table: Table) -> None:
+            table.audit(written[table].rows, rows_of, written[table].expected_rows)
 
-        side_by_side(self.spark, lambda table: table.audit(rows_of(table), rows_of), contents)
-        return {table: self._promote(table, staging, rows.schema) for table, (staging, rows) in written.items()}
+        side_by_side(self.spark, audit, contents)
+        return {table: self._promote(table, staged.folder, staged.rows.schema) for table, staged in written.items()}
 
     def append(
         self, table: Table, rows: DataFrame, *, expected_rows: int | None = None, load_id: int | None = None
@@ -105,10 +117,11 @@ class Warehouse(Catalog):
             self.replace(table, rows, expected_rows=expected_rows, load_id=load_id)
             return
         if load_id > newest:
-            staging, staged = self._stage(table, rows)
-            table.audit(staged, self.read, expected_rows)
-            staging.move_to(version / f"{LOAD_ID}={load_id}")
-        self.define_table(table, version.path, rows.schema)
+            staged = self._stage(table, rows, expected_rows)
+            table.audit(staged.rows, self.read, staged.expected_rows)
+            staged.folder.move_to(version / f"{LOAD_ID}={load_id}")
+        # The load before is named too, in case its run stopped between the rename and this step.
+        self.define_loads(table, version, rows.schema, {newest, load_id})
 
     def replace_partition(self, table: Table, value: int, rows: DataFrame) -> None:
         """Replace one value of the table's integer partition column, which `rows` lack. See `define_partitions`."""
@@ -148,12 +161,18 @@ class Warehouse(Catalog):
     def _staging(self, name: str) -> Folder:
         return self.root / name / f"{_STAGING}{uuid.uuid4().hex}"
 
-    def _stage(self, table: Table, rows: DataFrame) -> tuple[Folder, DataFrame]:
-        layout = [*table.partition_by, *table.cluster_by]
-        arranged = in_ranges(rows, *layout).sortWithinPartitions(*layout) if table.cluster_by else rows
-        staging = self._staging(table.name)
-        arranged.write.partitionBy(*table.partition_by).save(staging.path, table.format, **table.options)
-        return staging, self._load(table, staging, rows.schema)
+    def _stage(self, table: Table, rows: DataFrame, expected_rows: int | None = None) -> _Staged:
+        if table.cluster_by:
+            layout = [*table.partition_by, *table.cluster_by]
+            rows = in_ranges(rows, *layout).sortWithinPartitions(*layout)
+        elif table.partition_by:
+            # Otherwise every task writes a small file to every partition. A large partition is still split.
+            rows = rows.hint("rebalance", *table.partition_by)
+        staging, sent = self._staging(table.name), Observation()
+        writer = (rows.observe(sent, F.count("*").alias("rows")) if table.counted else rows).write
+        writer.partitionBy(*table.partition_by).save(staging.path, table.format, **table.options)
+        expected_rows = sent.get["rows"] if table.counted and expected_rows is None else expected_rows
+        return _Staged(staging, self._load(table, staging, rows.schema), expected_rows)
 
     def _promote(self, table: Table, staging: Folder, schema: T.StructType, load_id: int = 0) -> DataFrame:
         if table.appendable:

@@ -15,24 +15,22 @@ from recordmill.sources.tables import LOAD_ID, Table
 from recordmill.sources.warehouse import Warehouse
 
 
-def run_streams(warehouse: Warehouse, writers: dict[str, DataStreamWriter], every: str | None) -> None:
+def run_stream(warehouse: Warehouse, name: str, writer: DataStreamWriter, every: str | None) -> None:
     """Process what has arrived and return; or, given an interval such as '5 minutes', keep running.
 
-    Progress is kept in the warehouse under each stream's name, so a later run resumes where this
-    one stopped. If one stream fails, the others are stopped.
+    Progress is kept in the warehouse under the stream's name, so a later run resumes where this one stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    streams = []
+    stream = writer.trigger(**trigger).start(checkpointLocation=(warehouse.root / "stream_progress" / name).path)
     try:
-        for name, writer in writers.items():
-            progress = warehouse.root / "stream_progress" / name
-            streams.append(writer.trigger(**trigger).start(checkpointLocation=progress.path))
-        running = streams
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(1)]
+        stream.awaitTermination()
     finally:
-        for stream in streams:
-            stream.stop()
+        stream.stop()
+
+
+def touched_partitions(rows: DataFrame, partition: str) -> Column:
+    """A filter for the partitions that `rows` fall into, so that a late row costs its own partition and no more."""
+    return F.col(partition).isin([value for (value,) in rows.select(partition).distinct().collect()])
 
 
 def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
@@ -49,7 +47,8 @@ class KeyedTable:
 
     An upsert costs only what changed. It is filed under its batch id, so a batch that is replayed
     after a failure is not applied twice. Every `compact_after` batches the log is folded into one
-    load, sorted by `key`, whose first column should be the one that lookups filter on.
+    load, sorted by `key`, whose first column should be the one that lookups filter on. Key
+    columns in `partition_by` get folders of their own.
     """
 
     warehouse: Warehouse
@@ -58,10 +57,12 @@ class KeyedTable:
     key: Sequence[str]
     schema: str
     compact_after: int = 500
+    partition_by: tuple[str, ...] = ()
 
     @property
     def _log_table(self) -> Table:
-        return Table(f"{self.name}_log", f"The revisions of {self.name}, by micro-batch.", appendable=True)
+        description = f"The revisions of {self.name}, by micro-batch."
+        return Table(f"{self.name}_log", description, partition_by=self.partition_by, appendable=True)
 
     def revisions(self, before_batch: int | None = None) -> DataFrame:
         """Every stored revision of every row."""

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordmill.functions.expressions import any_of
 from recordmill.operators.calendar import expand_range
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.plans.basketball.plays import TICKS_PER_SECOND, read_plays, scoring_plays
 from recordmill.sources.raw_tables import GAME_PLAYS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
-from recordmill.streaming.running import KeyedTable, run_streams, span_of
+from recordmill.streaming.running import KeyedTable, run_stream
 
 WINDOWS = "sliding_scores"
-SCORED_PLAYS = Table("sliding_scores_plays", "Every play received that states a score.", appendable=True)
+SCORED_PLAYS = Table(
+    "sliding_scores_plays", "Every play received that states a score.", partition_by=("game_bucket",), appendable=True
+)
 
+_GAME_BUCKETS = 32
 _WINDOW_KEY = ["game_id", "window_start"]
 _POINTS = ["home_points", "away_points"]
 
@@ -29,6 +33,16 @@ def sliding_windows(events: DataFrame, window_seconds: int, slide_seconds: int)
     return windows.agg(*(F.sum(name).alias(name) for name in _POINTS))
 
 
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("game_bucket", F.pmod(F.hash("game_id"), F.lit(_GAME_BUCKETS)))
+
+
+def _near_games(games: DataFrame) -> Column:
+    """A filter for the buckets of some games, and within each bucket for the files whose ids span theirs."""
+    spans = games.groupBy("game_bucket").agg(F.min("game_id"), F.max("game_id")).collect()
+    return any_of((F.col("game_bucket") == bucket) & F.col("game_id").between(low, high) for bucket, low, high in spans)
+
+
 def stream_sliding_scores(
     spark: SparkSession,
     data_dir: str,
@@ -43,26 +57,33 @@ def stream_sliding_scores(
 
     Plays state running scores, so a late play changes what the next one was worth. Each micro-batch
     therefore replays the games it touches, and stores the windows that differ; an emptied one as 0 to 0.
+    Both tables are filed by a hash of the game, so a late play does not reopen the games since.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    schema = "game_id string, window_start int, home_points bigint, away_points bigint, net_points bigint"
-    table = KeyedTable(warehouse, WINDOWS, "Each side's points per sliding window of game time.", _WINDOW_KEY, schema)
+    table = KeyedTable(
+        warehouse,
+        WINDOWS,
+        "Each side's points per sliding window of game time.",
+        _WINDOW_KEY,
+        "game_id string, window_start int, home_points bigint, away_points bigint, net_points bigint, game_bucket int",
+        partition_by=SCORED_PLAYS.partition_by,
+    )
 
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         warehouse.append(SCORED_PLAYS, arrived, load_id=batch_id)
-        games = broadcast_if_small(arrived.select("game_id").distinct())
-        in_span = F.col("game_id").between(*span_of(games, "game_id"))
+        games = broadcast_if_small(arrived.select("game_id", "game_bucket").distinct())
+        near_games = _near_games(games)
 
         def touched(rows: DataFrame) -> DataFrame:
-            return rows.where(in_span).join(games, "game_id", "left_semi")
+            return rows.where(near_games).join(games, "game_id", "left_semi")
 
         plays, stored = touched(warehouse.read(SCORED_PLAYS, arrived.schema)), table.current(batch_id, only=touched)
         compared = sliding_windows(scoring_plays(plays), window_seconds, slide_seconds).join(
             stored.select(*_WINDOW_KEY, F.struct(*_POINTS).alias("stored")), _WINDOW_KEY, "full"
         )
         changed = compared.fillna(0, _POINTS).where(~F.struct(*_POINTS).eqNullSafe(F.col("stored")))
-        table.upsert(changed.withColumn("net_points", F.col("home_points") - F.col("away_points")), batch_id)
+        table.upsert(_with_bucket(changed).withColumn("net_points", F.expr("home_points - away_points")), batch_id)
 
     scored = read_plays(GAME_PLAYS.stream(spark, data_dir, files_per_batch)).dropna(how="all", subset=["home", "away"])
-    run_streams(warehouse, {WINDOWS: scored.writeStream.foreachBatch(absorb)}, every)
-    return table.current().where("home_points > 0 OR away_points > 0")
+    run_stream(warehouse, WINDOWS, _with_bucket(scored).writeStream.foreachBatch(absorb), every)
+    return table.current().where("home_points > 0 OR away_points > 0").drop("game_bucket")

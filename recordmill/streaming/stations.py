@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.functions.clock import from_epoch_seconds
+from recordmill.functions.clock import floor_hour, from_epoch_seconds
+from recordmill.operators.frames import stacked
 from recordmill.scratch import checkpointed
-from recordmill.sources.raw_tables import LANDED_FILES
-from recordmill.sources.landed import read_documents
+from recordmill.sources.json_files import parsed_documents
+from recordmill.sources.landed import stream_json_texts
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
-from recordmill.streaming.running import KeyedTable, run_streams
+from recordmill.streaming.running import KeyedTable, run_stream, touched_partitions
 
+FEED = "station_status"
 POLL_DOCUMENT = """
     last_updated bigint,
     data struct<stations array<struct<
@@ -22,26 +24,32 @@ POLL_DOCUMENT = """
 STATUS_COLUMNS = ["num_bikes_available", "num_docks_available", "is_renting"]
 
 ARCHIVE = "station_archive"
-LATE_ENTRIES = "station_late_entries"
 HOURLY = "station_hourly"
-LATEST_STATE = Table("station_latest_state", "The newest known status of every bike station.")
-
-
-def station_entries(files: DataFrame) -> DataFrame:
-    """One row per station listed in each dated poll, as a batch or as a stream."""
-    polls = read_documents(files, "station_status", POLL_DOCUMENT).select(
+LATEST_STATE = "station_latest_state"
+LATE_ENTRIES = Table("station_late_entries", "The entries of polls that landed late.", appendable=True)
+
+_HOUR_KEY = ["poll_date", "hour_start", "station_id"]
+# What is stored about a station's hour, and how two parts of one hour combine.
+_HOUR_TOTALS = {
+    "on_time_entries": F.sum,
+    "late_entries": F.sum,
+    "bike_readings": F.sum,
+    "total_bikes": F.sum,
+    "min_bikes": F.min,
+    "max_bikes": F.max,
+}
+
+
+def station_entries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """A stream with one row per station listed in each dated poll."""
+    polls = parsed_documents(stream_json_texts(spark, data_dir, FEED, files_per_batch), POLL_DOCUMENT).select(
         "file_path",
         "landed_at",
-        F.col("document.last_updated").alias("epoch_seconds"),
         from_epoch_seconds("document.last_updated").alias("last_updated"),
         F.posexplode("document.data.stations").alias("at", "entry"),
     )
     dated = polls.where(F.col("last_updated").isNotNull()).withColumn("entry_no", F.col("at") + 1)
-    return dated.select("file_path", "entry_no", "entry.*", "last_updated", "epoch_seconds", "landed_at")
-
-
-def _identified_entries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return station_entries(LANDED_FILES.stream(spark, data_dir, files_per_batch)).where(F.col("station_id").isNotNull())
+    return dated.select("file_path", "entry_no", "entry.*", "last_updated", "landed_at")
 
 
 def stream_station_snapshots(
@@ -54,11 +62,11 @@ def stream_station_snapshots(
 ) -> DataFrame:
     """Archive every poll exactly once as it lands, in Parquet folders by date, and return the archive."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    entries = station_entries(LANDED_FILES.stream(spark, data_dir, files_per_batch)).drop("epoch_seconds", "landed_at")
+    entries = station_entries(spark, data_dir, files_per_batch).drop("landed_at")
     dated = entries.withColumn("last_updated_date", F.col("last_updated").cast("date"))
     folder = warehouse.root / ARCHIVE
     writer = dated.writeStream.format("parquet").partitionBy("last_updated_date").option("path", folder.path)
-    run_streams(warehouse, {ARCHIVE: writer}, every)
+    run_stream(warehouse, ARCHIVE, writer, every)
     # Unlike a catalog table, a view of the path follows the sink's own list of finished files. It needs one to exist.
     if any(name.startswith("last_updated_date=") for name in folder.names()):
         warehouse.define_view(ARCHIVE, "Every station in every poll.", f"SELECT * FROM parquet.`{folder.path}`")
@@ -84,23 +92,47 @@ def stream_station_latest_state(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the newest status of every station current. An old poll that lands late replaces nothing."""
+    """Keep the newest status of every station current. An old poll that lands late replaces nothing.
+
+    The stream's state is one row per station, and a micro-batch stores only the stations that it saw.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     newest = (
-        _identified_entries(spark, data_dir, files_per_batch)
+        station_entries(spark, data_dir, files_per_batch)
+        .dropna(subset="station_id")
         .groupBy("station_id")
         .agg(F.max(F.struct("last_updated", "file_path", "entry_no", *STATUS_COLUMNS)).alias("newest"))
         .select("station_id", "newest.*")
         .drop("file_path", "entry_no")
     )
+    description = "The newest known status of every bike station."
+    table = KeyedTable(warehouse, LATEST_STATE, description, ["station_id"], newest.schema.toDDL(), compact_after=20)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        updated = checkpointed(batch)
-        untouched = warehouse.read(LATEST_STATE, newest.schema).join(updated, "station_id", "left_anti")
-        warehouse.replace(LATEST_STATE, untouched.unionByName(updated).hint("rebalance"))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # The checkpoint makes even a replayed batch, which the table skips, update the stream's state.
+        table.upsert(checkpointed(batch), batch_id)
+
+    run_stream(warehouse, LATEST_STATE, newest.writeStream.outputMode("update").foreachBatch(upsert), every)
+    return table.current()
 
-    run_streams(warehouse, {LATEST_STATE.name: newest.writeStream.outputMode("update").foreachBatch(upsert)}, every)
-    return warehouse.read(LATEST_STATE, newest.schema)
+
+def _hour_totals(parts: DataFrame) -> DataFrame:
+    totals = parts.groupBy(*_HOUR_KEY).agg(*(combine(name).alias(name) for name, combine in _HOUR_TOTALS.items()))
+    return totals.withColumn("avg_bikes", F.try_divide("total_bikes", "bike_readings"))
+
+
+def _as_hour_parts(entries: DataFrame) -> DataFrame:
+    bikes = F.when(~F.col("is_late"), F.col("num_bikes_available"))
+    return entries.withColumns(
+        {
+            "poll_date": F.col("last_updated").cast("date"),
+            "hour_start": floor_hour("last_updated"),
+            "on_time_entries": (~F.col("is_late")).cast("bigint"),
+            "late_entries": F.col("is_late").cast("bigint"),
+            "bike_readings": bikes.isNotNull().cast("bigint"),
+            **dict.fromkeys(["total_bikes", "min_bikes", "max_bikes"], bikes),
+        }
+    )
 
 
 def stream_station_hourly(
@@ -109,42 +141,30 @@ def stream_station_hourly(
     warehouse: Warehouse | None = None,
     *,
     late_after_seconds: int = 600,
-    watermark: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each station's hourly bike availability current. Polls that land late are counted but set aside.
 
-    By default every hour stays open, so the order of the files does not matter. A `watermark` such
-    as '2 days' bounds the state of an endless run: older hours close, and no longer change.
+    Each micro-batch adds its counts, sums and extremes to the stored hours that it touches, and reads
+    only their days. The stream has no state and no watermark, so a poll counts however late it lands.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    entries = _identified_entries(spark, data_dir, files_per_batch)
     is_late = F.col("landed_at") - F.col("last_updated") > F.make_dt_interval(secs=F.lit(late_after_seconds))
-    timed = entries.withColumn("event_time", F.timestamp_seconds("epoch_seconds"))
-    bikes = F.when(~is_late, F.col("num_bikes_available"))
-    hours = (
-        (timed.withWatermark("event_time", watermark) if watermark else timed)
-        .groupBy("station_id", F.window("event_time", "1 hour").alias("hour_start"))
-        .agg(
-            F.count_if(~is_late).alias("on_time_entries"),
-            F.count_if(is_late).alias("late_entries"),
-            F.avg(bikes).alias("avg_bikes"),
-            F.min(bikes).alias("min_bikes"),
-            F.max(bikes).alias("max_bikes"),
-        )
-        .withColumn("hour_start", from_epoch_seconds(F.unix_seconds("hour_start.start")))
+    identified = station_entries(spark, data_dir, files_per_batch).dropna(subset="station_id")
+    entries = identified.withColumn("is_late", is_late)
+    schema = _hour_totals(_as_hour_parts(entries)).schema.toDDL()
+    table = KeyedTable(warehouse, HOURLY, "Bikes per station and hour.", _HOUR_KEY, schema, partition_by=("poll_date",))
+
+    def absorb(arrived: DataFrame, batch_id: int) -> None:
+        arrived = checkpointed(arrived)
+        warehouse.append(LATE_ENTRIES, arrived.where("is_late").drop("is_late"), load_id=batch_id)
+        fresh = _hour_totals(_as_hour_parts(arrived))
+        days = touched_partitions(fresh, "poll_date")
+        so_far = table.current(batch_id, only=lambda log: log.where(days).join(fresh, _HOUR_KEY, "left_semi"))
+        table.upsert(_hour_totals(stacked([so_far, fresh])), batch_id)
+
+    run_stream(warehouse, HOURLY, entries.writeStream.foreachBatch(absorb), every)
+    return table.current().select(
+        "station_id", "hour_start", "on_time_entries", "late_entries", "avg_bikes", "min_bikes", "max_bikes"
     )
-    table = KeyedTable(warehouse, HOURLY, "Bikes per station and hour.", hours.columns[:2], hours.schema.toDDL())
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The checkpoint makes even a replayed batch, which the table skips, update the stream's state.
-        table.upsert(checkpointed(batch), batch_id)
-
-    late = entries.where(is_late).drop("epoch_seconds")
-    writers = {
-        HOURLY: hours.writeStream.outputMode("update").foreachBatch(upsert),
-        LATE_ENTRIES: late.writeStream.format("parquet").option("path", (warehouse.root / LATE_ENTRIES).path),
-    }
-    run_streams(warehouse, writers, every)
-    return table.current()

@@ -23,7 +23,7 @@ from recordmill.plans.crowdwork.flows import (
 from recordmill.scratch import checkpointed
 from recordmill.sources.raw_tables import TASK_OBSERVATIONS
 from recordmill.sources.warehouse import Warehouse
-from recordmill.streaming.running import KeyedTable, run_streams, span_of
+from recordmill.streaming.running import KeyedTable, run_stream, span_of
 
 DIFFS = "task_diffs"
 HOURLY_FLOW = "task_hourly_flow"
@@ -102,7 +102,7 @@ def stream_task_diffs(
     warehouse = warehouse or Warehouse.scratch(spark)
     history = ChangeHistory(warehouse, DIFFS)
     crawls = TASK_OBSERVATIONS.stream(spark, data_dir, files_per_batch)
-    run_streams(warehouse, {DIFFS: crawls.writeStream.foreachBatch(history.absorb)}, every)
+    run_stream(warehouse, DIFFS, crawls.writeStream.foreachBatch(history.absorb), every)
     return history.changes.current().drop("previous_time")
 
 
@@ -139,5 +139,5 @@ def stream_task_hourly_flow(
         flow.upsert(hours.agg(*(F.sum(name).alias(name) for name in _FLOWS)), batch_id)
 
     crawls = TASK_OBSERVATIONS.stream(spark, data_dir, files_per_batch)
-    run_streams(warehouse, {HOURLY_FLOW: crawls.writeStream.foreachBatch(absorb)}, every)
+    run_stream(warehouse, HOURLY_FLOW, crawls.writeStream.foreachBatch(absorb), every)
     return flow.current()

@@ -11,9 +11,14 @@ from recordmill.scratch import checkpointed
 from recordmill.sources.raw_tables import WEATHER_REPORTS
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
-from recordmill.streaming.running import run_streams, span_of
+from recordmill.streaming.running import run_stream, touched_partitions
 
-FIRST_REPORTS = Table("weather_first_reports", "The first copy received of every weather report.", appendable=True)
+FIRST_REPORTS = Table(
+    "weather_first_reports",
+    "The first copy received of every weather report.",
+    partition_by=("obs_day",),
+    appendable=True,
+)
 
 
 def stream_weather_dedupe(
@@ -27,20 +32,20 @@ def stream_weather_dedupe(
     """Append each report once, however late or often it comes, and return which copy was kept.
 
     A watermark would let old copies through or lose old reports, and state without one grows
-    forever. The table itself is the memory instead: a micro-batch reads only its own span of time.
+    forever. The table itself is the memory instead: a micro-batch reads only the days that it reports on.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     reports = hourly_reports(WEATHER_REPORTS.stream(spark, data_dir, files_per_batch))
+    reports = reports.withColumn("obs_day", F.col("obs_time_lst").cast("date"))
 
     def absorb(arrived: DataFrame, batch_id: int) -> None:
         fresh = first_per_key(arrived, OBSERVATION_KEY, ["source_file", "line_no"])
         if warehouse.exists(FIRST_REPORTS):
             fresh = checkpointed(fresh)
-            in_span = F.col("obs_time_lst").between(*span_of(fresh, "obs_time_lst"))
-            stored = warehouse.read(FIRST_REPORTS, reports.schema).where(in_span)
+            stored = warehouse.read(FIRST_REPORTS, reports.schema).where(touched_partitions(fresh, "obs_day"))
             fresh = fresh.join(stored, OBSERVATION_KEY, "left_anti")
         warehouse.append(FIRST_REPORTS, fresh.select(*reports.columns), load_id=batch_id)
 
-    run_streams(warehouse, {FIRST_REPORTS.name: reports.writeStream.foreachBatch(absorb)}, every)
+    run_stream(warehouse, FIRST_REPORTS.name, reports.writeStream.foreachBatch(absorb), every)
     kept = warehouse.read(FIRST_REPORTS, reports.schema)
     return kept.select(*OBSERVATION_KEY, "dry_bulb_temperature", "source_file", "line_no")

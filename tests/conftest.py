@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "300",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(scratch),
             "spark.eventLog.compress": "false",

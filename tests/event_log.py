@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_OUTPUT_ROWS = "number of output rows"
+
 
 class EventLog:
     """The events since this object was made, including those of checkpoints, writes and micro-batches."""
@@ -34,6 +37,18 @@ class EventLog:
                 stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
         return stages
 
+    def rows_from(self, operator: str) -> int:
+        """The rows put out by all plan nodes whose description, with the files they scan, matches a pattern."""
+        metrics, nodes = set(), []
+        for kind in ("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate"):
+            nodes += [event["sparkPlanInfo"] for event in self._events(kind)]
+        for node in nodes:
+            nodes += node["children"]
+            if re.search(operator, f"{node['simpleString']} {node['metadata'].get('Location', '')}"):
+                metrics |= {each["accumulatorId"] for each in node["metrics"] if each["name"] == _OUTPUT_ROWS}
+        tasks = (event["Task Info"]["Accumulables"] for event in self._events("SparkListenerTaskEnd"))
+        return sum(int(update["Update"]) for updates in tasks for update in updates if update["ID"] in metrics)
+
     def _flush(self) -> None:
         self._context._jsc.sc().listenerBus().waitUntilEmpty()
 

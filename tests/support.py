@@ -29,6 +29,8 @@ _ARROW_TYPES = {
 
 
 def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -50,6 +52,15 @@ def add_rows(data_dir: Path, dataset: RawTable, rows: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+def rows_of(names: str, *lines: tuple, **shared: object) -> list[dict]:
+    """Rows from lines of values for the space-separated `names`, over the values that they all share."""
+    return [shared | dict(zip(names.split(), line)) for line in lines]
+
+
+def numbered(rows: Iterable[dict]) -> list[dict]:
+    return [row | {"source_file": "f", "line_no": at} for at, row in enumerate(rows)]
+
+
 def landed(texts: Mapping[str, str | None], at: dt.datetime = dt.datetime(2021, 3, 1)) -> list[dict]:
     return [
         {"file_path": path, "feed": path.split("/")[0], "landed_at": at, "file_text": text}

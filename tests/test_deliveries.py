@@ -3,18 +3,22 @@
 import csv
 import io
 import json
+import random
 from collections import defaultdict
 
 import pytest
 
-from recordmill.plans import bikes, collisions, inspections, weather
+from recordmill.jobs import JOBS
+from recordmill.plans import audits, bikes, collisions, feeds, inspections, power, weather
 from recordmill.plans.bikes import trips
 from recordmill.plans.inspections.rules import ACTION_LABELS
 from recordmill.plans.sql_fragments import SHAPES
 from recordmill.sources import raw_tables
 from recordmill.sources.delimited import read_lines, with_line_numbers
-from recordmill.sources.landed import read_feed
+from recordmill.sources.folders import Folder
+from recordmill.sources.landed import open_landed
 from tests.support import (
+    add_rows,
     as_table,
     assert_same_rows,
     landed,
@@ -25,6 +29,7 @@ from tests.support import (
     tuples,
     write_files,
 )
+from tests.test_expected_sql import EXPECTED_SQL
 
 
 def delimited(rows, headers, separator=","):
@@ -85,20 +90,82 @@ def test_json_lines(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     folder = write_files(tmp_path / "in box", {"a+b 1%.csv": "\n".join(f"line {n}" for n in range(1, 3001))})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 1}):
-        lines, splits = read_lines(spark, folder)
+        lines, splits = read_lines(Folder(spark, folder), [folder])
     assert splits.count() > 5
     numbered = tuples(with_line_numbers(lines, splits), "line_no", "line", "header", "source_file")
     assert numbered == [(n, f"line {n}", "line 1", "a+b 1%.csv") for n in range(1, 3001)]
 
 
-def test_a_landing_folder_reads_like_the_landing_table(spark, tmp_path):
-    rows = [row for row in sample_rows(raw_tables.LANDED_FILES) if row["file_text"]]
-    data = write_files(tmp_path / "in box", {f"landed_files/{row['file_path']}": row["file_text"] for row in rows})
-    expected = as_table(raw_tables.LANDED_FILES, rows).drop("landed_at")
-    assert_same_rows(raw_tables.LANDED_FILES.read(spark, data).drop("landed_at"), expected)
+@pytest.mark.parametrize("name", ["all.csv", "all.tsv.gz"])
+def test_line_breaks_within_quotes_give_one_record_wherever_the_file_is_split(spark, tmp_path, name):
+    chance, headers = random.Random(1), {name: name for name in ("cusip", "security_description", "version_number")}
+    rows = [{name: "".join(chance.choices('aaaa,\t"\n', k=3)) for name in headers} for _ in range(2000)]
+    data = write_files(tmp_path, {f"bond_trades/{name}": delimited(rows, headers, "\t" if ".tsv" in name else ",")})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 1}):
+        delivery = raw_tables.BOND_TRADES.receive(spark, data)
+    assert tuples(delivery.sound_rows, *headers) == sorted(tuple(row.values()) for row in rows)
+
+
+def test_stray_and_unclosed_quotes_swallow_no_records(spark, tmp_path):
+    # The broken lines are made up for the test.
+    text = 'cusip\tsecurity_description\nA\tpipe 5"\nB\t"cut\nC\t5" pipe\nD\t"two\nlines"\nE\t"cut too\nF\n'
+    delivery = raw_tables.BOND_TRADES.receive(spark, write_files(tmp_path, {"bond_trades/a.tsv": text}))
+    assert tuples(delivery.rows, "cusip", "line_no") == list(zip("ABCDEF", (2, 3, 4, 5, 7, 8)))
+    assert tuples(delivery.sound_rows, "cusip") == list(zip("ACDF")) and tuples(delivery.malformed) == [("a.tsv", 2)]
+
+
+def test_a_large_plain_file_is_read_once_and_parsed_by_several_tasks(spark, tmp_path, events):
+    rows = sample_rows(raw_tables.COLLISIONS, "sf0.01")
+    data = write_files(tmp_path, {"collisions/export.csv": delimited(rows, publisher_headers(raw_tables.COLLISIONS))})
+    as_if_large = {"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, as_if_large):
+        crashes = raw_tables.COLLISIONS.read(spark, data)
+    assert crashes.count() == len(rows) and crashes.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert events.rows_from("FileScan text") == len(rows) + 1
+
+
+def landing_folder(tmp_path, files):
+    return write_files(tmp_path / "in box", {f"landed_files/{path}": text or "" for path, text in files.items()})
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "buildings_publish",
+        "city_charts_flatten",
+        "flights_publish",
+        "landed_bad_line_audit",
+        "landed_header_drift",
+        "landed_name_collisions",
+        "month_grids_unpivot",
+        "power_load_file_checks",
+    ],
+)
+def test_a_landing_folder_reads_like_the_landing_table(spark, tmp_path, name):
+    files = {row["file_path"]: row["file_text"] for row in sample_rows(raw_tables.LANDED_FILES)}
+    expected = run_sql(EXPECTED_SQL[name], sample_tables("sf0.001"))
+    assert_same_rows(JOBS[name](spark, landing_folder(tmp_path, files)), expected)
+
+
+def test_empty_landed_files_are_listed(spark, tmp_path):
+    data = landing_folder(tmp_path, {"load/A/2020.csv": "TOTAL\n1\n", "load/B+1 %/2020.csv": ""})
+    paths = ("load/A/2020.csv", "load/B+1 %/2020.csv")
+    assert tuples(audits.landed_bad_line_audit(spark, data), "file_path", "good_lines") == list(zip(paths, (1, 0)))
+    assert tuples(power.power_load_file_checks(spark, data), "file_path", "num_rows") == list(zip(paths, (1, 0)))
+    assert tuples(audits.landed_name_collisions(spark, data)) == [("2020.csv", 2, *paths)]
+
+
+def test_a_feed_loads_gzipped_files_and_opens_neither_other_feeds_nor_stored_files(spark, tmp_path, warehouse, events):
+    files = {"visits/a.csv": "placekey\np", "visits/b.csv.gz": "placekey\nq", "ontime/c.csv": "ORIGIN\n" * 100}
+    converted = feeds.foot_traffic_convert(spark, landing_folder(tmp_path, files), warehouse)
+    assert tuples(converted, "placekey") == list(zip("pq"))
+    data = landing_folder(tmp_path, {"visits/week [2]/a.tsv.gz": "city\tplacekey\nx\tr"})
+    for _ in range(2):
+        assert tuples(feeds.foot_traffic_convert(spark, data, warehouse), "placekey") == list(zip("pqr"))
+    assert events.rows_from("FileScan text") == 6
 
 
-def test_feeds_find_columns_by_name_and_skip_lines_of_the_wrong_width(spark):
+def test_feeds_find_columns_by_name_and_skip_lines_of_the_wrong_width(spark, tmp_path):
     files = {
         "f/1.csv": 'b,"a",a\r\n"x, ""y""",,9\r\n\r\n1,2\r\n"",5 "in",\r\n',
         "f/2.tsv": "other\ta\nq,r\ts\n\t\t",
@@ -106,8 +173,10 @@ def test_feeds_find_columns_by_name_and_skip_lines_of_the_wrong_width(spark):
         "f/4.txt": "a\n1",
         "g/1.csv": "a\n1",
     }
-    lines = read_feed(spark.createDataFrame(as_table(raw_tables.LANDED_FILES, landed(files))), "f", ["a", "b"])
-    assert tuples(lines) == [("f/1.csv", 2, None, 'x, "y"'), ("f/1.csv", 5, '5 "in"', None), ("f/2.tsv", 2, "s", None)]
+    expected = [("f/1.csv", 2, None, 'x, "y"'), ("f/1.csv", 5, '5 "in"', None), ("f/2.tsv", 2, "s", None)]
+    for data in (add_rows(tmp_path / "table", raw_tables.LANDED_FILES, landed(files)), landing_folder(tmp_path, files)):
+        assert tuples(open_landed(spark, data, "f").records(["a", "b"])) == expected
+        assert open_landed(spark, data, "absent").records(["a"]).isEmpty()
 
 
 def test_a_missing_data_set_is_an_error_also_for_streams(spark, tmp_path):
@@ -150,6 +219,7 @@ def test_crashes_publish_from_delivered_files(spark, tmp_path):
         outline = {"type": "MultiPolygon", "coordinates": shape["polygons"]}
         layers[shape["layer"]].append({"properties": properties, "geometry": outline})
     files = {f"map_shapes/{layer}/all.geojson": json.dumps({"features": found}) for layer, found in layers.items()}
-    files["collisions/export.csv"] = delimited(sample_rows(raw_tables.COLLISIONS), publisher_headers(raw_tables.COLLISIONS))
+    crashes = raw_tables.COLLISIONS
+    files["collisions/export.csv"] = delimited(sample_rows(crashes), publisher_headers(crashes))
     folders = (write_files(tmp_path, files), sample_tables("sf0.001"))
     assert_same_rows(*(collisions.collisions_publish(spark, folder) for folder in folders))

@@ -99,6 +99,8 @@ def test_documents_are_neither_coerced_nor_salvaged(spark):
         '{"id": "a", "counts": [1, "2", 2.5, 4294967296]}': {"id": "a", "counts": [1, None, None, None]},
         '{"id": 7, "counts": {}}': {"id": None, "counts": None},
         '{"ID": "a"}': {"id": None, "counts": None},
+        '{"id": 7, "counts": [1], "counts": [2]}': {"id": None, "counts": [2]},
+        **dict.fromkeys(['{"id": "a"}],"x":[1', '{"id": "a"}],"body":[{}, {"id": "b"}', '{"id": "a"}, {}]}', "null"]),
         **dict.fromkeys(['{"id": "a"', '{"id": "a"} x', '{"id": "a"}]}', '{"id": "a"}, {}', "[]", "", None]),
     }
     check(spark, parse_document("value", "id string, counts array<int>"), cases)

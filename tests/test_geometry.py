@@ -9,10 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
+from recordmill.operators import overlay
 from recordmill.operators.joins import BROADCAST_LIMIT_SETTING
-from recordmill.operators.spatial import locate_points
+from recordmill.operators.spatial import locate_points, nearby_pairs
 from recordmill.plans import maps
 from recordmill.plans.maps import buildings, expected_sql, land, shapes
 from recordmill.sources.raw_tables import LANDED_FILES, MAP_SHAPES
@@ -130,7 +132,13 @@ def test_water_links_by_corners_crossings_and_containment_but_not_holes(spark, t
     assert [row[1:] for row in bodies] == [(1, 4), (2, 2), (1, 4), (1, 4), (1, 4), (2, 2), (7, 1), (8, 1), (9, 1)]
 
 
-def test_land_of_hand_drawn_counties(spark, tmp_path, warehouse):
+@pytest.fixture(params=[8, 1], ids=["whole", "in strips"])
+def strip_width(request, monkeypatch):
+    """Small shapes as they are swept, in one strip, and cut into several like large ones."""
+    monkeypatch.setattr(overlay, "_EDGES_ACROSS_STRIP", request.param)
+
+
+def test_land_of_hand_drawn_counties(spark, tmp_path, warehouse, strip_width):
     square, slanted = polygon(box(0, 0, 4, 4)), polygon(ring((0.1, 0.3), (4.7, 1.1), (2.3, 3.9)))
     # Per county: its shape, its water, and the share, polygons and holes of its land.
     counties = [
@@ -153,8 +161,10 @@ def test_land_of_hand_drawn_counties(spark, tmp_path, warehouse):
     shares = tuples(maps.land_without_water(spark, data, warehouse), "shape_id", "num_water_shapes", "land_share")
     assert [row[1:] for row in shares] == [(len(water), expected[0]) for _, water, expected in counties]
     on_map = exported(warehouse, land.LAND_EXPORT)
-    assert sorted(feature["properties"]["shape_id"] for feature in on_map) == [*range(1, 9)]
-    assert [warehouse.read(land.land_table(layer)).count() for layer in ("county", "tract")] == [9, 0]
+    assert {feature["properties"]["shape_id"] for feature in on_map} == {*range(1, 9)}
+    pieces = warehouse.read(land.land_table("county")).withColumn("area", geometry.mass("geometry")["area"])
+    stored = [(area or 0) / 16 for _, area in tuples(pieces.groupBy("shape_id").sum("area"))]
+    assert stored == pytest.approx([row[2] for row in shares]) and warehouse.read(land.land_table("tract")).isEmpty()
     outlines = tuples(maps.land_outlines_exact(spark, data), "shape_id", "area", "num_polygons", "num_holes")
     assert [(area / 16, *counts) for _, area, *counts in outlines] == [expected for _, _, expected in counties[:-1]]
 
@@ -212,13 +222,36 @@ def test_land_of_the_city_matches_sampling(spark, tmp_path):
         assert share == pytest.approx(sampled, abs=0.01)
 
 
-def test_land_of_tangled_triangles_matches_inclusion_and_exclusion(spark, tmp_path):
+def test_land_of_tangled_triangles_matches_inclusion_and_exclusion(spark, tmp_path, strip_width):
     for ground, lakes, share, _ in checked_land(spark, tmp_path, tangled_map()):
         subsets = (subset for size in range(len(lakes) + 1) for subset in combinations(lakes, size))
         dry = sum((-1) ** len(subset) * clipped_area([ground, *subset]) for subset in subsets)
         assert share == pytest.approx(dry / clipped_area([ground]), abs=1e-7)
 
 
+def lake_district(spark, side, large):
+    """One large shape and side * side separate lakes, no two with a vertex at the same height."""
+    chance = random.Random(side)
+    corners = ((x + chance.random() / 2, y + chance.random() / 2) for x in range(side) for y in range(side))
+    lakes = [("water", polygon(ring((x, y), (x + 0.4, y + 0.1), (x + 0.2, y + 0.4)))) for x, y in corners]
+    rows = spark.createDataFrame(as_table(MAP_SHAPES, map_rows(("county", polygon(large)), *lakes)))
+    return shapes.map_layer(rows, ["county", "water"], ["shape_id", "layer"])
+
+
+def test_four_times_the_lakes_cost_about_four_times_the_trapezoids(spark):
+    def trapezoids(side):
+        rows = lake_district(spark, side, box(0, 0, side, side)).rows
+        return overlay.sweep(rows.selectExpr("*", "1 AS scene", "layer = 'water' AS removed")).count()
+
+    assert trapezoids(50) < 4.5 * trapezoids(25)
+
+
+def test_one_huge_shape_does_not_crowd_the_small_ones_into_one_cell(spark, monkeypatch):
+    layer = lake_district(spark, 50, box(-1e4, -1e4, -1, -1))
+    monkeypatch.setattr(geometry, "envelopes_meet", lambda *_: F.lit(True))
+    assert 2501 <= nearby_pairs(layer, layer).count() < 3 * 2501
+
+
 def test_boroughs_are_the_union_of_their_neighborhoods(spark, tmp_path):
     rows = [
         row for row in sample_rows(MAP_SHAPES) if row["layer"] == "neighborhood" and row["wkt"] and row["boro_name"]

@@ -6,15 +6,7 @@ import pytest
 
 from recordmill.plans import basketball, bonds, collisions, complaints, crowdwork, flights, inspections, power
 from recordmill.sources import raw_tables
-from tests.support import add_rows, landed, tuples
-
-
-def rows_of(names, *lines, **shared):
-    return [shared | dict(zip(names.split(), line)) for line in lines]
-
-
-def numbered(rows):
-    return [row | {"source_file": "f", "line_no": at} for at, row in enumerate(rows)]
+from tests.support import add_rows, landed, numbered, rows_of, tuples
 
 
 def test_baselines_order_a_day_by_time_with_unreadable_times_first(spark, tmp_path):

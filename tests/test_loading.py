@@ -7,11 +7,11 @@ import pytest
 
 from recordmill.errors import DataQualityError, PartialRunError, TableNotEmptyError
 from recordmill.plans import basketball, bonds, feeds, flights, weather
-from recordmill.plans.bonds import ingest
+from recordmill.plans.bonds import ingest, refresh
 from recordmill.plans.flights import loading
 from recordmill.plans.weather import hourly
 from recordmill.sources.raw_tables import BOND_TRADES, GAME_PLAYS, LANDED_FILES
-from tests.support import add_rows, assert_same_rows, landed, sample_rows, stored_files, tuples, write_files
+from tests.support import add_rows, assert_same_rows, landed, sample_rows, settings, stored_files, tuples, write_files
 
 
 def trade(file, line, day, control="1", version="1", price=100.0):
@@ -75,6 +75,7 @@ def test_load_modes_and_the_budget_for_bad_records(spark, tmp_path, warehouse):
         return tuples(view, "cusip", "trade_date", "time_of_trade", "coupon")
 
     assert load(max_bad_records=1) == loaded
+    assert tuples(warehouse.read(ingest.BAD_RECORDS)) == [("2018.tsv.gz", 1)]
     with pytest.raises(TableNotEmptyError):
         load()
     with pytest.raises(ValueError, match="exclude each other"):
@@ -104,6 +105,78 @@ def test_fare_files_load_once_and_a_broken_one_does_not_stop_the_others(spark, t
     assert tuples(warehouse.read(loading.SUSPECT_FILES), "source_file") == [("2023_Q4.csv",), ("2024_Q1.csv",)]
 
 
+def test_unreadable_values_cost_no_records(spark, tmp_path):
+    trades = "".join(f"{number}\t2020-01-02\t{'1MM+' if number else 5}\n" for number in range(2001))
+    files = {
+        "bond_trades/2020.tsv": f"RTRS_CONTROL_NUMBER\tTRADE_DATE\tPAR_TRADED\n{trades}",
+        "fare_markets/2024_Q1.csv": "Origin,Dest,Passengers,MktFare\n" + "A,B,1,$100\n" * 500,
+    }
+    data = write_files(tmp_path, files)
+    assert tuples(bonds.bond_trades_merge_versions(spark, data), "par_traded") == [(None,)] * 2000 + [(5,)]
+    assert tuples(bonds.bond_load_report(spark, data), "year_label", "num_rows") == [("2020", 2001), ("total", 2001)]
+    assert tuples(flights.fare_file_checks(spark, data), "num_rows", "empty_columns") == [(500, "mkt_fare")]
+
+
+def test_a_quoted_line_break_loads_as_one_trade(spark, tmp_path):
+    text = 'CUSIP\tSECURITY_DESCRIPTION\tTRADE_DATE\nA\t"WATER\n5"\t2020-01-02\nB\tROADS\t2020-01-03\n'
+    loaded = bonds.bond_trades_load_typed(spark, write_files(tmp_path, {"bond_trades/2020.tsv.gz": text}))
+    assert tuples(loaded, "cusip", "security_description", "trade_date") == [
+        ("A", "WATER\n5", date(2020, 1, 2)),
+        ("B", "ROADS", date(2020, 1, 3)),
+    ]
+
+
+def test_every_rejected_fare_file_is_reported(spark, tmp_path, warehouse):
+    names = [f"{year}_Q1.csv" for year in range(2000, 2025)]
+    data = write_files(tmp_path, {f"fare_markets/{name}": "ItinID,MktID\nbroken\n" for name in names})
+    with pytest.raises(PartialRunError, match="25 fare files"):
+        flights.fare_markets_load(spark, data, warehouse, max_malformed=0)
+    assert tuples(warehouse.read(loading.MALFORMED_FILES)) == [(name, 1, True) for name in names]
+
+
+def test_merging_writes_one_file_per_year_however_many_tasks_run(spark, tmp_path, warehouse):
+    data = add_rows(tmp_path, BOND_TRADES, [trade("a", n, f"{2018 + n % 4}-01-02", str(n)) for n in range(999)])
+    with settings(spark, {"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        bonds.bond_trades_merge_versions(spark, data, warehouse)
+    assert len(stored_files(warehouse.root.path)) == 4
+
+
+def test_refreshing_after_each_delivery_equals_refreshing_once(spark, tmp_path, warehouse):
+    hostile = ["tab\t", '"', "two\nlines", "two\r\nlines", "\r", " padded ", "back\\", "#", ""]
+    first = [trade("a", n, "2019/12/31", str(n)) | {"cusip": cusip} for n, cusip in enumerate(hostile)]
+    busy = {"cusip": "BUSY", "trade_type_indicator": "D", "yield_pct": 0.1 + 0.2}
+    second = [trade("b", n, f"2020-01-{n % 11 + 1:02d}", str(n)) | busy for n in range(101)]
+    second += [trade("b", 200, "2019-01-01", "0"), trade("b", 201, "2020-13-01", "0", "2", None), trade("b", 202, "x")]
+    bonds.bond_market_refresh(spark, add_rows(tmp_path, BOND_TRADES, first), warehouse)
+    data = add_rows(tmp_path, BOND_TRADES, second)
+    for destination in (warehouse, warehouse, None):
+        assert tuples(bonds.bond_market_refresh(spark, data, destination)) == [
+            (None, 111, 1, 10, 9, 1, date(2019, 12, 31), date(2020, 1, 11)),
+            (2019, 9, 0, 9, 8, 0, date(2019, 12, 31), date(2019, 12, 31)),
+            (2020, 102, 1, 1, 1, 1, date(2020, 1, 1), date(2020, 1, 11)),
+        ]
+    assert len(stored_files(warehouse.location(refresh.MERGED_EXTRACTS))) == 2
+    statistics = spark.table(warehouse.qualified("bond_statistics"))
+    assert tuples(statistics, "cusip") == sorted(zip([*hostile[:-1], "BUSY"]))
+    assert spark.table(warehouse.qualified(ingest.TYPED_TRADES)).where("yield_pct = 0.1D + 0.2D").count() == 101
+    with pytest.raises(DataQualityError):
+        bonds.bond_market_refresh(spark, add_rows(tmp_path / "undated", BOND_TRADES, second[-1:]))
+
+
+def test_flight_files_are_stored_once(spark, tmp_path, warehouse):
+    header = "FL_DATE,ORIGIN,CRS_DEP_TIME,CANCELLED,DIVERTED,CRS_ELAPSED_TIME\n"
+    first = {"airport_zones/z.csv": "iata_code,iana_tz\nLAX,America/Los_Angeles", "ontime/empty.csv": header}
+    first["ontime/b.csv"] = header + "2018-01-05,LAX,2330,1.00,0,90.00\n" * 2
+    flights.flights_publish(spark, add_rows(tmp_path, LANDED_FILES, landed(first)), warehouse)
+    data = add_rows(tmp_path, LANDED_FILES, landed({"ontime/a.csv": header + "soon,XXX,0100,2,1,long\ncut"}))
+    columns = ["line_no", "flight_date", "sched_dep", "is_cancelled", "is_diverted", "sched_minutes"]
+    for _ in range(2):
+        assert tuples(flights.flights_publish(spark, data, warehouse), *columns) == [
+            (2, None, None, None, True, None),
+            *((line, date(2018, 1, 5), datetime(2018, 1, 6, 7, 30), True, False, 90) for line in (2, 3)),
+        ]
+
+
 def weather_file(*reports):
     lines = (f"S,{time},FM-15,{celsius}\n" for time, celsius in reports)
     return "STATION,DATE,REPORT_TYPE,HourlyDryBulbTemperature\n" + "".join(lines)

@@ -28,7 +28,7 @@ def test_the_price_model_beats_the_first_price_of_the_day(spark, rough_tables, w
     )
     assert len(frame) > 1000 and model < baseline
     assert tuples(spark.table(warehouse.qualified("bond_price_model_errors"))) == [
-        pytest.approx((len(frame), model, baseline))
+        pytest.approx((len(frame), model, baseline, True))
     ]
 
 
@@ -73,6 +73,24 @@ def test_ridership_predictions_ignore_held_out_trips(spark, tmp_path):
     assert [row[3] for row in after] == pytest.approx([3, 0, 3, 0], abs=0.2)
 
 
+def test_models_are_fitted_on_very_little_and_say_when_there_is_nothing(spark, tmp_path, warehouse):
+    def fitted(job, errors, **options):
+        assert np.isfinite([row[-1] for row in job(spark, str(tmp_path), warehouse, **options).collect()]).all()
+        return spark.table(warehouse.qualified(errors)).first().fitted
+
+    trade = {"cusip": "X", "trade_type_indicator": "D", "source_file": "x"}
+    trades = [trade | {"line_no": n, "trade_date": f"{2019 + n // 2}-06-01", "dollar_price": n} for n in range(4)]
+    add_rows(tmp_path, BOND_TRADES, trades)
+    assert fitted(bonds.bond_price_model, "bond_price_model_errors")
+    assert not fitted(bonds.bond_price_model, "bond_price_model_errors", train_before=date(2000, 1, 1))
+
+    report = {"station": "ZZW00000001", "report_type": "FM-15", "source_file": "w"}
+    add_rows(tmp_path, WEATHER_REPORTS, [report | {"obs_date": f"2021-01-0{n}T08:00:00", "line_no": n} for n in (4, 5)])
+    for day, expected in ((5, False), (4, True)):
+        add_rows(tmp_path, BIKE_TRIPS, [{"source_file": "t", "starttime": f"2021-01-0{day} 08:00:00"}])
+        assert fitted(bikes.ridership_weather_model, "ridership_model_errors") == expected
+
+
 def test_task_types_beat_the_commonest_label(spark, rough_tables):
     batches = run_sql(
         "SELECT group_id, nullif(lower(trim(keywords[1])), ''), first_seen::DATE FROM task_batches", rough_tables

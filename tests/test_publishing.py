@@ -1,7 +1,7 @@
 """The side tables, reports and options of jobs whose main result is compared with SQL."""
 
 import statistics
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from recordmill.plans import (
     collisions,
     complaints,
     crowdwork,
+    feeds,
     flights,
     inspections,
     power,
@@ -39,10 +40,40 @@ def test_bond_statistics_are_a_view_with_two_reports(spark, small, warehouse, ta
     rows = bonds.bond_statistics_view(spark, small, warehouse).collect()
     assert spark.catalog.getTable(warehouse.qualified("bond_statistics")).tableType == "VIEW"
     earliest, latest = min(row.first_trade for row in rows), max(row.last_trade for row in rows)
-    assert tuples(table("bond_market_summary")) == [(len(rows), earliest, latest)]
+    active = bonds.bond_active_universe(spark, small).count()
+    assert tuples(table("bond_market_summary")) == [(len(rows), active, earliest, latest)]
     assert tuples(table("bond_most_traded"), "num_trades") == sorted((row.num_trades,) for row in rows)[-10:]
 
 
+@pytest.mark.parametrize(
+    ("job", "dataset", "scans"),
+    [
+        (bonds.bond_statistics_view, raw_tables.BOND_TRADES, 1),
+        (inspections.inspections_publish, raw_tables.INSPECTIONS, 1),
+        (collisions.collision_vehicles_publish, raw_tables.COLLISIONS, 2),
+        (complaints.complaints_clean, raw_tables.COMPLAINTS, 2),
+        (complaints.complaints_publish, raw_tables.COMPLAINTS, 2),
+        (feeds.foot_traffic_convert, raw_tables.LANDED_FILES, 1),
+        (flights.city_pair_fares_publish, raw_tables.LANDED_FILES, 1),
+    ],
+)
+def test_raw_input_is_scanned_once_and_once_more_to_find_repeated_ids(spark, small, events, job, dataset, scans):
+    job(spark, small).collect()
+    assert events.rows_from(f"FileScan.*/{dataset.name}.parquet") == scans * len(sample_rows(dataset))
+
+
+def test_the_panel_shows_later_observations_without_a_rerun(spark, tmp_path, warehouse, table):
+    def crawl(day, hits):
+        seen = {"group_id": "g", "observation_time": datetime(2014, 5, day), "hits_available": hits}
+        return add_rows(tmp_path, raw_tables.TASK_OBSERVATIONS, [seen])
+
+    add_rows(tmp_path, raw_tables.TASK_BATCHES, [{"group_id": "g"}])
+    assert tuples(crowdwork.task_panel_view(spark, crawl(1, 10), warehouse), "hits_diff") == [(10,)]
+    crawl(9, 4)
+    spark.catalog.refreshTable(warehouse.qualified("task_panel"))
+    assert tuples(table("task_panel"), "hits_diff", "hits_completed") == [(-6, 6), (10, 0)]
+
+
 def test_bond_lookups_bind_their_arguments_and_filter_in_the_scan(spark, tmp_path, events):
     # The id that looks like SQL is made up for the test.
     odd = "x') OR ('1' = '1"
@@ -151,7 +182,7 @@ def test_strict_assertions_name_the_checks_that_cleaning_does_not_cure(spark, tm
 def test_finals_summary_and_a_teams_table_by_stage(spark, small, warehouse, table):
     series = basketball.finals_series_lead_share(spark, small, warehouse).collect()
     shares, summary = [row.led_pct for row in series], table("finals_lead_summary").first()
-    assert summary.median_led_pct == pytest.approx(statistics.median(shares), abs=0.005)
+    assert summary.median_led_pct == pytest.approx(statistics.median(shares), abs=1e-12)
     assert (summary.lowest.led_pct, summary.highest.led_pct) == (min(shares), max(shares))
     sweep = basketball.rolling_window_round_sweep(spark, small, window_minutes=[2, 5], team=series[0].matchup[:3])
     wide = sweep.where(f"season = '{series[0].season}'").collect()

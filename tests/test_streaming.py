@@ -11,6 +11,7 @@ from recordmill import streaming
 from recordmill.sources.raw_tables import GAME_PLAYS, LANDED_FILES, TASK_OBSERVATIONS, WEATHER_REPORTS
 from recordmill.streaming import expected_sql, stations
 from recordmill.streaming.running import KeyedTable
+from tests.event_log import EventLog
 from tests.support import add_rows, assert_same_rows, landed, run_sql, sample_rows, tuples, write_files
 
 SOURCES = {
@@ -53,7 +54,7 @@ def test_any_order_of_arrival_with_a_stop_and_a_crash(spark, tmp_path, warehouse
 
     if name != "stream_station_snapshots":
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(warehouse, "define_table", crash)
+            patch.setattr(warehouse, "define_view" if name == "stream_station_hourly" else "define_loads", crash)
             job(spark, data, warehouse, files_per_batch=1)
     assert_same_rows(job(spark, data, warehouse, files_per_batch=1), run_sql(getattr(expected_sql, name.upper()), data))
 
@@ -71,21 +72,58 @@ def test_a_report_resent_years_later_is_still_dropped(spark, tmp_path, warehouse
     assert arrive("a", old, "2001-01-01T00:00:00") == [(2001, "a"), (2011, "z"), (2021, "z")]
 
 
-def test_late_polls_are_set_aside_and_a_watermark_closes_old_hours(spark, tmp_path, warehouse):
-    noon = datetime(2021, 3, 1, 12)
+def test_a_poll_a_year_late_is_set_aside_but_still_counted(spark, tmp_path, warehouse):
+    noon, year = datetime(2021, 3, 1, 12), timedelta(365)
 
     def arrive(files):
         data = add_rows(tmp_path / "data", LANDED_FILES, files)
-        return tuples(streaming.stream_station_hourly(spark, data, warehouse, watermark="1 day"))
-
-    polls = poll("a", noon, [2, 4], delay=600) + poll("b", noon, [99], delay=601) + poll("c", noon + timedelta(9), [1])
-    hours = arrive(polls)
-    assert hours[0] == ("1", noon, 2, 1, 3, 2, 4)
-    assert arrive(poll("d", noon, [50], delay=10**6)) == hours == tuples(
-        spark.table(warehouse.qualified(stations.HOURLY))
-    )
-    set_aside = spark.read.parquet((warehouse.root / stations.LATE_ENTRIES).path)
-    assert tuples(set_aside, "num_bikes_available") == [(50,), (99,)]
+        return tuples(streaming.stream_station_hourly(spark, data, warehouse))[0]
+
+    polls = poll("a", noon, [2, 4], delay=600) + poll("b", noon, [99], delay=601) + poll("c", noon + year, [1])
+    assert arrive(polls) == ("1", noon, 2, 1, 3, 2, 4)
+    polls = poll("d", noon, [50], delay=year.total_seconds()) + poll("e", noon, [9, None])
+    assert arrive(polls) == ("1", noon, 4, 2, 5, 2, 9)
+    assert tuples(warehouse.read(stations.LATE_ENTRIES), "num_bikes_available") == [(50,), (99,)]
+    assert tuples(spark.table(warehouse.qualified(stations.HOURLY)), "avg_bikes") == [(1,), (5,)]
+
+
+def polls_of(day, batch):
+    return poll(f"p{batch}", datetime(2021, 1, 1) + timedelta(day), [batch])
+
+
+def reports_of(day, batch):
+    report = {"obs_date": f"2021-01-{day + 1:02d}T10:00:00", "report_type": "FM-15", "source_file": str(batch)}
+    return [report | {"station": str(number), "line_no": number} for number in range(10)]
+
+
+def plays_of(day, batch):
+    play = {"game_id": f"G{day}", "period_no": 1, "clock": "PT05M00.00S", "score_away": "0"}
+    return [play | {"action_number": batch, "score_home": str(batch + 1)}]
+
+
+@pytest.mark.parametrize(
+    ("name", "dataset", "rows_of"),
+    [
+        ("stream_station_hourly", LANDED_FILES, polls_of),
+        ("stream_weather_dedupe", WEATHER_REPORTS, reports_of),
+        ("stream_sliding_scores", GAME_PLAYS, plays_of),
+    ],
+    ids=["stations", "weather", "scores"],
+)
+def test_the_history_that_a_late_row_rereads_does_not_grow(spark, tmp_path, warehouse, name, dataset, rows_of):
+    def history_read(*batches):
+        for rows in batches:
+            data = add_rows(tmp_path / "data", dataset, rows)
+        events = EventLog(spark)
+        getattr(streaming, name)(spark, data, warehouse, files_per_batch=1)
+        return events.rows_from("FileScan parquet.*ware house")
+
+    history_read(rows_of(0, 0), rows_of(1, 1))
+    young = history_read(rows_of(0, 2) + rows_of(2, 3))
+    own_plays_replayed = 3 if dataset is GAME_PLAYS else 0
+    assert history_read(*(rows_of(day, day + 1) for day in range(3, 6))) == own_plays_replayed
+    assert history_read(rows_of(1, 9) + rows_of(8, 10)) == young > 0
+    assert not (warehouse.root / "stream_progress" / stations.HOURLY / "state").exists()
 
 
 def test_polls_stream_from_a_landing_folder(spark, tmp_path, warehouse):

@@ -72,6 +72,14 @@ def test_appends_are_all_or_nothing_and_replays_are_skipped(spark, warehouse):
     assert_same_rows(warehouse.not_stored(VISITS, visits(spark, 0, 8), "id"), visits(spark, 6, 8))
 
 
+def test_appending_never_takes_the_table_out_of_the_catalog(spark, warehouse, events):
+    warehouse.append(VISITS, visits(spark, 0, 2))
+    for stored, rows in ((4, visits(spark, 2, 4)), (5, spark.sql("SELECT int(NULL) AS year, 4L AS id"))):
+        warehouse.append(VISITS, rows)
+        assert spark.table(warehouse.qualified("visits")).count() == stored
+    assert "DropTable" not in events.plans()
+
+
 def test_csv_tables_read_back_exactly(spark, warehouse):
     rows = owners(spark, *enumerate([None, "", " padded ", 'a,"b"', "two\nlines", "back\\slash", "#é🚲"]))
     assert_same_rows(warehouse.replace(Table("notes", "Notes.", format="csv"), rows), rows)
