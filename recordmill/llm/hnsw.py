@@ -56,13 +56,13 @@ class Graph:
         """
         nodes, cosines = np.empty((len(queries), beam), np.int32), np.empty((len(queries), beam), np.float32)
         together = min(max(_VISITED_BYTES // max(len(self.vectors), 64 * beam), 1), 256)
-        size = len(self.layers[layer])
+        size, is_complete = len(self.layers[layer]), self.layers[layer][-1, 0] != NO_LINK
         for start in range(0, len(queries), together):
             block = slice(start, start + together)
             entries = np.zeros((len(queries[block]), 1), np.int32)
             for links in self.layers[:layer:-1]:
                 entries, _ = self._walk(links, queries[block], entries, _DESCENT_BEAM)
-            if beam >= size and self.layers[layer][-1, 0] != NO_LINK:
+            if is_complete and beam >= size:
                 entries = np.tile(np.arange(size, dtype=np.int32), (len(entries), 1))
             nodes[block], cosines[block] = self._walk(self.layers[layer], queries[block], entries, beam)
         return nodes, cosines

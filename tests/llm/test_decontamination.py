@@ -67,17 +67,19 @@ def test_copies_with_the_most_edits_reach_the_recall_and_farther_ones_are_left_a
     chance = random.Random(2)
     items = [prose(chance, chance.choice([6, 15, 30, 60, 200])) for _ in range(100)]
     near = [edited(chance, item, len(item) // 20) for item in items]
-    far = [edited(chance, item, len(item) // 4) for item in items[:20]] + [item[: len(item) // 2] for item in items[:20]]
+    far = [text for item in items[:20] for text in (edited(chance, item, len(item) // 4), item[: len(item) // 2])]
     texts = [prose(chance, 30) + passage + prose(chance, 30) for passage in near + far]
     found = matches(spark, enumerate(items), texts, block_bytes=30_000)
     assert len(found) >= 95
     for doc, item, distance, start, end in found:
         assert doc == item and distance <= len(items[item]) // 20
-        assert len(items[item]) > 300 or edit_distance(items[item], re.sub(" +", " ", texts[doc][start:end])) == distance
+        if len(items[item]) <= 300:
+            assert edit_distance(items[item], re.sub(" +", " ", texts[doc][start:end])) == distance
 
 
 def test_odd_rows(spark):
-    item, unspaced = "Quelle rivière traverse la ville de Zedbourg", "这是一个为了测试而编造的问题它没有任何空格也没有标点符号"
+    item = "Quelle rivière traverse la ville de Zedbourg"
+    unspaced = "这是一个为了测试而编造的问题它没有任何空格也没有标点符号"
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "Yes"), (5, unspaced)]
     shouted = "🚲 " + item.upper().replace(" ", "!!\n")
     texts = [None, "", "Yes", shouted, "word " * 500_000 + item, f"前{unspaced}后", item[:20], item[20:]]
@@ -92,7 +94,8 @@ def test_odd_rows(spark):
 
 def test_dropping_keeps_clean_rows_as_they_are_and_copes_with_empty_tables(spark):
     item = prose(random.Random(3), 20)
-    docs, benchmark = frame(spark, [(1, item), (None, "a"), (2, None), (2, None)]), frame(spark, [(1, item)], "item_id text")
+    docs = frame(spark, [(1, item), (None, "a"), (2, None), (2, None)])
+    benchmark = frame(spark, [(1, item)], "item_id text")
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns and tuples(clean, "doc_id") == [(None,), (2,), (2,)]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4

@@ -17,7 +17,8 @@ ALPHABETS = {"aa": "aeikmnt", "bb": "aoubdgn", "cc": "аеиклмн"}
 def profiles(spark):
     chance = random.Random(1)
     rows = [(lang, prose(chance, 3000, letters)) for lang, letters in ALPHABETS.items() for _ in range(2)]
-    return fit_language_profiles(frame(spark, [*rows, rows[0], (None, "unknown"), ("dd", None), ("ee", "1")], "lang text"))
+    rows += [rows[0], (None, "unknown"), ("dd", None), ("ee", "1")]
+    return fit_language_profiles(frame(spark, rows, "lang text"))
 
 
 def identified(spark, profiles, texts):
@@ -27,7 +28,8 @@ def identified(spark, profiles, texts):
 
 def test_held_out_accuracy_on_the_sample(spark):
     found = {row.doc_id: row for row in queries.document_languages(spark, sample_tables("sf0.01")).collect()}
-    right = [found[doc["doc_id"]].lang_pred == doc["lang"] for doc in sample("documents") if found[doc["doc_id"]].held_out]
+    unseen = [doc for doc in sample("documents") if found[doc["doc_id"]].held_out]
+    right = [found[doc["doc_id"]].lang_pred == doc["lang"] for doc in unseen]
     assert len(right) > 200 and np.mean(right) >= 0.99
     assert all(0 <= row.score <= 1 for row in found.values())
 
@@ -54,7 +56,8 @@ def test_the_set_of_languages_and_their_shares(spark, profiles):
 
 def test_texts_without_letters_and_models_without_languages(spark, profiles):
     assert profiles.languages == list(ALPHABETS)
-    *blank, shouted, again, unseen = identified(spark, profiles, [None, "", "1 + 2 🚲", "́", "КЛИН!", "клин", "字"])
+    no_letters = [None, "", "1 + 2 🚲", "\N{COMBINING ACUTE ACCENT}"]
+    *blank, shouted, again, unseen = identified(spark, profiles, [*no_letters, "КЛИН!", "клин", "字"])
     assert blank == [("und", 0.0, [])] * 4
     assert shouted == again and shouted.lang == "cc" and unseen.lang in ALPHABETS and unseen.score < 0.9
     nothing_learned = fit_language_profiles(frame(spark, [], "lang text"))

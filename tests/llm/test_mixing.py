@@ -15,7 +15,7 @@ COLUMNS = "doc_id source text"
 def test_sample_targets_match_sql_and_are_met_within_half_a_document(spark):
     data = sample_tables("sf0.01")
     mix = queries.source_mix(spark, data).toArrow()
-    assert_same_rows(mix.select(["doc_id", "size", "source_size", "target"]), run_sql(expected_sql.SOURCE_TARGETS, data))
+    assert_same_rows(mix.drop(["taken", "source", "copies"]), run_sql(expected_sql.SOURCE_TARGETS, data))
     for _, source in mix.to_pandas().groupby("source"):
         assert abs(source["taken"].sum() - source["target"].max()) <= source["size"].max() / 2
         assert source["copies"].max() <= min(2, source["copies"].min() + 1)

@@ -64,7 +64,7 @@ def test_the_sample_fills_forty_near_equal_shards(spark):
 
 def test_a_fixed_capacity_with_a_hot_group(spark):
     chance = random.Random(1)
-    rows = [(row, None if row % 3 == 0 else str(chance.randrange(150)), "x" * chance.randrange(99)) for row in range(600)]
+    rows = [(row, str(chance.randrange(150)) if row % 3 else None, "x" * chance.randrange(99)) for row in range(600)]
     sizes = Counter()
     for _, source, text in rows:
         sizes[source] += len(text) + 16
