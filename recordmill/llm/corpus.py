@@ -14,3 +14,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`. A row without an id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def row_identity() -> Column:
+    """Finds a document's row again, even where ids are null or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

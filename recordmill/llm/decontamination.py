@@ -6,7 +6,7 @@ repetitions is measured to reach the target recall. The exact edit distance deci
 
 Embedding every window would cost thousands of steps per character. But k edits destroy at most
 k * q of a window's q-grams, so windows with too few of the benchmark's q-grams cannot match any
-item, and are skipped without loss. Documents are never shuffled.
+item, and are skipped without loss. The search shuffles no document.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordmill.functions.expressions import ColumnOrName, total
+from recordmill.functions.expressions import total
 from recordmill.llm.arrays import GOLDEN, eight_bytes, numbered
 from recordmill.llm.cgk import closest_passage, lsh_keys
+from recordmill.llm.corpus import row_identity
 from recordmill.llm.texts import folded, per_text, whole_text
+from recordmill.operators.frames import stacked
+from recordmill.operators.joins import broadcast_if_small
+from recordmill.scratch import checkpointed
 
 # Texts are compared by their letters, marks and digits.
 _COMPARED = "LMN"
@@ -60,32 +64,37 @@ class Tolerance:
         return int(self.edit_rate * len(item))
 
 
-def benchmark_matches(
-    benchmark: DataFrame, tolerance: Tolerance = Tolerance(), text: ColumnOrName = "text", block_bytes: int = 1 << 21
-) -> Column:
-    """The items of `benchmark` (item_id, text) that a text holds, as (item_id, distance, start, end) by item.
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), *, block_bytes: int = 1 << 21
+) -> DataFrame:
+    """(doc_id, item_id, distance, start, end) for each row of `docs` and item of `benchmark` that its text holds.
 
-    Case is folded and every run of punctuation and white space counts as one space. Each item is
-    listed once, with its closest passage found, in code points of the original text. An edited copy
-    that overlaps another match may go unlisted. Tasks receive the benchmark in blocks of about
-    `block_bytes`, and read every text once per block.
+    Case is folded and every run of punctuation and white space counts as one space. An item is
+    listed with its closest passage found, in code points of the original text. An edited copy that
+    overlaps another match may go unlisted. The benchmark (item_id, text) is taken in blocks of about
+    `block_bytes`, one pass over the documents each, so nothing ever holds more than one block.
 
-    Null and empty texts hold nothing, and null or empty items match nothing. A repeated benchmark row
-    counts once, items with equal texts are all listed, and a null item id is listed as null.
+    Null and empty texts hold nothing, and null or empty items match nothing. Repeated documents are
+    each listed, but a repeated benchmark row counts once. Items with equal texts are all listed, and
+    null ids are listed as null. Other columns are ignored, and either table may be empty.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     blocks = items.agg(total(F.octet_length("text") + 16)).first()[0] // block_bytes + 1
-    matches = []
-    for block in range(blocks):
+
+    def leaks_of(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = _Index.build(rows.sort_by([("item_id", "ascending"), ("text", "ascending")]), tolerance)
-        matches.append(per_text(index.search, _MATCHES, text, _PIECE_BYTES))
-    return F.array_sort(F.concat(*matches))
+        found = docs.select("doc_id", per_text(index.search, _MATCHES, "text", _PIECE_BYTES).alias("matches"))
+        return checkpointed(found.select("doc_id", F.inline("matches")))
+
+    return stacked(map(leaks_of, range(blocks)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows of `docs`, unchanged and repeats included, that hold no item of the benchmark."""
-    return docs.where(F.size(benchmark_matches(benchmark, tolerance)) == 0)
+    """The rows of `docs`, unchanged and repeats included, in which `find_leaks` finds nothing."""
+    rows = docs.select(row_identity().alias("doc_id"), "text", F.struct("*").alias("row"))
+    leaking = broadcast_if_small(find_leaks(rows, benchmark, tolerance).select("doc_id").distinct())
+    return rows.join(leaking, "doc_id", "left_anti").select("row.*")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.llm.corpus import held_out, read_table
-from recordmill.llm.decontamination import benchmark_matches
+from recordmill.llm.decontamination import find_leaks
 from recordmill.llm.embedding_dedup import near_duplicate_vectors
 from recordmill.llm.language_id import fit_language_profiles, language_mixture
 from recordmill.llm.language_model import fit_class_model, score_texts
@@ -95,9 +95,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold benchmark items, exactly or slightly edited: one row per document and item."""
-    matches = benchmark_matches(read_table(spark, data_dir, "benchmark"))
-    found = read_table(spark, data_dir, "documents").select("doc_id", matches.alias("matches"))
-    return found.select("doc_id", F.inline("matches"))
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

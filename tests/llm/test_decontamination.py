@@ -8,7 +8,7 @@ import numpy as np
 
 from recordmill.llm import queries
 from recordmill.llm.cgk import closest_passage, embedded
-from recordmill.llm.decontamination import benchmark_matches, drop_contaminated
+from recordmill.llm.decontamination import drop_contaminated, find_leaks
 from tests.llm.support import frame, prose, sample
 from tests.support import sample_tables, tuples
 
@@ -30,9 +30,7 @@ def edited(chance, text, edits):
 
 
 def matches(spark, items, texts, **options):
-    found = benchmark_matches(frame(spark, items, "item_id text"), **options)
-    docs = frame(spark, enumerate(texts)).select("doc_id", found.alias("found"))
-    return tuples(docs.selectExpr("doc_id", "inline(found)"))
+    return tuples(find_leaks(frame(spark, enumerate(texts)), frame(spark, items, "item_id text"), **options))
 
 
 def test_the_closest_passage_is_exact():
