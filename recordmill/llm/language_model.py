@@ -4,7 +4,7 @@
 
 Both factors are smoothed by adding one, and every class has room for one unknown word. The
 vocabulary is a table of all training tokens with their exact counts. Tasks hold only its most
-frequent part, and a join looks up the rest, in which no token can be frequent.
+frequent part, and a join looks up the rest, so no token that is frequent in training is shuffled.
 """
 
 from __future__ import annotations

@@ -5,13 +5,15 @@
    likely links, and these connect the nodes into neighborhoods.
 3. Within each neighborhood, links are confirmed on the full shingle sets.
 
-Pairs exist only inside tasks, which skip those already connected and return a spanning forest. So
-the rows that Spark moves are linear in the documents, however large a group of near copies is.
+Pairs exist only inside tasks, which skip those already connected and return a spanning forest. A
+neighborhood too large for one task is first taken apart where only shared boilerplate holds it
+together. What remains, such as a huge group of near copies, is split into blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from recordmill.llm import sketches
 from recordmill.llm.arrays import list_array, united
+from recordmill.llm.corpus import row_identity
 from recordmill.llm.duplicates import copy_classes, memberships, with_component_ids
 from recordmill.llm.sketches import Similarity
 from recordmill.llm.texts import per_text, pieces, whole_text
@@ -35,6 +38,7 @@ BLOCK_DOCUMENTS = 1024
 _SHINGLES_PER_DOCUMENT = 2000
 # About so many members of a split neighborhood are sent to all its blocks, to tie them together.
 _ANCHORS = 16
+_BLOCK = ["neighborhood", "block"]
 _LINKS = "node bigint, other bigint"
 
 
@@ -59,19 +63,19 @@ def near_duplicate_texts(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` that `near_duplicate_texts` keeps, unchanged. Of rows equal in id and text, one stays."""
     keepers = _labelled(docs, similarity, BLOCK_DOCUMENTS).where("kept").select("identity")
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
+    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
     return rows.join(keepers.distinct(), "identity", "left_semi").select("row.*")
 
 
 def _labelled(docs: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
-    sketched = docs.select("doc_id", _identity().alias("identity"), _sketch(similarity).alias("sketch"))
+    sketched = docs.select("doc_id", row_identity().alias("identity"), _sketch(similarity).alias("sketch"))
     rows = checkpointed(sketched.select("doc_id", "identity", "sketch.*"))
     classes = copy_classes(rows.where("n_shingles > 0"), "doc_id", "identity", "n_shingles", "bands", "odd")
 
     neighborhoods = memberships(_likely_links(classes, similarity, block_documents)).toDF("node", "neighborhood")
     weight = ((1 + F.col("n_shingles") / _SHINGLES_PER_DOCUMENT) / block_documents).alias("weight")
     wanted = classes.join(neighborhoods, "node").select("identity", "node", "neighborhood", "odd", weight)
-    texts = docs.select(_identity().alias("identity"), whole_text().alias("text"))
+    texts = docs.select(row_identity().alias("identity"), whole_text().alias("text"))
     members = checkpointed(texts.join(broadcast_if_small(wanted), "identity").drop("identity").dropDuplicates(["node"]))
 
     named = with_component_ids(classes, _confirmed_links(members, similarity))
@@ -82,11 +86,6 @@ def _labelled(docs: DataFrame, similarity: Similarity, block_documents: int) ->
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _identity() -> Column:
-    """Finds a row's text again, even where ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def _sketch(similarity: Similarity) -> Column:
     bands, rows = similarity.banding
 
@@ -110,9 +109,7 @@ def _likely_links(classes: DataFrame, similarity: Similarity, block_documents: i
     A bucket too large for one task is connected as a whole instead. That can only merge
     neighborhoods, whose members are compared in blocks later, and so loses nothing.
     """
-    banded = classes.select("node", F.explode("bands").alias("bucket"))
-    counted = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("other"))
-    shared = checkpointed(salted_join(banded, checkpointed(counted.where("size > 1")), "bucket", "size", "node"))
+    shared = checkpointed(_in_shared_buckets(classes.select("node", F.explode("bands").alias("bucket"))))
     crowded = F.col("size") > block_documents
     candidates = shared.where(~crowded).select("bucket", "node").join(classes.select("node", "odd"), "node")
     max_odd_bits = similarity.max_odd_bits
@@ -133,6 +130,12 @@ def _likely_links(classes: DataFrame, similarity: Similarity, block_documents: i
     return verified.union(shared.where(crowded).select("node", "other"))
 
 
+def _in_shared_buckets(filed: DataFrame) -> DataFrame:
+    """The rows (node, bucket) that are not alone, with their bucket's `size` and its lowest node as `other`."""
+    counted = filed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("other"))
+    return salted_join(filed, checkpointed(counted.where("size > 1")), "bucket", "size", "node")
+
+
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by bucket so that none ends inside one."""
     unfinished = []
@@ -148,20 +151,53 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Exact links that connect whatever all exact links within each neighborhood would."""
-    sizes = members.groupBy("neighborhood").agg(F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("blocks"))
-    sizes, found = checkpointed_with(sizes, split=F.count_if(F.col("blocks") > 1))
-    sized = salted_join(members, sizes, "neighborhood", "size", "node")
-    is_anchor = F.pmod(F.xxhash64("node", "size"), F.col("size")) < _ANCHORS
-    blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
-    dealt = sized.withColumn("label", F.col("node")).withColumn("block", F.explode(blocks))
-    links = _link_within(dealt, ["neighborhood", "block"], similarity)
-    if not found["split"]:
+    sized, any_split = _with_block_counts(members)
+    if any_split:
+        sized, any_split = _with_block_counts(checkpointed(_taken_apart(sized, similarity).select(*members.columns)))
+    links = _link_within(_in_blocks(sized).withColumn("label", F.col("node")), _BLOCK, similarity)
+    if not any_split:
         return links
     stars = connected_components(links)
     split = sized.where("blocks > 1").join(stars, "node", "left").withColumn("label", F.coalesce("component", "node"))
     return stars.union(_links_across_blocks(checkpointed(split), similarity))
 
 
+def _with_block_counts(members: DataFrame) -> tuple[DataFrame, bool]:
+    """Members with their neighborhood's `size` and number of `blocks`, and whether any has several."""
+    sizes = members.groupBy("neighborhood").agg(F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("blocks"))
+    sizes, found = checkpointed_with(sizes, split=F.count_if(F.col("blocks") > 1))
+    return salted_join(members, sizes, "neighborhood", "size", "node"), found["split"] > 0
+
+
+def _in_blocks(sized: DataFrame) -> DataFrame:
+    """Each member in one `block` of its neighborhood, and each anchor in all of them."""
+    marked = sized.withColumn("is_anchor", F.pmod(F.xxhash64("node", "size"), F.col("size")) < _ANCHORS)
+    blocks = F.when(F.col("is_anchor"), _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
+    return marked.withColumn("block", F.explode(blocks))
+
+
+def _taken_apart(sized: DataFrame, similarity: Similarity) -> DataFrame:
+    """Regroup the members of split neighborhoods by their `telling_shingles`, which separates no linked pair.
+
+    Shingles that several anchors have count as common. All blocks hold the same anchors, so they agree on them.
+    """
+
+    def file_members(table: pa.Table) -> pa.Table:
+        sets = _sets_of(table, similarity)
+        of_anchors = [np.zeros(0, np.uint64), *compress(sets, table["is_anchor"].to_pylist())]
+        shingles, anchors = np.unique(np.concatenate(of_anchors), return_counts=True)
+        keys = [sketches.telling_shingles(own, shingles[anchors > 1], similarity.percent) for own in sets]
+        filed = table.select(["neighborhood", "node"]).take(np.repeat(np.arange(len(keys)), list(map(len, keys))))
+        return filed.append_column("shingle", pa.array(np.concatenate(keys).view(np.int64)))
+
+    split = sized.where("blocks > 1")
+    blocks = spread(_in_blocks(split).select(*_BLOCK, "node", "is_anchor", "text"), *_BLOCK).groupBy(*_BLOCK)
+    filed = blocks.applyInArrow(file_members, "neighborhood bigint, node bigint, shingle bigint")
+    shared = _in_shared_buckets(checkpointed(filed.selectExpr("node", "xxhash64(neighborhood, shingle) AS bucket")))
+    regrouped = memberships(shared.select("node", "other")).toDF("node", "neighborhood")
+    return sized.where("blocks = 1").unionByName(split.drop("neighborhood").join(regrouped, "node"))
+
+
 def _links_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the members outside their neighborhood's largest component with those of every block.
 
@@ -194,11 +230,10 @@ def _all_of(blocks: str) -> Column:
 
 def _link_within(members: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
     """A spanning forest over the labels of each tile. Members with one label are known to be connected."""
-    max_odd_bits, shingle_words = similarity.max_odd_bits, similarity.shingle_words
+    max_odd_bits = similarity.max_odd_bits
 
     def link(table: pa.Table) -> pa.Table:
-        texts, bitmaps = table["text"].combine_chunks(), sketches.unpacked(table["odd"])
-        sets = [found for piece in pieces(texts) for found in sketches.shingle_sets(texts[piece], shingle_words)]
+        sets, bitmaps = _sets_of(table, similarity), sketches.unpacked(table["odd"])
         nodes, node_of = np.unique(table["label"].to_numpy(), return_inverse=True)
         labels = np.arange(len(nodes))
         for row in range(len(sets) - 1):
@@ -212,6 +247,11 @@ def _link_within(members: DataFrame, tile: list[str], similarity: Similarity) ->
     return spread(members.select(*tile, "label", "odd", "text"), *tile).groupBy(*tile).applyInArrow(link, _LINKS)
 
 
+def _sets_of(table: pa.Table, similarity: Similarity) -> list[np.ndarray]:
+    texts = table["text"].combine_chunks()
+    return [found for piece in pieces(texts) for found in sketches.shingle_sets(texts[piece], similarity.shingle_words)]
+
+
 def _forest(nodes: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
     moved = labels != np.arange(len(nodes))
     return pa.record_batch({"node": nodes[moved], "other": nodes[labels[moved]]})

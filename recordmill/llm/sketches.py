@@ -121,6 +121,16 @@ def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(left ^ right).sum(axis=-1)
 
 
+def telling_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which any two similar sets share one: prefix filtering, with the `common` shingles ordered last.
+
+    A similar set can lack only so many of a set's shingles, so the first that they share is among
+    its first so many and one more. The key 0 stands for all the common ones.
+    """
+    may_lack = len(shingles) * (100 - percent) // 100
+    return np.append(np.setdiff1d(shingles, common, assume_unique=True), np.uint64(0))[: may_lack + 1]
+
+
 def are_similar(shingles: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
     """Whether a non-empty set reaches the similarity with each of the others, decided on the full sets."""
     sizes, elements = np.array([len(other) for other in others]), np.concatenate(others)

@@ -71,6 +71,16 @@ def test_a_hot_group_is_split_into_blocks_without_losing_a_link(spark, events):
     assert "CartesianProduct" not in events.plans()
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_block_by_block(spark, events):
+    chance = random.Random(3)
+    boilerplate = prose(chance, 140)
+    own_parts = [prose(chance, 60) for _ in range(380)]
+    texts = [f"{boilerplate} {own}" for own in own_parts + [reworded(chance, own, 2) for own in own_parts[:20]]]
+    found = tuples(near_duplicate_texts(frame(spark, enumerate(texts)), block_documents=40))
+    assert found == brute_force(texts, 5) and sum(kept for *_, kept in found) == 380
+    assert "loose_block" not in events.plans()
+
+
 def test_null_ids_repeated_ids_and_repeated_rows(spark):
     rows = [(None, "a b"), (3, "a b"), (3, "a b"), (3, "c d"), (4, "c d"), (None, "e f"), (5, None), (5, None)]
     docs = frame(spark, rows)
