@@ -16,7 +16,11 @@ from recordmill.streaming.running import KeyedTable, run_stream
 
 WINDOWS = "sliding_scores"
 SCORED_PLAYS = Table(
-    "sliding_scores_plays", "Every play received that states a score.", partition_by=("game_bucket",), appendable=True
+    "sliding_scores_plays",
+    "Every play received that states a score.",
+    partition_by=("game_bucket",),
+    cluster_by=("game_id", "action_number"),
+    appendable=True,
 )
 
 _GAME_BUCKETS = 32
