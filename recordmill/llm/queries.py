@@ -63,6 +63,8 @@ def secret_findings(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def token_length_histogram(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """The exact histogram of token lengths; by default under the byte-level vocabulary in $TOKENIZER_DIR."""
+    if not (vocabulary or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Name a vocabulary file, or set TOKENIZER_DIR to a folder that holds {VOCABULARY_FILE}")
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     return length_histogram(read_table(spark, data_dir, "documents"), token_count(vocabulary))
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -84,11 +83,10 @@ def _findings(rules: Sequence[Rule], due: Column) -> Column:
     def scan(texts: pa.Array, due_versions: pa.Array) -> pa.Array:
         findings = [[] for _ in range(len(texts))]
         for version, rule in by_version.items():
+            rows = pc.list_parent_indices(due_versions).filter(pc.equal(due_versions.flatten(), version))
             # RE2 rules out nearly every text at memory speed; Python then locates the matches in the few others.
-            matches = pc.match_substring_regex(texts, rule.pattern).to_numpy(zero_copy_only=False)
-            for row in np.flatnonzero(matches):
-                if version in due_versions[row].as_py():
-                    findings[row] += [(version, *span) for span in rule.spans(texts[row].as_py())]
+            for row in rows.filter(pc.match_substring_regex(texts.take(rows), rule.pattern)).to_pylist():
+                findings[row] += [(version, *span) for span in rule.spans(texts[row].as_py())]
         return pa.array(findings, result_type)
 
     return F.arrow_udf(scan, _FINDINGS)("text", due)

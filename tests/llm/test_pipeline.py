@@ -1,5 +1,6 @@
 """Every stage of the corpus pipeline takes effect on what the stage before it kept."""
 
+import random
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -8,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import lowest_linked, reach_80_percent, sample, shingles_of, words_of
-from tests.support import sample_tables
+from tests.llm.support import frame, lowest_linked, prose, reach_80_percent, sample, shingles_of, words_of
+from tests.support import assert_same_rows, sample_tables
 
 
 def test_the_stages_in_turn(spark):
@@ -34,6 +35,20 @@ def test_the_stages_in_turn(spark):
     assert sharded == mixed and set(tables[-1]["shard"].to_pylist()) == set(range(40))
 
 
+def test_odd_rows_and_clashing_columns_pass_through_unchanged(spark, tmp_path):
+    chance = random.Random(1)
+    item, long = prose(chance, 20), prose(chance, 100_000)
+    survivors = [(None, "a", "no id"), (1, "a", None), (2, "a", ""), (3, None, long), (4, "a", "two words")]
+    docs = frame(spark, [*survivors, survivors[-1], (5, "a", "TWO  words"), (6, "b", item)], "doc_id source text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, [(None, 0), (1, None)], "doc_id quality").write.parquet(str(tmp_path / "labels.parquet"))
+    frame(spark, [(None, item), (1, None)], "item_id text").write.parquet(str(tmp_path / "benchmark.parquet"))
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.select("shard", "slot").distinct().count() == result.count()
+    expected = frame(spark, survivors, "doc_id source text").drop("shard")
+    assert_same_rows(result.drop("shard", "slot").distinct(), expected)
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{sample_tables('sf0.001')}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
