@@ -2,6 +2,10 @@
 
 Each stage receives all that the one before it kept. `run` stores every stage as Parquet in the
 cluster's shared folder, so a lost executor costs part of one stage at most.
+
+Rows pass through unchanged, with any extra columns; only ones named `shard` or `slot` are replaced.
+Null text counts as empty, and a null source is a source of its own. Of rows that are equal in id
+and text, null included, one survives near-dedup. Empty tables give an empty result.
 """
 
 from __future__ import annotations
