@@ -87,6 +87,16 @@ def test_a_poll_a_year_late_is_set_aside_but_still_counted(spark, tmp_path, ware
     assert tuples(spark.table(warehouse.qualified(stations.HOURLY)), "avg_bikes") == [(1,), (5,)]
 
 
+def test_the_newest_poll_wins_and_a_tie_goes_to_the_last_entry_of_the_last_file(spark, tmp_path, warehouse):
+    def arrive(files):
+        data = add_rows(tmp_path / "data", LANDED_FILES, files)
+        return tuples(streaming.stream_station_latest_state(spark, data, warehouse), "num_bikes_available")
+
+    noon = datetime(2021, 3, 1, 12)
+    assert arrive(poll("a", noon, [1, 2, 3]) + poll("b", noon, [4, None])) == [(None,)]
+    assert arrive(poll("c", noon - timedelta(1), [5])) == [(None,)]
+
+
 def polls_of(day, batch):
     return poll(f"p{batch}", datetime(2021, 1, 1) + timedelta(day), [batch])
 
