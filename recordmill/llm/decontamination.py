@@ -25,7 +25,7 @@ from recordmill.functions.expressions import total
 from recordmill.llm.arrays import GOLDEN, eight_bytes, numbered
 from recordmill.llm.cgk import closest_passage, lsh_keys
 from recordmill.llm.corpus import row_identity
-from recordmill.llm.texts import folded, per_text, whole_text
+from recordmill.llm.texts import folded, per_text, pieces, whole_text
 from recordmill.operators.frames import stacked
 from recordmill.operators.joins import broadcast_if_small
 from recordmill.scratch import checkpointed
@@ -38,8 +38,7 @@ _GRAM_SIZES = (12, 8, 6, 4, 3, 2, 1)
 _WALKS_PER_BATCH = 16
 _MAX_WALKS = 2048
 _WINDOWS_AT_ONCE = 2048
-# All windows of a piece walk in step, so larger pieces share the cost of a step more widely.
-_PIECE_BYTES = 2 << 20
+_SEARCHED_BYTES = 64 << 20
 _CALIBRATION_TRIALS = 400
 _MATCHES = "array<struct<item_id: bigint, distance: int, start: bigint, end: bigint>>"
 
@@ -84,7 +83,7 @@ def find_leaks(
     def leaks_of(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = _Index.build(rows.sort_by([("item_id", "ascending"), ("text", "ascending")]), tolerance)
-        found = docs.select("doc_id", per_text(index.search, _MATCHES, "text", _PIECE_BYTES).alias("matches"))
+        found = docs.select("doc_id", per_text(index.search, _MATCHES, "text", _SEARCHED_BYTES).alias("matches"))
         return checkpointed(found.select("doc_id", F.inline("matches")))
 
     return stacked(map(leaks_of, range(blocks)))
@@ -113,16 +112,21 @@ class _SizeClass:
 
     @property
     def gram_size(self) -> int:
-        return next(size for size in _GRAM_SIZES if 6 * self._surviving(size) >= self.size)
+        return next(size for size in _GRAM_SIZES if 6 * self._surviving(size, self.max_edits) >= self.size)
 
-    def _surviving(self, gram_size: int) -> int:
-        return self.size - gram_size + 1 - self.max_edits * gram_size
+    @property
+    def attempts(self) -> list[tuple[int, range]]:
+        """(edits, walks) to try in turn. One walk finds every exact copy, which spares its neighbors all the others."""
+        return [(0, range(1)), *((self.max_edits, walks) for walks in _batches(self.walks))]
+
+    def _surviving(self, gram_size: int, edits: int) -> int:
+        return self.size - gram_size + 1 - edits * gram_size
 
-    def possible_starts(self, known: np.ndarray) -> np.ndarray:
+    def possible_starts(self, known: np.ndarray, edits: int) -> np.ndarray:
         """The starts of all windows that hold enough known q-grams, given the sorted positions of those."""
-        lasts = known[self._surviving(self.gram_size) - 1 :]
+        lasts = known[self._surviving(self.gram_size, edits) - 1 :]
         firsts = known[: len(lasts)]
-        earliest = np.maximum(lasts - (self.size + self.max_edits - self.gram_size), np.append(0, firsts + 1)[:-1])
+        earliest = np.maximum(lasts - (self.size + edits - self.gram_size), np.append(0, firsts + 1)[:-1])
         run, offset = numbered(np.maximum(firsts - earliest + 1, 0))
         return earliest[run] + offset
 
@@ -171,22 +175,30 @@ class _Index:
         return cls(rows["item_id"].to_pylist(), items, classes, tolerance)
 
     def search(self, texts: pa.Array) -> pa.Array:
-        codes, bounds, origins = folded(texts.to_pylist(), _COMPARED)
-        closest = [{} for _ in range(len(texts))]
-        for row, item, distance, start, end in sorted(self._passages(codes, bounds), reverse=True):
-            closest[row][item] = (self.item_ids[item], distance, max(origins[start], 0), origins[end - 1] + 1)
+        """Each text's matches. The few texts with a window to walk are gathered first, so that theirs walk in step."""
+        suspects = np.concatenate([piece.start + self._suspects(texts[piece]) for piece in pieces(texts)])
+        gathered, closest = texts.take(suspects), [{} for _ in range(len(texts))]
+        for piece in pieces(gathered):
+            codes, bounds, origins = folded(gathered[piece].to_pylist(), _COMPARED)
+            for row, item, distance, start, end in sorted(self._passages(codes, bounds), reverse=True):
+                span = max(origins[start], 0), origins[end - 1] + 1
+                closest[suspects[piece][row]][item] = (self.item_ids[item], distance, *span)
         match = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int64(), "end": pa.int64()})
         return pa.array([list(found.values()) for found in closest], pa.list_(match))
 
+    def _suspects(self, texts: pa.Array) -> np.ndarray:
+        codes, bounds, _ = folded(texts.to_pylist(), _COMPARED)
+        by_class = zip(self.classes, self._known_grams(codes.astype(np.uint8)))
+        starts = (size_class.possible_starts(known, size_class.max_edits) for size_class, known in by_class)
+        return np.unique(np.searchsorted(bounds, np.concatenate([[], *starts]), side="right") - 1)
+
     def _passages(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, distance, start, end) of verified candidates. Windows over a match are not walked again."""
         # Keys use the low byte of each code point, which can only add candidates.
         symbols, verified = np.concatenate([codes.astype(np.uint8), np.zeros(_SIZES[-1], np.uint8)]), set()
         for size_class, known in zip(self.classes, self._known_grams(symbols[: len(codes)])):
-            for walks in _batches(size_class.walks):
-                if not (starts := size_class.possible_starts(known)).size:
-                    break
-                unexplained = np.ones(len(known), bool)
+            for edits, walks in size_class.attempts:
+                starts, unexplained = size_class.possible_starts(known, edits), np.ones(len(known), bool)
                 for start, number, offset in size_class.candidates(symbols, starts, walks):
                     row, item = np.searchsorted(bounds, start, side="right") - 1, self.items[number]
                     region = (start - offset) // len(item)
@@ -237,8 +249,7 @@ def _edited(window: np.ndarray, edits: int, random: np.random.Generator) -> np.n
 
 
 def _batches(walks: int) -> list[range]:
-    """The first walk finds every exact copy, so it runs alone."""
-    return [range(1), *(range(first, first + _WALKS_PER_BATCH) for first in range(1, walks, _WALKS_PER_BATCH))]
+    return [range(first, first + _WALKS_PER_BATCH) for first in range(0, walks, _WALKS_PER_BATCH)]
 
 
 def _gram_hashes(symbols: np.ndarray, size: int, bits: int) -> np.ndarray:
