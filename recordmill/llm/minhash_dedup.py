@@ -30,7 +30,7 @@ from recordmill.llm.texts import per_text, pieces, whole_text
 from recordmill.operators.components import connected_components
 from recordmill.operators.frames import spread
 from recordmill.operators.joins import broadcast_if_small, salted_join
-from recordmill.scratch import checkpointed, checkpointed_with
+from recordmill.scratch import checkpointed
 
 BLOCK_DOCUMENTS = 1024
 
@@ -163,10 +163,10 @@ def _confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_block_counts(members: DataFrame) -> tuple[DataFrame, bool]:
-    """Members with their neighborhood's `size` and number of `blocks`, and whether any has several."""
+    """Members with their neighborhood's number of `blocks` and, if it is split, its `size`; and whether any is."""
     sizes = members.groupBy("neighborhood").agg(F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("blocks"))
-    sizes, found = checkpointed_with(sizes, split=F.count_if(F.col("blocks") > 1))
-    return salted_join(members, sizes, "neighborhood", "size", "node"), found["split"] > 0
+    split = broadcast_if_small(sizes.where("blocks > 1"))
+    return members.join(split, "neighborhood", "left").fillna({"blocks": 1}), not split.isEmpty()
 
 
 def _in_blocks(sized: DataFrame) -> DataFrame:
