@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.llm.bin_packing import Packing, best_fit_decreasing, fit_into
-from recordmill.operators.joins import salted_join
+from recordmill.operators.joins import broadcast_if_small, salted_join
 from recordmill.operators.ranking import number_rows, number_within_groups
 from recordmill.scratch import checkpointed
 
 # The bytes that frame each document in a shard: its id and its length.
 RECORD_OVERHEAD = 16
 
+_PART_BYTES = 64 << 20
+
 
 def record_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD
@@ -69,7 +71,7 @@ def assign_shards(
 
 
 def shard_documents(docs: DataFrame, *, capacity: int | None = None, shards: int | None = None) -> DataFrame:
-    """`docs` with the `shard` and `slot` of `assign_shards`, each shard in one partition in the order of its slots.
+    """`docs` with the `shard` and `slot` of `assign_shards`, dealt to tasks in runs of slots of about 64 MiB.
 
     Rows with the same id and text are repeats of one document, and take their other columns from
     one of them. Columns named `shard` or `slot` are replaced.
@@ -77,13 +79,17 @@ def shard_documents(docs: DataFrame, *, capacity: int | None = None, shards: int
     manifest = assign_shards(docs, capacity=capacity, shards=shards)
     identity = F.struct("doc_id", record_bytes().alias("size"), _checksum().alias("text_crc32"))
     contents = docs.drop("shard", "slot").select(identity.alias("identity"), F.struct("*").alias("row"))
-    places = manifest.select(F.struct("doc_id", "size", "text_crc32").alias("identity"), "shard", "slot")
-    placed = places.join(contents.dropDuplicates(["identity"]), "identity").select("row.*", "shard", "slot")
-    return placed.repartition("shard").sortWithinPartitions("shard", "slot")
+    # Shards hold documents of very different sizes, so ranges of equally many rows would be far from equal in bytes.
+    parts = manifest.groupBy("shard").agg(F.ceil(_PART_BYTES / F.avg("size")).alias("slots_per_part"))
+    places = manifest.join(broadcast_if_small(parts), "shard").selectExpr(
+        "struct(doc_id, size, text_crc32) AS identity", "shard", "slot", "slot DIV slots_per_part AS part"
+    )
+    placed = places.join(contents.dropDuplicates(["identity"]), "identity").repartition("shard", "part")
+    return placed.select("row.*", "shard", "slot").sortWithinPartitions("shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `shard_documents` to the new folder `path`, as one Parquet file per shard."""
+    """Write the result of `shard_documents` to the new folder `path`, one folder of sorted files per shard."""
     sharded.write.partitionBy("shard").parquet(path)
 
 

@@ -76,9 +76,9 @@ def test_a_fixed_capacity_with_a_hot_group(spark):
 def test_odd_rows_survive_a_round_trip_through_shard_files(spark, tmp_path):
     docs = frame(spark, [(1, None), (2, ""), (3, "é" * 10**6), (4, "a"), (4, "a"), (4, "b"), (None, "a"), (None, None)])
     write_shards(shard_documents(docs, shards=9), str(tmp_path / "shards"))
-    files = list((tmp_path / "shards").glob("shard=*/*.parquet"))
-    assert len(files) == 4
-    for slots in (pq.read_table(file, columns=["slot"])["slot"].to_pylist() for file in files):
+    folders = list((tmp_path / "shards").glob("shard=*"))
+    assert len(folders) == 4
+    for slots in (pq.read_table(folder, columns=["slot"])["slot"].to_pylist() for folder in folders):
         assert slots == list(range(len(slots)))
     unchanged = docs.drop("shard").columns
     assert tuples(spark.read.parquet(str(tmp_path / "shards")), *unchanged) == tuples(docs, *unchanged)
