@@ -16,6 +16,8 @@ from recordmill.scratch import checkpointed
 RECORD_OVERHEAD = 16
 
 _PART_BYTES = 64 << 20
+# JSON would otherwise cut times to milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def record_bytes() -> Column:
@@ -44,45 +46,24 @@ def assign_shards(
     rows and null ids each get a slot. Groups of equal size are ordered by their digest. With fewer
     groups than shards, the last shards are empty. Other columns are ignored.
     """
-    if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
-        raise ValueError("Give either a positive capacity or a positive number of shards")
-    text = F.coalesce("text", F.lit(""))
-    group = text if group is None else F.to_json(F.array(group))
-    rows = checkpointed(
-        docs.select(
-            "doc_id",
-            F.greatest(record_bytes() if size is None else size.cast("bigint"), F.lit(0)).alias("size"),
-            _checksum().alias("text_crc32"),
-            F.unhex(F.sha2(group, 256)).alias("group"),
-        )
-    )
-    sums = rows.groupBy("group").agg(F.sum("size").alias("group_size"), F.count("*").alias("members"))
-    groups = number_rows(sums, [F.desc("group_size"), "group"], "rank", start=0)
-
-    sizes = groups.groupBy("group_size").count().toArrow()
-    histogram = sorted(zip(sizes["group_size"].to_pylist(), sizes["count"].to_pylist()), reverse=True)
-    packing = best_fit_decreasing(histogram, capacity) if capacity else fit_into(histogram, shards)
-
-    placed = salted_join(rows, groups, "group", "members", "doc_id").withColumn("shard", _bin_of_rank(packing))
-    manifest = checkpointed(placed.select("doc_id", "size", "text_crc32", "shard"))
-    order = [F.xxhash64("doc_id", "text_crc32"), "doc_id", "text_crc32", "size"]
-    slotted = number_within_groups(manifest, "shard", order, "slot")
-    return slotted.select(*manifest.columns, (F.col("slot") - 1).alias("slot"))
+    return _manifest(docs.select(*_record(size), _group_digest(group)), capacity, shards)
 
 
 def shard_documents(docs: DataFrame, *, capacity: int | None = None, shards: int | None = None) -> DataFrame:
     """`docs` with the `shard` and `slot` of `assign_shards`, dealt to tasks in runs of slots of about 64 MiB.
 
-    Rows with the same id and text are repeats of one document, and take their other columns from
-    one of them. Columns named `shard` or `slot` are replaced.
+    Every row comes out once and unchanged, even where ids are null or repeated; rows that are equal
+    in id and text take neighboring slots. Columns named `shard` or `slot` are replaced.
     """
-    manifest = assign_shards(docs, capacity=capacity, shards=shards)
-    identity = F.struct("doc_id", record_bytes().alias("size"), _checksum().alias("text_crc32"))
-    contents = docs.drop("shard", "slot").select(identity.alias("identity"), F.struct("*").alias("row"))
+    docs = docs.drop("shard", "slot")
+    other_columns = F.to_json(F.struct("*").dropFields("text"), _EXACT_TIMES)
+    identity = [*_record(), F.xxhash64(other_columns, "text").alias("row_hash")]
+    manifest = _manifest(docs.select(*identity, _group_digest()), capacity, shards)
+    contents = docs.select(F.struct(*identity).alias("identity"), F.struct("*").alias("row"))
     # Shards hold documents of very different sizes, so ranges of equally many rows would be far from equal in bytes.
     parts = manifest.groupBy("shard").agg(F.ceil(_PART_BYTES / F.avg("size")).alias("slots_per_part"))
     places = manifest.join(broadcast_if_small(parts), "shard").selectExpr(
-        "struct(doc_id, size, text_crc32) AS identity", "shard", "slot", "slot DIV slots_per_part AS part"
+        "struct(doc_id, size, text_crc32, row_hash) AS identity", "shard", "slot", "slot DIV slots_per_part AS part"
     )
     placed = places.join(contents.dropDuplicates(["identity"]), "identity").repartition("shard", "part")
     return placed.select("row.*", "shard", "slot").sortWithinPartitions("shard", "slot")
@@ -93,8 +74,33 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.write.partitionBy("shard").parquet(path)
 
 
-def _checksum() -> Column:
-    return F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+def _record(size: Column | None = None) -> list[Column]:
+    size = F.greatest(record_bytes() if size is None else size.cast("bigint"), F.lit(0))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return [F.col("doc_id"), size.alias("size"), checksum.alias("text_crc32")]
+
+
+def _group_digest(group: Column | None = None) -> Column:
+    key = F.coalesce("text", F.lit("")) if group is None else F.to_json(F.array(group), _EXACT_TIMES)
+    return F.unhex(F.sha2(key, 256)).alias("group")
+
+
+def _manifest(records: DataFrame, capacity: int | None, shards: int | None) -> DataFrame:
+    """`records` with a `shard` and a `slot` in place of their `group`."""
+    if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
+        raise ValueError("Give either a positive capacity or a positive number of shards")
+    rows, columns = checkpointed(records), records.drop("group").columns
+    sums = rows.groupBy("group").agg(F.sum("size").alias("group_size"), F.count("*").alias("members"))
+    groups = number_rows(sums, [F.desc("group_size"), "group"], "rank", start=0)
+
+    sizes = groups.groupBy("group_size").count().toArrow()
+    histogram = sorted(zip(sizes["group_size"].to_pylist(), sizes["count"].to_pylist()), reverse=True)
+    packing = best_fit_decreasing(histogram, capacity) if capacity else fit_into(histogram, shards)
+
+    placed = salted_join(rows, groups, "group", "members", "doc_id").withColumn("shard", _bin_of_rank(packing))
+    manifest = checkpointed(placed.select(*columns, "shard"))
+    slotted = number_within_groups(manifest, "shard", [F.xxhash64("doc_id", "text_crc32"), *columns], "slot")
+    return slotted.select(*manifest.columns, (F.col("slot") - 1).alias("slot"))
 
 
 def _bin_of_rank(packing: Packing) -> Column:

@@ -84,6 +84,17 @@ def test_odd_rows_survive_a_round_trip_through_shard_files(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "shards")), *unchanged) == tuples(docs, *unchanged)
 
 
+def test_rows_that_share_an_id_keep_their_own_columns(spark):
+    # The last two texts have the same length and the same CRC-32.
+    rows = [(1, "a", "x"), (1, "b", "x"), (1, None, "x"), (2, "a", None), (2, "a", "")]
+    rows += [(None, "a", "plumless"), (None, "a", "buckeroo")]
+    docs = frame(spark, rows, "doc_id source text").withColumn("a.map", F.create_map(F.lit("from"), "source"))
+    sharded = shard_documents(docs, shards=2).toArrow()
+    assert tuples(sharded, "doc_id", "source", "text") == tuples(docs, "doc_id", "source", "text")
+    place = ["doc_id", "shard", "slot"]
+    assert tuples(sharded, *place) == tuples(assign_shards(docs, shards=2), *place)
+
+
 def test_an_empty_table_and_contradicting_options(spark):
     assert assign_shards(frame(spark, []), shards=3).isEmpty()
     with pytest.raises(ValueError, match="either"):
