@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordmill.functions.expressions import total
 from recordmill.llm.secret_rules import DEFAULT_RULES, Rule
 from recordmill.llm.texts import whole_text
+from recordmill.operators.frames import stacked
 from recordmill.operators.joins import broadcast_if_small, salted_join
 from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.tables import Table
@@ -39,9 +39,13 @@ def scan_secrets(
     """The `keys` of every row of `versions`, its content address `blob`, and the `findings` in its whole `text`.
 
     A row is one version of one file, and `keys` say which, such as path and revision. Only the
-    pairs of blob and rule version that the warehouse's ledger lacks are scanned, each blob through
-    one of its rows, and the ledger gains them all or not at all. The `secret_scan` table reports
-    how many they were. Findings are (kind, start, end), by start and then in the order of `rules`.
+    pairs of blob and rule version that the warehouse's ledger lacks are scanned, and the ledger
+    gains them all or not at all. The `secret_scan` table reports how many they were. Findings are
+    (kind, start, end), by start and then in the order of `rules`.
+
+    A rule that is due for every blob, as on a first load or after the rule changed, is applied where
+    the texts lie, once per blob and batch, so that no text is shuffled. For the other rules a join
+    picks one row of each unseen blob.
 
     Null text counts as empty and has no findings. Repeated rows and null keys each get their
     result. Other columns are ignored, and keys may have any name but those of the two results.
@@ -50,9 +54,11 @@ def scan_secrets(
         F.struct(*keys).alias("version"), whole_text().alias("text"), F.xxhash64(*keys).alias("carrier")
     ).withColumn("blob", F.unhex(F.sha2("text", 256)))
     paths = checkpointed(addressed.drop("text"))
-    blobs = checkpointed(paths.groupBy("blob").agg(F.min("carrier").alias("carrier"), F.count("*").alias("paths")))
+    blobs, measured = checkpointed_with(
+        paths.groupBy("blob").agg(F.min("carrier").alias("carrier"), F.count("*").alias("paths")), blobs=F.count("*")
+    )
 
-    _scan_unseen(addressed, blobs, warehouse, rules)
+    _scan_unseen(addressed, blobs, measured["blobs"], warehouse, rules)
 
     found = checkpointed(blobs.select("blob", "paths").join(_current_findings(warehouse, rules), "blob"))
     return salted_join(paths, found, "blob", "paths", "carrier", "left").select(
@@ -60,36 +66,50 @@ def scan_secrets(
     )
 
 
-def _scan_unseen(addressed: DataFrame, blobs: DataFrame, warehouse: Warehouse, rules: Sequence[Rule]) -> None:
+def _scan_unseen(
+    addressed: DataFrame, blobs: DataFrame, num_blobs: int, warehouse: Warehouse, rules: Sequence[Rule]
+) -> None:
     applied = F.array_intersect(_versions(rules), F.flatten(F.collect_list("rules")))
     seen = _ledger(warehouse).groupBy("blob").agg(applied.alias("seen"))
-    due = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
-    unseen, figures = checkpointed_with(
-        blobs.join(seen, "blob", "left").where(F.size(due) > 0).select("blob", "carrier", "seen"),
-        blobs_scanned=F.count("*"),
-        pairs_scanned=total(F.size(due)),
+    unseen, blobs_due = checkpointed_with(
+        blobs.join(seen, "blob", "left").where(F.size(_due(rules)) > 0).select("blob", "carrier", "seen"),
+        any_rule=F.count("*"),
+        **{rule.version: F.count_if(F.size(_due([rule])) > 0) for rule in rules},
     )
-    if figures["blobs_scanned"]:
-        carriers = addressed.join(broadcast_if_small(unseen), ["blob", "carrier"])
-        scanned = carriers.select("blob", due.alias("rules"), _findings(rules, due).alias("findings"))
-        warehouse.append(LEDGER, scanned.dropDuplicates(["blob"]))
+    figures = {"blobs_scanned": blobs_due.pop("any_rule"), "pairs_scanned": sum(blobs_due.values())}
+
+    scans = []
+    if due_for_all := [rule for rule in rules if 0 < blobs_due[rule.version] == num_blobs]:
+        scans.append(_ledger_rows(addressed, due_for_all, _versions(due_for_all)))
+    if due_for_some := [rule for rule in rules if 0 < blobs_due[rule.version] < num_blobs]:
+        wanted = broadcast_if_small(unseen.where(F.size(_due(due_for_some)) > 0))
+        scans.append(_ledger_rows(addressed.join(wanted, ["blob", "carrier"]), due_for_some, _due(due_for_some)))
+    if scans:
+        warehouse.append(LEDGER, stacked(scans))
     warehouse.report("secret_scan", "What the latest secret scan had to read.", figures)
 
 
-def _findings(rules: Sequence[Rule], due: Column) -> Column:
+def _due(rules: Sequence[Rule]) -> Column:
+    return F.array_except(_versions(rules), F.coalesce("seen", F.array()))
+
+
+def _ledger_rows(addressed: DataFrame, rules: Sequence[Rule], due: Column) -> DataFrame:
+    """One row per blob, with what those of `rules` find in it whose versions `due` lists."""
     by_version = {rule.version: rule for rule in rules}
     result_type = pa.list_(pa.struct({"rule": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
-    def scan(texts: pa.Array, due_versions: pa.Array) -> pa.Array:
-        findings = [[] for _ in range(len(texts))]
+    def scan(blobs: pa.Array, texts: pa.Array, due_versions: pa.Array) -> pa.Array:
+        findings, first_copies = [[] for _ in range(len(texts))], pc.index_in(blobs, blobs)
         for version, rule in by_version.items():
-            rows = pc.list_parent_indices(due_versions).filter(pc.equal(due_versions.flatten(), version))
+            due_rows = pc.list_parent_indices(due_versions).filter(pc.equal(due_versions.flatten(), version))
+            rows = first_copies.take(due_rows).unique()
             # RE2 rules out nearly every text at memory speed; Python then locates the matches in the few others.
             for row in rows.filter(pc.match_substring_regex(texts.take(rows), rule.pattern)).to_pylist():
                 findings[row] += [(version, *span) for span in rule.spans(texts[row].as_py())]
-        return pa.array(findings, result_type)
+        return pa.array(findings, result_type).take(first_copies)
 
-    return F.arrow_udf(scan, _FINDINGS)("text", due)
+    found = F.arrow_udf(scan, _FINDINGS)("blob", "text", due)
+    return addressed.select("blob", due.alias("rules"), found.alias("findings")).dropDuplicates(["blob"])
 
 
 def _current_findings(warehouse: Warehouse, rules: Sequence[Rule]) -> DataFrame:

@@ -6,8 +6,9 @@ import re
 from recordmill.llm import queries
 from recordmill.llm.secret_rules import BASE_RULES, FORMAT_RULES, Rule
 from recordmill.llm.secret_scan import LEDGER, scan_secrets
+from recordmill.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import frame, sample
-from tests.support import sample_tables, tuples
+from tests.support import sample_tables, settings, tuples
 
 ACCESS_KEY = "AKIA" + "EXAMPLE0" * 2
 HEX_KEY = "0123456789abcdef" * 2
@@ -64,7 +65,17 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, warehouse
     history += [("new", "4", ACCESS_KEY)]
     stricter = [*BASE_RULES[:2], Rule("hex", "[0-9a-f]{40,}")]
     assert scan(history, stricter) == ((3, 5), [("new", "4", "access")])
-    assert warehouse.read(LEDGER).count() == 5
+    pairs = tuples(warehouse.read(LEDGER).selectExpr("hex(blob)", "explode(rules)"))
+    assert len(pairs) == len(set(pairs)) == 6 + 5
+
+
+def test_neither_a_first_load_nor_a_new_rule_shuffles_texts(spark, warehouse, events):
+    docs = spark.read.parquet(f"{sample_tables('sf0.001')}/documents.parquet")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        for rules in (BASE_RULES[:2], BASE_RULES):
+            scan_secrets(docs, warehouse, ["doc_id"], rules)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", events.plans())
+    assert shuffled and not any("text#" in columns for columns in shuffled)
 
 
 def test_an_empty_table(spark, warehouse):
