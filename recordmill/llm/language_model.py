@@ -4,7 +4,8 @@
 
 Both factors are smoothed by adding one, and every class has room for one unknown word. The
 vocabulary is a table of all training tokens with their exact counts. Tasks hold only its most
-frequent part, and a join looks up the rest, so no token that is frequent in training is shuffled.
+frequent part, and joins look up the rest. No token is shuffled that is frequent in training or in
+the scored texts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,13 @@ from recordmill.llm.counting import collect_counts
 from recordmill.llm.lexicon import LOOKUP_BYTES, Lexicon, count_tokens, frequent_tokens, tokenized
 from recordmill.llm.texts import per_text, whole_text
 from recordmill.llm.word_classes import cluster_words
+from recordmill.operators.joins import broadcast_if_small
+from recordmill.operators.ranking import top_rows
 from recordmill.scratch import checkpointed, checkpointed_with
 
+# Any token beyond the busiest this many makes less than a ten-thousandth of the look-ups.
+_BUSIEST_TOKENS = 10_000
+
 
 @dataclass(frozen=True)
 class ClassModel:
@@ -85,7 +91,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     partial = docs.select("doc_id", _scored_by_lexicon(model).alias("partial"))
     rows = checkpointed(partial.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*"))
-    looked_up = rows.select("row", F.explode("others").alias("token")).join(model.vocabulary.hint("merge"), "token")
+    looked_up = _with_counts(rows.select("row", F.explode("others").alias("token")), model.vocabulary)
     others = looked_up.groupBy("row").agg(
         F.count("*").alias("other_known"), F.sum(F.log10(F.col("count") + 1)).alias("other_log_counts")
     )
@@ -103,6 +109,14 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _with_counts(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The occurrences of known tokens with their training `count`. The busiest tokens are looked up in place."""
+    ranked = top_rows(occurrences.groupBy("token").count(), [F.desc("count"), "token"], _BUSIEST_TOKENS)
+    busiest = broadcast_if_small(ranked.select("token"))
+    busy = occurrences.join(broadcast_if_small(vocabulary.join(busiest, "token", "left_semi")), "token")
+    return busy.unionByName(occurrences.join(busiest, "token", "left_anti").join(vocabulary.hint("merge"), "token"))
+
+
 def _scored_by_lexicon(model: ClassModel) -> Column:
     """Everything about a text's score but the counts of its `others`, the tokens that the lexicon lacks."""
     lexicon, classes, log_transitions = model.lexicon, model.classes, model.log_transitions()

@@ -13,7 +13,7 @@ from recordmill.llm import expected_sql, queries
 from recordmill.llm.language_model import fit_class_model, score_texts
 from recordmill.llm.word_classes import exchange
 from tests.llm.support import frame, prose, words_of
-from tests.support import assert_same_rows, run_sql, sample_tables, tuples
+from tests.support import assert_same_rows, run_sql, sample_tables, settings, tuples
 
 PARTS_OF_SPEECH = [[f"{number}{ending}" for number in range(12)] for ending in ("-the", "-noun", "-verb")]
 
@@ -86,6 +86,14 @@ def test_scores_equal_plain_counting_on_odd_rows(spark, model, training_texts):
     assert scored[4][-1] < 15 and scored[5][-1] > 1000
 
 
+def test_words_that_are_frequent_only_in_the_scored_texts_are_not_gathered(spark, model, training_texts, events):
+    rare = training_texts[-1].split()[0]
+    docs = frame(spark, [(row, f"{rare} unheard-of " * 100) for row in range(300)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert set(tuples(score_texts(docs, model), "n_tokens", "n_known")) == {(201, 101)}
+    assert 0 < events.largest_task_input() < 3000
+
+
 def test_empty_tables(spark):
     untrained = fit_class_model(frame(spark, []), num_classes=4)
     assert score_texts(frame(spark, []), untrained).isEmpty()
