@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordmill.functions.expressions import ColumnOrName, as_column
-from recordmill.scratch import checkpointed_with
+from recordmill.functions.expressions import ColumnOrName, any_of, as_column
+from recordmill.scratch import checkpointed, checkpointed_with
 
 BROADCAST_LIMIT_SETTING = "spark.recordmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -29,10 +29,41 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     before learning the size. Beyond the limit the join is a sort-merge join, whose skewed
     partitions adaptive execution splits.
     """
+    saved, is_small = _measured(rows)
+    return F.broadcast(saved) if is_small else saved.hint("merge")
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of `rows`, of which any share may have the same `keys`, to a `table` of any size.
+
+    The table is computed once, and broadcast if its measured size allows. Otherwise one more pass
+    over the keys of `rows` finds the busy ones. Their rows are dealt to many tasks by the partition
+    that they come from, and their part of the table is copied to each.
+    """
+    keys, (saved, is_small) = list(keys), _measured(table)
+    if is_small:
+        return rows.join(F.broadcast(saved), keys, how)
+    needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _rows_per_salt(rows)).alias("_ways"))
+    hot = F.broadcast(checkpointed(needed.where("_ways > 1").orderBy(F.desc("_ways"), *keys).limit(_SALTED_KEYS)))
+    ways = F.coalesce("_ways", F.lit(1))
+    # A null key matches nothing, so its rows may go anywhere.
+    keyless = any_of(F.col(key).isNull() for key in keys)
+    salt = F.when(keyless, F.spark_partition_id()).otherwise(F.spark_partition_id() % ways)
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_ways")
+    copied = saved.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _rows_per_salt(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """A checkpoint of `rows`, and whether it is within the broadcast limit."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = sum((_size(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema), F.lit(16))
     saved, measured = checkpointed_with(rows, size=F.sum(row_bytes))
-    return F.broadcast(saved) if (measured["size"] or 0) <= limit else saved.hint("merge")
+    return saved, (measured["size"] or 0) <= limit
 
 
 def _size(value: Column, data_type: T.DataType) -> Column | int:
@@ -62,8 +93,7 @@ def salted_join(
     The rows of a large group are dealt by `spread_by` to as many tasks as its size needs, and only
     its row of `groups` is copied. `groups` is read twice, so pass a checkpoint or a stored table.
     """
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    ways = F.greatest(F.ceil(F.col(size) / rows_per_salt), F.lit(1))
+    ways = F.greatest(F.ceil(F.col(size) / _rows_per_salt(rows)), F.lit(1))
     hot = groups.where(ways > 1).orderBy(F.desc(size), key).limit(_SALTED_KEYS).select(key, ways.alias("_ways"))
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_ways", F.lit(1)))
     salted = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions import geometry
 from recordmill.operators.frames import computed_once, spread, stacked
-from recordmill.operators.joins import broadcast_if_small
+from recordmill.operators.joins import lookup_join
 from recordmill.scratch import checkpointed_with
 
 _CELL = ["_cell_x", "_cell_y"]
@@ -92,7 +92,7 @@ def locate_points(points: DataFrame, x: str, y: str, layer: Layer, name: str, *,
         pitch, entries = part.index_pitch, f"_entries_{number}"
         index = _cell_index(part, pitch).groupBy(*_CELL).agg(F.collect_list(F.struct("shape", "border")).alias(entries))
         in_cells = joined.withColumns({"_cell_x": F.floor(F.col(x) / pitch), "_cell_y": F.floor(F.col(y) / pitch)})
-        joined = in_cells.join(broadcast_if_small(index), _CELL, "left")
+        joined = lookup_join(in_cells, index, _CELL, "left")
         matches.append(f"coalesce(filter({entries}, entry -> entry.border IS NULL OR {contains}).shape, array())")
     located = computed_once(joined, **{name: F.expr(f"sort_array(concat({', '.join(matches)}))")})
     return located.select(*points.columns, name)
@@ -106,7 +106,7 @@ def intersecting_pairs(small: Layer, identity: Sequence[str], large: Layer) -> D
 
     def touching(probes: Layer, indexed: Layer) -> DataFrame:
         pitch = max(indexed.index_pitch, probes.extent)
-        entries = _in_cells(probes, pitch, "a").join(broadcast_if_small(_cell_index(indexed, pitch)), _CELL)
+        entries = lookup_join(_in_cells(probes, pitch, "a"), _cell_index(indexed, pitch), _CELL)
         in_cell = " AND ".join(f"floor(anchor.{axis} / {pitch!r}D) = _cell_{axis}" for axis in "xy")
         anchors = f"filter(a.anchors, anchor -> {in_cell})"
         near_border = geometry.intersects_sql("a", anchors, "border")
@@ -126,8 +126,8 @@ def nearby_pairs(many: Layer, few: Layer, same: Sequence[str] = ()) -> DataFrame
 
     def meeting(probes: Layer, indexed: Layer) -> DataFrame:
         pitch = max(probes.extent, indexed.extent)
-        index = broadcast_if_small(_in_cells(indexed, pitch, "b", same))
-        pairs = _in_cells(probes, pitch, "a", same).join(index, [*_CELL, *same])
+        index = _in_cells(indexed, pitch, "b", same)
+        pairs = lookup_join(_in_cells(probes, pitch, "a", same), index, [*_CELL, *same])
         corner = {axis: f"greatest(a.envelope.min_{axis}, b.envelope.min_{axis})" for axis in "xy"}
         once = " AND ".join(f"floor({corner[axis]} / {pitch!r}D) = _cell_{axis}" for axis in "xy")
         return pairs.where(geometry.envelopes_meet("a.envelope", "b.envelope") & F.expr(once)).select("a", "b")

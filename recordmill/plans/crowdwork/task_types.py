@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recordmill.functions.cleaning import trimmed_or_null
 from recordmill.functions.expressions import total
 from recordmill.operators.frames import stacked
-from recordmill.operators.joins import broadcast_if_small
+from recordmill.operators.joins import lookup_join
 from recordmill.scratch import checkpointed, checkpointed_with
 from recordmill.sources.raw_tables import TASK_BATCHES
 from recordmill.sources.tables import Table
@@ -46,7 +46,7 @@ def word_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
     """
     counts = training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
     evidence = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
-    return counts.join(broadcast_if_small(priors), "label").select("word", "label", "prior", evidence.alias("evidence"))
+    return lookup_join(counts, priors, ["label"]).select("word", "label", "prior", evidence.alias("evidence"))
 
 
 def classify(training: DataFrame, unseen: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def classify(training: DataFrame, unseen: DataFrame) -> DataFrame:
     )
     priors = sizes.select("label", (F.col("count") / found["batches"]).alias("prior"))
     words = unseen.select("group_id", F.explode("words").alias("word"))
-    supported = words.join(broadcast_if_small(word_evidence(training, priors)), "word")
+    supported = lookup_join(words, word_evidence(training, priors), ["word"])
     # Of the labels without any evidence, only the commonest can win.
     baseline = F.lit(found["commonest"]).cast("string")
     unsupported = unseen.select("group_id", baseline.alias("label"), F.lit(found["highest_prior"]).alias("prior"))

@@ -5,11 +5,11 @@ from datetime import timedelta
 import pytest
 
 from recordmill.jobs import JOBS
-from recordmill.operators.joins import BROADCAST_LIMIT_SETTING
+from recordmill.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING, lookup_join
 from recordmill.operators.spatial import locate_points
 from recordmill.plans.maps.shapes import map_layer
 from recordmill.sources import raw_tables
-from tests.support import add_rows, assert_same_rows, run_sql, sample_rows, sample_tables, settings
+from tests.support import add_rows, assert_same_rows, run_sql, sample_rows, sample_tables, settings, tuples
 from tests.test_expected_sql import EXPECTED_SQL
 
 AS_IF_LARGE = {
@@ -17,6 +17,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.shuffle.partitions": 24,
 }
+NO_BROADCASTS = AS_IF_LARGE | {BROADCAST_LIMIT_SETTING: 0, ROWS_PER_SALT_SETTING: 20}
 
 # Per data set: how a row is moved under the hot key, and jobs that order or de-duplicate by that key.
 HOT_KEYS = [
@@ -64,18 +65,27 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, tmp_path, events, dataset,
         assert_same_rows(result, run_sql(EXPECTED_SQL[name], data))
 
 
-def test_a_busy_corner_is_split_when_the_map_is_too_large_to_broadcast(spark):
+def test_a_busy_corner_is_split_when_the_map_is_too_large_to_broadcast(spark, events):
     layer = map_layer(raw_tables.MAP_SHAPES.read(spark, sample_tables("sf0.001")), ["zip"], ["shape_id"])
-    half_on_one_spot = ["id", "if(id % 2 = 0, -74D, -74 + id / 2e5) AS x", "40.7D AS y"]
-    points = spark.range(60_000, numPartitions=8).selectExpr(*half_on_one_spot)
-    small_cluster = {
-        BROADCAST_LIMIT_SETTING: 0,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with settings(spark, small_cluster):
-        shuffled = locate_points(points, "x", "y", layer, "found", borders=False)
-        rows = sorted(shuffled.collect())
-    assert "SortMergeJoin(skew=true)" in shuffled._jdf.queryExecution().executedPlan().toString()
+    one_spot_nowhere_or_spread = "CASE id % 3 WHEN 0 THEN -74D WHEN 1 THEN NULL ELSE -74 + id / 2e5 END AS x"
+    points = spark.range(60_000, numPartitions=16).selectExpr("id", one_spot_nowhere_or_spread, "40.7D AS y")
+    with settings(spark, NO_BROADCASTS | {ROWS_PER_SALT_SETTING: 1000}):
+        rows = sorted(locate_points(points, "x", "y", layer, "found", borders=False).collect())
+    assert 0 < events.largest_task_input() < len(rows) / 4
     assert rows == sorted(locate_points(points, "x", "y", layer, "found", borders=False).collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_a_plain_join(spark, how):
+    rows = spark.range(600, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 1, nullif(id % 99, 3)) AS key")
+    table = spark.range(100).selectExpr("nullif(id % 50, 7) AS key", "id AS value")
+    with settings(spark, NO_BROADCASTS):
+        joined = tuples(lookup_join(rows, table, ["key"], how))
+    assert joined == tuples(rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize("name", ["task_type_classifier", "buildings_by_neighborhood", "water_connected_bodies"])
+def test_results_do_not_depend_on_whether_lookups_are_broadcast(spark, name):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 0, ROWS_PER_SALT_SETTING: 2}):
+        salted = JOBS[name](spark, sample_tables("sf0.001")).toArrow()
+    assert_same_rows(salted, JOBS[name](spark, sample_tables("sf0.001")))
