@@ -25,11 +25,10 @@ from recordmill.llm.lexicon import LOOKUP_BYTES, Lexicon, count_tokens, frequent
 from recordmill.llm.texts import per_text, whole_text
 from recordmill.llm.word_classes import cluster_words
 from recordmill.operators.joins import broadcast_if_small
-from recordmill.operators.ranking import top_rows
-from recordmill.scratch import checkpointed, checkpointed_with
+from recordmill.scratch import checkpointed_with
 
-# Any token beyond the busiest this many makes less than a ten-thousandth of the look-ups.
-_BUSIEST_TOKENS = 10_000
+# A token is busy if it makes more than this share of the look-ups, which fewer than 10,000 tokens can.
+_BUSY_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -90,8 +89,12 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     ignored, and an empty table gives no rows.
     """
     partial = docs.select("doc_id", _scored_by_lexicon(model).alias("partial"))
-    rows = checkpointed(partial.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*"))
-    looked_up = _with_counts(rows.select("row", F.explode("others").alias("token")), model.vocabulary)
+    rows, measured = checkpointed_with(
+        partial.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*"),
+        look_ups=total(F.size("others")),
+    )
+    occurrences = rows.select("row", F.explode("others").alias("token"))
+    looked_up = _with_counts(occurrences, model.vocabulary, busy_above=_BUSY_SHARE * measured["look_ups"])
     others = looked_up.groupBy("row").agg(
         F.count("*").alias("other_known"), F.sum(F.log10(F.col("count") + 1)).alias("other_log_counts")
     )
@@ -109,12 +112,11 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _with_counts(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The occurrences of known tokens with their training `count`. The busiest tokens are looked up in place."""
-    ranked = top_rows(occurrences.groupBy("token").count(), [F.desc("count"), "token"], _BUSIEST_TOKENS)
-    busiest = broadcast_if_small(ranked.select("token"))
-    busy = occurrences.join(broadcast_if_small(vocabulary.join(busiest, "token", "left_semi")), "token")
-    return busy.unionByName(occurrences.join(busiest, "token", "left_anti").join(vocabulary.hint("merge"), "token"))
+def _with_counts(occurrences: DataFrame, vocabulary: DataFrame, busy_above: float) -> DataFrame:
+    """The occurrences of known tokens with their training `count`. Busy tokens are looked up in place."""
+    busy = broadcast_if_small(occurrences.groupBy("token").count().where(F.col("count") > busy_above).select("token"))
+    in_place = occurrences.join(broadcast_if_small(vocabulary.join(busy, "token", "left_semi")), "token")
+    return in_place.unionByName(occurrences.join(busy, "token", "left_anti").join(vocabulary.hint("merge"), "token"))
 
 
 def _scored_by_lexicon(model: ClassModel) -> Column:
