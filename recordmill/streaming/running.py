@@ -33,14 +33,6 @@ def touched_partitions(rows: DataFrame, partition: str) -> Column:
     return F.col(partition).isin([value for (value,) in rows.select(partition).distinct().collect()])
 
 
-def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """A column's extremes as literals. A filter on them lets Parquet skip history that a micro-batch cannot touch."""
-    # The values travel as text, which no time zone can shift.
-    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    data_type = rows.schema[column].dataType
-    return F.lit(low).cast(data_type), F.lit(high).cast(data_type)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that a stream upserts into: a log of each micro-batch's changed rows, and a view of the newest per key.

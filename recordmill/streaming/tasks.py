@@ -23,73 +23,85 @@ from recordmill.plans.crowdwork.flows import (
 from recordmill.scratch import checkpointed
 from recordmill.sources.raw_tables import TASK_OBSERVATIONS
 from recordmill.sources.warehouse import Warehouse
-from recordmill.streaming.running import KeyedTable, run_stream, span_of
+from recordmill.streaming.running import KeyedTable, run_stream, touched_partitions
 
 DIFFS = "task_diffs"
 HOURLY_FLOW = "task_hourly_flow"
 
 _OBSERVATION = "group_id string, observation_time timestamp_ntz, hits_available bigint"
-_CHANGE = f"{_OBSERVATION}, hits_diff bigint, seconds_since_previous bigint, previous_time timestamp_ntz"
+_CHANGE = f"{_OBSERVATION}, hits_diff bigint, seconds_since_previous bigint, previous_time timestamp_ntz, day date"
+_NEWEST = f"{_OBSERVATION}, days array<date>"
 _FLOWS = ["hits_arrived", "hits_completed", "groups_arrived", "num_observations"]
 
 
 class ChangeHistory:
-    """All observations with their changes, and beside them the newest observation of every task batch.
+    """All observations with their changes, filed by day; and for every task batch its days and newest observation.
 
-    Rows that arrive on time need only the second table. Late ones also need the first, from their
-    own time on. No micro-batch reads further back than its earliest row.
+    Rows that arrive on time need only the second table. A late one also needs its successor, which
+    lies in its own day or in the batch's next, so it reads two days of the first however late it is.
     """
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.changes = KeyedTable(
-            warehouse, name, "Observations with their changes.", ["observation_time", "group_id"], _CHANGE
-        )
-        self.newest = KeyedTable(
-            warehouse, f"{name}_newest", "Each batch's last observation.", ["group_id"], _OBSERVATION, compact_after=20
+            warehouse, name, "Observations with their changes.", OBSERVATION_KEY, _CHANGE, partition_by=("day",)
         )
+        description = "Each batch's last observation, and the days on which it was observed."
+        self.newest = KeyedTable(warehouse, f"{name}_newest", description, ["group_id"], _NEWEST, compact_after=20)
 
     def absorb(self, crawled: DataFrame, batch_id: int) -> DataFrame:
         """Store what newly crawled rows add or alter, and return it with the values it replaces as struct `old`."""
         fresh = distinct_observations(crawled)
         if batch_id == 0:
-            stored, anchors = self.changes.current(batch_id), self.newest.current(batch_id)
+            stored, newest = self.changes.current(batch_id), self.newest.current(batch_id)
         else:
             fresh = checkpointed(fresh)
-            stored, anchors = self._surroundings(fresh, batch_id)
-        hits = F.max("hits_available").alias("hits_available")
-        merged = stacked([fresh, stored, anchors.withColumn("is_anchor", F.lit(True))]).groupBy(*OBSERVATION_KEY)
-        recomputed = with_changes(merged.agg(hits, F.max("is_anchor").alias("is_anchor"))).where("is_anchor IS NULL")
+            stored, newest = self._surroundings(fresh, batch_id)
+        # Anchors only give the next observation something to differ from; their own changes stand.
+        anchors = stacked([_predecessors(stored), newest]).withColumn("is_anchor", F.lit(True))
+        merged = stacked([fresh, stored, anchors]).groupBy(*OBSERVATION_KEY).agg(
+            F.max("hits_available").alias("hits_available"), F.every(F.isnotnull("is_anchor")).alias("is_anchor")
+        )
+        recomputed = with_changes(merged).where("NOT is_anchor").select("*", _day())
         values = F.struct("hits_available", "hits_diff", "previous_time")
         olds = stored.select(*OBSERVATION_KEY, values.alias("old"))
-        compared = checkpointed(recomputed.join(olds, OBSERVATION_KEY, "left"))
-        revised = compared.where(~values.eqNullSafe(F.col("old")))
+        revised = checkpointed(recomputed.join(olds, OBSERVATION_KEY, "left").where(~values.eqNullSafe(F.col("old"))))
         self.changes.upsert(revised, batch_id)
-        self.newest.upsert(_latest(compared), batch_id)
+        self.newest.upsert(_per_batch(stacked([revised, newest.withColumn("day", F.explode("days"))])), batch_id)
         return revised
 
     def _surroundings(self, fresh: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Per task batch with fresh rows: what is stored from its earliest one on, and the observation before that."""
-        touched = broadcast_if_small(fresh.groupBy("group_id").agg(F.min("observation_time").alias("since")))
-        time, (earliest, _) = F.col("observation_time"), span_of(touched, "since")
+        """The stored days that hold the successors of late rows, and the newest row of every batch with fresh ones."""
+        touched = broadcast_if_small(fresh.groupBy("group_id", _day()).agg(F.min("observation_time").alias("since")))
+        newest = checkpointed(self.newest.current(batch_id, lambda log: log.join(touched, "group_id", "left_semi")))
+        late = newest.join(touched, "group_id").where("since <= observation_time")
+        next_day = F.array_min(F.filter("days", lambda observed: observed > F.col("day")))
+        days = F.explode(F.array_compact(F.array("day", next_day))).alias("day")
+        needed = broadcast_if_small(late.select("group_id", days).distinct())
 
         def affected(log: DataFrame) -> DataFrame:
-            return log.where(time >= earliest).join(touched, "group_id").where(time >= F.col("since"))
+            return log.where(touched_partitions(needed, "day")).join(needed, needed.columns, "left_semi")
+
+        return checkpointed(self.changes.current(batch_id, only=affected)), newest
 
-        stored = checkpointed(self.changes.current(batch_id, only=affected))
-        predecessors = stored.withColumns(
-            {"observation_time": F.col("previous_time"), "hits_available": F.expr("hits_available - hits_diff")}
-        )
-        newest = self.newest.current(batch_id, only=lambda log: log.join(touched, "group_id"))
-        return stored, _latest(stacked([predecessors, newest]).where(time < F.col("since")))
 
+def _day() -> Column:
+    return F.col("observation_time").cast("date").alias("day")
 
-def _latest(observations: DataFrame) -> DataFrame:
-    return observations.groupBy("group_id").agg(
-        F.max("observation_time").alias("observation_time"),
-        F.max_by("hits_available", "observation_time").alias("hits_available"),
+
+def _predecessors(changes: DataFrame) -> DataFrame:
+    """The observation before each stored one, which its change tells without another read."""
+    return changes.where("previous_time IS NOT NULL").selectExpr(
+        "group_id", "previous_time AS observation_time", "hits_available - hits_diff AS hits_available"
     )
 
 
+def _per_batch(observations: DataFrame) -> DataFrame:
+    """Each task batch's newest observation and all its `days`."""
+    newest = F.max(F.struct("observation_time", "hits_available")).alias("newest")
+    batches = observations.groupBy("group_id").agg(newest, F.sort_array(F.collect_set("day")).alias("days"))
+    return batches.select("group_id", "newest.*", "days")
+
+
 def stream_task_diffs(
     spark: SparkSession,
     data_dir: str,
@@ -103,7 +115,7 @@ def stream_task_diffs(
     history = ChangeHistory(warehouse, DIFFS)
     crawls = TASK_OBSERVATIONS.stream(spark, data_dir, files_per_batch)
     run_stream(warehouse, DIFFS, crawls.writeStream.foreachBatch(history.absorb), every)
-    return history.changes.current().drop("previous_time")
+    return history.changes.current().drop("previous_time", "day")
 
 
 def flow_corrections(revised: DataFrame) -> DataFrame:

@@ -136,6 +136,22 @@ def test_the_history_that_a_late_row_rereads_does_not_grow(spark, tmp_path, ware
     assert not (warehouse.root / "stream_progress" / stations.HOURLY / "state").exists()
 
 
+def test_a_late_observation_reads_its_own_day_and_the_next_however_many_follow(spark, tmp_path, warehouse):
+    def arrive(*observations):
+        columns = ("group_id", "observation_time", "hits_available")
+        rows = [dict(zip(columns, ("G", datetime(2021, 1, 1) + timedelta(day), hits))) for day, hits in observations]
+        events = EventLog(spark)
+        diffs = streaming.stream_task_diffs(spark, add_rows(tmp_path / "data", TASK_OBSERVATIONS, rows), warehouse)
+        history_read = events.rows_from("FileScan parquet.*task_diffs_log")
+        return history_read, [change for _, change in tuples(diffs, "observation_time", "hits_diff")]
+
+    assert arrive((0, 9), (3, 8), (4, 7), (5, 6), (6, 5), (400, 4)) == (0, [9, -1, -1, -1, -1, -1])
+    assert arrive((400.5, 3)) == (0, [9, -1, -1, -1, -1, -1, -1])
+    assert arrive((0.5, 20)) == (2, [9, 11, -12, -1, -1, -1, -1, -1])
+    assert arrive((-1, 1), (100, 50), (400.5, 30)) == (4, [1, 8, 11, -12, -1, -1, -1, 45, -46, 26])
+    assert arrive((401, 0)) == (0, [1, 8, 11, -12, -1, -1, -1, 45, -46, 26, -30])
+
+
 def test_polls_stream_from_a_landing_folder(spark, tmp_path, warehouse):
     for day in (1, 2):
         [file] = poll(f"p{day}", datetime(2021, 3, day, 23, 59), [day])
