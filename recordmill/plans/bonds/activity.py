@@ -55,15 +55,7 @@ _STATISTICS_SQL = """
         WHERE cusip IS NOT NULL
         GROUP BY ALL
     ),
-    days AS (
-        SELECT
-            *,
-            try_divide(sum(prices.n * prices.mean) OVER bond, sum(prices.n) OVER bond) AS bond_price,
-            try_divide(sum(yields.n * yields.mean) OVER bond, sum(yields.n) OVER bond) AS bond_yield
-        FROM (SELECT *, explode(array({date_text})) AS trade_date FROM lines)
-        WHERE trade_date IS NOT NULL
-        WINDOW bond AS (PARTITION BY cusip)
-    )
+    days AS (SELECT *, explode(array({date_text})) AS trade_date FROM lines)
     SELECT
         cusip,
         min(security_description) AS security_description,
@@ -79,21 +71,28 @@ _STATISTICS_SQL = """
         max(trade_date) AS last_trade,
         datediff(last_trade, first_trade) + 1 AS days_available,
         num_dates_traded / days_available AS fraction_days_traded,
-        max(bond_price) AS avg_price,
+        try_divide(sum(prices.n * prices.mean), sum(prices.n)) AS avg_price,
         {price_deviation} AS stddev_price,
-        max(bond_yield) AS avg_yield,
+        try_divide(sum(yields.n * yields.mean), sum(yields.n)) AS avg_yield,
         {yield_deviation} AS stddev_yield,
         (num_trades - sum(prices.n)) / num_trades AS null_price_share,
         (num_trades - sum(yields.n)) / num_trades AS null_yield_share
     FROM days
+    WHERE trade_date IS NOT NULL
     GROUP BY cusip
 """
 
 
 def _pooled_deviation_sql(parts: str, overall_mean: str) -> str:
-    """The sample deviation of all values, from the count, mean and variance of their parts."""
-    squares = f"sum({parts}.n * ({parts}.variance + pow({parts}.mean - {overall_mean}, 2)))"
-    return f"sqrt(try_divide({squares}, sum({parts}.n) - 1))"
+    """The sample deviation of all values, from the count, mean and variance of their parts.
+
+    The squares between the parts come from covariances, which need no second pass and, unlike a
+    difference of summed squares, keep their digits where values are large and close together.
+    """
+    n, mean = f"{parts}.n", f"{parts}.mean"
+    within = f"sum({n} * {parts}.variance)"
+    between = f"count({mean}) * (covar_pop({n} * {mean}, {mean}) - {overall_mean} * covar_pop({n}, {mean}))"
+    return f"sqrt(try_divide({within} + greatest({between}, 0), sum({n}) - 1))"
 
 
 def is_active(
@@ -123,7 +122,7 @@ def trading_activity(trades: DataFrame) -> DataFrame:
 def publish_statistics(warehouse: Warehouse, source: str) -> DataFrame:
     """Replace the statistics view over a table of raw trade lines, and its two reports. Returns the view's rows."""
     dates = {name: date_sql(name) for name in ("date_text", "maturity_date", "dated_date")}
-    deviations = {f"{name}_deviation": _pooled_deviation_sql(f"{name}s", f"bond_{name}") for name in ("price", "yield")}
+    deviations = {f"{name}_deviation": _pooled_deviation_sql(f"{name}s", f"avg_{name}") for name in ("price", "yield")}
     query = _STATISTICS_SQL.format(source=source, **dates, **deviations)
     statistics = checkpointed(warehouse.define_view(STATISTICS, "Counts, dates, prices and yields per bond.", query))
     summary = statistics.agg(

@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from statistics import stdev
 
 import pytest
 
@@ -26,6 +27,13 @@ def test_statistics_pool_the_days_of_a_bond(given, result):
     assert figures == [("A", 2, 4, 13**0.5, 0.25), ("B", 2, 100.25, 0, 0), ("C", 1, 5, None, 0)]
 
 
+def test_pooled_deviations_keep_their_digits_among_large_and_close_prices(given, result):
+    prices = [1e8 + step / 8 for step in range(21)]
+    trades = [("A", f"2020-01-{int(number**0.5) + 1:02d}", price) for number, price in enumerate(prices)]
+    given(BOND_TRADES, numbered(rows_of("cusip trade_date dollar_price", *trades)))
+    assert result(bonds.bond_statistics_view, "stddev_price stddev_yield") == [(pytest.approx(stdev(prices)), None)]
+
+
 def test_the_yield_curve_counts_calendar_years(given, result):
     maturities = [("2021-01-01", 1.0), ("2021/12/31", 2.0), ("2021-06-01", None), ("2020-01-01", 5.0)]
     maturities += [("2050-01-01", 6.0), ("2051-01-01", 7.0), ("2019-12-31", 8.0), ("never", 9.0)]
