@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from recordmill.functions.expressions import fan_out, total
 from recordmill.functions.geometry import GEOMETRY_TYPE
 from recordmill.operators.frames import spread, stacked
-from recordmill.operators.joins import broadcast_if_small
+from recordmill.operators.joins import lookup_join
 from recordmill.operators.rings import assemble_outline
 from recordmill.operators.sequences import with_preceding
 from recordmill.scratch import checkpointed
@@ -126,7 +126,7 @@ def _clipped_to_strips(shapes: DataFrame) -> DataFrame:
         _snapped(F.min(kept_box["min_y"])).alias("min_y"),
         _snapped(F.max(kept_box["max_y"])).alias("max_y"),
     )
-    framed = shapes.join(broadcast_if_small(frames.where("width > 0 AND min_y < max_y")), "scene")
+    framed = lookup_join(shapes, frames.where("width > 0 AND min_y < max_y"), ["scene"])
     given = framed.select(*frames.columns, "removed", F.inline("edges"))
     given = given.withColumns({name: _snapped(F.col(name)) for name in ("x1", "y1", "x2", "y2")})
 
@@ -195,7 +195,7 @@ def _banded(edges: DataFrame) -> DataFrame:
     """Each edge in every horizontal band of its strip that it reaches. A strip's band is one tile of work."""
     grids = edges.groupBy(*_STRIP).agg(F.ceil(F.count("*") / _EDGES_PER_BAND).alias("bands"))
     bands = F.sequence(_band_of(F.col("ya")), _band_of(F.col("yb")))
-    return edges.join(broadcast_if_small(grids), _STRIP).withColumn("band", F.explode(bands))
+    return lookup_join(edges, grids, _STRIP).withColumn("band", F.explode(bands))
 
 
 def _crossing_heights(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordmill.operators.frames import stacked
-from recordmill.operators.joins import broadcast_if_small
+from recordmill.operators.joins import lookup_join
 from recordmill.operators.sequences import with_preceding
 from recordmill.plans.bonds.trades import most_traded, priced_dealer_trades, read_time
 from recordmill.scratch import checkpointed_with
@@ -60,14 +60,14 @@ def baseline_errors(
         F.max(trade).alias("last"),
     )
     days = days.withColumn("last", F.lag("last").over(Window.partitionBy("cusip").orderBy("trade_date")))
-    busy_days = broadcast_if_small(days.where(F.col("num_trades") >= min_daily_trades))
+    busy_days = days.where(F.col("num_trades") >= min_daily_trades)
 
     def error(column: str, predictor: str) -> Column:
         actual = F.col("first")[column] if predictor == "last" else F.col(column)
         return (F.max if predictor == "last" else F.avg)(F.abs(actual - F.col(predictor)[column]))
 
     errors = (error(column, predictor) for column in MEASURES.values() for predictor in PREDICTORS)
-    scored = timed.join(busy_days, BOND_DAY).groupBy(*BOND_DAY, "num_trades")
+    scored = lookup_join(timed, busy_days, BOND_DAY).groupBy(*BOND_DAY, "num_trades")
     return scored.agg(*(value.alias(name) for name, value in zip(ERROR_COLUMNS, errors)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.parsing import to_date, to_integer, to_number
 from recordmill.operators.frames import computed_once
-from recordmill.operators.joins import broadcast_if_small
+from recordmill.operators.joins import lookup_join
 from recordmill.operators.ranking import top_rows
 from recordmill.scratch import checkpointed
 from recordmill.sources.landed import open_landed
@@ -37,8 +37,9 @@ def price_series_compare(
 ) -> DataFrame:
     """Set series side by side by date, one lower-cased column per public id. Variables of one id are averaged."""
     ids = open_landed(spark, data_dir, "series_ids").records(["VARIABLE", "SERIES_ID"])
-    wanted = broadcast_if_small(ids.where(F.col("SERIES_ID").isin(*series_ids)).drop("file_path", "line_no").distinct())
-    lines = open_landed(spark, data_dir, "series").records(["VARIABLE", "DATE", "VALUE"]).join(wanted, "VARIABLE")
+    wanted = ids.where(F.col("SERIES_ID").isin(*series_ids)).drop("file_path", "line_no").distinct()
+    all_lines = open_landed(spark, data_dir, "series").records(["VARIABLE", "DATE", "VALUE"])
+    lines = lookup_join(all_lines, wanted, ["VARIABLE"])
     figures = computed_once(lines, series_date=to_date("DATE"), figure=to_number("VALUE"))
     means = (F.avg(F.when(F.col("SERIES_ID") == name, F.col("figure"))).alias(name.lower()) for name in series_ids)
     return figures.dropna(subset=["series_date", "figure"]).groupBy("series_date").agg(*means)

@@ -84,7 +84,17 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert joined == tuples(rows.join(table, "key", how))
 
 
-@pytest.mark.parametrize("name", ["task_type_classifier", "buildings_by_neighborhood", "water_connected_bodies"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "task_type_classifier",
+        "buildings_by_neighborhood",
+        "water_connected_bodies",
+        "price_series_compare",
+        "bond_baseline_pricing",
+        "borough_dissolve",
+    ],
+)
 def test_results_do_not_depend_on_whether_lookups_are_broadcast(spark, name):
     with settings(spark, {BROADCAST_LIMIT_SETTING: 0, ROWS_PER_SALT_SETTING: 2}):
         salted = JOBS[name](spark, sample_tables("sf0.001")).toArrow()
