@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.expressions import total
 from recordmill.llm.texts import word_count
-from recordmill.operators.joins import broadcast_if_small
+from recordmill.operators.joins import lookup_join
 from recordmill.operators.ranking import number_rows
 from recordmill.operators.sequences import with_preceding
 from recordmill.scratch import checkpointed, checkpointed_with
@@ -109,8 +109,8 @@ def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """`rows` with the other columns of their source, null being one."""
-    values = [name for name in sources.columns if name != "source"]
-    lookup = broadcast_if_small(sources).alias("_sources")
-    joined = rows.alias("_rows").join(lookup, F.expr("_rows.source <=> _sources.source"), "left")
-    return joined.select("_rows.*", *(f"_sources.{name}" for name in values))
+    """`rows` with the other columns of their source, null being one. A busy source never meets in one task."""
+    # Inside a struct, null equals null.
+    key = F.struct("source").alias("key")
+    lookup = sources.select(key, F.struct(*sources.drop("source").columns).alias("found"))
+    return lookup_join(rows.select(key, F.struct("*").alias("row")), lookup, ["key"], "left").select("row.*", "found.*")

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordmill.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
 from tests.support import sample_tables
 
 # Names that the operators use for their results and their intermediate columns.
@@ -21,6 +22,15 @@ CLASHING = """
     target component_id kept n_tokens findings _salt _block
 """.split()
 
+# Under these settings a few thousand rows get the plans of a large corpus.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: 0,
+    ROWS_PER_SALT_SETTING: 100,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 24,
+}
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _TYPES = {"doc_id": pa.int64(), "item_id": pa.int64(), "quality": pa.int32()}
 

@@ -6,8 +6,8 @@ import pytest
 
 from recordmill.llm import expected_sql, queries
 from recordmill.llm.mixing import cycling_weights, mix_documents, plan_mix, source_targets
-from tests.llm.support import frame
-from tests.support import assert_same_rows, run_sql, sample_tables, tuples
+from tests.llm.support import AS_IF_LARGE, frame
+from tests.support import assert_same_rows, run_sql, sample_tables, settings, tuples
 
 COLUMNS = "doc_id source text"
 
@@ -55,6 +55,16 @@ def test_draws_depend_on_the_seed_but_not_on_the_layout(spark):
     assert taken(docs.repartition(7), 0) == first != taken(docs, 1)
 
 
+def test_a_busy_source_spans_many_tasks_where_the_sources_cannot_be_broadcast(spark, events):
+    # A source's 4096 block summaries do meet in one task, so the source must be far larger than that.
+    ids = spark.range(40_000, numPartitions=48)
+    docs = ids.selectExpr("id AS doc_id", "if(id % 10 = 0, 'rare', NULL) AS source", "'two words' AS text")
+    with settings(spark, AS_IF_LARGE):
+        mixed = mix_documents(docs, cycling_weights(docs, (1, 9)), budget_ratio=1.5, max_epochs=2)
+        assert Counter(tuples(mixed, "source")) == {("rare",): 6000, (None,): 54_000}
+    assert events.largest_task_input() < 10_000
+
+
 def test_odd_rows(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "w " * 10**6), (2, "a", None), (3, "b", ""), (4, "c", "z")]
     weights = spark.createDataFrame([("a", 1), ("b", 1)], "source string, weight int")
