@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmill.llm.bin_packing import Packing, best_fit_decreasing, fit_into
-from recordmill.operators.joins import broadcast_if_small, salted_join
+from recordmill.operators.joins import lookup_join, salted_join
 from recordmill.operators.ranking import number_rows, number_within_groups
 from recordmill.scratch import checkpointed
 
 # The bytes that frame each document in a shard: its id and its length.
 RECORD_OVERHEAD = 16
 
-_PART_BYTES = 64 << 20
 # JSON would otherwise cut times to milliseconds.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -49,8 +48,10 @@ def assign_shards(
     return _manifest(docs.select(*_record(size), _group_digest(group)), capacity, shards)
 
 
-def shard_documents(docs: DataFrame, *, capacity: int | None = None, shards: int | None = None) -> DataFrame:
-    """`docs` with the `shard` and `slot` of `assign_shards`, dealt to tasks in runs of slots of about 64 MiB.
+def shard_documents(
+    docs: DataFrame, *, capacity: int | None = None, shards: int | None = None, part_bytes: int = 64 << 20
+) -> DataFrame:
+    """`docs` with the `shard` and `slot` of `assign_shards`, dealt to tasks in runs of slots of about `part_bytes`.
 
     Every row comes out once and unchanged, even where ids are null or repeated; rows that are equal
     in id and text take neighboring slots. Columns named `shard` or `slot` are replaced.
@@ -61,12 +62,15 @@ def shard_documents(docs: DataFrame, *, capacity: int | None = None, shards: int
     manifest = _manifest(docs.select(*identity, _group_digest()), capacity, shards)
     contents = docs.select(F.struct(*identity).alias("identity"), F.struct("*").alias("row"))
     # Shards hold documents of very different sizes, so ranges of equally many rows would be far from equal in bytes.
-    parts = manifest.groupBy("shard").agg(F.ceil(_PART_BYTES / F.avg("size")).alias("slots_per_part"))
-    places = manifest.join(broadcast_if_small(parts), "shard").selectExpr(
+    parts = manifest.groupBy("shard").agg(F.ceil(part_bytes / F.avg("size")).alias("slots_per_part"))
+    places = lookup_join(manifest, parts, ["shard"]).selectExpr(
         "struct(doc_id, size, text_crc32, row_hash) AS identity", "shard", "slot", "slot DIV slots_per_part AS part"
     )
-    placed = places.join(contents.dropDuplicates(["identity"]), "identity").repartition("shard", "part")
-    return placed.select("row.*", "shard", "slot").sortWithinPartitions("shard", "slot")
+    # Equal rows have consecutive slots, so they travel as one and are repeated only in the tasks that write them.
+    runs = places.groupBy("identity", "shard", "part").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    placed = runs.join(contents.dropDuplicates(["identity"]), "identity").repartition("shard", "part")
+    repeated = placed.withColumn("slot", F.explode(F.sequence("first", "last")))
+    return repeated.select("row.*", "shard", "slot").sortWithinPartitions("shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -89,7 +93,9 @@ def _manifest(records: DataFrame, capacity: int | None, shards: int | None) -> D
     """`records` with a `shard` and a `slot` in place of their `group`."""
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")
-    rows, columns = checkpointed(records), records.drop("group").columns
+    columns = records.drop("group").columns
+    # A number of its own lets even a row that is repeated in every column spread over many tasks.
+    rows = checkpointed(records.withColumn("copy", F.monotonically_increasing_id()))
     sums = rows.groupBy("group").agg(F.sum("size").alias("group_size"), F.count("*").alias("members"))
     groups = number_rows(sums, [F.desc("group_size"), "group"], "rank", start=0)
 
@@ -97,10 +103,10 @@ def _manifest(records: DataFrame, capacity: int | None, shards: int | None) -> D
     histogram = sorted(zip(sizes["group_size"].to_pylist(), sizes["count"].to_pylist()), reverse=True)
     packing = best_fit_decreasing(histogram, capacity) if capacity else fit_into(histogram, shards)
 
-    placed = salted_join(rows, groups, "group", "members", "doc_id").withColumn("shard", _bin_of_rank(packing))
-    manifest = checkpointed(placed.select(*columns, "shard"))
-    slotted = number_within_groups(manifest, "shard", [F.xxhash64("doc_id", "text_crc32"), *columns], "slot")
-    return slotted.select(*manifest.columns, (F.col("slot") - 1).alias("slot"))
+    placed = salted_join(rows, groups, "group", "members", "copy").withColumn("shard", _bin_of_rank(packing))
+    manifest = checkpointed(placed.select(*columns, "shard", "copy"))
+    slotted = number_within_groups(manifest, "shard", [F.xxhash64("doc_id", "text_crc32"), *columns, "copy"], "slot")
+    return slotted.select(*columns, "shard", (F.col("slot") - 1).alias("slot"))
 
 
 def _bin_of_rank(packing: Packing) -> Column:

@@ -12,7 +12,7 @@ from recordmill.llm import queries
 from recordmill.llm.bin_packing import best_fit_decreasing, fit_into
 from recordmill.llm.sharding import assign_shards, shard_documents, write_shards
 from recordmill.operators.joins import ROWS_PER_SALT_SETTING
-from tests.llm.support import frame, sample
+from tests.llm.support import AS_IF_LARGE, frame, sample
 from tests.support import sample_tables, settings, tuples
 
 
@@ -95,6 +95,17 @@ def test_rows_that_share_an_id_keep_their_own_columns(spark):
     assert tuples(sharded, *place) == tuples(assign_shards(docs, shards=2), *place)
 
 
+def test_a_row_repeated_in_every_column_spans_many_tasks(spark, events):
+    ids = spark.range(4000, numPartitions=16)
+    docs = ids.selectExpr("if(id % 10 = 0, id, NULL) AS doc_id", "if(id % 10 = 0, string(id), 'again') AS text")
+    with settings(spark, AS_IF_LARGE):
+        sharded = shard_documents(docs, shards=2, part_bytes=2000).withColumn("task", F.spark_partition_id()).toArrow()
+    assert events.largest_task_input() < 1000
+    assert max(Counter(sharded["task"].to_pylist()).values()) < 1000
+    assert tuples(sharded, "doc_id", "text") == tuples(docs)
+    assert tuples(sharded, "shard", "slot") == [(0, slot) for slot in range(3600)] + [(1, slot) for slot in range(400)]
+
+
 def test_an_empty_table_and_contradicting_options(spark):
     assert assign_shards(frame(spark, []), shards=3).isEmpty()
     with pytest.raises(ValueError, match="either"):
