@@ -17,6 +17,8 @@ BLOCK_CELLS = 1 << 15
 CellsOf = Callable[[pa.RecordBatch], np.ndarray]
 
 _TASKS_PER_MERGE = 256
+# Adding sparse sums takes several times their memory, so a task hands them on once they hold this many cells.
+_PENDING_CELLS = 1 << 18
 _BLOCKS = "block bigint, cells array<int>, counts array<bigint>"
 
 
@@ -26,7 +28,7 @@ def count_cells(
     """How often `cells_of` names each cell, over all `rows`, which need a non-null `text`.
 
     The result has one row per block of `block_cells` cells, with the cells' numbers within the block.
-    Every batch is summed before the shuffle and the sums are merged in two levels, so a cell that is
+    Texts are summed in bulk before the shuffle and the sums are merged in two levels, so a cell that is
     in every text weighs no more than a rare one.
     """
 
@@ -35,8 +37,10 @@ def count_cells(
             cells = counts = np.zeros(0, np.int64)
             for piece in pieces(batch["text"], piece_bytes):
                 cells, counts = _added(cells, counts, *np.unique(cells_of(batch[piece]), return_counts=True))
-            blocks, firsts = np.unique(cells // block_cells, return_index=True)
-            yield _as_rows(blocks, np.append(firsts, len(cells)), cells % block_cells, counts)
+                if len(cells) >= _PENDING_CELLS or piece.stop == len(batch):
+                    blocks, firsts = np.unique(cells // block_cells, return_index=True)
+                    yield _as_rows(blocks, np.append(firsts, len(cells)), cells % block_cells, counts)
+                    cells = counts = np.zeros(0, np.int64)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(block_cells, np.int64)

@@ -58,6 +58,8 @@ class Lexicon(NamedTuple):
 
     def units(self, tokens: pa.Array) -> np.ndarray:
         units = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy().astype(np.int64)
+        # Arrow would keep the pages of its hash table, where NumPy cannot reuse them.
+        pa.default_memory_pool().release_unused()
         others = np.flatnonzero(units < 0)
         data, offsets = utf8_bytes(tokens.take(others))
         lengths = np.minimum(np.diff(offsets), _ENDING_BYTES)
