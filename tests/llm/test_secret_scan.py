@@ -16,7 +16,7 @@ HEX_KEY = "0123456789abcdef" * 2
 
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(*match.span(2), "assign") for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
+    found = [(*match.span(), "assign") for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
     found += [(*match.span(), "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [(*match.span(), "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return [(kind, start, end) for start, end, kind in sorted(found, key=lambda span: span[0])]
@@ -40,7 +40,35 @@ def test_odd_rows_and_positions_in_code_points(spark, warehouse):
     scanned = scan_secrets(frame(spark, rows), warehouse, ["doc_id"]).collect()
     found = [(row.doc_id, [tuple(span) for span in row.findings]) for row in scanned]
     assert sorted(found, key=str) == sorted(((key, base_spans(text or "")) for key, text in rows), key=str)
-    assert (2, [("assign", 15, 35), ("access", 15, 35)]) in found
+    assert (2, [("assign", 3, 35), ("access", 15, 35)]) in found
+
+
+def test_an_assignment_spans_name_and_value_but_only_its_value_must_be_long(spark, tmp_path):
+    cases = {
+        "é token = '12345678'": (1, 0, 0, "assign:2:19"),
+        "password = '1234567'": (0, 0, 0, ""),
+        f'ApiKey":"{HEX_KEY}" {ACCESS_KEY}': (1, 1, 1, "assign:0:41,hex:9:41,access:43:63"),
+    }
+    frame(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.secret_findings(spark, str(tmp_path)).drop("blob")) == [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (*counts, listed) in enumerate(cases.values())
+    ]
+
+
+def test_a_ledger_of_assigned_values_is_rescanned_for_assignments_alone(spark, warehouse):
+    def scan(rules):
+        found = scan_secrets(frame(spark, [(1, f"token={ACCESS_KEY}")]), warehouse, ["doc_id"], rules)
+        return [tuple(span) for span in found.first().findings]
+
+    values_only = Rule("assign", BASE_RULES[0].pattern, group=2, min_length=8)
+    assert scan([values_only, *BASE_RULES[1:]]) == [("assign", 6, 26), ("access", 6, 26)]
+    assert scan(BASE_RULES) == [("assign", 0, 26), ("access", 6, 26)]
+    assert tuples(spark.table(warehouse.qualified("secret_scan"))) == [(1, 1)]
+
+
+def test_unchanged_rules_keep_the_versions_that_stored_ledgers_hold():
+    assert [rule.version for rule in BASE_RULES[1:]] == ["access@9b0edc533e92", "hex@76f5bc2eec84"]
 
 
 def test_format_rules_mark_the_secret_itself():
