Count trading days in bond_market_refresh without a distinct shuffle

Symptom: bond_market_refresh wrote and read 750 MB of shuffle for 31 MB of trades, 76 MB of it just for the closing report.
Evidence: The report grouped by date text, doubled each row for the all-years total and shuffled 1.73 million rows (45 MB) to find distinct days.
Fix: Group by the parsed day, so that days are distinct already, and send each bond's days to one task before doubling them. A busy bond is still one row per day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1900 -> 1513 s, shuffle 8.50 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.51 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 7880 -> 7001 s, shuffle 58.05 -> 32.79 GB, spill 15.57 -> 5.72 GB, read 16.98 -> 17.32 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 1812 -> 2215 MB; with hot keys, at 1 GB of input CPU 1744 -> 1696 s, shuffle 8.78 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.61 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -22,22 +22,24 @@ _LINE_COUNTS = ["num_trades", "null_prices", "null_yields"]
 def market_report(trades: DataFrame) -> DataFrame:
     """Trades, bonds and active bonds per trade year, and over all years in a row whose year is null.
 
-    Every line counts as a trade, but only those with a bond and a readable date say anything about bonds.
+    `trades` are merged lines, which all have a year. Every line counts as a trade, but only those with
+    a bond and a readable date say anything about bonds.
     """
-    days = trades.groupBy("cusip", "trade_date").agg(
+    day = F.when(F.col("cusip").isNotNull(), read_date("trade_date"))
+    days = trades.groupBy("cusip", ingest.trade_year().alias("trade_year"), day.alias("day")).agg(
         F.count("*").alias("num_trades"),
         F.count_if(F.col("dollar_price").isNull()).alias("null_prices"),
         F.count_if(F.col("yield_pct").isNull()).alias("null_yields"),
         F.count_if(is_dealer_trade()).alias("d_trades"),
     )
-    dated = days.withColumn("day", F.when(F.col("cusip").isNotNull(), read_date("trade_date")))
-    also_overall = dated.withColumn("trade_year", F.explode(F.array(ingest.trade_year(), F.lit(None))))
+    # Even the busiest bond is down to one row per day, so one task can sum up both its years and their total.
+    also_overall = days.repartition("cusip").withColumn("trade_year", F.explode(F.array("trade_year", F.lit(None))))
     line_counts = [F.sum(name).alias(name) for name in _LINE_COUNTS]
     bonds = also_overall.groupBy("trade_year", "cusip").agg(
         *line_counts,
         total(F.when(F.col("day").isNotNull(), F.col("d_trades"))).alias("d_trades"),
-        F.count_distinct("day").alias("num_dates_traded"),
-        (F.count_distinct("day") / (F.datediff(F.max("day"), F.min("day")) + 1)).alias("fraction_days_traded"),
+        F.count("day").alias("num_dates_traded"),
+        (F.count("day") / (F.datediff(F.max("day"), F.min("day")) + 1)).alias("fraction_days_traded"),
         F.min("day").alias("first_trade"),
         F.max("day").alias("last_trade"),
     )

@@ -30,6 +30,10 @@ class EventLog:
         """The most rows that any one task received from a shuffle."""
         return max((rows for stage in self.task_inputs().values() for rows in stage), default=0)
 
+    def shuffled_rows(self) -> int:
+        """The rows that all tasks together received from shuffles."""
+        return sum(map(sum, self.task_inputs().values()))
+
     def task_inputs(self) -> dict[int, list[int]]:
         stages = defaultdict(list)
         for event in self._events("SparkListenerTaskEnd"):

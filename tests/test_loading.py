@@ -163,6 +163,32 @@ def test_refreshing_after_each_delivery_equals_refreshing_once(spark, tmp_path,
         bonds.bond_market_refresh(spark, add_rows(tmp_path / "undated", BOND_TRADES, second[-1:]))
 
 
+def test_the_market_report_shuffles_a_bonds_day_twice_however_busy_it_is(spark, tmp_path, events):
+    quiet = [trade("a", n, f"2020-01-{n % 20 + 1:02d}") | {"cusip": str(n // 20)} for n in range(1000)]
+    busy = [trade("b", n, "2020-01-02") | {"cusip": "0"} for n in range(4000)]
+    report = refresh.market_report(BOND_TRADES.read(spark, add_rows(tmp_path, BOND_TRADES, quiet + busy)))
+    assert tuples(report, "trade_year", "num_trades", "num_bonds") == [(None, 5000, 50), (2020, 5000, 50)]
+    assert events.shuffled_rows() < 2.1 * len(quiet)
+    assert events.largest_task_input() <= len(quiet)
+
+
+def test_a_trading_day_counts_once_however_it_is_written(spark, tmp_path):
+    spellings = ["2020-01-{:02d}", "2020/01/{:02d}", " 2020-01-{:02d} "]
+    ten_days = [spelling.format(day) for spelling in spellings for day in range(1, 11)] * 4
+    dates = {"TEN": [*ten_days, "2020-02-30", "2020"], "ELEVEN": [*ten_days, "2019-12-31"], None: ["2021-01-04", None]}
+    rows = [
+        trade(str(cusip), n, day, f"{cusip} {n}", None) | {"cusip": cusip, "trade_type_indicator": "D"}
+        for cusip, days in dates.items()
+        for n, day in enumerate(days)
+    ]
+    assert tuples(bonds.bond_market_refresh(spark, add_rows(tmp_path, BOND_TRADES, rows * 2))) == [
+        (None, 244, 0, 244, 2, 1, date(2019, 12, 31), date(2020, 1, 10)),
+        (2019, 1, 0, 1, 1, 0, date(2019, 12, 31), date(2019, 12, 31)),
+        (2020, 242, 0, 242, 2, 0, date(2020, 1, 1), date(2020, 1, 10)),
+        (2021, 1, 0, 1, 0, 0, None, None),
+    ]
+
+
 def test_flight_files_are_stored_once(spark, tmp_path, warehouse):
     header = "FL_DATE,ORIGIN,CRS_DEP_TIME,CANCELLED,DIVERTED,CRS_ELAPSED_TIME\n"
     first = {"airport_zones/z.csv": "iata_code,iana_tz\nLAX,America/Los_Angeles", "ontime/empty.csv": header}
