@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from recordmill.sources.warehouse import Warehouse
 
 FIRST_YEAR, LAST_YEAR = 1990, 2100
 MAX_BAD_RECORDS = 1000
+MIN_LINES_PER_FILE = 10_000
 
 CANONICAL_COLUMNS = [name for name in BOND_TRADES.columns if name not in ("source_file", "line_no")]
 DATE_COLUMNS = [name for name in CANONICAL_COLUMNS if name.endswith("_date")]
@@ -57,6 +60,11 @@ def trade_year() -> Column:
     return F.when(year.between(FIRST_YEAR, LAST_YEAR), year)
 
 
+def needs_gathering(num_lines: int, num_files: int) -> bool:
+    """Whether files would be so small on average that it pays to shuffle each year's lines together first."""
+    return num_lines < num_files * MIN_LINES_PER_FILE
+
+
 def export_extracts(warehouse: Warehouse, name: str, lines: DataFrame) -> str:
     """Export one folder of gzipped TSV per `trade_year`, and return their parent. A large year has several files."""
     writer = lines.hint("rebalance", "trade_year").write.partitionBy("trade_year")
@@ -90,14 +98,21 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     The first line received for a version stands, so merging only ever appends: stored files are
     never rewritten, a failed merge changes nothing, and merging the same lines again adds nothing.
+    Many new lines are written by the tasks that hold them, a file per task and year; few are gathered by year.
     """
-    keyed = lines.withColumn("trade_year", trade_year()).where(F.col("trade_year").isNotNull())
+    labelled = lines.withColumn("trade_year", trade_year())
+    keyed = labelled.where(F.col("trade_year").isNotNull())
     fresh = first_per_key(keyed.fillna("", VERSION_KEY[1:]), VERSION_KEY, ["source_file", "line_no"])
     if warehouse.exists(YEARLY_STORE):
-        fresh, found = checkpointed_with(fresh, years=F.collect_set("trade_year"))
+        fresh, found = checkpointed_with(fresh, lines=F.count("*"), years=F.collect_set("trade_year"))
         stored = warehouse.read(YEARLY_STORE, keyed.schema).where(F.col("trade_year").isin(found["years"]))
         fresh = fresh.join(stored, VERSION_KEY, "left_anti").select(*keyed.columns)
-    warehouse.append(YEARLY_STORE, fresh)
+        # At least this many lines are new, since a stored one matches one at most.
+        new_lines, years = found["lines"] - stored.count(), found["years"]
+    else:
+        new_lines, years = labelled.agg(F.count("trade_year"), F.collect_set("trade_year")).first()
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    warehouse.append(replace(YEARLY_STORE, gathered=needs_gathering(new_lines, tasks * len(years))), fresh)
     return warehouse.read(YEARLY_STORE, keyed.schema)
 
 

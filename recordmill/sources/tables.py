@@ -34,6 +34,7 @@ class Table:
     `columns` describes columns by name. `references` are tables whose primary key this one holds
     under the same column names. Keys and `required` columns are verified on every write. The rows
     of a `counted` table are counted on their way to the files, which must then hold as many.
+    Without `gathered`, rows are not shuffled by `partition_by`, and each task writes a file per partition.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Table:
     appendable: bool = False
     counted: bool = False
     format: str = "parquet"
+    gathered: bool = True
 
     @property
     def options(self) -> dict[str, str]:

@@ -165,7 +165,7 @@ class Warehouse(Catalog):
         if table.cluster_by:
             layout = [*table.partition_by, *table.cluster_by]
             rows = in_ranges(rows, *layout).sortWithinPartitions(*layout)
-        elif table.partition_by:
+        elif table.partition_by and table.gathered:
             # Otherwise every task writes a small file to every partition. A large partition is still split.
             rows = rows.hint("rebalance", *table.partition_by)
         staging, sent = self._staging(table.name), Observation()

@@ -141,6 +141,49 @@ def test_merging_writes_one_file_per_year_however_many_tasks_run(spark, tmp_path
     assert len(stored_files(warehouse.root.path)) == 4
 
 
+def many_trades(file, days, count):
+    return [trade(file, n, days[n % len(days)], f"{file}{n}") for n in range(count)]
+
+
+def test_large_merges_are_not_shuffled_again_for_writing(spark, tmp_path, warehouse, events):
+    tasks, count = 2, 4 * ingest.MIN_LINES_PER_FILE
+    keyless = [trade("b", 2, "2018", None, None, 1.0), trade("b", 3, " 2018/01/02", "", "", 2.0), trade("b", 4, None)]
+    resent = [trade("c", n, "2018-01-02", "a0", price=3.0) for n in range(count // 4)]
+    first = [*many_trades("a", ["2018-01-02", "2019-01-02"], count), *keyless, *keyless, *resent]
+    second = many_trades("d", ["2020-01-02"], count)
+    as_if_large = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+
+    def merge(rows):
+        data, before = add_rows(tmp_path / str(len(rows)), BOND_TRADES, rows), events.shuffled_rows()
+        with settings(spark, as_if_large):
+            return bonds.bond_trades_merge_versions(spark, data, warehouse), events.shuffled_rows() - before
+
+    store, shuffled = merge(first)
+    # One row per version, the keyless one included, and one to count the lines.
+    assert shuffled == count + 2
+    assert tuples(store.where("dollar_price != 100"), *ingest.VERSION_KEY, "dollar_price") == [(2018, "", "", 1)]
+    assert len(stored_files(warehouse.root.path)) == 2 * tasks
+
+    # A later delivery is shuffled once more, to be compared with the store.
+    _, shuffled = merge(second)
+    assert shuffled < 2.1 * count
+    assert len(stored_files(warehouse.root.path)) == 3 * tasks
+
+    # A large delivery with few new lines adds one file.
+    store, _ = merge(second + many_trades("e", ["2020-01-02"], 50))
+    assert store.count() == 2 * count + 51
+    assert len(stored_files(warehouse.root.path)) == 3 * tasks + 1
+
+
+def test_merging_nothing_leaves_an_empty_store(spark, tmp_path, warehouse):
+    for rows in ([], [trade("a", 2, None), trade("a", 3, "")]):
+        assert tuples(bonds.bond_trades_merge_versions(spark, add_rows(tmp_path, BOND_TRADES, rows), warehouse)) == []
+
+
 def test_refreshing_after_each_delivery_equals_refreshing_once(spark, tmp_path, warehouse):
     hostile = ["tab\t", '"', "two\nlines", "two\r\nlines", "\r", " padded ", "back\\", "#", ""]
     first = [trade("a", n, "2019/12/31", str(n)) | {"cusip": cusip} for n, cusip in enumerate(hostile)]
