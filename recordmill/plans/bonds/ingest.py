Stream large yearly extracts from the tasks that read the trades

Symptom: bond_trades_split_by_year wrote and read 105 MB of shuffle for 31 MB of trades.
Evidence: Nearly all of it moved 2.0 million whole lines by year before the export, whose tasks then sorted them by year.
Fix: If a file per task and year averages 10,000 lines or more, each task streams its lines into one open file per year, with no shuffle or sort. Smaller exports are still gathered by year. The sizes come from counting passes that already ran.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 480 -> 419 s, shuffle 1.05 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 18 -> 29 s, peak JVM execution memory of a task 772 -> 34 MB; at 6 GB of input CPU 2121 -> 1836 s, shuffle 6.29 -> 0.00 GB, spill 2.36 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 45 -> 67 s, peak JVM execution memory of a task 906 -> 34 MB; with hot keys, at 1 GB of input CPU 523 -> 489 s, shuffle 1.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 32 s, peak JVM execution memory of a task 772 -> 34 MB.

@@ -14,6 +14,7 @@ from recordmill.operators.frames import stacked
 from recordmill.operators.ranking import first_per_key
 from recordmill.plans.bonds.trades import date_sql, read_date, time_sql
 from recordmill.scratch import checkpointed_with
+from recordmill.session import unsorted_writes
 from recordmill.sources.raw_tables import BOND_TRADES
 from recordmill.sources.tables import Table
 from recordmill.sources.warehouse import Warehouse
@@ -65,10 +66,14 @@ def needs_gathering(num_lines: int, num_files: int) -> bool:
     return num_lines < num_files * MIN_LINES_PER_FILE
 
 
-def export_extracts(warehouse: Warehouse, name: str, lines: DataFrame) -> str:
-    """Export one folder of gzipped TSV per `trade_year`, and return their parent. A large year has several files."""
-    writer = lines.hint("rebalance", "trade_year").write.partitionBy("trade_year")
-    return warehouse.export(name, writer.options(compression="gzip", **EXTRACT_FORMAT).csv)
+def export_extracts(warehouse: Warehouse, name: str, lines: DataFrame, *, gathered: bool = True) -> str:
+    """Export one folder of gzipped TSV per `trade_year`, and return their parent. A large year has several files.
+
+    Without `gathered`, nothing is shuffled: each task streams the lines that it reads into a file per year.
+    """
+    writer = (lines.hint("rebalance", "trade_year") if gathered else lines).write.partitionBy("trade_year")
+    with unsorted_writes(lines.sparkSession, LAST_YEAR - FIRST_YEAR + 1):
+        return warehouse.export(name, writer.options(compression="gzip", **EXTRACT_FORMAT).csv)
 
 
 def bond_trades_split_by_year(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -80,17 +85,27 @@ def bond_trades_split_by_year(spark: SparkSession, data_dir: str, warehouse: War
     warehouse = warehouse or Warehouse.scratch(spark)
     delivery = BOND_TRADES.receive(spark, data_dir)
     lines = delivery.as_delivered.withColumn("trade_year", trade_year())
-    per_year = lines.groupBy("source_file", "trade_year").agg(
-        F.count("*").alias("num_rows"), F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
+    in_tasks = lines.withColumn("task", F.spark_partition_id())
+    per_year = in_tasks.groupBy("source_file", "trade_year").agg(
+        F.count("*").alias("num_rows"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        F.max("task").alias("last_task"),
+    )
+    accounting, found = checkpointed_with(
+        per_year,
+        lines=total(F.when(F.col("trade_year").isNotNull(), F.col("num_rows"))),
+        years=F.collect_set("trade_year"),
+        tasks=F.max("last_task") + 1,
     )
-    accounting, found = checkpointed_with(per_year, years=F.count("trade_year"))
     if not found["years"]:
         raise DataQualityError(f"No trade line has a year from {FIRST_YEAR} to {LAST_YEAR}")
 
     extracts = lines.where(F.col("trade_year").isNotNull()).select(*CANONICAL_COLUMNS, "trade_year")
-    export_extracts(warehouse, EXTRACTS, extracts)
+    gathered = needs_gathering(found["lines"], found["tasks"] * len(found["years"]))
+    export_extracts(warehouse, EXTRACTS, extracts, gathered=gathered)
     warehouse.replace(EXTRA_COLUMNS, delivery.extra_columns)
-    return accounting
+    return accounting.drop("last_task")
 
 
 def merge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

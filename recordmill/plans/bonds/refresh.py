@@ -61,9 +61,12 @@ def bond_market_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     merged = ingest.merge_delivery(warehouse, BOND_TRADES.read(spark, data_dir))
-    if not (trades := merged.count()):
+    per_file = merged.groupBy(F.spark_partition_id(), "trade_year").count()
+    trades, files = per_file.agg(total("count"), F.count("*")).first()
+    if not trades:
         raise DataQualityError(f"No trade line has a year from {ingest.FIRST_YEAR} to {ingest.LAST_YEAR}")
-    extracts = Folder(spark, ingest.export_extracts(warehouse, MERGED_EXTRACTS, merged))
+    gathered = ingest.needs_gathering(trades, files)
+    extracts = Folder(spark, ingest.export_extracts(warehouse, MERGED_EXTRACTS, merged, gathered=gathered))
 
     lines = spark.read.options(**ingest.EXTRACT_FORMAT).csv(extracts.pattern, BOND_TRADES.schema, mode="FAILFAST")
     loaded = warehouse.replace(ingest.RAW_TRADES, lines.select(*BOND_TRADES.columns), expected_rows=trades)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,3 +30,15 @@ def build_session(
     """Get or create a session; without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Within the block, a task keeps a file open for each of up to `partitions` folders instead of sorting its rows."""
+    before = spark.conf.get(OPEN_WRITERS_SETTING)
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(OPEN_WRITERS_SETTING, partitions + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_WRITERS_SETTING, before)

@@ -4,12 +4,14 @@ import gzip
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from recordmill.errors import DataQualityError, PartialRunError, TableNotEmptyError
 from recordmill.plans import basketball, bonds, feeds, flights, weather
 from recordmill.plans.bonds import ingest, refresh
 from recordmill.plans.flights import loading
 from recordmill.plans.weather import hourly
+from recordmill.session import OPEN_WRITERS_SETTING
 from recordmill.sources.raw_tables import BOND_TRADES, GAME_PLAYS, LANDED_FILES
 from tests.support import add_rows, assert_same_rows, landed, sample_rows, settings, stored_files, tuples, write_files
 
@@ -19,6 +21,10 @@ def trade(file, line, day, control="1", version="1", price=100.0):
     return dict(zip(names, [file, line, day, control, version, price]))
 
 
+def many_trades(file, days, count):
+    return [trade(file, n, days[n % len(days)], f"{file}{n}") for n in range(count)]
+
+
 def test_yearly_extracts_are_canonical_and_keep_values_as_written(spark, tmp_path, warehouse):
     files = {
         "bond_trades/old.tsv.gz": "TRADE_DATE\tYIELD\tCUSIP\n2018/05/01\t1.500\t A \n1980/01/01\t2\tB\n\t3\tC\n2019\n",
@@ -47,6 +53,46 @@ def test_splitting_fails_if_no_line_has_a_year(spark, tmp_path, warehouse):
     assert warehouse.location(ingest.EXTRACTS) is None
 
 
+def test_large_deliveries_are_split_without_a_shuffle_or_a_sort(spark, tmp_path, warehouse, events):
+    count = 2 * ingest.MIN_LINES_PER_FILE
+    odd = [trade("c", 2, " 2018", None, None, None), trade("c", 3, None), trade("c", 4, "")]
+    add_rows(tmp_path, BOND_TRADES, many_trades("a", ["2018-01-02", "2019-01-02"], count))
+    data = add_rows(tmp_path, BOND_TRADES, many_trades("b", ["2019/01/02"], count) + odd * 2)
+    assert tuples(bonds.bond_trades_split_by_year(spark, data, warehouse)) == [
+        ("a", 2018, count // 2, 0, count - 2),
+        ("a", 2019, count // 2, 1, count - 1),
+        ("b", 2019, count, 0, count - 1),
+        ("c", None, 4, 3, 4),
+        ("c", 2018, 2, 2, 2),
+    ]
+    # Only the five rows of the accounting are shuffled.
+    assert events.shuffled_rows() == 5
+    assert "Sort" not in events.plans()
+    extracts = spark.read.options(**ingest.EXTRACT_FORMAT).csv(warehouse.location(ingest.EXTRACTS))
+    assert extracts.columns == [*ingest.CANONICAL_COLUMNS, "trade_year"]
+    assert tuples(extracts.groupBy("trade_year", "trade_date", "version_number").count()) == [
+        (2018, " 2018", None, 2),
+        (2018, "2018-01-02", "1", count // 2),
+        (2019, "2019-01-02", "1", count // 2),
+        (2019, "2019/01/02", "1", count),
+    ]
+
+
+def test_small_deliveries_are_split_into_one_file_per_year(spark, tmp_path, warehouse):
+    for file in "abcd":
+        data = add_rows(tmp_path, BOND_TRADES, many_trades(file, ["2018-01-02", "2019-01-02"], 10))
+    bonds.bond_trades_split_by_year(spark, data, warehouse)
+    assert len(stored_files(warehouse.location(ingest.EXTRACTS))) == 2
+
+
+def test_a_failed_export_leaves_the_session_as_it_was(spark, warehouse):
+    lines = spark.range(1).selectExpr("2020 AS trade_year", "string(raise_error('lost')) AS cusip")
+    with settings(spark, {OPEN_WRITERS_SETTING: 3}):
+        with pytest.raises(PySparkException):
+            ingest.export_extracts(warehouse, ingest.EXTRACTS, lines)
+        assert spark.conf.get(OPEN_WRITERS_SETTING) == "3"
+
+
 def test_merging_keeps_stored_lines_and_touches_no_other_year(spark, tmp_path, warehouse):
     first = [trade("a", 2, "2018-01-02"), trade("a", 3, "2019-01-02", version=None)]
     bonds.bond_trades_merge_versions(spark, add_rows(tmp_path / "first", BOND_TRADES, first), warehouse)
@@ -141,10 +187,6 @@ def test_merging_writes_one_file_per_year_however_many_tasks_run(spark, tmp_path
     assert len(stored_files(warehouse.root.path)) == 4
 
 
-def many_trades(file, days, count):
-    return [trade(file, n, days[n % len(days)], f"{file}{n}") for n in range(count)]
-
-
 def test_large_merges_are_not_shuffled_again_for_writing(spark, tmp_path, warehouse, events):
     tasks, count = 2, 4 * ingest.MIN_LINES_PER_FILE
     keyless = [trade("b", 2, "2018", None, None, 1.0), trade("b", 3, " 2018/01/02", "", "", 2.0), trade("b", 4, None)]
@@ -206,6 +248,15 @@ def test_refreshing_after_each_delivery_equals_refreshing_once(spark, tmp_path,
         bonds.bond_market_refresh(spark, add_rows(tmp_path / "undated", BOND_TRADES, second[-1:]))
 
 
+def test_a_large_refresh_shuffles_trades_only_to_merge_and_to_cluster_them(spark, tmp_path, events):
+    count = 2 * ingest.MIN_LINES_PER_FILE
+    data = add_rows(tmp_path, BOND_TRADES, [row | {"cusip": 'a\t"b"\nc'} for row in many_trades("a", ["2020"], count)])
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        report = tuples(bonds.bond_market_refresh(spark, data), "trade_year", "num_trades")
+    assert report == [(None, count), (2020, count)]
+    assert events.shuffled_rows() < 2.1 * count
+
+
 def test_the_market_report_shuffles_a_bonds_day_twice_however_busy_it_is(spark, tmp_path, events):
     quiet = [trade("a", n, f"2020-01-{n % 20 + 1:02d}") | {"cusip": str(n // 20)} for n in range(1000)]
     busy = [trade("b", n, "2020-01-02") | {"cusip": "0"} for n in range(4000)]
